@@ -1,0 +1,52 @@
+"""Running a graph computation for every season, in the way that suits the season's size."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formbook import settings
+
+
+class SeasonGraph:
+    """One season's pairings as arrays, with the teams numbered from 0."""
+
+    def __init__(self, pairings: pa.Table):
+        self._pairings = pairings
+        self.names = pc.unique(pairings["team"])
+        self.team = pc.index_in(pairings["team"], self.names).to_numpy()
+        self.opponent = pc.index_in(pairings["opponent"], self.names).to_numpy()
+
+    def __getitem__(self, column: str) -> np.ndarray:
+        return self._pairings[column].to_numpy()
+
+    def per_team(self, values: np.ndarray) -> np.ndarray:
+        """Sum a value per pairing up to a value per team."""
+        return np.bincount(self.team, values, len(self.names))
+
+
+def solve_seasons(
+    pairings: DataFrame,
+    columns: str,
+    in_task: Callable[[SeasonGraph], pa.Table],
+    across_tasks: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute ``season`` and ``columns`` from materialized pairings that list each pair both ways.
+
+    An iterative algorithm pays for a shuffle in every pass, which dwarfs the work on a small graph.
+    So the seasons are counted: each one within the size that a task may hold goes to ``in_task``,
+    and all larger ones go to ``across_tasks``, which does the same with joins.
+    """
+    limit = settings.task_rows(pairings.sparkSession)
+    large = [row.season for row in pairings.groupBy("season").count().where(f"count > {limit}").collect()]
+    is_large = F.col("season").isin(large)
+
+    def solve_one(season: pa.Table) -> pa.Table:
+        solved = in_task(SeasonGraph(season))
+        return solved.add_column(0, "season", pa.repeat(season["season"][0], len(solved)))
+
+    small = pairings.where(~is_large).groupBy("season").applyInArrow(solve_one, f"season int, {columns}")
+    return small.unionByName(across_tasks(pairings.where(is_large))) if large else small

@@ -1,0 +1,97 @@
+"""Folders on any file system that Spark can reach.
+
+Outputs are never changed in place. They are written under a hidden name and renamed when complete,
+so a stopped job leaves the earlier outputs as they were. Like Spark's streaming checkpoints, this
+needs a file system that renames a folder in one step.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path, which need not exist yet. ``folder / "name"`` is a path inside it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    def hadoop(self):
+        """The folder's Hadoop ``FileSystem`` and ``Path``."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        files, path = self.hadoop()
+        return files.exists(path)
+
+    def create(self) -> "Folder":
+        files, path = self.hadoop()
+        files.mkdirs(path)
+        return self
+
+    def names(self) -> list[str]:
+        """The visible entries, sorted; none if the folder does not exist."""
+        files, path = self.hadoop()
+        entries = files.listStatus(path) if files.exists(path) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def numbered(self, column: str) -> list[int]:
+        """The numbers of the entries named ``<column>=<number>``, in ascending order."""
+        prefix = f"{column}="
+        return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder. The target's parent must exist and the target must not."""
+        files, source = self.hadoop()
+        _, destination = target.hadoop()
+        if files.exists(destination):
+            raise FileExistsError(f"{target} was written by another job in the meantime")
+        if not files.rename(source, destination):
+            raise OSError(f"could not rename {self} to {target}")
+
+    def new_draft(self) -> "Folder":
+        """An unused hidden path inside the folder."""
+        return self / f"_draft-{uuid4().hex}"
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator["Folder"]:
+        """Give a draft to write to, which becomes the entry ``name`` if the block succeeds."""
+        draft = self.new_draft()
+        yield draft
+        draft.move_to(self / name)
+
+
+class Versions:
+    """The entries ``version=0``, ``version=1`` and so on of a folder, each complete or absent."""
+
+    def __init__(self, root: Folder):
+        self.root = root
+
+    def __getitem__(self, number: int) -> Folder:
+        return self.root / f"version={number}"
+
+    def numbers(self, as_of: int | None = None) -> list[int]:
+        """The published versions in ascending order, up to and including ``as_of``."""
+        return [number for number in self.root.numbered("version") if as_of is None or number <= as_of]
+
+    def latest(self) -> Folder | None:
+        numbers = self.numbers()
+        return self[numbers[-1]] if numbers else None
+
+    def next_number(self) -> int:
+        return max(self.numbers(), default=-1) + 1
+
+    def publishing(self, number: int | None = None):
+        """Give a draft that becomes the given version, by default the next one."""
+        return self.root.publishing(f"version={self.next_number() if number is None else number}")

@@ -1,0 +1,71 @@
+"""Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterable, Sequence
+from uuid import uuid4
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from formbook.sources.folders import Folder
+
+SHARED_FOLDER = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER, None)
+    if context.getCheckpointDir() is None:
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="formbook-"))
+    return Folder(spark, named or context.getCheckpointDir())
+
+
+def output_folder(spark: SparkSession, path: str | None) -> Folder:
+    """The folder that a job writes to: the caller's, or else a new one in the shared folder."""
+    return Folder(spark, path) if path else shared_folder(spark) / f"output-{uuid4().hex}"
+
+
+class Scratch:
+    """A frame that has been computed once and written down; ``rows`` reads it back.
+
+    Unlike ``checkpoint()``, a Parquet table lets later steps skip columns and rows, and gives the
+    optimizer true sizes instead of estimates that multiply with every join of a loop. The table
+    lies in a new folder of its own, which goes away with ``discard`` or when Spark exits.
+    """
+
+    def __init__(self, frame: DataFrame):
+        spark = frame.sparkSession
+        folder = shared_folder(spark) / f"scratch-{uuid4().hex}"
+        frame.write.parquet(folder.path)
+        self._files, self._path = folder.hadoop()
+        self._files.deleteOnExit(self._path)
+        self.rows = spark.read.schema(frame.schema).parquet(folder.path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now, for steps that read it more than once."""
+    return Scratch(frame).rows
+
+
+def as_struct_type(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A handful of values, such as weights or metrics, as a table that needs no Python workers."""
+    schema = as_struct_type(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.createDataFrame([], schema).where("false")
