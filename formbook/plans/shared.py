@@ -1,0 +1,66 @@
+"""Steps that several jobs have in common."""
+
+import logging
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from formbook.models.holdout import Holdout, hold_out
+from formbook.models.linear import LinearModel
+from formbook.operators.quality import disagreements
+from formbook.operators.schedule import in_seasons
+from formbook.schema import FEATURES, LABEL
+from formbook.settings import HELD_OUT_SEASONS, TRAINING_SEASONS
+from formbook.sources.folders import Folder
+from formbook.sources.inputs import Inputs
+from formbook.sources.registry import ModelRegistry, SavedModel
+from formbook.sources.schedule_store import ScheduleStore
+from formbook.sources.tables import SnapshotTable
+from formbook.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
+
+
+def report_disagreements(inputs: Inputs, seasons: Collection[int], output: Folder) -> None:
+    """Store the line and team keys whose rows disagree, and log how many there are."""
+    keys, seen = disagreements(in_seasons(inputs.lines, seasons), inputs.teams), Observation()
+    folder = output / "disagreements"
+    SnapshotTable(folder, keys.schema).replace(
+        keys.observe(seen, F.expr("count(game_id) as lines"), F.expr("count(team) as teams"))
+    )
+    if any(seen.get.values()):
+        log.warning("ignoring %(lines)d lines and %(teams)d teams whose rows disagree; see %(path)s", {**seen.get, "path": folder})
+
+
+def merged_schedule(inputs: Inputs, output: Folder) -> DataFrame:
+    """Merge the whole change feed into the schedule stored in ``output``, and read that back."""
+    schedule = ScheduleStore(output / "schedule")
+    schedule.start_from(inputs.raw("games"))
+    schedule.merge(inputs.updates)
+    return schedule.games()
+
+
+def stored_holdout(features: DataFrame, held_out: int = HELD_OUT_SEASONS, keep: Sequence[str] = ()) -> Holdout:
+    """The split of a feature table that is computed once, for jobs that pass over it repeatedly."""
+    return hold_out(materialize(features.selectExpr("season", LABEL, *FEATURES, *keep)), held_out)
+
+
+def lazy_holdout(inputs: Inputs) -> Holdout:
+    """The split of the training features for jobs that pass over them once."""
+    return hold_out(inputs.training_features(), HELD_OUT_SEASONS, inputs.scheduled_in(TRAINING_SEASONS))
+
+
+def service_registry(output: Folder) -> ModelRegistry:
+    """Where training jobs put the model that the other jobs use."""
+    return ModelRegistry(output / "model")
+
+
+def find_model(inputs: Inputs, output_dir: str | None) -> SavedModel:
+    """The model in service: the latest one trained into ``output_dir``, or else the one among the inputs."""
+    trained = service_registry(Folder(inputs.spark, output_dir)).latest() if output_dir else None
+    return trained or SavedModel(inputs.folder)
+
+
+def load_model(inputs: Inputs, output_dir: str | None) -> LinearModel:
+    return find_model(inputs, output_dir).load()

@@ -1,0 +1,2 @@
+-- The games of 2025 with the saved model's picks.
+WITH frame AS (SELECT * FROM {{serving_features}} WHERE season = 2025) SELECT * FROM {{scored}}
