@@ -12,14 +12,14 @@ from formbook.schema import TEAM_SEASON
 from formbook.sources.workspace import materialize
 
 
-def pairings(results: DataFrame, *periods: str) -> DataFrame:
-    """Each team's record against each opponent per season, or per season and further ``periods``.
+def pairings(results: DataFrame, *by: str) -> DataFrame:
+    """Each team's record against each opponent, per season and any further columns of the team log.
 
     Every pair appears in both directions.
     """
     return (
         team_log(results)
-        .groupBy("season", *periods, "team", "opponent")
+        .groupBy("season", *by, "team", "opponent")
         .agg(
             F.expr("count(1) as games"),
             F.expr("sum(win) as wins"),

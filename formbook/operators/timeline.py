@@ -118,9 +118,8 @@ class Timeline:
 
     def _carried_into_blocks(self, placed: DataFrame, totals: Totals, block_order: Column) -> DataFrame:
         """What each block of a long group inherits: fewer than ``2 * MAX_BLOCKS`` rows at any scale."""
-        long_groups = ", ".join(f"{group}L" for group in self._long_groups)
         per_block = (
-            placed.where(f"xxhash64(_group) in ({long_groups})")
+            placed.where(self._in_long_group())
             .groupBy("_group", BLOCK)
             .agg(*(F.expr(f"{how}({value}) as {name}") for name, (how, value) in totals.items()))
         )
@@ -130,8 +129,11 @@ class Timeline:
         )
         return per_block.select("_group", BLOCK, *carried)
 
+    def _in_long_group(self) -> Column:
+        return F.expr(f"xxhash64({self._group}) in ({', '.join(f'{group}L' for group in self._long_groups)})")
+
     def _marks_passed(self, marks: Sequence[str]) -> Column:
-        """How many of the sorted positions lie at or before a row, found by bisection."""
+        """By bisection, how many of the sorted positions lie at or before a row; 0 in a short group."""
         if not marks:
             return F.lit(0)
         position = F.expr(self._position)
@@ -142,7 +144,7 @@ class Timeline:
         def advance(passed: Column, stride: Column) -> Column:
             return F.when(F.get(table, passed + stride - 1) <= position, passed + stride).otherwise(passed)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.when(self._in_long_group(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
 
     def _sample_long_groups(self) -> dict[int, list[str]]:
         """Sorted sample positions, as JSON, of every group that fills more than one block."""

@@ -1,6 +1,6 @@
 SELECT * REPLACE (
-    if(isnan(spread_open), NULL, spread_open) AS spread_open,
-    if(isnan(spread_close), NULL, spread_close) AS spread_close,
-    if(isnan(total_line), NULL, total_line) AS total_line
+    if(isfinite(spread_open), spread_open, NULL) AS spread_open,
+    if(isfinite(spread_close), spread_close, NULL) AS spread_close,
+    if(isfinite(total_line), total_line, NULL) AS total_line
 )
 FROM betting_lines

@@ -1,7 +1,7 @@
 -- Each update once, with a readable time or null, and with null for NaN.
 SELECT DISTINCT * REPLACE (
-           if(isnan(home_score), NULL, home_score) AS home_score,
-           if(isnan(away_score), NULL, away_score) AS away_score
+           if(isfinite(home_score), home_score, NULL) AS home_score,
+           if(isfinite(away_score), away_score, NULL) AS away_score
        ),
        {{game_time}} AS game_time
 FROM game_updates

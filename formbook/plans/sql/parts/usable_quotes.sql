@@ -1,2 +1,2 @@
 -- Each quote that offers a spread, once.
-SELECT DISTINCT * FROM line_quotes WHERE NOT isnan(spread)
+SELECT DISTINCT * FROM line_quotes WHERE isfinite(spread)

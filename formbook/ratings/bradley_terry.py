@@ -1,74 +1,129 @@
-"""A Bradley-Terry model with home advantage: strengths from wins and losses alone."""
+"""A Bradley-Terry model with home advantage: strengths from wins and losses alone.
 
+There is a weight per team and season, too many for Spark ML, which keeps all weights on one machine.
+For a given home advantage the seasons are independent, so they are solved like the other ratings,
+and an outer search moves the advantage until home teams win as often as the model expects.
+"""
+
+import math
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.probability import logistic
 from formbook.models.holdout import TrainingError
-from formbook.operators.schedule import with_label
-from formbook.operators.sides import join_sides
-from formbook.ratings.fixed_point import settle_table
-from formbook.schema import LABEL, TEAM_SEASON
+from formbook.operators.league import pairings
+from formbook.ratings.fixed_point import NotSettledError, settle_array, settle_table
+from formbook.ratings.seasons import SeasonGraph, join_both_teams, solve_seasons
+from formbook.schema import TEAM_SEASON
 from formbook.sources.workspace import empty_table, materialize
 
-# The home advantage is one more row among the strengths, filed under a season that can't occur.
-_NO_SEASON = -(2**31) + 1
-_IS_TEAM = f"season != {_NO_SEASON}"
+MAX_SEARCH_STEPS = 100
 
-# The three values that a fixture's outcome depends on, and in which direction.
-_PARTIES = f"""inline(array(
-    struct(season, home_team as team, 1 as sign),
-    struct(season, away_team as team, -1 as sign),
-    struct({_NO_SEASON} as season, '' as team, 1 as sign)
-))"""
+# Beside its strength, a team reports its home wins beyond the expected ones, and their variance.
+_SOLVED = "team string, games long, strength double, home_surplus double, home_variance double"
 
 
-def team_strengths(results: DataFrame, tolerance: float = 0.002) -> DataFrame:
+def team_strengths(results: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """A strength per season and team, and one home advantage for all, in log odds.
 
-    They minimize the summed log loss plus half the squared strengths. There is a weight per team,
-    too many for Spark ML, which keeps all weights on one machine; here they stay in a table. Thanks
-    to the penalty, the largest slope of the objective bounds the error of the strengths.
+    They minimize the summed log loss of the home wins plus half the squared strengths.
     """
+    # The label is the home win, so a tie is a success for the visitor.
     fixtures = materialize(
-        with_label(results)
-        .groupBy("season", "home_team", "away_team")
-        .agg(F.expr("count(1) as games"), F.expr(f"sum({LABEL}) as home_wins"))
+        pairings(results, "side").selectExpr(
+            *TEAM_SEASON,
+            "opponent",
+            "games",
+            "int(side = 'home') as at_home",
+            "if(side = 'home', wins, games - losses) as successes",
+        )
     )
-    games, home_wins = fixtures.selectExpr("sum(games)", "sum(home_wins)").first()
+    games, home_wins = fixtures.selectExpr("sum(at_home * games)", "sum(at_home * successes)").first()
     if not games:
         schema = "season int, team string, games long, strength double, home_advantage double"
         return empty_table(results.sparkSession, schema)
     if home_wins in (0, games):
         raise TrainingError("the games have only one label, so the home advantage would be infinite")
+    solved, advantage = _search(fixtures, math.log(home_wins / (games - home_wins)), tolerance)
+    return solved.select(*TEAM_SEASON, "games", "strength", F.lit(advantage).alias("home_advantage"))
 
-    def assess(state: DataFrame) -> DataFrame:
-        chance = logistic(_home_advantage(state) + F.expr("home_value - away_value"))
-        pulls = (
-            join_sides(fixtures, state.select(*TEAM_SEASON, "value"))
+
+def _search(fixtures: DataFrame, advantage: float, tolerance: float) -> tuple[DataFrame, float]:
+    """The secant method on the surplus of home wins, which falls as the advantage rises."""
+    solved, tried = empty_table(fixtures.sparkSession, f"season int, {_SOLVED}"), None
+    for _ in range(MAX_SEARCH_STEPS):
+        in_task = partial(_fit_in_task, advantage=advantage, tolerance=tolerance / 1000)
+        across_tasks = partial(_fit_across_tasks, advantage=advantage, tolerance=tolerance, start=solved)
+        solved = materialize(solve_seasons(fixtures, _SOLVED, in_task, across_tasks))
+        surplus, variance = solved.selectExpr("sum(home_surplus)", "sum(home_variance)").first()
+        # The surplus would fall by the variance if the strengths did not absorb part of each change.
+        secant = (tried[1] - surplus) / (advantage - tried[0]) if tried else variance
+        step = surplus / (secant if 0 < secant < variance else variance)
+        if abs(step) <= (tolerance if tried else tolerance / 1000):
+            return solved, advantage
+        tried, advantage = (advantage, surplus), advantage + min(max(step, -1), 1)
+    raise NotSettledError(f"the home advantage did not settle in {MAX_SEARCH_STEPS} steps")
+
+
+def _fit_in_task(graph: SeasonGraph, advantage: float, tolerance: float) -> pa.Table:
+    games, successes, at_home = graph["games"], graph["successes"], graph["at_home"]
+
+    def surplus_and_variance(strengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lead = (2 * at_home - 1) * advantage + strengths[graph.team] - strengths[graph.opponent]
+        chance = np.exp(-np.logaddexp(0, -lead))
+        return successes - games * chance, games * chance * (1 - chance)
+
+    def assess(strengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        surplus, variance = map(graph.per_team, surplus_and_variance(strengths))
+        slope, curvature = surplus - strengths, variance + 1
+        return np.clip(slope / curvature, -1, 1), slope / np.sqrt(curvature), np.abs(slope).max()
+
+    strengths = settle_array(np.zeros(len(graph.names)), assess, tolerance)
+    surplus, variance = surplus_and_variance(strengths)
+    return pa.table(
+        {
+            "team": graph.names,
+            "games": graph.per_team(games).astype(np.int64),
+            "strength": strengths,
+            "home_surplus": graph.per_team(at_home * surplus),
+            "home_variance": graph.per_team(at_home * variance),
+        }
+    )
+
+
+def _fit_across_tasks(fixtures: DataFrame, advantage: float, tolerance: float, start: DataFrame) -> DataFrame:
+    """Thanks to the penalty, no strength is further from its optimum than the largest slope."""
+    chance = logistic(F.expr("2 * at_home - 1") * advantage + F.expr("value - opponent_value"))
+
+    def balance(state: DataFrame) -> DataFrame:
+        own = state.select(*TEAM_SEASON, "value")
+        return (
+            join_both_teams(fixtures, own)
             .withColumn("chance", chance)
-            .selectExpr("home_wins - games * chance as surplus", "games * chance * (1 - chance) as variance", _PARTIES)
+            .selectExpr("*", "successes - games * chance as surplus", "games * chance * (1 - chance) as variance")
             .groupBy(*TEAM_SEASON)
-            .agg(F.expr("sum(sign * surplus) as surplus"), F.expr("sum(variance) + 1 as curvature"))
-        )
-        # The unpenalized advantage has no such bound, so its remaining step must be 100 times smaller.
-        return (
-            state.join(pulls, list(TEAM_SEASON))
-            .selectExpr("*", f"surplus - if({_IS_TEAM}, value, 0) as slope")
-            .selectExpr(
-                "*",
-                "least(greatest(slope / curvature, -1), 1) as step",
-                "slope / sqrt(curvature) as residual",
-                f"abs(slope) * if({_IS_TEAM}, 1, 100 / curvature) as error",
+            .agg(
+                F.expr("sum(games) as games"),
+                F.expr("max(value) as strength"),
+                F.expr("sum(surplus) - max(value) as slope"),
+                F.expr("sum(variance) + 1 as curvature"),
+                F.expr("sum(at_home * surplus) as home_surplus"),
+                F.expr("sum(at_home * variance) as home_variance"),
             )
         )
 
-    start = fixtures.selectExpr("games", _PARTIES).groupBy(*TEAM_SEASON).agg(F.expr("sum(games) as games"))
-    settled = settle_table(materialize(start.selectExpr("*", "0D as value")), assess, tolerance)
-    return settled.where(_IS_TEAM).select(
-        *TEAM_SEASON, "games", F.col("value").alias("strength"), _home_advantage(settled).alias("home_advantage")
-    )
-
+    def assess(state: DataFrame) -> DataFrame:
+        return state.join(balance(state), list(TEAM_SEASON)).selectExpr(
+            "*",
+            "least(greatest(slope / curvature, -1), 1) as step",
+            "slope / sqrt(curvature) as residual",
+            "abs(slope) as error",
+        )
 
-def _home_advantage(state: DataFrame):
-    return state.where(f"not {_IS_TEAM}").select("value").scalar()
+    teams = fixtures.select(*TEAM_SEASON).distinct().join(start, list(TEAM_SEASON), "left")
+    settled = settle_table(teams.selectExpr(*TEAM_SEASON, "coalesce(strength, 0) as value"), assess, tolerance)
+    return balance(settled).drop("slope", "curvature")

@@ -7,9 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
-from formbook.ratings.seasons import SeasonGraph, solve_seasons
+from formbook.ratings.seasons import SeasonGraph, join_both_teams, solve_seasons
 from formbook.schema import TEAM_SEASON
 from formbook.sources.workspace import empty_table, materialize
 
@@ -66,8 +65,7 @@ def _rate_across_tasks(weekly: DataFrame) -> DataFrame:
     surprise = _surprise(*map(F.col, ("points", "games", "rating", "opponent_rating")))
     history = []
     for week in sorted(row.week for row in weekly.select("week").distinct().collect()):
-        opponents = ratings.toDF("season", "opponent", "opponent_rating")
-        rated = lookup(lookup(weekly.where(f"week = {week}"), ratings, TEAM_SEASON), opponents, ["season", "opponent"])
+        rated = join_both_teams(weekly.where(f"week = {week}"), ratings)
         moves = rated.fillna(ELO_START, ["rating", "opponent_rating"]).withColumn("surprise", surprise)
         standings = materialize(
             moves.unionByName(ratings, allowMissingColumns=True)

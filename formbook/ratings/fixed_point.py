@@ -1,8 +1,9 @@
 """Repeating a correction step until the ratings settle.
 
 Plain repetition takes hundreds of passes on these graphs, and on a cluster each pass is a shuffle.
-Anderson acceleration (Walker and Ni, 2011) cuts that to a few dozen: the next guess is the blend of
-the recent ones whose remaining errors cancel best.
+Anderson acceleration cuts that to a few dozen: the next guess is the blend of the recent ones whose
+residuals cancel best. In the variant used here (CROP; Ziółkowski et al., 2008) the blend takes the
+place of the newest guess, so a short memory does as well as a long one.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,32 +14,47 @@ from pyspark.sql import functions as F
 
 from formbook.sources.workspace import Scratch
 
-MEMORY = 24
-MAX_PASSES = 2000
+MEMORY = 12
+MAX_PASSES = 5000
 
 
-class NotSettled(RuntimeError):
-    def __init__(self, *_):
-        super().__init__(f"the ratings did not settle within {MAX_PASSES} passes")
+class NotSettledError(RuntimeError):
+    """An iteration gave up before it reached the accuracy that was asked for."""
 
 
 class _Blender:
-    """Keeps the dot products between the recent residuals, newest first."""
+    """Keeps the dot products between the remembered residuals, newest first."""
 
     def __init__(self):
         self._products = np.zeros((0, 0))
 
+    @property
+    def depth(self) -> int:
+        """How many guesses the next blend can draw on, the new one included."""
+        return min(len(self._products) + 1, MEMORY)
+
     def shares(self, newest: Sequence[float]) -> np.ndarray:
-        """Given the newest residual's products with all kept ones: each guess's share in the blend."""
+        """From the new residual's products with itself and the others: the shares of the guesses to keep."""
         count = len(newest)
         products = np.empty((count, count))
         products[1:, 1:] = self._products[: count - 1, : count - 1]
         products[0, :] = products[:, 0] = newest
-        self._products = products
         lengths = np.sqrt(products.diagonal())
-        cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(count)
+        cosines = products / np.outer(lengths, lengths) + 1e-14 * np.eye(count)
         shares = np.linalg.solve(cosines, 1 / lengths) / lengths
-        return shares / shares.sum()
+        shares /= shares.sum()
+
+        # Start afresh with a plain step if the last blend fell far short of its promise, if the new
+        # one would only repeat it, or if it promises more than floating point can resolve.
+        misled = count > 1 and products[0, 0] > 4 * products[1, 1]
+        if misled or abs(shares[0]) < 1e-3 or shares @ products @ shares <= 0:
+            shares, products = np.ones(1), products[:1, :1]
+
+        blended = shares @ products
+        products[0, :] = products[:, 0] = blended
+        products[0, 0] = shares @ blended
+        self._products = products
+        return shares
 
 
 def settle_array(
@@ -50,9 +66,12 @@ def settle_array(
         step, residual, error = assess(values)
         if error <= tolerance:
             return values
-        guesses, residuals = [values + step, *guesses][:MEMORY], [residual, *residuals][:MEMORY]
-        values = blender.shares([residual @ other for other in residuals]) @ np.array(guesses)
-    raise NotSettled
+        guesses, residuals = [values + step, *guesses][: blender.depth], [residual, *residuals][: blender.depth]
+        shares = blender.shares([residual @ other for other in residuals])
+        for history in (guesses, residuals):
+            history[0] = shares @ history[: len(shares)]
+        values = guesses[0]
+    raise NotSettledError(f"the ratings did not settle in {MAX_PASSES} passes")
 
 
 def settle_table(nodes: DataFrame, assess: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
@@ -61,23 +80,30 @@ def settle_table(nodes: DataFrame, assess: Callable[[DataFrame], DataFrame], tol
     Each pass is one write to the shared folder, so a lost executor costs part of one pass. The
     history stays with the rows; only the dot products, observed during the write, leave the cluster.
     """
-    state = nodes.selectExpr("*", "cast(array() as array<double>) as guesses").selectExpr("*", "guesses as residuals")
+    nothing = "cast(array() as array<double>)"
+    state = nodes.selectExpr("*", f"{nothing} as guesses", f"{nothing} as residuals")
     blender, previous = _Blender(), None
-    for passes in range(1, MAX_PASSES + 1):
-        remembered = assess(state).selectExpr(
+    for _ in range(MAX_PASSES):
+        assessed = assess(state).selectExpr(
             *nodes.columns,
             "error",
-            f"slice(concat(array(value + step), guesses), 1, {MEMORY}) as guesses",
-            f"slice(concat(array(residual), residuals), 1, {MEMORY}) as residuals",
+            f"slice(concat(array(value + step), guesses), 1, {blender.depth}) as guesses",
+            f"slice(concat(array(residual), residuals), 1, {blender.depth}) as residuals",
         )
-        products = ", ".join(f"sum(residuals[0] * residuals[{age}])" for age in range(min(passes, MEMORY)))
+        products = ", ".join(f"sum(residuals[0] * residuals[{age}])" for age in range(blender.depth))
         seen = Observation()
-        current = Scratch(remembered.observe(seen, F.expr("max(error) as error"), F.expr(f"array({products}) as products")))
+        current = Scratch(assessed.observe(seen, F.expr("max(error) as error"), F.expr(f"array({products}) as dots")))
         if previous:
             previous.discard()
         if seen.get["error"] <= tolerance:
             return current.rows.select(*nodes.columns)
-        shares = ", ".join(f"{share!r}D" for share in blender.shares(seen.get["products"]).tolist())
-        blend = f"aggregate(zip_with(guesses, array({shares}), (a, b) -> a * b), 0D, (a, b) -> a + b)"
-        state, previous = current.rows.drop("error").withColumn("value", F.expr(blend)), current
-    raise NotSettled
+        shares = blender.shares(seen.get["dots"])
+        blended = current.rows.selectExpr(*nodes.columns, _blend("guesses", shares), _blend("residuals", shares))
+        state, previous = blended.withColumn("value", F.expr("guesses[0]")), current
+    raise NotSettledError(f"the ratings did not settle in {MAX_PASSES} passes")
+
+
+def _blend(history: str, shares: np.ndarray) -> str:
+    """SQL that puts the blend of an array column's elements in the place of its first one."""
+    blend = " + ".join(f"{share!r}D * {history}[{age}]" for age, share in enumerate(shares.tolist()))
+    return f"concat(array({blend}), slice({history}, 2, {MEMORY})) as {history}"

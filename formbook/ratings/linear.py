@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
 from formbook.ratings.fixed_point import settle_array, settle_table
-from formbook.ratings.seasons import SeasonGraph, solve_seasons
+from formbook.ratings.seasons import SeasonGraph, join_opponent, solve_seasons
 from formbook.schema import TEAM_SEASON
 from formbook.sources.workspace import materialize
 
@@ -35,8 +35,7 @@ def win_graph_strengths(results: DataFrame, tolerance: float = 0.0008) -> DataFr
     """
     pairs = materialize(pairings(results))
     records = pairs.groupBy(*TEAM_SEASON).agg(F.expr("sum(wins) as wins"), F.expr("sum(losses) as losses"))
-    defeats = records.selectExpr("season", "team as opponent", "losses as opponent_losses")
-    terms = lookup(pairs, defeats, ["season", "opponent"]).selectExpr(
+    terms = join_opponent(pairs, records).selectExpr(
         *TEAM_SEASON,
         "opponent",
         "games",
@@ -78,11 +77,10 @@ def _solve(terms: DataFrame, base: float, tolerance: float) -> DataFrame:
         )
 
         def assess(state: DataFrame) -> DataFrame:
-            opponents = state.selectExpr("season", "team as opponent", "value")
             inflows = (
-                lookup(large.where("opponent_weight != 0"), opponents, ["season", "opponent"])
+                join_opponent(large.where("opponent_weight != 0"), state.select(*TEAM_SEASON, "value"))
                 .groupBy(*TEAM_SEASON)
-                .agg(F.expr("sum(opponent_weight * value) as inflow"))
+                .agg(F.expr("sum(opponent_weight * opponent_value) as inflow"))
             )
             return (
                 state.join(inflows, list(TEAM_SEASON), "left")

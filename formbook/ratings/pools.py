@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
-from formbook.ratings.seasons import SeasonGraph, solve_seasons
+from formbook.ratings.seasons import SeasonGraph, join_both_teams, solve_seasons
 from formbook.schema import TEAM_SEASON
 from formbook.sources.workspace import materialize
 
@@ -39,9 +39,8 @@ def _contract(links: DataFrame, depth: int) -> DataFrame:
     """
     own, other = (f"struct(xxhash64({depth}, {name}) as draw, {name} as code)" for name in ("team", "opponent"))
     leaders = materialize(links.groupBy(*TEAM_SEASON).agg(F.expr(f"min(least({own}, {other})).code as leader")))
-    opponents = leaders.toDF("season", "opponent", "opponent_leader")
     contracted = materialize(
-        lookup(lookup(links, leaders, TEAM_SEASON), opponents, ["season", "opponent"])
+        join_both_teams(links, leaders)
         .where("leader != opponent_leader")
         .selectExpr("season", "leader as team", "opponent_leader as opponent")
         .distinct()

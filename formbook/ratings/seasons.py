@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook import settings
+from formbook.operators.keys import lookup
+from formbook.schema import TEAM_SEASON
 
 
 class SeasonGraph:
@@ -28,6 +30,17 @@ class SeasonGraph:
         return np.bincount(self.team, values, len(self.names))
 
 
+def join_opponent(pairings: DataFrame, per_team: DataFrame) -> DataFrame:
+    """Attach the opponent's row of a table keyed by season and team, as ``opponent_*``."""
+    values = (f"{name} as opponent_{name}" for name in per_team.columns if name not in TEAM_SEASON)
+    return lookup(pairings, per_team.selectExpr("season", "team as opponent", *values), ["season", "opponent"])
+
+
+def join_both_teams(pairings: DataFrame, per_team: DataFrame) -> DataFrame:
+    """Attach the team's own row as well as the opponent's."""
+    return join_opponent(lookup(pairings, per_team, TEAM_SEASON), per_team)
+
+
 def solve_seasons(
     pairings: DataFrame,
     columns: str,

@@ -10,6 +10,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operation takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages, so code that was generated and compiled once is reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The streams accept rows however late they come, so their state belongs on disk, not on heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -31,7 +31,7 @@ class SavedModel:
 
     def accuracy(self) -> float | None:
         """The held-out accuracy stored with the model, if it can be read."""
-        stored = read_metrics(self.folder / METRICS_FILE, "accuracy double").first()
+        stored = read_metrics(self.folder / METRICS_FILE, "accuracy double", one_object=True).first()
         return stored.accuracy if stored else None
 
 

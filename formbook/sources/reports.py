@@ -84,12 +84,15 @@ def write_metrics(metrics: DataFrame, folder: Folder) -> None:
     metrics.repartition(1).write.json(folder.path)
 
 
-def read_metrics(folder: Folder, schema: StructType | str) -> DataFrame:
-    """Stored metrics. If they are missing or unreadable there are no rows, and no error."""
+def read_metrics(folder: Folder, schema: StructType | str, one_object: bool = False) -> DataFrame:
+    """Stored metrics, as JSON lines or as ``one_object`` that may span lines.
+
+    If they are missing or unreadable there are no rows, and no error.
+    """
     if not folder.exists():
         return empty_table(folder.spark, schema)
     reader = folder.spark.read.schema(schema).options(mode="DROPMALFORMED", ignoreCorruptFiles=True)
-    return reader.json(folder.path)
+    return reader.json(folder.path, multiLine=one_object)
 
 
 def publish_metrics(metrics: DataFrame, root: Folder) -> DataFrame:

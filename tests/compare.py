@@ -12,8 +12,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement with every Parquet table of the folder as a view."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+            # Parquet statistics leave NaN out, so DuckDB must be told not to rely on them.
+            scan = f"read_parquet('{table}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM {scan}")
         return connection.sql(sql).to_arrow_table()
 
 
