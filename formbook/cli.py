@@ -3,36 +3,26 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from importlib import import_module
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from formbook.plans import (
-    experiments,
-    features,
-    league,
-    loading,
-    markets,
-    monitoring,
-    prediction,
-    schedule,
-    streams,
-    training,
-    updates,
-)
+from formbook import plans
 from formbook.session import build_session
 
-_MODULES = (loading, schedule, features, training, prediction, updates, monitoring, experiments, league, markets, streams)
-
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules, by name."""
+    """Every public function of the public modules in ``formbook.plans``, by name."""
+    topics = (found.name for found in pkgutil.iter_modules(plans.__path__) if not found.ispkg)
+    modules = (import_module(f"{plans.__name__}.{topic}") for topic in topics if not topic.startswith("_"))
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -53,7 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save-as", help="write the result to this new Parquet folder instead of showing it")

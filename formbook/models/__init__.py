@@ -1 +1 @@
-"""Fitting, scoring and judging models of who wins."""
+"""Fitting, scoring and measuring models of who wins."""

@@ -6,14 +6,14 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.models.holdout import TRAIN, Holdout, TrainingError
+from formbook.models.holdout import TRAIN, Holdout
 from formbook.models.linear import LinearModel, predict_with_each, predict_with_own_model
 from formbook.models.metrics import evaluate, evaluate_splits
 from formbook.models.newton import Variant, fit_per_group, fit_variants
-from formbook.models.scaling import summarize, summarize_by
+from formbook.models.scaling import summarize_by, training_summary
 from formbook.operators.keys import lookup
 from formbook.schema import FEATURE_GROUPS, FEATURES
-from formbook.sources.workspace import empty_table, materialize, small_table
+from formbook.workspace import empty_table, materialize, small_table
 
 FEATURE_SETS = {
     "all": FEATURES,
@@ -26,13 +26,6 @@ FEATURE_SETS = {
 }
 
 
-def _training_scaling(split: Holdout) -> LinearModel:
-    summary = summarize(split.train)
-    if not summary.has_both_labels:
-        raise TrainingError("the training rows have only one label; a model needs home wins and other games")
-    return summary.scaling()
-
-
 def walk_forward(features: DataFrame) -> DataFrame:
     """Per season, the quality of a model that was scaled and fitted on all earlier seasons only."""
     per_season = summarize_by(features, "season")
@@ -53,7 +46,7 @@ def walk_forward(features: DataFrame) -> DataFrame:
 
 def search_penalty(split: Holdout, exponents: Sequence[int]) -> tuple[DataFrame, LinearModel]:
     """The losses for each ``c`` = 10^exponent, and the model with the least held-out loss."""
-    scaling = _training_scaling(split)
+    scaling = training_summary(split.train).scaling()
     variants = {exponent: Variant(F.lit(True), scaling, c=10.0**exponent) for exponent in exponents}
     models = fit_variants(split.train, variants)
     losses = evaluate_splits(predict_with_each(split.rows, models, "c_exponent"), "c_exponent").collect()
@@ -68,7 +61,7 @@ def search_penalty(split: Holdout, exponents: Sequence[int]) -> tuple[DataFrame,
 
 def ablate_feature_groups(split: Holdout) -> DataFrame:
     """The losses of a model on each of the ``FEATURE_SETS``."""
-    scaling = _training_scaling(split)
+    scaling = training_summary(split.train).scaling()
     variants = {name: Variant(F.lit(True), scaling, features) for name, features in FEATURE_SETS.items()}
     scored = predict_with_each(split.rows, fit_variants(split.train, variants), "feature_set")
     counts = " ".join(f"when '{name}' then {len(features)}" for name, features in FEATURE_SETS.items())

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.probability import clipped
-from formbook.models.holdout import TrainingError
 from formbook.models.linear import LinearModel
-from formbook.models.scaling import summarize, vector_of
+from formbook.models.scaling import training_summary, vector_of
 from formbook.schema import FEATURES, LABEL
 
 # The most iterations that the fit of a win model may take.
@@ -25,9 +24,7 @@ def _examples(train: DataFrame, scaling: LinearModel, label: str) -> DataFrame:
 
 def fit_win_model(train: DataFrame, c: float = 1.0) -> LinearModel:
     """The logistic regression that minimizes ``c`` × summed log loss + ½ × the squared weights."""
-    summary = summarize(train)
-    if not summary.has_both_labels:
-        raise TrainingError("the training rows have only one label; a model needs home wins and other games")
+    summary = training_summary(train)
     scaling = summary.scaling()
     # Spark ML averages the loss over the rows, so the penalty is divided by their number too.
     learner = LogisticRegression(
@@ -39,7 +36,7 @@ def fit_win_model(train: DataFrame, c: float = 1.0) -> LinearModel:
 
 def fit_margin_model(played: DataFrame) -> LinearModel:
     """The regression of the home margin that minimizes the summed squared error + the squared weights."""
-    summary = summarize(played)
+    summary = training_summary(played, needs_both_labels=False)
     scaling = summary.scaling()
     # Spark ML averages the loss, and divides the penalty by the standard deviation of the label.
     deviation = played.selectExpr(f"stddev_pop({MARGIN})").first()[0]
@@ -50,8 +47,7 @@ def fit_margin_model(played: DataFrame) -> LinearModel:
 
 def fit_boosted_trees(train: DataFrame, seed: int, trees: int = 12, depth: int = 3) -> GBTClassificationModel:
     """Gradient-boosted trees for the home win. Results are noisy, so the trees are kept shallow."""
-    if train.isEmpty():
-        raise TrainingError("there are no training rows: hold out fewer seasons or widen the range of seasons")
+    training_summary(train)
     learner = GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=depth, minInstancesPerNode=50, seed=seed)
     return learner.fit(train.select(vector_of(*FEATURES).alias("features"), LABEL))
 

@@ -1,4 +1,4 @@
-"""Holding out the latest seasons, so that a model is judged on games that lie in its future."""
+"""Holding out the latest seasons, so that a model is measured on games that lie in its future."""
 
 from dataclasses import dataclass
 

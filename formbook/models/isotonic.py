@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook.operators.keys import lookup
 from formbook.operators.timeline import BLOCK, Timeline
 from formbook.schema import LABEL
-from formbook.sources.workspace import materialize
+from formbook.workspace import materialize
 
 
 def calibration_maps(scored: DataFrame, key: str) -> DataFrame:

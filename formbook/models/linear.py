@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.probability import logistic
 from formbook.schema import FEATURES, SchemaError
-from formbook.sources.workspace import small_table
+from formbook.workspace import small_table
 
 INTERCEPT = "intercept"
 WEIGHTS_SCHEMA = "feature string, feature_mean double, feature_scale double, weight double"
@@ -72,11 +72,11 @@ class LinearModel:
         """Add ``p_home``, the probability that the home team wins."""
         return features.withColumn("p_home", logistic(self.score()))
 
-    def as_value(self) -> str:
-        """SQL for the model as a value of ``MODEL_TYPE``."""
+    def as_value(self) -> Column:
+        """The model as a constant of ``MODEL_TYPE``."""
         vectors = {"means": self.means, "scales": self.scales, "weights": self.weights}
         fields = (f"array({', '.join(map(_double, values))}) as {name}" for name, values in vectors.items())
-        return f"struct({', '.join(fields)}, {_double(self.intercept)} as intercept)"
+        return F.expr(f"struct({', '.join(fields)}, {_double(self.intercept)} as intercept)")
 
 
 def predict_with_own_model(rows: DataFrame) -> DataFrame:
@@ -90,8 +90,8 @@ def predict_with_own_model(rows: DataFrame) -> DataFrame:
 
 def predict_with_each(features: DataFrame, models: Mapping[int | str, LinearModel], name: str) -> DataFrame:
     """Score all rows with each of a few models in one pass; the column ``name`` holds the model's key."""
-    entries = (F.struct(F.lit(key).alias(name), F.expr(f"{model.as_value()} as model")) for key, model in models.items())
-    return predict_with_own_model(features.select("*", F.inline(F.array(*entries))))
+    entries = [F.struct(F.lit(key).alias(name), model.as_value().alias("model")) for key, model in models.items()]
+    return predict_with_own_model(features.select("*", F.inline(F.array(entries))))
 
 
 def weights_table(models: DataFrame) -> DataFrame:

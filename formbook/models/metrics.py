@@ -11,7 +11,7 @@ from formbook.functions.probability import is_correct, log_loss
 from formbook.models.holdout import TRAIN, VALIDATION
 from formbook.operators.timeline import Timeline
 from formbook.schema import LABEL
-from formbook.sources.workspace import materialize
+from formbook.workspace import materialize
 
 METRICS = ("accuracy", "log_loss")
 
@@ -52,24 +52,25 @@ def margin_errors(played: DataFrame, predicted: Column) -> DataFrame:
     )
 
 
-def ranking_quality(rows: DataFrame, by: str, scorers: Mapping[str, Column]) -> DataFrame:
-    """Per group and scorer, the exact area under the ROC curve and the Kolmogorov-Smirnov distance.
+def ranking_quality(rows: DataFrame, scorers: Mapping[str, Column]) -> DataFrame:
+    """Per split and scorer, the exact area under the ROC curve and the Kolmogorov-Smirnov distance.
 
     Both follow from running counts of the labels along the distinct scores, so no pairs of games are
     formed and no scores are binned. They are null if a label is absent.
     """
-    keys = [by, "scorer"]
+    keys = ["split_name", "scorer"]
     levels = materialize(
-        rows.select(by, LABEL, *(score.alias(name) for name, score in scorers.items()))
-        .unpivot([by, LABEL], list(scorers), "scorer", "score")
+        rows.select("split_name", LABEL, *(score.alias(name) for name, score in scorers.items()))
+        .unpivot(["split_name", LABEL], list(scorers), "scorer", "score")
         .groupBy(*keys, "score")
         .agg(F.expr(f"sum({LABEL}) as won"), F.expr(f"sum(1 - {LABEL}) as lost"))
     )
+    # There are two splits, so the totals have two rows per scorer at any scale.
     totals = levels.groupBy(*keys).agg(F.expr("sum(won) as positives"), F.expr("sum(lost) as negatives"))
     return (
         Timeline(levels, keys, ["score"])
         .running({"won_so_far": ("sum", "won"), "lost_so_far": ("sum", "lost")})
-        .join(totals, keys)
+        .join(F.broadcast(totals), keys)
         .groupBy(*keys, "positives", "negatives")
         .agg(
             F.expr("try_divide(sum(won * (lost_so_far - lost / 2)), double(positives) * negatives) as auc"),

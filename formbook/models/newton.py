@@ -22,7 +22,7 @@ from formbook.models.linear import MODEL_TYPE, LinearModel
 from formbook.models.scaling import Summary, summarize_by
 from formbook.operators.keys import lookup
 from formbook.schema import FEATURES, LABEL
-from formbook.sources.workspace import as_struct_type, materialize, small_table
+from formbook.workspace import as_struct_type, materialize, small_table
 
 # The weights of a model, with the intercept last.
 SIZE = len(FEATURES) + 1
@@ -155,7 +155,9 @@ def fit_per_group(train: DataFrame, key: str) -> DataFrame:
         fitted = [{key: group[key][0].as_py(), "model": asdict(model)}] if model else []
         return pa.Table.from_pylist(fitted, arrow_schema)
 
-    large = materialize(train.groupBy(key).count().where(f"count > {settings.task_rows(spark)}").select(key))
+    # A training row has many values, so a task may hold that many times fewer of them.
+    limit = settings.task_rows(spark) // SIZE
+    large = materialize(train.groupBy(key).count().where(f"count > {limit}").select(key))
     small = lookup(train.select(key, *FEATURES, LABEL), large, [key], "left_anti")
     models = small.groupBy(key).applyInArrow(fit_small_group, schema)
     for names in batched((row[key] for row in large.toLocalIterator()), MODELS_PER_PASS):

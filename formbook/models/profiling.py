@@ -1,17 +1,16 @@
 """The features themselves: their ranges, their drift and their ties to one another."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, compress
 
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.models.holdout import TRAIN, Holdout
-from formbook.models.scaling import summarize_by, vector_of
-from formbook.operators.updates import FEATURE_TOLERANCE
-from formbook.schema import FEATURES, LABEL
-from formbook.sources.workspace import empty_table, small_table
+from formbook.models.scaling import Summary, standardize, summarize, vector_of
+from formbook.schema import FEATURE_TOLERANCE, FEATURES, LABEL
+from formbook.workspace import empty_table, small_table
 
 PERCENT_LEVELS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -21,10 +20,8 @@ DRIFT_BINS = range(-5, 5)
 
 def _per_feature(**templates: str) -> str:
     """SQL that gives one row per feature, with a column for each template; ``{0}`` is the feature."""
-    rows = (
-        f"struct('{name}' as feature, {', '.join(f'{sql.format(name)} as {column}' for column, sql in templates.items())})"
-        for name in FEATURES
-    )
+    fields = ", ".join(f"{sql} as {column}" for column, sql in templates.items())
+    rows = (f"struct('{name}' as feature, {fields.format(name)})" for name in FEATURES)
     return f"inline(array({', '.join(rows)}))"
 
 
@@ -51,7 +48,7 @@ def feature_drift(split: Holdout) -> DataFrame:
 
     Half a row is added to every bin, so that an empty bin has a finite effect.
     """
-    training = summarize_by(split.train, "split_name").get(TRAIN)
+    training = summarize(split.train)
     if training is None:
         schema = "season int, feature string, train_mean double, season_mean double, psi double"
         return empty_table(split.rows.sparkSession, schema)
@@ -65,8 +62,9 @@ def feature_drift(split: Holdout) -> DataFrame:
     histograms = binned.groupBy("season", "feature").agg(
         F.expr("avg(value) as mean"), F.expr(f"array({', '.join(shares)}) as shares")
     )
+    of_training = "max(if(season is null, struct(mean, shares), null)) over (partition by feature)"
     return (
-        histograms.selectExpr("*", "max(if(season is null, struct(mean, shares), null)) over (partition by feature) as train")
+        histograms.selectExpr("*", f"{of_training} as train")
         .where("season is not null")
         .selectExpr(
             "season",
@@ -97,23 +95,22 @@ def feature_gaps(one: DataFrame, other: DataFrame) -> DataFrame:
 
 def feature_correlations(features: DataFrame) -> DataFrame:
     """The Pearson correlation of every two of the features and the label; null if one is constant."""
-    summary = summarize_by(features, "'all'").get("all")
-    varying = {}
-    if summary:
-        # Standardized values keep Spark ML from mistaking a column of tiny numbers for a constant.
-        scaling = summary.scaling()
-        varying = {name: scaling.standardized(name) for name, spread in zip(FEATURES, summary.variances, strict=True) if spread > 0}
-        if summary.has_both_labels:
-            varying[LABEL] = LABEL
-    found = {}
-    if len(varying) > 1:
-        names = sorted(varying)
-        vectors = features.select(vector_of(*(varying[name] for name in names)).alias("values"))
-        matrix = Correlation.corr(vectors, "values").first()[0].toArray().clip(-1, 1)
-        found = {(names[a], names[b]): float(matrix[a, b]) for a, b in combinations(range(len(names)), 2)}
+    summary = summarize(features)
+    found = _correlations_of_varying_columns(features, summary) if summary else {}
     games = summary.rows if summary else 0
     return small_table(
         features.sparkSession,
         ((*pair, games, found.get(pair)) for pair in combinations(sorted((*FEATURES, LABEL)), 2)),
         "column_a string, column_b string, games long, correlation double",
     )
+
+
+def _correlations_of_varying_columns(features: DataFrame, summary: Summary) -> dict[tuple[str, str], float]:
+    varies = [*(summary.variances > 0), summary.has_both_labels]
+    names = sorted(compress((*FEATURES, LABEL), varies))
+    if len(names) < 2:
+        return {}
+    # Standardized values keep Spark ML from mistaking a column of tiny numbers for a constant.
+    vectors = standardize(features, summary.scaling()).select(vector_of(*names).alias("values"))
+    matrix = Correlation.corr(vectors, "values").first()[0].toArray().clip(-1, 1)
+    return {(names[a], names[b]): float(matrix[a, b]) for a, b in combinations(range(len(names)), 2)}

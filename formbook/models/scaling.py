@@ -54,12 +54,19 @@ def summarize_by(features: DataFrame, key: str) -> dict[int | str, Summary]:
     }
 
 
-def summarize(train: DataFrame) -> Summary:
-    """The summary of the training rows, of which there must be some."""
-    summaries = summarize_by(train, "'all'")
-    if not summaries:
+def summarize(features: DataFrame) -> Summary | None:
+    """The summary of all rows, if there are any."""
+    return summarize_by(features, "'all'").get("all")
+
+
+def training_summary(train: DataFrame, needs_both_labels: bool = True) -> Summary:
+    """The summary of the training rows, after checking that something can be learned from them."""
+    summary = summarize(train)
+    if summary is None:
         raise TrainingError("there are no training rows: hold out fewer seasons or widen the range of seasons")
-    return summaries["all"]
+    if needs_both_labels and not summary.has_both_labels:
+        raise TrainingError("the training rows have only one label; a model needs home wins and other games")
+    return summary
 
 
 def standardize(features: DataFrame, scaling: LinearModel) -> DataFrame:

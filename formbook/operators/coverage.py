@@ -28,14 +28,14 @@ def coverage_by_season(sketches: DataFrame) -> DataFrame:
     """Estimated distinct teams and matchups of each season, and of it together with all earlier ones."""
     seasons = ", ".join(str(row.season) for row in sketches.select("season").collect())
     kinds = ("teams", "matchups")
-    own = (F.expr(f"max(if(season = through, theta_sketch_estimate({kind}), null)) as approx_{kind}") for kind in kinds)
+    own = (f"max_by(theta_sketch_estimate({kind}), season) as approx_{kind}" for kind in kinds)
     to_date = (
-        F.expr(f"theta_sketch_estimate(theta_union_agg({kind}, {_LOG_SIZE})) as approx_{kind}_to_date") for kind in kinds
+        f"theta_sketch_estimate(theta_union_agg({kind}, {_LOG_SIZE})) as approx_{kind}_to_date" for kind in kinds
     )
     return (
         sketches.selectExpr("*", f"explode(cast(array({seasons}) as array<int>)) as through")
         .where("season <= through")
         .groupBy("through")
-        .agg(F.expr("max_by(games, season) as games"), *own, *to_date)
+        .agg(*map(F.expr, ["max_by(games, season) as games", *own, *to_date]))
         .withColumnRenamed("through", "season")
     )

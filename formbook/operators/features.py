@@ -17,7 +17,7 @@ from formbook.operators.schedule import (
 )
 from formbook.operators.sides import join_sides
 from formbook.operators.teams import known_teams, with_geography, with_team_details
-from formbook.schema import FEATURE_GROUPS, FEATURES, GAME_KEYS, LABEL, TEAM_SEASON
+from formbook.schema import FEATURE_GROUPS, FEATURES, GAME_KEYS, LABEL
 
 CONTEXT_FEATURES = (*FEATURE_GROUPS["form"], *FEATURE_GROUPS["rest"], *FEATURE_GROUPS["geography"])
 

@@ -79,13 +79,10 @@ def against_market(forecasts: DataFrame, quotes: DataFrame) -> DataFrame:
         "game_id", "quoted_at as moment", "false as is_forecast", "quote_id as id", "spread"
     )
     events = asked.unionByName(offered, allowMissingColumns=True)
-    disagrees = picks_home(F.col("p_home")) != F.expr("offer.spread < 0")
     return (
         Timeline(events, ["game_id"], ["moment", "is_forecast", "id"])
         .running({"offer": ("max", "if(is_forecast, null, struct(moment, id, spread))")})
         .where("is_forecast")
-        .withColumn("against_market", disagrees)
-        .selectExpr(
-            "id as forecast_id", "game_id", "forecaster", "p_home", "offer.id as quote_id", "offer.spread", "against_market"
-        )
+        .selectExpr("id as forecast_id", "game_id", "forecaster", "p_home", "offer.id as quote_id", "offer.spread")
+        .withColumn("against_market", picks_home(F.col("p_home")) != F.expr("spread < 0"))
     )

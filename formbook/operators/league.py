@@ -9,7 +9,7 @@ from formbook.operators.sides import GAME_ORDER, team_log
 from formbook.operators.teams import with_geography, with_team_details
 from formbook.operators.timeline import Timeline, with_earlier_totals
 from formbook.schema import TEAM_SEASON
-from formbook.sources.workspace import materialize
+from formbook.workspace import materialize
 
 
 def pairings(results: DataFrame, *by: str) -> DataFrame:
@@ -83,7 +83,7 @@ def win_streaks(results: DataFrame) -> DataFrame:
 def strength_of_schedule(results: DataFrame) -> DataFrame:
     """Per season and team, the mean win share of its opponents in their games against other teams."""
     pairs = pairings(results)
-    records = pairs.groupBy("season", F.col("opponent")).agg(
+    records = pairs.groupBy("season", "opponent").agg(
         F.expr("sum(games) as opponent_games"), F.expr("sum(losses) as opponent_wins")
     )
     return (
@@ -102,7 +102,7 @@ def strength_of_schedule(results: DataFrame) -> DataFrame:
 
 def home_advantage(results: DataFrame, teams: DataFrame) -> DataFrame:
     """The home team's record by season and kind of matchup; ``all`` marks a subtotal."""
-    matchup = "case when divisional_game = 1 then 'division' when conference_game = 1 then 'conference' else 'other' end"
+    matchup = "if(divisional_game = 1, 'division', if(conference_game = 1, 'conference', 'other'))"
     cells = (
         with_geography(with_team_details(results, teams))
         .groupBy("season", F.expr(f"{matchup} as matchup"))

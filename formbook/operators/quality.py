@@ -10,7 +10,7 @@ from formbook.operators.lines import with_all_line_columns
 from formbook.operators.schedule import GAME_TYPES
 from formbook.operators.sides import join_sides
 from formbook.schema import LINE_KEYS
-from formbook.sources.workspace import small_table
+from formbook.workspace import small_table
 
 # Check name -> violations of one game, or of one line key that has no game (``copies`` is null).
 _GAME_CHECKS = {

@@ -8,8 +8,16 @@ from formbook.operators.keys import drop_copies, latest, lookup
 from formbook.operators.schedule import SCORES, distinct_games, played, regular_season, timed, typed_games, with_label
 from formbook.operators.sides import team_log
 from formbook.operators.timeline import Timeline
-from formbook.schema import FEATURES, GAME_STATE_SCHEMA, LABEL, TEAM_SEASON, TIME_NAMES, first_present
-from formbook.sources.workspace import materialize
+from formbook.schema import (
+    FEATURE_TOLERANCE,
+    FEATURES,
+    GAME_STATE_SCHEMA,
+    LABEL,
+    TEAM_SEASON,
+    TIME_NAMES,
+    first_present,
+)
+from formbook.workspace import materialize
 
 UPDATE_ORDER = ("updated_at", "update_id")
 STATE_COLUMNS = ("game_id", "season", "week", "game_type", "gameday", "home_team", "away_team", *SCORES)
@@ -22,9 +30,6 @@ STORED_GAME_SCHEMA = (
     f"origin string, replaced {_REPLACED}"
 )
 
-# Feature values that lie closer together than this count as equal.
-FEATURE_TOLERANCE = 1e-9
-
 
 def typed_updates(feed: DataFrame) -> DataFrame:
     """The feed with null in the place of NaN scores."""

@@ -6,18 +6,18 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from formbook.folders import Folder
 from formbook.models.holdout import Holdout, hold_out
 from formbook.models.linear import LinearModel
 from formbook.operators.quality import disagreements
 from formbook.operators.schedule import in_seasons
 from formbook.schema import FEATURES, LABEL
 from formbook.settings import HELD_OUT_SEASONS, TRAINING_SEASONS
-from formbook.sources.folders import Folder
 from formbook.sources.inputs import Inputs
-from formbook.sources.registry import ModelRegistry, SavedModel
+from formbook.sources.registry import SavedModel, service_registry
 from formbook.sources.schedule_store import ScheduleStore
 from formbook.sources.tables import SnapshotTable
-from formbook.sources.workspace import materialize
+from formbook.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +29,9 @@ def report_disagreements(inputs: Inputs, seasons: Collection[int], output: Folde
     SnapshotTable(folder, keys.schema).replace(
         keys.observe(seen, F.expr("count(game_id) as lines"), F.expr("count(team) as teams"))
     )
-    if any(seen.get.values()):
-        log.warning("ignoring %(lines)d lines and %(teams)d teams whose rows disagree; see %(path)s", {**seen.get, "path": folder})
+    lines, teams = seen.get["lines"], seen.get["teams"]
+    if lines or teams:
+        log.warning("ignoring the lines of %d games and %d teams whose rows disagree; see %s", lines, teams, folder)
 
 
 def merged_schedule(inputs: Inputs, output: Folder) -> DataFrame:
@@ -51,11 +52,6 @@ def lazy_holdout(inputs: Inputs) -> Holdout:
     return hold_out(inputs.training_features(), HELD_OUT_SEASONS, inputs.scheduled_in(TRAINING_SEASONS))
 
 
-def service_registry(output: Folder) -> ModelRegistry:
-    """Where training jobs put the model that the other jobs use."""
-    return ModelRegistry(output / "model")
-
-
 def find_model(inputs: Inputs, output_dir: str | None) -> SavedModel:
     """The model in service: the latest one trained into ``output_dir``, or else the one among the inputs."""
     trained = service_registry(Folder(inputs.spark, output_dir)).latest() if output_dir else None

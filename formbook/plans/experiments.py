@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formbook.folders import Versions
 from formbook.models import experiments, fitting
 from formbook.models.linear import weights_table
 from formbook.models.metrics import evaluate, margin_errors
@@ -11,15 +12,14 @@ from formbook.operators.keys import lookup
 from formbook.operators.picks import with_pick
 from formbook.operators.schedule import SCORES, played
 from formbook.operators.teams import known_teams
-from formbook.plans.shared import lazy_holdout, stored_holdout
+from formbook.plans._steps import lazy_holdout, stored_holdout
 from formbook.schema import FEATURES, LABEL
 from formbook.settings import SEED
-from formbook.sources.folders import Versions
 from formbook.sources.inputs import Inputs
 from formbook.sources.registry import METRICS_FILE, ModelRegistry
 from formbook.sources.reports import write_metrics
 from formbook.sources.tables import store
-from formbook.sources.workspace import materialize, output_folder
+from formbook.workspace import materialize, output_folder
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,9 @@ def margin_regression(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return margin_errors(split.validation, model.score())
 
 
-def tree_challenger(spark: SparkSession, data_dir: str, *, seed: int = SEED, output_dir: str | None = None) -> DataFrame:
+def tree_challenger(
+    spark: SparkSession, data_dir: str, *, seed: int = SEED, output_dir: str | None = None
+) -> DataFrame:
     """Train boosted trees, save them with their metrics, and score the held-out games with them."""
     split = stored_holdout(Inputs(spark, data_dir).training_features(), keep=["game_id", "home_team", "away_team"])
     trees = fitting.fit_boosted_trees(split.train, seed)

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.models import scaling
+from formbook.models.holdout import Holdout
+from formbook.models.linear import LinearModel
 from formbook.operators import features, form, lines
 from formbook.operators.keys import add_new_columns
 from formbook.operators.schedule import in_week, with_label
 from formbook.operators.sides import SIDES, join_sides
 from formbook.operators.teams import with_geography, with_team_details
-from formbook.plans.shared import report_disagreements, stored_holdout
+from formbook.plans._steps import lazy_holdout, report_disagreements, stored_holdout
 from formbook.schema import FEATURE_GROUPS, FEATURES, GAME_KEYS, LABEL, TEAM_NAMES
 from formbook.settings import CURRENT_SEASON, CURRENT_WEEK, FIRST_SEASON, LAST_SEASON, season_range
 from formbook.sources.inputs import Inputs
-from formbook.sources.workspace import output_folder
+from formbook.workspace import output_folder
 
 _LOG_KEYS = ("game_id", "side", "team")
 
@@ -119,13 +121,17 @@ def training_frame(
     *,
     first_season: int = FIRST_SEASON,
     last_season: int = LAST_SEASON,
+    across_seasons: bool = True,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build the labeled table of 16 features, and store the line and team keys that it had to ignore."""
+    """Build the labeled table of 16 features, and store the line and team keys that it had to ignore.
+
+    Without ``across_seasons``, form and rest start afresh each season, as they do in predictions.
+    """
     inputs = Inputs(spark, data_dir)
     seasons = season_range(first_season, last_season)
     report_disagreements(inputs, seasons, output_folder(spark, output_dir))
-    return inputs.training_features(seasons).selectExpr(*GAME_KEYS, LABEL, *FEATURES)
+    return inputs.training_features(seasons, across_seasons).selectExpr(*GAME_KEYS, LABEL, *FEATURES)
 
 
 def inference_frame(
@@ -135,14 +141,17 @@ def inference_frame(
     return in_week(Inputs(spark, data_dir).serving_features([season]), season, week).selectExpr(*GAME_KEYS, *FEATURES)
 
 
+def _training_scaling(split: Holdout) -> LinearModel:
+    return scaling.training_summary(split.train, needs_both_labels=False).scaling()
+
+
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and the divisor by which each feature is scaled, from the training seasons only."""
-    split = stored_holdout(Inputs(spark, data_dir).training_features())
-    return scaling.summarize(split.train).scaling().to_table(spark).where(f"feature in {FEATURES}").drop("weight")
+    statistics = _training_scaling(lazy_holdout(Inputs(spark, data_dir))).to_table(spark)
+    return statistics.where(f"feature in {FEATURES}").drop("weight")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Center and scale the features of all games with the statistics of the training seasons."""
     split = stored_holdout(Inputs(spark, data_dir).training_features(), keep=["game_id"])
-    scaled = scaling.standardize(split.rows, scaling.summarize(split.train).scaling())
-    return scaled.selectExpr("game_id", "split_name", *FEATURES)
+    return scaling.standardize(split.rows, _training_scaling(split)).selectExpr("game_id", "split_name", *FEATURES)

@@ -12,7 +12,7 @@ from formbook.ratings import bradley_terry, elo, linear, pools
 from formbook.settings import TRAINING_SEASONS
 from formbook.sources.inputs import Inputs
 from formbook.sources.tables import SeasonTable
-from formbook.sources.workspace import output_folder
+from formbook.workspace import output_folder
 
 
 def team_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:

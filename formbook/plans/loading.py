@@ -15,7 +15,7 @@ from formbook.schema import LINE_KEYS, SPREAD_NAMES, first_present, require_colu
 from formbook.settings import FIRST_SEASON, LAST_SEASON, season_range
 from formbook.sources.inputs import Inputs
 from formbook.sources.tables import AppendTable, SeasonTable, store
-from formbook.sources.workspace import materialize, output_folder
+from formbook.workspace import materialize, output_folder
 
 TEAM_SOURCES = ("teams", "team_directory")
 
@@ -35,8 +35,8 @@ def scan_lines(
 
 
 def scan_teams_fallback(spark: SparkSession, data_dir: str, *, sources: Sequence[str] = TEAM_SOURCES) -> DataFrame:
-    """Read the first usable team source as its provider sends it."""
-    return Inputs(spark, data_dir).raw_teams(sources)
+    """Read the typed rows of the first usable team source, repeats included."""
+    return typed_teams(Inputs(spark, data_dir).raw_teams(sources))
 
 
 def harmonize_schema(spark: SparkSession, data_dir: str, *, source: str = "team_directory") -> DataFrame:
@@ -103,7 +103,7 @@ def load_team_info(spark: SparkSession, data_dir: str, *, sources: Sequence[str]
 
     A source is the name of a table in ``data_dir`` or a path. With no usable source there are no rows.
     """
-    return typed_teams(Inputs(spark, data_dir).raw_teams(sources)).distinct()
+    return scan_teams_fallback(spark, data_dir, sources=sources).distinct()
 
 
 def ingest_schedule_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from formbook.operators.schedule import distinct_games
 from formbook.sources.inputs import Inputs
 from formbook.sources.reports import publish_forecaster_picks
 from formbook.sources.tables import store
-from formbook.sources.workspace import output_folder
+from formbook.workspace import output_folder
 
 
 def favorite_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def spread_cover_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def closing_consensus_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive one spread per game from the bookmakers' last quotes before the start."""
     inputs = Inputs(spark, data_dir)
-    return quotes.closing_consensus(inputs.quotes, distinct_games(inputs.games.select("game_id", "season", "game_time")))
+    starts = distinct_games(inputs.games.select("game_id", "season", "game_time"))
+    return quotes.closing_consensus(inputs.quotes, starts)
 
 
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from formbook.models import explain, metrics, profiling
 from formbook.operators import picks
-from formbook.plans.shared import lazy_holdout, load_model, stored_holdout
+from formbook.plans._steps import lazy_holdout, load_model, stored_holdout
 from formbook.schema import FEATURES, LABEL
 from formbook.settings import SEED, TRAINING_SEASONS
 from formbook.sources.inputs import Inputs
 from formbook.sources.reports import publish_metrics
-from formbook.sources.workspace import materialize, output_folder
+from formbook.workspace import materialize, output_folder
 
 
 def _scored_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
@@ -49,7 +49,7 @@ def model_ranking_quality(spark: SparkSession, data_dir: str, *, output_dir: str
     """Measure exactly how well the model, and the spread alone, rank home wins above other games."""
     inputs = Inputs(spark, data_dir)
     scorers = {"model": load_model(inputs, output_dir).score(), "spread": -F.col("spread_line")}
-    return metrics.ranking_quality(lazy_holdout(inputs).rows, "split_name", scorers)
+    return metrics.ranking_quality(lazy_holdout(inputs).rows, scorers)
 
 
 def costliest_misses(spark: SparkSession, data_dir: str, *, top: int = 10, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Picks by the model in service: the latest one trained into ``output_dir``, or else the inputs' own."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,13 @@ from formbook.models.linear import LinearModel
 from formbook.operators import picks
 from formbook.operators.schedule import in_week
 from formbook.plans import training
-from formbook.plans.shared import find_model, load_model
+from formbook.plans._steps import find_model, load_model
 from formbook.schema import GAME_KEYS
 from formbook.settings import CURRENT_SEASON, CURRENT_WEEK
 from formbook.sources import reports
 from formbook.sources.inputs import Inputs
 from formbook.sources.schedule_store import ScheduleStore
-from formbook.sources.workspace import output_folder
+from formbook.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,25 +27,25 @@ def _week_report(inputs: Inputs, model: LinearModel, season: int, week: int) ->
 
 
 def score_games(
-    spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, seasons: Sequence[int] | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Give the probability of a home win for every regular-season game of a season."""
+    """Give the probability of a home win for every regular-season game, by default of all seasons."""
     inputs = Inputs(spark, data_dir)
-    return load_model(inputs, output_dir).predict(inputs.serving_features([season])).select(*GAME_KEYS, "p_home")
+    return load_model(inputs, output_dir).predict(inputs.serving_features(seasons)).select(*GAME_KEYS, "p_home")
 
 
 def pick_winner(
-    spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, seasons: Sequence[int] | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Name the likelier winner, and its chance, for every regular-season game of a season."""
-    return picks.with_pick(score_games(spark, data_dir, season=season, output_dir=output_dir)).drop("p_home")
+    """Name the likelier winner, and its chance, for every regular-season game."""
+    return picks.with_pick(score_games(spark, data_dir, seasons=seasons, output_dir=output_dir)).drop("p_home")
 
 
 def prediction_report(
-    spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, seasons: Sequence[int] | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Give a whole season's picks in the form and order of the report, without writing it."""
-    scored = score_games(spark, data_dir, season=season, output_dir=output_dir)
+    """Give the picks of whole seasons in the form and order of the report, without writing it."""
+    scored = score_games(spark, data_dir, seasons=seasons, output_dir=output_dir)
     return picks.pick_report(scored).orderBy(*picks.report_order())
 
 

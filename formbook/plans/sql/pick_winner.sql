@@ -1 +1 @@
-SELECT season, week, game_id, home_team, away_team, pred_winner, pick_probability FROM {{scored_season}}
+SELECT season, week, game_id, home_team, away_team, pred_winner, pick_probability FROM {{scored_games}}

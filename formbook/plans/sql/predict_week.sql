@@ -1 +1 @@
-SELECT * FROM {{prediction_report}} WHERE week = 1
+SELECT * FROM {{prediction_report}} WHERE season = 2025 AND week = 1

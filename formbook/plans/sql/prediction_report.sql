@@ -1,2 +1,2 @@
-WITH frame AS (SELECT * FROM {{serving_features}} WHERE season = 2025)
+WITH frame AS {{serving_features}}
 SELECT * FROM {{report}} ORDER BY season, week NULLS LAST, game_id

@@ -1 +1 @@
-SELECT * FROM teams
+SELECT * FROM {{typed_teams}}

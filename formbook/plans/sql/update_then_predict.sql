@@ -6,4 +6,6 @@ frame AS (
 )
 SELECT *, coalesce(previous_winner <> pred_winner, false) AS pick_changed
 FROM {{report}}
-LEFT JOIN (SELECT game_id, pred_winner AS previous_winner FROM {{prediction_report}} WHERE week = 10) USING (game_id)
+LEFT JOIN (
+    SELECT game_id, pred_winner AS previous_winner FROM {{prediction_report}} WHERE season = 2025 AND week = 10
+) USING (game_id)

@@ -10,23 +10,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators.features import game_features
-from formbook.plans.shared import load_model, merged_schedule
+from formbook.plans._steps import load_model, merged_schedule
 from formbook.schema import FEATURES
 from formbook.settings import CURRENT_SEASON
 from formbook.sources.inputs import Inputs
-from formbook.sources.workspace import materialize, output_folder
 from formbook.streaming import games, grading, online, quotes
 from formbook.streaming.feeds import replay
 from formbook.streaming.live_table import LiveTable
+from formbook.workspace import materialize, output_folder
 
 DELIVERIES = 3
 
 
 def _replay(
-    inputs: Inputs, feeds: Sequence[str], job: Callable[..., LiveTable], deliveries: int, output_dir: str | None, **options
+    inputs: Inputs,
+    feeds: Sequence[str],
+    job: Callable[..., LiveTable],
+    deliveries: int,
+    output_dir: str | None,
+    **static_inputs,
 ) -> DataFrame:
     output = output_folder(inputs.spark, output_dir) / "streams" / job.__name__
-    return replay({name: inputs.raw(name) for name in feeds}, partial(job, **options), output, deliveries)
+    return replay({name: inputs.raw(name) for name in feeds}, partial(job, **static_inputs), output, deliveries)
 
 
 def stream_current_games(
@@ -76,7 +81,9 @@ def stream_rescore_games(
     inputs = Inputs(spark, data_dir)
     model = load_model(inputs, output_dir)
     features = materialize(game_features(inputs.games, None, inputs.teams, [season], across_seasons=False))
-    return _replay(inputs, ["line_quotes"], quotes.rescored_games, deliveries, output_dir, features=features, model=model)
+    return _replay(
+        inputs, ["line_quotes"], quotes.rescored_games, deliveries, output_dir, features=features, model=model
+    )
 
 
 def stream_forecast_grading(
@@ -99,4 +106,6 @@ def stream_online_model(
     seasons = [row.season for row in inputs.updates.select("season").distinct().collect()]
     current = inputs.with_schedule(merged_schedule(inputs, output))
     features = materialize(current.serving_features(seasons).selectExpr("game_id", "season", *FEATURES))
-    return _replay(inputs, ["game_updates"], online.online_predictions, deliveries, output.path, features=features, start=start)
+    return _replay(
+        inputs, ["game_updates"], online.online_predictions, deliveries, output.path, features=features, start=start
+    )

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from formbook.folders import Folder
 from formbook.models.fitting import fit_win_model
 from formbook.models.holdout import TRAIN, VALIDATION, Holdout, check_held_out_count
 from formbook.models.linear import predict_with_each
 from formbook.models.metrics import METRICS, evaluate
-from formbook.plans.shared import load_model, report_disagreements, service_registry, stored_holdout
+from formbook.plans._steps import load_model, report_disagreements, stored_holdout
 from formbook.settings import FIRST_SEASON, HELD_OUT_SEASONS, LAST_SEASON, season_range
-from formbook.sources.folders import Folder
 from formbook.sources.inputs import Inputs
-from formbook.sources.registry import ModelRegistry, SavedModel
-from formbook.sources.workspace import output_folder, small_table
+from formbook.sources.registry import ModelRegistry, SavedModel, service_registry
+from formbook.workspace import output_folder, small_table
 
 
 def _metrics(measured: Row) -> dict[str, float]:

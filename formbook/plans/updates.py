@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators import updates
-from formbook.plans.shared import merged_schedule
+from formbook.plans._steps import merged_schedule
 from formbook.schema import FEATURE_TABLE_SCHEMA, LABEL
 from formbook.settings import CURRENT_SEASON, FIRST_SEASON, season_range
 from formbook.sources.inputs import Inputs
 from formbook.sources.tables import KeyedTable, store
-from formbook.sources.workspace import materialize, output_folder
+from formbook.workspace import materialize, output_folder
 
 
 def merge_game_updates(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from formbook.operators.league import pairings
 from formbook.ratings.fixed_point import NotSettledError, settle_array, settle_table
 from formbook.ratings.seasons import SeasonGraph, join_both_teams, solve_seasons
 from formbook.schema import TEAM_SEASON
-from formbook.sources.workspace import empty_table, materialize
+from formbook.workspace import empty_table, materialize
 
 MAX_SEARCH_STEPS = 100
 

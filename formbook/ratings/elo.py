@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formbook.operators.league import pairings
 from formbook.ratings.seasons import SeasonGraph, join_both_teams, solve_seasons
 from formbook.schema import TEAM_SEASON
-from formbook.sources.workspace import empty_table, materialize
+from formbook.workspace import empty_table, materialize
 
 # Every team starts a season at the same rating. A lead of ELO_SCALE points means odds of ten to one,
 # and a week moves a rating by at most ELO_STEP points.

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from formbook.sources.workspace import Scratch
+from formbook.workspace import Scratch
 
 MEMORY = 12
 MAX_PASSES = 5000

@@ -10,7 +10,7 @@ from formbook.operators.league import pairings
 from formbook.ratings.fixed_point import settle_array, settle_table
 from formbook.ratings.seasons import SeasonGraph, join_opponent, solve_seasons
 from formbook.schema import TEAM_SEASON
-from formbook.sources.workspace import materialize
+from formbook.workspace import materialize
 
 DAMPING = 0.85
 

@@ -11,7 +11,7 @@ from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
 from formbook.ratings.seasons import SeasonGraph, join_both_teams, solve_seasons
 from formbook.schema import TEAM_SEASON
-from formbook.sources.workspace import materialize
+from formbook.workspace import materialize
 
 
 def rating_pools(results: DataFrame) -> DataFrame:

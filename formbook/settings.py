@@ -30,8 +30,8 @@ def block_rows(spark: SparkSession) -> int:
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The most rows that a group may have to be solved in the memory of one task."""
-    return int(spark.conf.get(TASK_ROWS, "500000"))
+    """The most pairings that a season may have for its ratings to be solved in the memory of one task."""
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 
 def team_sources(spark: SparkSession) -> list[str]:

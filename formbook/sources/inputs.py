@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook import settings
+from formbook.folders import Folder
 from formbook.operators.features import game_features
 from formbook.operators.forecasts import usable_forecasts
 from formbook.operators.lines import typed_lines
@@ -18,8 +19,7 @@ from formbook.operators.schedule import distinct_games, in_seasons, played, regu
 from formbook.operators.teams import typed_teams
 from formbook.operators.updates import typed_updates
 from formbook.schema import FEED_SCHEMAS, TEAM_NAMES, SchemaError, first_present
-from formbook.sources.folders import Folder
-from formbook.sources.workspace import empty_table
+from formbook.workspace import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -126,9 +126,11 @@ class Inputs:
         changed.games = typed_games(raw_games)
         return changed
 
-    def training_features(self, seasons: Collection[int] = settings.TRAINING_SEASONS) -> DataFrame:
-        """The feature table as models learn from it: form and rest run across seasons."""
-        return game_features(self.games, self.lines, self.teams, seasons, across_seasons=True)
+    def training_features(
+        self, seasons: Collection[int] = settings.TRAINING_SEASONS, across_seasons: bool = True
+    ) -> DataFrame:
+        """The feature table as models learn from it: by default, form and rest run across seasons."""
+        return game_features(self.games, self.lines, self.teams, seasons, across_seasons)
 
     def serving_features(self, seasons: Collection[int] | None) -> DataFrame:
         """The feature table as predictions use it: every season starts afresh."""

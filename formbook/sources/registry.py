@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from formbook.folders import Folder, Versions
 from formbook.models.linear import WEIGHTS_SCHEMA, LinearModel
-from formbook.sources.folders import Folder, Versions
 from formbook.sources.reports import read_metrics, write_metrics
-from formbook.sources.workspace import small_table
+from formbook.workspace import small_table
 
 WEIGHTS_FILE = "saved_model.parquet"
 METRICS_FILE = "metrics.json"
@@ -54,3 +54,8 @@ class ModelRegistry:
     def latest(self) -> SavedModel | None:
         folder = self.versions.latest()
         return SavedModel(folder) if folder else None
+
+
+def service_registry(output: Folder) -> ModelRegistry:
+    """Where training jobs put the model that the other jobs use."""
+    return ModelRegistry(output / "model")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formbook.folders import Folder, Versions
 from formbook.operators.picks import REPORT_SCHEMA, report_order
-from formbook.sources.folders import Folder, Versions
-from formbook.sources.workspace import empty_table
+from formbook.workspace import empty_table
 
 log = logging.getLogger(__name__)
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from formbook.folders import Folder
 from formbook.operators.updates import STORED_GAME_SCHEMA, downloaded_states, newer_states
-from formbook.sources.folders import Folder
 from formbook.sources.tables import KeyedTable
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formbook.folders import Folder, Versions
 from formbook.operators.keys import latest, upserted
-from formbook.sources.folders import Folder, Versions
-from formbook.sources.workspace import as_struct_type, empty_table
+from formbook.workspace import as_struct_type, empty_table
 
 DELETED = "_deleted"
 

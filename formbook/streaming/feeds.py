@@ -4,8 +4,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from formbook.folders import Folder
 from formbook.schema import FEED_SCHEMAS
-from formbook.sources.folders import Folder
 from formbook.streaming.live_table import LiveTable
 
 # A backlog is worked off in batches of about this many bytes of files.

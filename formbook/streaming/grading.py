@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.folders import Folder
 from formbook.functions.probability import is_correct
 from formbook.operators.forecasts import usable_forecasts
 from formbook.operators.keys import drop_copies, lookup
 from formbook.operators.updates import reported_results, typed_updates
 from formbook.schema import LABEL
-from formbook.sources.folders import Folder
 from formbook.sources.tables import AppendTable
 from formbook.streaming.live_table import LiveTable, live_table
 

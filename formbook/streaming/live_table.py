@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from formbook.sources.folders import Folder
+from formbook.folders import Folder
 from formbook.sources.tables import KeyedTable
 
 

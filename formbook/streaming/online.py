@@ -4,16 +4,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.folders import Folder
 from formbook.models.linear import LinearModel
 from formbook.models.newton import SIZE, sum_loss_terms, weight_vector, with_weight_vector
 from formbook.operators.keys import add_new_columns, latest
 from formbook.operators.schedule import regular_season
 from formbook.operators.updates import UPDATE_ORDER, reported_results, typed_updates
 from formbook.schema import LABEL
-from formbook.sources.folders import Folder
 from formbook.sources.tables import AppendTable, SnapshotTable
-from formbook.sources.workspace import small_table
 from formbook.streaming.live_table import LiveTable, live_table
+from formbook.workspace import small_table
 
 PREDICTION_COLUMNS = ("game_id", "season", "model_version", LABEL, "saved_p_home", "p_home")
 

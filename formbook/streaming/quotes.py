@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.folders import Folder
 from formbook.models.linear import LinearModel
 from formbook.operators.keys import add_new_columns, latest, lookup
 from formbook.operators.lines import FAVORITE_BY_SIGN
 from formbook.operators.picks import with_pick
 from formbook.operators.quotes import QUOTE, QUOTE_ORDER, usable_quotes
-from formbook.sources.folders import Folder
 from formbook.sources.tables import KeyedTable
 from formbook.streaming.live_table import LiveTable, live_table, upsert_aggregates
 

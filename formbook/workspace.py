@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formbook.sources.folders import Folder
+from formbook.folders import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 

@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows; doubles may differ by ``tolerance``."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
@@ -32,7 +32,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             )
         elif not ours.equals(theirs):
             row = next(row for row in range(len(ours)) if ours[row] != theirs[row])
-            raise AssertionError(f"{name} differs: {actual[row : row + 1].to_pylist()} != {expected[row : row + 1].to_pylist()}")
+            got, wanted = (table.slice(row, 1).to_pylist()[0] for table in (actual, expected))
+            raise AssertionError(f"{name} differs: {got} instead of {wanted}")
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from formbook import settings
+from formbook.folders import Folder
 from formbook.session import build_session
-from formbook.sources.folders import Folder
 from tests.made_up import odd_league, write_tables
 
 
@@ -32,7 +32,7 @@ def cramped(spark):
     """A session that treats tiny tables like huge ones: groups are cut and no join is broadcast unasked."""
     session = spark.newSession()
     session.conf.set(settings.BLOCK_ROWS, "32")
-    session.conf.set(settings.TASK_ROWS, "40")
+    session.conf.set(settings.TASK_ROWS, "200")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

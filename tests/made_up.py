@@ -88,6 +88,8 @@ def odd_league(seed: int, size: int = 700) -> dict[str, list]:
     codes = ["A", "a", " A", "", 'Q"t', "x,y", "two\nlines", "É", "😀", "～", "B", "C", "D", "null"]
     # 02:30 on this day does not exist where the test session's clock is.
     skipped_hour = datetime(2025, 3, 9, 2, 30)
+    unreadable = [None, "", "TBD", "13:30", "2025-11-31", "2025-9-7", "2025-09-07\n", "2025-09-07T13:00:00"]
+    odd_days = [*unreadable, str(skipped_hour), "2025-03-02 03:00:00"]
 
     def sometimes(usual, *odd):
         return pick(odd) if draw.random() < 0.12 else usual
@@ -105,15 +107,13 @@ def odd_league(seed: int, size: int = 700) -> dict[str, list]:
         season = pick([2009, 2010, 2012, 2022, 2023, 2024, 2025, 2025])
         week = draw.randint(1, 10)
         day = datetime(season, 9, 7) + timedelta(days=7 * week - 7, hours=pick([0, 0, 13, 20]))
-        text = sometimes(str(day).removesuffix(" 00:00:00"), None, "", "TBD", "13:30", "2025-11-31", "2025-9-7",
-                         "2025-09-07\n", "2025-09-07T13:00:00", str(skipped_hour), "2025-03-02 03:00:00")
+        text = None if season == 2012 else sometimes(str(day).removesuffix(" 00:00:00"), *odd_days)
         home, away = draw.sample(codes, 2)
         if draw.random() < 1 / 3:
             home, away = sometimes((pick(["B", home]), "TOUR"), ("TOUR", "B"))
         scores = [sometimes(7 * draw.randint(0, 4), None, math.nan) for _ in range(2)]
         kind = sometimes("REG", "PRE", "POST", "reg", "REG ", None)
-        return game(f"g{number}", season, sometimes(week, None), None if season == 2012 else text, home, away,
-                    *scores, kind)
+        return game(f"g{number}", season, sometimes(week, None), text, home, away, *scores, kind)
 
     def game_id():
         return "g1" if draw.random() < 1 / 3 else sometimes(f"g{draw.randrange(60)}", "G1", "g1 ", f"g{size}")
@@ -132,8 +132,8 @@ def odd_league(seed: int, size: int = 700) -> dict[str, list]:
     def change(number):
         known = games[int(game_id().strip("gG ")) % size] if draw.random() < 0.6 else state(draw.randrange(size + 20))
         values = sometimes(known, {**state(0), "game_id": known["game_id"]}, {**known, "home_score": 21})
-        return update(number, values, 0, sometimes(False, True), updated_at=sometimes(moment(), DOWNLOADED),
-                      received_at=moment())
+        removed = sometimes(False, True)
+        return update(number, values, 0, removed, updated_at=sometimes(moment(), DOWNLOADED), received_at=moment())
 
     def chance():
         return sometimes(draw.randint(0, 400) / 400, None, math.nan, 0, 0.5, 1, 55, -1)

@@ -12,7 +12,8 @@ from tests.compare import assert_same_rows, run_sql
     [
         ("train_evaluate data", {"first_season": 2010, "last_season": 2024, "held_out": 2}),
         ("predict_week data", {"season": 2025, "week": 1, "run_time": None}),
-        ("update_then_predict data --week 7 --run-time 2025-10-15T09:00", {"week": 7, "run_time": datetime(2025, 10, 15, 9)}),
+        ("update_then_predict data --run-time 2025-10-15T09:00", {"run_time": datetime(2025, 10, 15, 9)}),
+        ("predict_week data --season 2024 --week 7", {"season": 2024, "week": 7}),
         ("trailing_form data --length 5 --across-seasons", {"length": 5, "across_seasons": True}),
         ("load_team_info data --sources a b", {"sources": ["a", "b"]}),
     ],

@@ -9,7 +9,7 @@ from formbook.operators.coverage import coverage_by_season, season_sketches
 from formbook.plans import league, markets, monitoring
 from formbook.plans.sql import expand
 from formbook.schema import FEATURES
-from formbook.sources.workspace import materialize, small_table
+from formbook.workspace import materialize, small_table
 from tests import by_hand
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import game, write_tables
@@ -98,10 +98,11 @@ def test_a_new_season_needs_no_old_games(spark, tmp_path, folder):
 def isotonic(games: np.ndarray, wins: np.ndarray) -> list[float]:
     """By the formula: the greatest, over all starts, of the least mean of a stretch through the point."""
     games, wins, size = np.append(0, np.cumsum(games)), np.append(0, np.cumsum(wins)), len(games)
-    return [
-        max(((wins[point + 1 :] - wins[start]) / (games[point + 1 :] - games[start])).min() for start in range(point + 1))
-        for point in range(size)
-    ]
+
+    def least_mean(start: int, point: int) -> float:
+        return ((wins[point + 1 :] - wins[start]) / (games[point + 1 :] - games[start])).min()
+
+    return [max(least_mean(start, point) for start in range(point + 1)) for point in range(size)]
 
 
 def test_each_forecaster_gets_the_best_monotone_map(spark, odd_dir):

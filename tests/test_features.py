@@ -12,7 +12,7 @@ from formbook.operators.schedule import typed_games, with_label
 from formbook.plans import features, loading, schedule
 from formbook.schema import FEATURE_GROUPS, FEATURES, SchemaError
 from formbook.sources.inputs import Inputs
-from formbook.sources.workspace import small_table
+from formbook.workspace import small_table
 from tests.compare import assert_same_rows
 from tests.made_up import game, write_tables
 
@@ -150,7 +150,8 @@ def test_a_missing_column_is_named(inputs):
 
 
 def test_conforming_fills_gaps_with_zeros(spark):
-    rows = small_table(spark, [("g", float("nan"), None, 3)], "game_id string, spread_line double, x int, rest_diff int")
+    schema = "game_id string, spread_line double, home_favorite int, rest_diff int, unrelated int"
+    rows = small_table(spark, [("g", float("nan"), None, 3, 1)], schema)
     assert conform_features(rows).first().asDict() == {"game_id": "g", **dict.fromkeys(FEATURES, 0.0), "rest_diff": 3.0}
 
 

@@ -9,7 +9,7 @@ from formbook.functions.geo import great_circle_km
 from formbook.functions.parsing import csv_fields, parse_decimal, parse_integer, parse_time
 from formbook.functions.probability import is_correct, log_loss, logistic, percentage
 from formbook.functions.times import week_calendar, whole_days_between
-from formbook.sources.workspace import small_table
+from formbook.workspace import small_table
 
 
 @pytest.fixture

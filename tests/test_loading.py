@@ -9,14 +9,18 @@ from formbook.operators.lines import typed_lines
 from formbook.plans import loading
 from formbook.schema import TEAM_NAMES, TIME_NAMES, SchemaError
 from formbook.sources.tables import SeasonTable
-from formbook.sources.workspace import small_table
+from formbook.workspace import small_table
 from tests.made_up import arrow_table, game, write_tables
 
 HEADER = "game_id,season,week,home_team,away_team,home_score,away_score,start_time,gameday"
 
 # These files are made up, and broken on purpose.
 FILES = [
-    (1, f'{HEADER}\r\ng1,2023,1," A, ""B"" ",C,7,NA,2001-01-01,2023-09-10 13:00:00\r\n\r\n{HEADER}\r\ng2,2023,wk3,A,B,,1e1,,'),
+    (
+        1,
+        f'{HEADER}\r\ng1,2023,1," A, ""B"" ",C,7,NA,2001-01-01,2023-09-10 13:00:00\r\n\r\n'
+        f"{HEADER}\r\ng2,2023,wk3,A,B,,1e1,,",
+    ),
     (2, f'{HEADER}\ng3,2023,1,"A,B,1,2,,\ng4,2023\n \n,2023,1,A,B,1,2,,\ng5,2023,1,A,B,1,2,,,\n'),
     (3, "away_team,home_team,season,game_id\nB,A,2024,g6\nB,A,2024,g6\n"),
     (4, HEADER),

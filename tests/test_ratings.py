@@ -94,9 +94,10 @@ def test_elo_follows_the_weeks(case):
     for (season, week), log in by_hand.table("result_log", data_dir).groupby(["season", "week"]):
         before = ratings.copy()
         for team, games in log.groupby("team"):
-            chances = [1 / (1 + 10 ** ((before[season, other] - before[season, team]) / 400)) for other in games.opponent]
-            ratings[season, team] += 20 * np.mean((np.sign(games.margin) + 1) / 2 - chances)
-            expected[season, week, team] = pytest.approx((len(games), before[season, team], ratings[season, team]), rel=1e-12)
+            own = before[season, team]
+            chances = [1 / (1 + 10 ** ((before[season, other] - own) / 400)) for other in games.opponent]
+            ratings[season, team] = own + 20 * np.mean((np.sign(games.margin) + 1) / 2 - chances)
+            expected[season, week, team] = pytest.approx((len(games), own, ratings[season, team]), rel=1e-12)
     rows = league.elo_ratings(session, data_dir).collect()
     assert len(rows) == len(expected)
     assert {row[:3]: row[3:] for row in rows} == expected

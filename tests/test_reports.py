@@ -7,12 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from formbook.folders import Folder
 from formbook.plans import markets, monitoring, prediction
-from formbook.plans.shared import service_registry
 from formbook.plans.sql import statement
 from formbook.sources import reports
-from formbook.sources.folders import Folder
-from formbook.sources.registry import SavedModel
+from formbook.sources.registry import SavedModel, service_registry
 from tests.compare import assert_same_rows, run_sql
 
 HEADER = ["season", "week", "game_id", "away_team", "home_team", "pred_winner", "win_prob"]

@@ -7,7 +7,7 @@ import pytest
 
 from formbook.sources.inputs import READ_ERRORS
 from formbook.sources.tables import AppendTable, KeyedTable, SeasonTable, SnapshotTable
-from formbook.sources.workspace import Scratch, output_folder, shared_folder, small_table
+from formbook.workspace import Scratch, output_folder, shared_folder, small_table
 
 SCHEMA = "id int, season int, value string"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formbook import settings
 from formbook.operators import timeline as timeline_module
 from formbook.operators.timeline import BLOCK, Timeline, with_earlier_totals
-from formbook.sources.workspace import small_table
+from formbook.workspace import small_table
 from tests.compare import assert_same_rows
 
 ORDER = ("moment is null", "moment", "id")

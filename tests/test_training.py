@@ -6,16 +6,15 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from formbook.folders import Folder
 from formbook.models.fitting import fit_win_model
 from formbook.models.holdout import TrainingError
 from formbook.models.linear import WEIGHTS_SCHEMA, LinearModel
 from formbook.plans import prediction, training
-from formbook.plans.shared import service_registry
 from formbook.schema import FEATURES, SchemaError
 from formbook.sources import registry
-from formbook.sources.folders import Folder
-from formbook.sources.registry import ModelRegistry, SavedModel
-from formbook.sources.workspace import small_table
+from formbook.sources.registry import ModelRegistry, SavedModel, service_registry
+from formbook.workspace import small_table
 from tests import by_hand
 from tests.made_up import game, model_rows, write_tables
 
@@ -36,7 +35,8 @@ def test_training_reports_and_stores_the_held_out_metrics(trained, splits):
     output, row = trained
     train, validation = splits
     best = by_hand.WinModel(train)
-    assert row == pytest.approx((len(train), len(validation), 2023, best.accuracy(validation), best.log_loss(validation)), abs=1e-5)
+    assert row[:3] == (len(train), len(validation), 2023)
+    assert row[3:] == pytest.approx((best.accuracy(validation), best.log_loss(validation)), abs=1e-5)
     (stored,) = Path(output.path).glob("model/version=0/metrics.json/*.json")
     assert json.loads(stored.read_text()) == {"accuracy": row.accuracy, "log_loss": row.log_loss}
 
@@ -107,7 +107,8 @@ def test_only_a_better_candidate_is_promoted(spark, sample_dir, splits, folder,
     current = LinearModel(tuple(cheat.means), tuple(cheat.scales)).with_weights(weights[:-1], weights[-1])
     service_registry(folder).save(current)
 
-    rows = {row.in_service: row for row in training.retrain_and_promote(spark, sample_dir, output_dir=folder.path).collect()}
+    compared = training.retrain_and_promote(spark, sample_dir, output_dir=folder.path)
+    rows = {row.in_service: row for row in compared.collect()}
     assert rows[True].model_name == ("current" if current_has_seen_the_future else "candidate")
     assert rows[True].log_loss < rows[False].log_loss
     kept = {True: service_registry(folder).latest(), False: ModelRegistry(folder / "runner_up").latest()}
@@ -118,7 +119,12 @@ def test_only_a_better_candidate_is_promoted(spark, sample_dir, splits, folder,
 
 @pytest.mark.parametrize(
     ("rest_diff_rows", "message"),
-    [([], "no weight for"), ([(0, 1, 1)] * 2, "several weights"), ([(0, 0, 1)], "unusable"), ([(0, 1, None)], "unusable")],
+    [
+        ([], "no weight for"),
+        ([(0, 1, 1)] * 2, "several weights"),
+        ([(0, 0, 1)], "unusable"),
+        ([(0, 1, None)], "unusable"),
+    ],
 )
 def test_a_faulty_model_is_refused(spark, rest_diff_rows, message):
     rows = [row for row in model_rows() if row[0] != "rest_diff"] + [("rest_diff", *row) for row in rest_diff_rows]
@@ -132,6 +138,7 @@ def test_a_missing_model_is_reported_but_missing_or_broken_metrics_are_not(folde
         saved.load()
     assert saved.accuracy() is None
     # Made-up contents of the metrics file, of which only the last is sound.
-    for text, expected in [("{not json", None), ("", None), ('{"accuracy": "high"}', None), ('{\n"accuracy": 0.7\n}', 0.7)]:
+    contents = {"{not json": None, "": None, '{"accuracy": "high"}': None, '{\n"accuracy": 0.7\n}': 0.7}
+    for text, expected in contents.items():
         Path(folder.path, "metrics.json").write_text(text)
         assert saved.accuracy() == expected
