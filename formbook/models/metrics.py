@@ -14,6 +14,7 @@ from formbook.schema import LABEL
 from formbook.workspace import materialize
 
 METRICS = ("accuracy", "log_loss")
+CALIBRATION_BINS = 10
 
 
 def with_game_metrics(scored: DataFrame) -> DataFrame:
@@ -38,6 +39,16 @@ def evaluate_splits(scored: DataFrame, *by: str) -> DataFrame:
     return with_game_metrics(scored).groupBy(*by).agg(*rows, *losses)
 
 
+def calibration(scored: DataFrame, *by: str) -> DataFrame:
+    """Per group and tenth of the probability range, the stated and the observed home win rate."""
+    bin_no = F.expr(f"int(least(floor({CALIBRATION_BINS} * p_home), {CALIBRATION_BINS - 1})) as bin_no")
+    return scored.groupBy(*by, bin_no).agg(
+        F.expr("count(1) as games"),
+        F.expr("avg(p_home) as mean_p_home"),
+        F.expr(f"avg({LABEL}) as home_win_pct"),
+    )
+
+
 def margin_errors(played: DataFrame, predicted: Column) -> DataFrame:
     """Per season, the errors of a predicted home margin, next to that of the margin the spread implies."""
     return (

@@ -12,7 +12,6 @@ from formbook.schema import GAME_KEYS, LABEL
 
 OPINION = ("forecaster", "game_id")
 FORECAST_ORDER = ("issued_at", "forecast_id")
-CALIBRATION_BINS = 10
 
 
 def usable_forecasts(feed: DataFrame) -> DataFrame:
@@ -44,13 +43,24 @@ def scorecard(grades: DataFrame) -> DataFrame:
     )
 
 
-def calibration(grades: DataFrame) -> DataFrame:
-    """Per forecaster and tenth of the probability range, the stated and the observed home win rate."""
-    bin_no = F.expr(f"int(least(floor({CALIBRATION_BINS} * p_home), {CALIBRATION_BINS - 1})) as bin_no")
-    return grades.groupBy("forecaster", bin_no).agg(
-        F.expr("count(1) as games"),
-        F.expr("avg(p_home) as mean_p_home"),
-        F.expr("avg(home_win) as home_win_pct"),
+def against_model(grades: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per forecaster, its log loss next to the model's on the very same games.
+
+    A positive ``gain`` means the forecaster does better; ``gain_error`` is its standard error.
+    """
+    label = F.col(LABEL)
+    model_chances = scored.selectExpr("game_id", "p_home as model_p_home")
+    return (
+        lookup(grades, model_chances, ["game_id"], "inner")
+        .withColumns({"own": log_loss(F.col("p_home"), label), "model": log_loss(F.col("model_p_home"), label)})
+        .groupBy("forecaster")
+        .agg(
+            F.expr("count(1) as games"),
+            F.expr("avg(own) as log_loss"),
+            F.expr("avg(model) as model_log_loss"),
+            F.expr("avg(model - own) as gain"),
+            F.expr("stddev_samp(model - own) / sqrt(count(1)) as gain_error"),
+        )
     )
 
 

@@ -27,6 +27,13 @@ _GAME_CHECKS = {
 _TEAM_CHECKS = {"conflicting_teams": "not agreed"}
 CHECK_NAMES = (*_GAME_CHECKS, *_TEAM_CHECKS)
 
+# Feed -> its message id, and the time at which a message was sent.
+FEED_CLOCKS = {
+    "game_updates": ("update_id", "updated_at"),
+    "line_quotes": ("quote_id", "quoted_at"),
+    "forecasts": ("forecast_id", "issued_at"),
+}
+
 
 def input_faults(games: DataFrame, lines: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per failed check and offending key, which is a game and season, or a team."""
@@ -58,3 +65,15 @@ def disagreements(lines: DataFrame, teams: DataFrame) -> DataFrame:
     return of_lines.selectExpr("'conflicting_lines' as check_name", "*").unionByName(
         of_teams.selectExpr("'conflicting_teams' as check_name", "*"), allowMissingColumns=True
     )
+
+
+def feed_lateness(feed: DataFrame, name: str) -> DataFrame:
+    """Per month of arrival, how many of a feed's messages came twice, and how many how late."""
+    message_id, sent_at = FEED_CLOCKS[name]
+    late = (F.expr(f"count_if(delay > interval 1 {unit}) as over_one_{unit}") for unit in ("hour", "day", "week"))
+    return (
+        feed.groupBy(message_id, "received_at", F.expr(f"received_at - {sent_at} as delay"))
+        .agg(F.expr("count(1) - 1 as repeats"))
+        .groupBy(F.lit(name).alias("feed"), F.expr("trunc(date(received_at), 'month') as month"))
+        .agg(F.expr("count(1) as messages"), F.expr("sum(repeats) as repeats"), *late)
+    )

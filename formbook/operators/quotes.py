@@ -17,12 +17,34 @@ def usable_quotes(feed: DataFrame) -> DataFrame:
     return feed.where("spread is not null and not isnan(spread)").drop("received_at")
 
 
-def closing_consensus(quotes: DataFrame, games: DataFrame) -> DataFrame:
-    """Per game, the median and the range of each book's last spread before the start."""
-    starts = games.select("game_id", "game_time")
+def closing_quotes(quotes: DataFrame, games: DataFrame, *carried: str) -> DataFrame:
+    """Each book's last quote before the start of each game, with the game's ``carried`` columns."""
+    starts = games.select("game_id", "game_time", *carried)
     in_time = lookup(quotes, starts, ["game_id"], "inner").where("quoted_at < game_time").drop("game_time")
+    return latest(in_time, ["game_id", "book"], QUOTE_ORDER)
+
+
+def book_accuracy(quotes: DataFrame, results: DataFrame) -> DataFrame:
+    """Per book and season, how far its closing spreads were from the results.
+
+    A positive ``mean_error`` means that home teams did better than the book expected.
+    """
+    return (
+        closing_quotes(quotes, results, "season", "home_score", "away_score")
+        .groupBy("book", "season")
+        .agg(
+            F.expr("count(1) as games"),
+            F.expr("avg(int((spread < 0) = (home_score > away_score))) as sign_accuracy"),
+            F.expr("avg(home_score - away_score + spread) as mean_error"),
+            F.expr("avg(abs(home_score - away_score + spread)) as spread_mae"),
+        )
+    )
+
+
+def closing_consensus(quotes: DataFrame, games: DataFrame) -> DataFrame:
+    """Per game, the median and the range of the books' closing spreads."""
     return (
-        latest(in_time, ["game_id", "book"], QUOTE_ORDER)
+        closing_quotes(quotes, games)
         .groupBy("game_id")
         .agg(
             F.expr("count(1) as books"),

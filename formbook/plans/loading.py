@@ -1,6 +1,7 @@
 """Bringing the providers' tables in: typing, storing and checking them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,3 +137,10 @@ def input_quality_report(spark: SparkSession, data_dir: str, *, output_dir: str
     inputs = Inputs(spark, data_dir)
     faults = quality.input_faults(inputs.games, inputs.lines, inputs.teams)
     return quality.fault_counts(store(faults, output_folder(spark, output_dir) / "input_faults"))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show month by month how late and how often twice each feed delivers, to tell how fresh tables are."""
+    inputs = Inputs(spark, data_dir)
+    reports = (quality.feed_lateness(inputs.raw(name), name) for name in quality.FEED_CLOCKS)
+    return reduce(DataFrame.unionByName, reports)

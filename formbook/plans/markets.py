@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.models.isotonic import calibration_maps
+from formbook.models.metrics import calibration
 from formbook.operators import forecasts, lines, quotes
 from formbook.operators.schedule import distinct_games
+from formbook.plans._steps import load_model
 from formbook.sources.inputs import Inputs
 from formbook.sources.reports import publish_forecaster_picks
 from formbook.sources.tables import store
@@ -32,6 +34,12 @@ def closing_consensus_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.closing_consensus(inputs.quotes, starts)
 
 
+def bookmaker_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whose closing spreads come closest to the results, to choose a source for the spread feature."""
+    inputs = Inputs(spark, data_dir)
+    return quotes.book_accuracy(inputs.quotes, inputs.results)
+
+
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize how each bookmaker moved each game's spread."""
     return quotes.line_movement(Inputs(spark, data_dir).quotes)
@@ -69,7 +77,14 @@ def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether stated home win probabilities come true as often as they claim."""
-    return forecasts.calibration(_graded(spark, data_dir))
+    return calibration(_graded(spark, data_dir), "forecaster")
+
+
+def forecasters_against_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Compare each forecaster with the model in service on the same games, to see who is worth paying."""
+    inputs = Inputs(spark, data_dir)
+    scored = load_model(inputs, output_dir).predict(inputs.serving_features(None))
+    return forecasts.against_model(forecasts.graded(inputs.forecasts, inputs.results), scored)
 
 
 def recalibrate_forecasts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -52,6 +52,12 @@ def model_ranking_quality(spark: SparkSession, data_dir: str, *, output_dir: str
     return metrics.ranking_quality(lazy_holdout(inputs).rows, scorers)
 
 
+def model_calibration(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Check, in each split, whether the model's probabilities come true as often as they claim."""
+    inputs = Inputs(spark, data_dir)
+    return metrics.calibration(load_model(inputs, output_dir).predict(lazy_holdout(inputs).rows), "split_name")
+
+
 def costliest_misses(spark: SparkSession, data_dir: str, *, top: int = 10, output_dir: str | None = None) -> DataFrame:
     """List each season's biggest upsets: the lost picks that the model was surest of."""
     return picks.costliest_misses(_scored_history(spark, data_dir, output_dir), top)

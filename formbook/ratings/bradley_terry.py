@@ -17,7 +17,7 @@ from formbook.functions.probability import logistic
 from formbook.models.holdout import TrainingError
 from formbook.operators.league import pairings
 from formbook.ratings.fixed_point import NotSettledError, settle_array, settle_table
-from formbook.ratings.seasons import SeasonGraph, join_both_teams, solve_seasons
+from formbook.ratings.seasons import SLACK, SeasonGraph, join_both_teams, solve_seasons
 from formbook.schema import TEAM_SEASON
 from formbook.workspace import empty_table, materialize
 
@@ -100,9 +100,8 @@ def _fit_across_tasks(fixtures: DataFrame, advantage: float, tolerance: float, s
     chance = logistic(F.expr("2 * at_home - 1") * advantage + F.expr("value - opponent_value"))
 
     def balance(state: DataFrame) -> DataFrame:
-        own = state.select(*TEAM_SEASON, "value")
         return (
-            join_both_teams(fixtures, own)
+            join_both_teams(fixtures, state.select(*TEAM_SEASON, "value"))
             .withColumn("chance", chance)
             .selectExpr("*", "successes - games * chance as surplus", "games * chance * (1 - chance) as variance")
             .groupBy(*TEAM_SEASON)
@@ -111,6 +110,7 @@ def _fit_across_tasks(fixtures: DataFrame, advantage: float, tolerance: float, s
                 F.expr("max(value) as strength"),
                 F.expr("sum(surplus) - max(value) as slope"),
                 F.expr("sum(variance) + 1 as curvature"),
+                F.expr(f"{SLACK} as slack"),
                 F.expr("sum(at_home * surplus) as home_surplus"),
                 F.expr("sum(at_home * variance) as home_variance"),
             )
@@ -121,9 +121,9 @@ def _fit_across_tasks(fixtures: DataFrame, advantage: float, tolerance: float, s
             "*",
             "least(greatest(slope / curvature, -1), 1) as step",
             "slope / sqrt(curvature) as residual",
-            "abs(slope) as error",
+            "abs(slope) / slack as error",
         )
 
     teams = fixtures.select(*TEAM_SEASON).distinct().join(start, list(TEAM_SEASON), "left")
     settled = settle_table(teams.selectExpr(*TEAM_SEASON, "coalesce(strength, 0) as value"), assess, tolerance)
-    return balance(settled).drop("slope", "curvature")
+    return balance(settled).drop("slope", "curvature", "slack")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
 from formbook.ratings.fixed_point import settle_array, settle_table
-from formbook.ratings.seasons import SeasonGraph, join_opponent, solve_seasons
+from formbook.ratings.seasons import SLACK, SeasonGraph, join_opponent, solve_seasons
 from formbook.schema import TEAM_SEASON
 from formbook.workspace import materialize
 
@@ -19,7 +19,7 @@ def adjusted_margins(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Ratings whose differences best explain the margins, by least squares with a ridge penalty of 1.
 
     The penalty makes every row of the system sum to 1, so no rating is further from its exact value
-    than the largest residual: ``tolerance`` is a guarantee, in points.
+    than the largest residual, and ``tolerance`` is in points.
     """
     pairs = materialize(pairings(results))
     terms = pairs.selectExpr("*", "games as own_weight", "games as opponent_weight", "margin as offset")
@@ -74,6 +74,7 @@ def _solve(terms: DataFrame, base: float, tolerance: float) -> DataFrame:
             F.expr("1 + sum(own_weight) as diagonal"),
             F.expr(f"{base}D + sum(offset) as constant"),
             F.expr("sqrt(1 + sum(games)) as size"),
+            F.expr(f"{SLACK} as slack"),
         )
 
         def assess(state: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def _solve(terms: DataFrame, base: float, tolerance: float) -> DataFrame:
             return (
                 state.join(inflows, list(TEAM_SEASON), "left")
                 .selectExpr("*", "constant + coalesce(inflow, 0) - diagonal * value as gap")
-                .selectExpr("*", "gap / diagonal as step", "gap / size as residual", "abs(gap) as error")
+                .selectExpr("*", "gap / diagonal as step", "gap / size as residual", "abs(gap) / slack as error")
             )
 
         start = teams.selectExpr("*", "constant / diagonal as value")

@@ -12,6 +12,11 @@ from formbook import settings
 from formbook.operators.keys import lookup
 from formbook.schema import TEAM_SEASON
 
+# An aggregate over a team's pairings: the factor by which its residual may exceed the tolerance. Each
+# different opponent holds a rating in place, so a large residual says little about a club that has
+# met thousands, and shrinking it to that of an ordinary team would take several times the passes.
+SLACK = "greatest(1, count(1) / 200)"
+
 
 class SeasonGraph:
     """One season's pairings as arrays, with the teams numbered from 0."""

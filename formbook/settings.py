@@ -31,7 +31,7 @@ def block_rows(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """The most pairings that a season may have for its ratings to be solved in the memory of one task."""
-    return int(spark.conf.get(TASK_ROWS, "1000000"))
+    return int(spark.conf.get(TASK_ROWS, "2000000"))
 
 
 def team_sources(spark: SparkSession) -> list[str]:
