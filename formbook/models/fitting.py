@@ -14,9 +14,6 @@ from formbook.schema import FEATURES, LABEL
 # The most iterations that a fit may take.
 MAX_ITERATIONS = 1000
 
-# The features arrive standardized, and a fit should end at the optimum, not merely near it.
-_EXACT_FIT = {"standardization": False, "maxIter": MAX_ITERATIONS, "tol": 1e-10}
-
 MARGIN = "home_score - away_score"
 
 
@@ -30,7 +27,7 @@ def fit_win_model(train: DataFrame, c: float = 1.0) -> LinearModel:
     summary = training_summary(train)
     scaling = summary.scaling()
     # Spark ML averages the loss over the rows, so the penalty is divided by their number too.
-    learner = LogisticRegression(regParam=1 / (c * summary.rows), **_EXACT_FIT)
+    learner = LogisticRegression(regParam=1 / (c * summary.rows), standardization=False, maxIter=MAX_ITERATIONS)
     fitted = learner.fit(_examples(train, scaling, LABEL))
     return scaling.with_weights(fitted.coefficients.toArray(), fitted.intercept)
 
@@ -41,7 +38,9 @@ def fit_margin_model(played: DataFrame) -> LinearModel:
     scaling = summary.scaling()
     # Spark ML averages the loss, and divides the penalty by the standard deviation of the label.
     deviation = played.selectExpr(f"stddev_pop({MARGIN})").first()[0]
-    learner = LinearRegression(regParam=deviation / summary.rows, solver="normal", **_EXACT_FIT)
+    learner = LinearRegression(
+        regParam=deviation / summary.rows, standardization=False, solver="normal", maxIter=MAX_ITERATIONS, tol=1e-8
+    )
     fitted = learner.fit(_examples(played, scaling, MARGIN))
     return scaling.with_weights(fitted.coefficients.toArray(), fitted.intercept)
 

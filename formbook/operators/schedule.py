@@ -60,6 +60,11 @@ def in_seasons(rows: DataFrame, seasons: Collection[int] | None) -> DataFrame:
     return rows.where(f"season in ({', '.join(f'{season:d}' for season in seasons) or 'null'})")
 
 
+def seasons_of(rows: DataFrame) -> list[int]:
+    """The seasons that occur: a short list, however many rows there are."""
+    return sorted(row.season for row in rows.select("season").distinct().collect())
+
+
 def in_week(games: DataFrame, season: int, week: int) -> DataFrame:
     return games.where(f"season = {season:d} and week = {week:d}")
 

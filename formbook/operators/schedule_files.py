@@ -45,9 +45,11 @@ def parse_schedule_files(files: DataFrame) -> DataFrame:
         .withColumn("header", csv_fields(F.expr("lines[0]")))
         .selectExpr("file_id", "lines", "array_size(header) as width", *map(_position_in_header, GAME_COLUMNS))
     )
+    # Parsing costs far more than a shuffle, so the lines of a huge file are spread over all tasks first.
     lines = (
         layouts.selectExpr("* except (lines)", "posexplode_outer(lines) as (index, raw_text)")
         .where("index > 0 and raw_text != ''")
+        .repartition("file_id", "index")
         .withColumn("fields", csv_fields(F.col("raw_text")))
     )
     texts = {name: F.expr(f"try_element_at(fields, {name}_at)") for name in GAME_COLUMNS}

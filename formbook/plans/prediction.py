@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.models.explain import explain_picks
 from formbook.models.linear import LinearModel
 from formbook.operators import picks
-from formbook.operators.schedule import in_week
+from formbook.operators.schedule import in_week, regular_season, seasons_of
 from formbook.plans import training
 from formbook.plans._steps import find_model, load_model
 from formbook.schema import GAME_KEYS
@@ -114,10 +114,14 @@ def update_then_predict(
 
 
 def backfill_predictions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the report for every week of every season in one pass, skipping those that already exist."""
-    inputs = Inputs(spark, data_dir)
-    scored = load_model(inputs, output_dir).predict(inputs.serving_features(None).where("week is not null"))
-    return reports.publish_missing_weeks(picks.pick_report(scored), output_folder(spark, output_dir) / "backfill")
+    """Write the report for every week of every season in one pass.
+
+    A rerun keeps the reports that exist, and builds features only for the seasons that lack one.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir) / "backfill"
+    model = load_model(inputs, output_dir)
+    seasons = seasons_of(reports.in_unreported_weeks(regular_season(inputs.games), folder))
+    return reports.publish_missing_weeks(picks.pick_report(model.predict(inputs.serving_features(seasons))), folder)
 
 
 def score_and_explain_games(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

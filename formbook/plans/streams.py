@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators.features import game_features
+from formbook.operators.schedule import seasons_of
 from formbook.plans._steps import load_model, merged_schedule
 from formbook.schema import FEATURES
 from formbook.settings import CURRENT_SEASON
@@ -103,7 +104,7 @@ def stream_online_model(
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     start = load_model(inputs, output_dir)
-    seasons = [row.season for row in inputs.updates.select("season").distinct().collect()]
+    seasons = seasons_of(inputs.updates)
     current = inputs.with_schedule(merged_schedule(inputs, output))
     features = materialize(current.serving_features(seasons).selectExpr("game_id", "season", *FEATURES))
     return _replay(

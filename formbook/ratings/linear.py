@@ -12,6 +12,7 @@ from formbook.ratings.seasons import SLACK, SeasonGraph, join_opponent, solve_se
 from formbook.schema import TEAM_SEASON
 from formbook.workspace import materialize
 
+# The share of its strength that a team hands on to the teams that beat it.
 DAMPING = 0.85
 
 

@@ -18,12 +18,14 @@ from formbook.operators.quotes import usable_quotes
 from formbook.operators.schedule import distinct_games, in_seasons, played, regular_season, typed_games
 from formbook.operators.teams import typed_teams
 from formbook.operators.updates import typed_updates
-from formbook.schema import FEED_SCHEMAS, TEAM_NAMES, SchemaError, first_present
+from formbook.schema import FEED_SCHEMAS, TEAM_NAMES, SchemaError, first_present, require_columns
 from formbook.workspace import empty_table
 
 log = logging.getLogger(__name__)
 
-READ_ERRORS = (PySparkException, Py4JJavaError)
+# Spark's error conditions for files that can't be read. Other failures, such as lost executors, say
+# nothing about a source and must not make a job go on without it.
+_UNREADABLE = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -44,8 +46,10 @@ def first_usable(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
             if Folder(spark, path).exists() and not (table := read_table(spark, path)).isEmpty():
                 return table
             log.warning("skipping %s: it is missing or empty", path)
-        except READ_ERRORS as error:
-            log.warning("skipping %s: it cannot be read (%s)", path, type(error).__name__)
+        except (PySparkException, Py4JJavaError) as error:
+            if not any(condition in str(error) for condition in _UNREADABLE):
+                raise
+            log.warning("skipping %s: it cannot be read", path)
     return None
 
 
@@ -65,7 +69,13 @@ class Inputs:
 
     def raw(self, name: str) -> DataFrame:
         """A table as the provider sends it. Feeds are read with their declared schemas."""
-        return read_table(self.spark, self.path(name), FEED_SCHEMAS.get(name))
+        path = self.path(name)
+        table = read_table(self.spark, path)
+        if name not in FEED_SCHEMAS:
+            return table
+        feed = read_table(self.spark, path, FEED_SCHEMAS[name])
+        require_columns(table, feed.columns, f"the feed {name}")
+        return feed
 
     def raw_teams(self, sources: Sequence[str]) -> DataFrame:
         """The first usable team table, or one without rows. Sources are never mixed."""

@@ -25,6 +25,7 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 _SHEET = "report"
+_WEEK_SHEET = "concat('week_', season, '_', week)"
 
 
 def _write_csv(report: DataFrame, folder: Folder, sheet: str | None = None) -> None:
@@ -66,16 +67,20 @@ def publish_forecaster_picks(report: DataFrame, root: Folder, run_time: datetime
     return _read_csv(folder, f"forecaster string, {REPORT_SCHEMA}")
 
 
+def in_unreported_weeks(games: DataFrame, root: Folder) -> DataFrame:
+    """The games of the weeks for which ``root`` holds no report yet."""
+    finished = [name.removeprefix(f"{_SHEET}=") for name in root.names()]
+    return games.where("week is not null").where(~F.expr(_WEEK_SHEET).isin(finished))
+
+
 def publish_missing_weeks(report: DataFrame, root: Folder) -> DataFrame:
     """Write a report for each week that has none in ``root``, and return the rows of all reports there."""
-    sheet = "concat('week_', season, '_', week)"
-    finished = [name.removeprefix(f"{_SHEET}=") for name in root.names()]
     draft = root.new_draft()
-    _write_csv(report.where(~F.expr(sheet).isin(finished)), draft, sheet)
+    _write_csv(in_unreported_weeks(report, root), draft, _WEEK_SHEET)
     written = draft.names()
     for name in written:
         (draft / name).move_to(root / name)
-    log.info("kept %d weekly reports and wrote %d in %s", len(finished), len(written), root)
+    log.info("added %d weekly reports to %s", len(written), root)
     return _read_csv(root, REPORT_SCHEMA)
 
 

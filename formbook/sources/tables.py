@@ -20,14 +20,17 @@ DELETED = "_deleted"
 
 
 class _VersionedTable:
-    def __init__(self, root: Folder, schema: StructType | str, by_season: bool = False):
+    """A table without a declared ``schema`` takes it from its files, so it must have some to be read."""
+
+    def __init__(self, root: Folder, schema: StructType | str | None = None, by_season: bool = False):
         self.spark = root.spark
         self.versions = Versions(root)
-        self.schema = as_struct_type(schema)
+        self.schema = as_struct_type(schema) if schema else None
         self.by_season = by_season
 
     def _save(self, rows: DataFrame, folder: Folder) -> None:
-        rows = rows.select(*self.schema.names)
+        if self.schema:
+            rows = rows.select(*self.schema.names)
         if self.by_season:
             # Rebalancing gathers a season into few files, yet spreads a large one over many tasks.
             rows.hint("rebalance", "season").write.partitionBy("season").parquet(folder.path)
@@ -40,11 +43,12 @@ class _VersionedTable:
                 self._save(rows, draft)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.versions.root.path)
+        paths = [folder.path for folder in folders]
+        if not self.schema:
+            return reader.parquet(*paths)
         schema = StructType(list(self.schema)).add("version", "long")
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.versions.root.path)
-        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
+        return reader.schema(schema).parquet(*paths).select(*schema.names) if paths else empty_table(self.spark, schema)
 
     def read_versions(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with a ``version`` column."""
@@ -84,7 +88,7 @@ class AppendTable(_VersionedTable):
 class SeasonTable(_VersionedTable):
     """Each write replaces the seasons it names and leaves the others alone."""
 
-    def __init__(self, root: Folder, schema: StructType | str):
+    def __init__(self, root: Folder, schema: StructType | str | None = None):
         super().__init__(root, schema, by_season=True)
 
     def replace(self, rows: DataFrame, seasons: Collection[int]) -> None:

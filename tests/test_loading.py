@@ -5,11 +5,16 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from formbook.operators.features import conform_features, game_features
 from formbook.operators.lines import typed_lines
 from formbook.plans import loading
+from formbook.plans.sql import statement
 from formbook.schema import TEAM_NAMES, TIME_NAMES, SchemaError
-from formbook.sources.tables import SeasonTable
+from formbook.settings import TRAINING_SEASONS
+from formbook.sources import inputs
+from formbook.sources.tables import AppendTable, SeasonTable, SnapshotTable
 from formbook.workspace import small_table
+from tests.compare import assert_same_rows, run_sql
 from tests.made_up import arrow_table, game, write_tables
 
 HEADER = "game_id,season,week,home_team,away_team,home_score,away_score,start_time,gameday"
@@ -75,7 +80,7 @@ def test_bad_lines_are_quarantined_and_no_file_is_loaded_twice(spark, tmp_path,
         lines = loading.ingest_schedule_files(spark, data_dir, output_dir=folder.path).collect()
         assert sorted(lines) == [line for file in files for line in read_by_hand(*file)]
     assert min(lines).home_team == 'A, "B"'
-    quarantine = spark.read.parquet((folder / "schedule_files_quarantine").path)
+    quarantine = AppendTable(folder / "schedule_files_quarantine").read()
     assert quarantine.where("file_id = 2 and line_no = 3").select("raw_text", "reason").collect() == [
         ("g4,2023", "malformed")
     ]
@@ -84,9 +89,9 @@ def test_bad_lines_are_quarantined_and_no_file_is_loaded_twice(spark, tmp_path,
 def test_loading_a_season_again_replaces_only_that_season(spark, tmp_path, folder):
     first = write_tables(tmp_path / "a", games=[game(f"old{year}", year, 1, None, "A", "B") for year in (2020, 2021)])
     second = write_tables(tmp_path / "b", games=[game(f"new{year}", year, 1, None, "A", "B") for year in (2020, 2021)])
-    schema = loading.load_schedules(spark, first, output_dir=folder.path).schema
+    loading.load_schedules(spark, first, output_dir=folder.path)
     loading.load_schedules(spark, second, first_season=2021, last_season=2021, output_dir=folder.path)
-    assert {row.game_id for row in SeasonTable(folder / "schedules", schema).read().collect()} == {"old2020", "new2021"}
+    assert {row.game_id for row in SeasonTable(folder / "schedules").read().collect()} == {"old2020", "new2021"}
 
 
 def test_a_schedule_without_game_types_is_not_stored(spark, tmp_path):
@@ -99,9 +104,9 @@ def test_lines_that_disagree_are_quarantined_as_they_came(spark, tmp_path, folde
     agreeing = [("g1", 2020, 1, 3, 40, "A"), ("g1", 2020, 2, 3, 41, "A")]
     disputed = [("g2", 2020, 1, 3, 40, "A"), ("g2", 2020, 1, 3, 40, "A"), ("g2", 2020, 1, 3, 40, "a")]
     loading.load_betting_lines(spark, write_tables(tmp_path, betting_lines=agreeing + disputed), output_dir=folder.path)
-    accepted = spark.read.parquet((folder / "betting_lines").path)
+    accepted = SeasonTable(folder / "betting_lines").read()
     assert accepted.select("game_id", "season", "spread_line").collect() == [("g1", 2020, 3)]
-    quarantine = spark.read.parquet((folder / "betting_lines_quarantine").path)
+    quarantine = SeasonTable(folder / "betting_lines_quarantine").read()
     assert sorted(quarantine.select(*arrow_table("betting_lines", []).column_names).collect()) == disputed
 
 
@@ -120,6 +125,27 @@ def test_missing_broken_and_empty_team_sources_are_skipped(spark, tmp_path):
     assert (nothing.count(), nothing.columns, nothing.dtypes) == (0, list(TEAM_NAMES), found.dtypes)
 
 
+def test_a_failing_cluster_is_not_mistaken_for_a_broken_source(spark, sample_dir, monkeypatch):
+    failing = spark.range(1).where("raise_error('made-up loss of an executor') is null")
+    monkeypatch.setattr(inputs, "read_table", lambda *_: failing)
+    with pytest.raises(Exception, match="loss of an executor"):
+        loading.load_team_info(spark, sample_dir)
+
+
+def test_a_feed_without_a_column_is_refused(spark, tmp_path):
+    pq.write_table(arrow_table("line_quotes", []).drop_columns("spread"), tmp_path / "line_quotes.parquet")
+    with pytest.raises(SchemaError, match="spread"):
+        inputs.Inputs(spark, str(tmp_path)).raw("line_quotes")
+
+
+def test_features_can_be_built_from_the_loaded_tables(spark, odd_dir, folder):
+    loading.load_schedules(spark, odd_dir, first_season=2009, output_dir=folder.path)
+    loading.load_betting_lines(spark, odd_dir, output_dir=folder.path)
+    games, lines = (SeasonTable(folder / name).read() for name in ("schedules", "betting_lines"))
+    features = game_features(games, lines, loading.load_team_info(spark, odd_dir), TRAINING_SEASONS, True)
+    assert_same_rows(conform_features(features), run_sql(statement("training_frame"), odd_dir))
+
+
 def test_the_offending_keys_are_stored(spark, tmp_path, folder):
     data_dir = write_tables(
         tmp_path,
@@ -128,7 +154,7 @@ def test_the_offending_keys_are_stored(spark, tmp_path, folder):
         teams=[("A", "", "X", "n", 0, 0), ("A", "", "Y", "n", 0, 0), ("B", "", "X", "n", 0, 0)],
     )
     assert loading.input_quality_report(spark, data_dir, output_dir=folder.path).count() == 10
-    assert sorted(spark.read.parquet((folder / "input_faults").path).drop("version").collect()) == [
+    assert sorted(SnapshotTable(folder / "input_faults").read().collect()) == [
         ("conflicting_teams", 1, None, None, "A"),
         ("no_line", 1, "g1", 2020, None),
         ("one_score", 1, "g1", 2020, None),

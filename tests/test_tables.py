@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from formbook.sources.inputs import READ_ERRORS
 from formbook.sources.tables import AppendTable, KeyedTable, SeasonTable, SnapshotTable
 from formbook.workspace import Scratch, output_folder, shared_folder, small_table
 
@@ -21,7 +20,7 @@ def test_a_failed_write_leaves_the_previous_version(spark, folder, rows):
     table = SnapshotTable(folder, SCHEMA)
     assert table.read().count() == 0
     table.replace(rows((1, 2020, "old")))
-    with pytest.raises(READ_ERRORS):
+    with pytest.raises(Exception, match="stop"):
         table.replace(spark.range(1).selectExpr("1 as id", "2020 as season", "string(raise_error('stop')) as value"))
     assert table.read().collect() == [(1, 2020, "old")]
     table.replace(rows((2, 2020, "new")))
