@@ -23,7 +23,10 @@ from formbook.workspace import materialize, output_folder
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the model as it would have been used: retrained before each season on all earlier ones."""
+    """Give each season's accuracy and log loss under a model that knew only the seasons before it.
+
+    This yields one honest measurement per season, where the usual split yields one in all.
+    """
     features = Inputs(spark, data_dir).training_features().selectExpr("season", LABEL, *FEATURES)
     return experiments.walk_forward(materialize(features))
 
@@ -31,19 +34,28 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def regularization_search(
     spark: SparkSession, data_dir: str, *, exponents: Sequence[int] = range(-5, 2), output_dir: str | None = None
 ) -> DataFrame:
-    """Compare strengths of the penalty by held-out log loss, and save the best model as ``tuned_model``."""
+    """Fit a model for each penalty ``c`` = 10^exponent, and mark the one that validates best.
+
+    That model is saved as ``tuned_model``; exponent 0 is the standard one.
+    """
     report, best = experiments.search_penalty(stored_holdout(Inputs(spark, data_dir).training_features()), exponents)
     ModelRegistry(output_folder(spark, output_dir) / "tuned_model").save(best)
     return report
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each group of features adds, and how good the model is without betting data."""
+    """Refit the model on eight subsets of the feature groups, and compare their losses.
+
+    ``no_market`` tells what to expect in a league without betting lines.
+    """
     return experiments.ablate_feature_groups(stored_holdout(Inputs(spark, data_dir).training_features()))
 
 
 def per_conference_models(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Fit and measure a win model for the home games of each conference, and store all their weights."""
+    """Give the home games of each conference a model of their own, and report its losses.
+
+    It shows whether conferences differ enough to be modeled apart. All weights go to ``conference_models``.
+    """
     inputs = Inputs(spark, data_dir)
     hosts = known_teams(inputs.teams).where("conference is not null").selectExpr("team as home_team", "conference")
     rows = lookup(lazy_holdout(inputs).rows, hosts, ["home_team"], "inner")
@@ -55,7 +67,10 @@ def per_conference_models(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def margin_regression(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Predict the home team's margin from the 16 features, and compare its errors with the spread's."""
+    """Regress the home margin on the features, and report held-out errors next to the spread's.
+
+    The model is saved as ``margin_model``.
+    """
     split = stored_holdout(played(Inputs(spark, data_dir).training_features()), keep=SCORES)
     model = fitting.fit_margin_model(split.train)
     ModelRegistry(output_folder(spark, output_dir) / "margin_model").save(model)
@@ -65,7 +80,10 @@ def margin_regression(spark: SparkSession, data_dir: str, *, output_dir: str | N
 def tree_challenger(
     spark: SparkSession, data_dir: str, *, seed: int = SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Train boosted trees, save them with their metrics, and score the held-out games with them."""
+    """Score the held-out games with gradient-boosted trees, to see if a linear model leaves anything behind.
+
+    The trees and their metrics are saved as ``challenger``.
+    """
     split = stored_holdout(Inputs(spark, data_dir).training_features(), keep=["game_id", "home_team", "away_team"])
     trees = fitting.fit_boosted_trees(split.train, seed)
     scored = fitting.predict_with_trees(split.validation, trees)

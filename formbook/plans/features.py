@@ -20,7 +20,10 @@ _LOG_KEYS = ("game_id", "side", "team")
 
 
 def prior_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team the win share and point difference per game of its previous season."""
+    """Summarize each team's season, filed under the year in which it serves as a prior.
+
+    A team that sat a season out has no row for the next one; older seasons never stand in.
+    """
     return form.prior_season_stats(Inputs(spark, data_dir).regular_games)
 
 
@@ -33,7 +36,10 @@ def join_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_form(
     spark: SparkSession, data_dir: str, *, length: int = form.RECENT_GAMES, across_seasons: bool = False
 ) -> DataFrame:
-    """Give each team's form over its last few games, going into every game."""
+    """Per game and side, count the wins and average the margins of the team's ``length`` preceding games.
+
+    The game itself is never included, so the values are known before it starts.
+    """
     log = form.form_log(Inputs(spark, data_dir).regular_games, length, across_seasons)
     return log.select(*_LOG_KEYS, "prior_games", "prior_wins", "prior_win_pct", "prior_pdpg")
 
@@ -49,7 +55,10 @@ def trailing_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rest_days(spark: SparkSession, data_dir: str, *, unknown_rest: int = form.UNKNOWN_REST_DAYS) -> DataFrame:
-    """Give each team's preceding game and its whole days of rest, going into every game."""
+    """Per game and side, name the team's previous game and count the whole days since.
+
+    ``unknown_rest`` is used for a team's first game and wherever a time is missing.
+    """
     log = form.form_log(Inputs(spark, data_dir).regular_games, length=1, unknown_rest=unknown_rest)
     return log.select(*_LOG_KEYS, "previous_game_id", "days_rest")
 
@@ -66,7 +75,11 @@ def rest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair raw schedule rows with raw betting lines, and flag the home favorite by name and by sign."""
+    """Pair raw schedule rows with raw betting lines, under both rules for the favorite.
+
+    Nothing is merged, which makes this the view for auditing repeats and lines that contradict their own
+    sign.
+    """
     inputs = Inputs(spark, data_dir)
     return lines.pair_with_raw_lines(inputs.games, inputs.lines)
 
@@ -101,7 +114,10 @@ def conform_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def context_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every game, of any type, its form, rest, rivalry and travel features, without betting data."""
+    """Compute the ten features that follow from the schedule and the teams' locations alone.
+
+    It covers games of every type and season, and serves leagues for which no lines are offered.
+    """
     inputs = Inputs(spark, data_dir)
     return features.context_features(inputs.games, inputs.teams)
 
@@ -124,9 +140,10 @@ def training_frame(
     across_seasons: bool = True,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build the labeled table of 16 features, and store the line and team keys that it had to ignore.
+    """Build the table that models learn from: keys, label and 16 features per regular-season game.
 
-    Without ``across_seasons``, form and rest start afresh each season, as they do in predictions.
+    Line and team keys that had to be ignored are stored as ``disagreements``. Without ``across_seasons``,
+    form and rest start afresh each season, as they do in predictions.
     """
     inputs = Inputs(spark, data_dir)
     seasons = season_range(first_season, last_season)
@@ -137,7 +154,10 @@ def training_frame(
 def inference_frame(
     spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, week: int = CURRENT_WEEK
 ) -> DataFrame:
-    """Build the 16 features of one week's games, with their own season as the history."""
+    """Build the unlabeled feature rows that the model needs to predict one week.
+
+    Form and rest draw on that season only, and the priors on the season before.
+    """
     return in_week(Inputs(spark, data_dir).serving_features([season]), season, week).selectExpr(*GAME_KEYS, *FEATURES)
 
 
@@ -152,6 +172,9 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Center and scale the features of all games with the statistics of the training seasons."""
+    """Express every game's features in standard deviations from their mean.
+
+    Mean and deviation come from the training split alone, so nothing about held-out games leaks into them.
+    """
     split = stored_holdout(Inputs(spark, data_dir).training_features(), keep=["game_id"])
     return scaling.standardize(split.rows, _training_scaling(split)).selectExpr("game_id", "split_name", *FEATURES)

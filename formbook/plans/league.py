@@ -16,51 +16,78 @@ from formbook.workspace import output_folder
 
 
 def team_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each team's games, wins and points per season."""
+    """Count games and wins, and sum points for and against, per season and team.
+
+    Scheduled games count even if they have not been played.
+    """
     return form.season_totals(team_log(Inputs(spark, data_dir).regular_games))
 
 
 def division_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the teams of every division in every season."""
+    """Build the league table: each team's record and its place in its division, per season.
+
+    Teams that are level on every criterion share a place.
+    """
     inputs = Inputs(spark, data_dir)
     return league.division_standings(inputs.results, inputs.teams)
 
 
 def season_to_date_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team's record in the season so far, going into every game."""
+    """Per game and side, give the team's record in all of the season's results that began earlier.
+
+    It is the long-run counterpart of the three-game form. Simultaneous games don't see each other.
+    """
     return form.season_to_date(Inputs(spark, data_dir).regular_games)
 
 
 def head_to_head_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each game the record of all earlier meetings of its two teams."""
+    """Per game, tell how its two teams have fared against each other before, in any season.
+
+    Wins and margin are stated for the present home and away team, wherever the meetings took place.
+    """
     return form.head_to_head(Inputs(spark, data_dir).regular_games)
 
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each team's longest and current run of wins."""
+    """Per team, give its best winning streak with the games that bound it, and the streak it is on now.
+
+    A tie ends a streak; the end of a season does not.
+    """
     return league.win_streaks(Inputs(spark, data_dir).results)
 
 
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strong each team's opponents were, to put its record in context."""
+    """Per season and team, set its win share beside the mean win share of its opponents.
+
+    It tells an easy run of games from a good team. Opponents are rated without their games against the team.
+    """
     return league.strength_of_schedule(Inputs(spark, data_dir).results)
 
 
 def home_advantage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the home team's edge by season and kind of matchup, with subtotals."""
+    """Tabulate home wins, ties and margins by season and by division, conference or other matchup.
+
+    Rows labeled ``all`` are subtotals.
+    """
     inputs = Inputs(spark, data_dir)
     return league.home_advantage(inputs.results, inputs.teams)
 
 
 def rest_advantage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the home win rate varies with the rest advantage and the visitor's trip."""
+    """Tabulate home wins by days of extra rest and by the length of the visitor's trip.
+
+    It checks, without a model, whether those two features carry any signal.
+    """
     inputs = Inputs(spark, data_dir)
     features = game_features(inputs.games, None, inputs.teams, TRAINING_SEASONS, across_seasons=True)
     return league.rest_and_travel_outcomes(features)
 
 
 def team_travel_burden(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total how far each team travels to its away games in a season."""
+    """Per season and team, add up the distances to its away games and find the longest.
+
+    Trips with an unknown end are counted apart, so a low total can be told from missing data.
+    """
     inputs = Inputs(spark, data_dir)
     return league.travel_burden(inputs.regular_games, inputs.teams)
 
@@ -68,7 +95,7 @@ def team_travel_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_matchups(
     spark: SparkSession, data_dir: str, *, seasons: Sequence[int] | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many teams and matchups the history covers, per season and to date.
+    """Estimate the numbers of teams and of pairs that have met, for each season and cumulatively.
 
     A sketch is stored per season. Given ``seasons``, only those are read and sketched again.
     """
@@ -79,25 +106,40 @@ def approx_distinct_matchups(
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the teams week by week from their results."""
+    """Follow each team's Elo rating through every season, from 1500 in its first week.
+
+    ``rating_before`` uses earlier weeks only, so it can serve as a feature.
+    """
     return elo.weekly_elo(Inputs(spark, data_dir).results)
 
 
 def opponent_adjusted_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct each team's point difference per game for the strength of its opponents."""
+    """Rate each team in points, such that rating differences best explain the season's margins.
+
+    Unlike the plain point difference per game, it does not flatter a team with weak opponents.
+    """
     return linear.adjusted_margins(Inputs(spark, data_dir).results)
 
 
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the teams by whom they beat, so that wins over strong teams count more."""
+    """Give each team its PageRank in the season's graph of defeats; 1 is average.
+
+    Beating a team that beat many others earns more than beating one that beat nobody.
+    """
     return linear.win_graph_strengths(Inputs(spark, data_dir).results)
 
 
 def team_strength_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a strength for every team and season, and one home advantage, from wins and losses alone."""
+    """Fit a Bradley-Terry model: log odds of winning per season and team, plus a common home advantage.
+
+    Margins are ignored, so blowouts don't distort it.
+    """
     return bradley_terry.team_strengths(Inputs(spark, data_dir).results)
 
 
 def rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the groups of teams that are linked by games, within which ratings can be compared."""
+    """Assign each team to the pool of all teams that chains of the season's games connect it with.
+
+    Ratings from different pools share no opponents and must not be compared.
+    """
     return pools.rating_pools(Inputs(spark, data_dir).results)

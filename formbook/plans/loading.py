@@ -66,7 +66,10 @@ def load_schedules(
     last_season: int = LAST_SEASON,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store each game of a range of seasons once, typed; seasons outside the range stay as they are."""
+    """Store a clean copy of the schedule, one typed row per game.
+
+    It is partitioned by season, so a single season can be read or reloaded without touching the others.
+    """
     seasons = season_range(first_season, last_season)
     raw = require_columns(Inputs(spark, data_dir).raw("games"), ["game_type"], "the schedule")
     remarks = {name: text_column(first_present(raw, [name])) for name in ("stadium", "notes")}
@@ -84,9 +87,10 @@ def load_betting_lines(
     last_season: int = LAST_SEASON,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store one line per game, and quarantine the rows of games whose lines disagree.
+    """Store the line of every game whose rows agree, and quarantine the rows of the others.
 
-    Returns every game of the input with its numbers of rows and of different lines.
+    Joined unchecked, conflicting lines would multiply a game's rows. The result has a row for every game of
+    the input, with its numbers of source rows and of different lines.
     """
     seasons = season_range(first_season, last_season)
     output = output_folder(spark, output_dir)
@@ -102,7 +106,8 @@ def load_betting_lines(
 def load_team_info(spark: SparkSession, data_dir: str, *, sources: Sequence[str] = TEAM_SOURCES) -> DataFrame:
     """Give the distinct team rows of the first source that can be read and is not empty.
 
-    A source is the name of a table in ``data_dir`` or a path. With no usable source there are no rows.
+    A source is the name of a table in ``data_dir`` or a path. With no usable source there are no rows, so an
+    outage costs the geography features but does not stop a run.
     """
     return scan_teams_fallback(spark, data_dir, sources=sources).distinct()
 
@@ -133,7 +138,10 @@ def _of_new_files(rows: DataFrame, loaded: AppendTable) -> DataFrame:
 
 
 def input_quality_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Count the faults that would multiply rows or zero features, and store the offending keys."""
+    """Run ten checks on schedules, lines and teams, and store the keys that fail them.
+
+    The features quietly fall back to 0 on bad input; the count per check shows how often that happens.
+    """
     inputs = Inputs(spark, data_dir)
     faults = quality.input_faults(inputs.games, inputs.lines, inputs.teams)
     return quality.fault_counts(store(faults, output_folder(spark, output_dir) / "input_faults"))

@@ -16,19 +16,28 @@ from formbook.workspace import output_folder
 
 
 def favorite_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the simple rules that a model must beat: always home, the named favorite, the spread's sign."""
+    """Per season, score picking the home team, the named favorite and the side that the spread favors.
+
+    A model earns its keep only above these accuracies.
+    """
     inputs = Inputs(spark, data_dir)
     return lines.favorite_baseline(inputs.results, inputs.lines)
 
 
 def spread_cover_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which teams did better or worse than the market expected in each season."""
+    """Per season and team, count how often it beat, met or missed the spread, and by how much on average.
+
+    A lopsided record marks a team that the market kept misjudging.
+    """
     inputs = Inputs(spark, data_dir)
     return lines.cover_records(inputs.results, inputs.lines)
 
 
 def closing_consensus_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive one spread per game from the bookmakers' last quotes before the start."""
+    """Per game, take the median of the last spreads that the bookmakers offered before it began.
+
+    Later quotes are ignored because they already reflect the game itself.
+    """
     inputs = Inputs(spark, data_dir)
     starts = distinct_games(inputs.games.select("game_id", "season", "game_time"))
     return quotes.closing_consensus(inputs.quotes, starts)
@@ -41,27 +50,37 @@ def bookmaker_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize how each bookmaker moved each game's spread."""
+    """Per game and bookmaker, trace the spread from first to last quote: moves, distance and flips.
+
+    Much movement points to news that the schedule-based features can't know.
+    """
     return quotes.line_movement(Inputs(spark, data_dir).quotes)
 
 
 def latest_picks_report(
     spark: SparkSession, data_dir: str, *, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each forecaster's latest picks as a CSV report, in a folder named by the run time."""
+    """Write one CSV report per forecaster with the picks that its newest probabilities imply.
+
+    The layout is that of the model's own report, so the two can be laid side by side. Each run gets its own
+    folder.
+    """
     inputs = Inputs(spark, data_dir)
     report = forecasts.latest_picks(inputs.forecasts, inputs.regular_games)
     return publish_forecaster_picks(report, output_folder(spark, output_dir) / "reports", run_time or datetime.now())
 
 
 def forecast_against_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each forecast the spread on offer at that moment, and flag picks against the market."""
+    """Look up the latest quote at the time of each forecast, and mark those that back the underdog.
+
+    These are the forecasts that say something the market didn't.
+    """
     inputs = Inputs(spark, data_dir)
     return forecasts.against_market(inputs.forecasts, inputs.quotes)
 
 
 def pick_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the picks that flipped from one of a forecaster's runs to the next."""
+    """Find the forecasts in which a forecaster switched to the other team, each with its predecessor."""
     return forecasts.pick_changes(Inputs(spark, data_dir).forecasts)
 
 
@@ -71,12 +90,18 @@ def _graded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every forecaster's last pre-game probabilities against the results."""
+    """Per forecaster and season, give accuracy, log loss and Brier score.
+
+    Only the final forecast before each game's start counts, so revising often earns nothing.
+    """
     return forecasts.scorecard(_graded(spark, data_dir))
 
 
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether stated home win probabilities come true as often as they claim."""
+    """Per forecaster, compare stated and observed home win rates in ten bands of probability.
+
+    Gaps between the two reveal over- or underconfidence.
+    """
     return calibration(_graded(spark, data_dir), "forecaster")
 
 
@@ -88,6 +113,9 @@ def forecasters_against_model(spark: SparkSession, data_dir: str, *, output_dir:
 
 
 def recalibrate_forecasts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Learn and store, per forecaster, a monotone map from stated to observed home win probability."""
+    """Fit and store an isotonic correction for each forecaster's probabilities.
+
+    The correction keeps the order of a forecaster's opinions but replaces their levels with observed rates.
+    """
     maps = calibration_maps(_graded(spark, data_dir), "forecaster")
     return store(maps, output_folder(spark, output_dir) / "calibration_maps")

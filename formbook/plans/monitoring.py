@@ -40,13 +40,19 @@ def metrics_json(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Measure the model season by season, and store the metrics as JSON."""
+    """Store the model's accuracy and log loss for each season as JSON.
+
+    A worsening trend in the latest seasons is the cue to retrain.
+    """
     measured = metrics.evaluate(_scored_history(spark, data_dir, output_dir), "season")
     return publish_metrics(measured, output_folder(spark, output_dir) / "season_metrics")
 
 
 def model_ranking_quality(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Measure exactly how well the model, and the spread alone, rank home wins above other games."""
+    """Compute the exact AUC and KS distance of the model's score and of the bare spread, per split.
+
+    They ignore calibration, and so show whether the model orders games better than the market does.
+    """
     inputs = Inputs(spark, data_dir)
     scorers = {"model": load_model(inputs, output_dir).score(), "spread": -F.col("spread_line")}
     return metrics.ranking_quality(lazy_holdout(inputs).rows, scorers)
@@ -59,21 +65,30 @@ def model_calibration(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 
 def costliest_misses(spark: SparkSession, data_dir: str, *, top: int = 10, output_dir: str | None = None) -> DataFrame:
-    """List each season's biggest upsets: the lost picks that the model was surest of."""
+    """Rank, within each season, the ``top`` lost picks that the model was surest of.
+
+    These are the games to inspect first for bad inputs. Ties and unplayed games are not misses.
+    """
     return picks.costliest_misses(_scored_history(spark, data_dir, output_dir), top)
 
 
 def bootstrap_metric_intervals(
     spark: SparkSession, data_dir: str, *, resamples: int = 500, seed: int = SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Put 95% intervals on the model's held-out accuracy and log loss."""
+    """Resample the held-out games to bound accuracy and log loss with 95% confidence.
+
+    The bounds show how much of a change in the metrics could be chance.
+    """
     return metrics.bootstrap_intervals(_scored_validation(spark, data_dir, output_dir), resamples, seed)
 
 
 def permutation_importance(
     spark: SparkSession, data_dir: str, *, seed: int = SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how much the model's held-out log loss depends on each feature."""
+    """Scramble one feature at a time among the held-out games, and report the loss that this adds.
+
+    A feature whose scrambling costs nothing is not worth its data feed.
+    """
     inputs = Inputs(spark, data_dir)
     model = load_model(inputs, output_dir)
     held_out = materialize(lazy_holdout(inputs).validation.selectExpr("game_id", LABEL, *FEATURES))
@@ -81,22 +96,35 @@ def permutation_importance(
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how features differ between training, where history crosses seasons, and prediction."""
+    """Build the features both ways for the same games, and count per feature where they differ.
+
+    Training carries form and rest over from the previous season and prediction does not, so early weeks are
+    scored on values unlike those that the model learned from.
+    """
     inputs = Inputs(spark, data_dir)
     return profiling.feature_gaps(inputs.training_features(), inputs.serving_features(TRAINING_SEASONS))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each feature's distribution in each held-out season has moved from training."""
+    """Compute each feature's population stability index for every held-out season.
+
+    A high value warns that the model is being fed a different distribution than it was trained on.
+    """
     return profiling.feature_drift(stored_holdout(Inputs(spark, data_dir).training_features()))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find redundant features, and those most tied to the outcome."""
+    """Correlate every two columns among the features and the label.
+
+    Strongly correlated features share their weight, which matters when reading or pruning the model.
+    """
     features = Inputs(spark, data_dir).training_features().selectExpr(LABEL, *FEATURES)
     return profiling.feature_correlations(materialize(features))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the range and the tails of every feature, to spot outliers before training."""
+    """Sketch seven percentiles of every feature, next to its exact extremes.
+
+    Scaling is sensitive to wild values, and this finds them in one pass without a sort.
+    """
     return profiling.feature_quantiles(Inputs(spark, data_dir).training_features())

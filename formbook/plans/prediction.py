@@ -81,7 +81,10 @@ def weekly_predictions(
 
 
 def train_then_predict(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Train with the defaults, then predict the new season's first week; the two share only files."""
+    """Start a season: train with the defaults, then write the report for week 1.
+
+    The prediction reads the model back from its files, as a separate application would.
+    """
     output_dir = output_folder(spark, output_dir).path
     training.train_evaluate(spark, data_dir, output_dir=output_dir)
     return predict_week(spark, data_dir, output_dir=output_dir)
@@ -96,9 +99,10 @@ def update_then_predict(
     run_time: datetime = datetime(2025, 11, 5, 12),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge the updates received before the run time, predict a week again, and mark changed picks.
+    """Redo a week's report with what the change feed had delivered before ``run_time``.
 
-    The run time names both the schedule's version and the report, so a restart reproduces them.
+    Each pick is compared with the one that the downloaded schedule gives. The run time names both the
+    schedule's version and the report, so a restart reproduces them.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     model = load_model(inputs, output_dir)
@@ -114,7 +118,7 @@ def update_then_predict(
 
 
 def backfill_predictions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the report for every week of every season in one pass.
+    """Fill an archive with one report per season and week, from a single pass over the schedule.
 
     A rerun keeps the reports that exist, and builds features only for the seasons that lack one.
     """
@@ -125,7 +129,10 @@ def backfill_predictions(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def score_and_explain_games(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Score all past games, and name the feature that drives each pick."""
+    """Give the pick for every training game, with the feature that argues most strongly for it.
+
+    Use it to answer why the model favored a team.
+    """
     inputs = Inputs(spark, data_dir)
     model = load_model(inputs, output_dir)
     return explain_picks(inputs.training_features(), model)
@@ -134,6 +141,6 @@ def score_and_explain_games(spark: SparkSession, data_dir: str, *, output_dir: s
 def projected_season_wins(
     spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, output_dir: str | None = None
 ) -> DataFrame:
-    """Project each team's final wins from its results so far and its chances in the remaining games."""
+    """Estimate where each team will finish: its wins so far plus its chances in the open games."""
     inputs = Inputs(spark, data_dir)
     return picks.projected_wins(load_model(inputs, output_dir).predict(inputs.serving_features([season])))

@@ -32,13 +32,19 @@ def resolve_game_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fallback_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date every game by its own text or, in a season without any readable date, by its week."""
+    """Date every game, and say whether the time is its own, a stand-in or unknown.
+
+    Form and rest need an order of games, so a season without any readable date is dated by its weeks.
+    """
     games = Inputs(spark, data_dir).games.select("game_id", "season", "week", "game_time")
     return schedule.with_calendar(schedule.distinct_games(games), schedule.needs_calendar(games, per_season=True))
 
 
 def team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every game from the side of each of its teams."""
+    """Turn the schedule into two rows per game, one for each team.
+
+    Points, win and margin are from that team's point of view, so home and away games can be summed together.
+    """
     log = team_log(schedule.distinct_games(Inputs(spark, data_dir).games.drop("game_type")))
     outcome = ("points_for", "points_against", "win", "margin")
     return log.select("game_id", "side", "season", "week", "game_time", "team", "opponent", *outcome)
@@ -57,7 +63,11 @@ def temporal_split(
     last_season: int = LAST_SEASON,
     held_out: int = HELD_OUT_SEASONS,
 ) -> DataFrame:
-    """Label the games of a range of seasons, and assign the latest seasons to validation."""
+    """Give each regular-season game its label and its place in training or validation.
+
+    Whole seasons are held out, the latest ones, because a random split would let a model learn from the
+    future.
+    """
     inputs = Inputs(spark, data_dir)
     seasons = season_range(first_season, last_season)
     labeled = schedule.with_label(schedule.in_seasons(inputs.regular_games, seasons)).select("game_id", "season", LABEL)

@@ -38,35 +38,41 @@ def _replay(
 def stream_current_games(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of every game's current state."""
+    """Follow the change feed into a table with the latest state of each game that is not withdrawn."""
     return _replay(Inputs(spark, data_dir), ["game_updates"], games.current_games, deliveries, output_dir)
 
 
 def stream_team_totals(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each team's season totals current as results arrive, are corrected or are withdrawn."""
+    """Follow the change feed into games, wins and points per season and team.
+
+    A correction or withdrawal takes back what the game had added.
+    """
     return _replay(Inputs(spark, data_dir), ["game_updates"], games.team_totals, deliveries, output_dir)
 
 
 def stream_team_form(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each team's form over its last three results ready for its next game."""
+    """Follow the change feed into the three-game form that each team takes into its next game."""
     return _replay(Inputs(spark, data_dir), ["game_updates"], games.team_form, deliveries, output_dir)
 
 
 def stream_line_windows(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
 ) -> DataFrame:
-    """Summarize each game's spread quotes hour by hour."""
+    """Follow the quotes into first, last, lowest, highest and mean spread per game and clock hour."""
     return _replay(Inputs(spark, data_dir), ["line_quotes"], quotes.line_windows, deliveries, output_dir)
 
 
 def stream_quote_bursts(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
 ) -> DataFrame:
-    """Detect bursts of quotes in which a game's spread swings, as a signal to predict it again."""
+    """Follow the quotes into a table of flurries in which a game's spread moved by a point or more.
+
+    Such a flurry means that there is news, and that the published pick may be stale.
+    """
     return _replay(Inputs(spark, data_dir), ["line_quotes"], quotes.quote_bursts, deliveries, output_dir)
 
 
@@ -78,7 +84,7 @@ def stream_rescore_games(
     deliveries: int = DELIVERIES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep a season's picks current as the spreads move."""
+    """Follow the quotes into a season's picks, each scored at its game's newest spread."""
     inputs = Inputs(spark, data_dir)
     model = load_model(inputs, output_dir)
     features = materialize(game_features(inputs.games, None, inputs.teams, [season], across_seasons=False))
@@ -90,7 +96,10 @@ def stream_rescore_games(
 def stream_forecast_grading(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
 ) -> DataFrame:
-    """Grade forecasts as results and their corrections come in."""
+    """Follow forecasts and results into a log of right and wrong picks.
+
+    A corrected result adds a new grade and leaves the old one on record.
+    """
     feeds = ["forecasts", "game_updates"]
     return _replay(Inputs(spark, data_dir), feeds, grading.forecast_grades, deliveries, output_dir)
 
@@ -98,9 +107,10 @@ def stream_forecast_grading(
 def stream_online_model(
     spark: SparkSession, data_dir: str, *, deliveries: int = 5, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep adjusting a copy of the model as results arrive, predicting each game before learning from it.
+    """Follow the results with a copy of the model that predicts each batch of games and then learns from it.
 
-    A game's features come from the merged schedule, and use only games that began before it.
+    Comparing ``p_home`` with ``saved_p_home`` shows whether continual learning would pay. A game's features
+    come from the merged schedule, and use only games that began before it.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     start = load_model(inputs, output_dir)

@@ -34,9 +34,10 @@ def train_evaluate(
     held_out: int = HELD_OUT_SEASONS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train the win model, measure it on the latest seasons, and put it in service with its metrics.
+    """Fit a new win model and put it in service, together with its held-out accuracy and log loss.
 
-    The model is not refitted on the held-out seasons. A stopped run leaves the previous one in service.
+    The model is not refitted on the held-out seasons, so the stored metrics describe exactly what is served.
+    A stopped run leaves the previous model in service.
     """
     check_held_out_count(held_out)
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
@@ -53,7 +54,10 @@ def train_evaluate(
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Train the win model, put it in service, and give its scaling and weights as they were saved."""
+    """Train with the default seasons, and show the saved model's 17 rows.
+
+    The weights apply to standardized features, so their sizes can be compared.
+    """
     split = stored_holdout(Inputs(spark, data_dir).training_features())
     saved, _ = _fit_and_save(split, output_folder(spark, output_dir))
     return saved.weights()
@@ -67,9 +71,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Train a candidate, and put it in service only if its held-out log loss beats the current model's.
+    """Let a fresh candidate compete with the model in service for the lower held-out log loss.
 
-    The other model is kept under ``runner_up``.
+    This makes scheduled retraining safe. The winner is served and the other is kept as ``runner_up``.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     current = load_model(inputs, output_dir)

@@ -12,16 +12,21 @@ from formbook.workspace import materialize, output_folder
 
 
 def merge_game_updates(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge new games, results, corrections and withdrawals into the stored schedule, and return it.
+    """Apply the change feed to the stored schedule, and return the games as they now stand.
 
-    ``origin`` tells whether a game was kept as downloaded, updated or inserted.
+    The latest change to a game wins, whenever it arrived. ``origin`` tells whether a game was kept as
+    downloaded, updated or inserted.
     """
     merged = merged_schedule(Inputs(spark, data_dir), output_folder(spark, output_dir))
     return merged.select(*updates.STATE_COLUMNS, "updated_at", "origin")
 
 
 def game_version_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store every state that a game has had and when it held, so that past runs can be explained."""
+    """Store the change feed as numbered versions of each game, valid from one change to the next.
+
+    It answers what the schedule said at the time of an earlier prediction. Updates that change nothing start
+    no version.
+    """
     history = updates.version_history(Inputs(spark, data_dir).updates)
     return store(history, output_folder(spark, output_dir) / "game_versions")
 
@@ -34,7 +39,7 @@ def refresh_feature_table(
     last_season: int = CURRENT_SEASON,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the stored feature table up to date with the change feed, and list the games that changed.
+    """Carry the change feed through to the stored features, and return what was added, changed or dropped.
 
     The first run fills the table from the downloaded schedule. One correction can reach a team's
     next games, its whole next season and its undated games of any season, so the features are
@@ -53,5 +58,8 @@ def refresh_feature_table(
 
 
 def record_known_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each team's record as it was known when a game began, so backtests don't see late news."""
+    """Per game and side, give the team's season record from only the messages received before the start.
+
+    A backtest on the final schedule would profit from results that in fact came late or were corrected.
+    """
     return updates.record_known_at_kickoff(Inputs(spark, data_dir).updates)

@@ -29,12 +29,21 @@ def forecast_grades(forecasts: DataFrame, updates: DataFrame, output: Folder) ->
     grades = AppendTable(output / "grades", _grade(opinions.read(), outcomes.read()).schema)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        for message_id, table in (("forecast_id", opinions), ("update_id", outcomes)):
-            arrived = drop_copies(batch.where(f"{message_id} is not null").select(*table.schema.names), message_id)
-            table.append(arrived.join(table.read(batch_id - 1), message_id, "left_anti"), batch_id)
-        by_new_forecasts = _grade(opinions.added_in(batch_id), outcomes.read(batch_id))
-        by_new_results = _grade(opinions.read(batch_id - 1), outcomes.added_in(batch_id))
-        grades.append(by_new_forecasts.unionByName(by_new_results), batch_id)
+        # Older rows can be neither copies nor partners of this batch's, so their files are skipped.
+        earliest = f"min(coalesce(issued_at, updated_at)) - interval {GRADING_DAYS} days"
+        since = F.lit(batch.selectExpr(f"string({earliest})").first()[0]).cast("timestamp_ntz")
+        old_forecasts = opinions.read(batch_id - 1).where(F.col("issued_at") >= since)
+        old_results = outcomes.read(batch_id - 1).where(F.col("updated_at") >= since)
+
+        def append_unseen(table: AppendTable, message_id: str, seen: DataFrame) -> DataFrame:
+            arrived = drop_copies(batch.where(f"{message_id} is not null").select(*seen.columns), message_id)
+            table.append(arrived.join(seen, message_id, "left_anti"), batch_id)
+            return table.added_in(batch_id)
+
+        new_forecasts = append_unseen(opinions, "forecast_id", old_forecasts)
+        new_results = append_unseen(outcomes, "update_id", old_results)
+        of_new_forecasts = _grade(new_forecasts, old_results.unionByName(new_results))
+        grades.append(of_new_forecasts.unionByName(_grade(old_forecasts, new_results)), batch_id)
 
     both = forecasts.unionByName(results, allowMissingColumns=True)
     return live_table(both, output, store_batch, grades.read)
