@@ -9,7 +9,7 @@ from formbook.operators.keys import conflicting_keys, reconcile
 from formbook.operators.lines import with_all_line_columns
 from formbook.operators.schedule import GAME_TYPES
 from formbook.operators.sides import join_sides
-from formbook.schema import LINE_KEYS
+from formbook.schema import FEED_CLOCKS, LINE_KEYS
 from formbook.workspace import small_table
 
 # Check name -> violations of one game, or of one line key that has no game (``copies`` is null).
@@ -27,13 +27,6 @@ _GAME_CHECKS = {
 _TEAM_CHECKS = {"conflicting_teams": "not agreed"}
 CHECK_NAMES = (*_GAME_CHECKS, *_TEAM_CHECKS)
 
-# Feed -> its message id, and the time at which a message was sent.
-FEED_CLOCKS = {
-    "game_updates": ("update_id", "updated_at"),
-    "line_quotes": ("quote_id", "quoted_at"),
-    "forecasts": ("forecast_id", "issued_at"),
-}
-
 
 def input_faults(games: DataFrame, lines: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per failed check and offending key, which is a game and season, or a team."""

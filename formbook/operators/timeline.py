@@ -20,7 +20,9 @@ BLOCK = "_block"
 SAMPLES_PER_BLOCK = 32
 MAX_BLOCKS = 8192
 
+# Sampled positions return into the plan as one JSON constant, which must not lose any precision.
 _EXACT_JSON = {
+    "mode": "FAILFAST",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
@@ -55,7 +57,7 @@ class Timeline:
         """The rows with their ``BLOCK`` number, which never falls along a group."""
         cuts = [
             position
-            for positions in self._long_groups.values()
+            for _, positions in self._long_groups
             for position in positions[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
         ]
         return (self.rows if rows is None else rows).withColumn(BLOCK, self._marks_passed(cuts))
@@ -70,7 +72,7 @@ class Timeline:
         spacing = max(SAMPLES_PER_BLOCK, 4 * length)
         marks = [
             positions[index]
-            for positions in self._long_groups.values()
+            for _, positions in self._long_groups
             for cut in range(spacing, len(positions), spacing)
             for index in (cut - length, cut)
         ]
@@ -130,7 +132,7 @@ class Timeline:
         return per_block.select("_group", BLOCK, *carried)
 
     def _in_long_group(self) -> Column:
-        return F.expr(f"xxhash64({self._group}) in ({', '.join(f'{group}L' for group in self._long_groups)})")
+        return F.expr(f"xxhash64({self._group}) in ({', '.join(f'{group}L' for group, _ in self._long_groups)})")
 
     def _marks_passed(self, marks: Sequence[str]) -> Column:
         """By bisection, how many of the sorted positions lie at or before a row; 0 in a short group."""
@@ -146,8 +148,8 @@ class Timeline:
 
         return F.when(self._in_long_group(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
 
-    def _sample_long_groups(self) -> dict[int, list[str]]:
-        """Sorted sample positions, as JSON, of every group that fills more than one block."""
+    def _sample_long_groups(self) -> list[tuple[int, list[str]]]:
+        """The hash and the sorted sample positions, as JSON, of every group that fills more than one block."""
         budget = SAMPLES_PER_BLOCK * MAX_BLOCKS
         rate = min(1.0, SAMPLES_PER_BLOCK / settings.block_rows(self.rows.sparkSession))
         while True:
@@ -165,7 +167,7 @@ class Timeline:
                 break
             rate *= 0.9 * budget / max(seen.get["drawn"], len(sample))
         groups = ((group, [row[1] for row in rows]) for group, rows in groupby(sample, lambda row: row[0]))
-        return {group: positions for group, positions in groups if len(positions) > SAMPLES_PER_BLOCK}
+        return [(group, positions) for group, positions in groups if len(positions) > SAMPLES_PER_BLOCK]
 
 
 def _merge(how: str, parts: Sequence[Column]) -> Column:

@@ -30,6 +30,9 @@ STORED_GAME_SCHEMA = (
     f"origin string, replaced {_REPLACED}"
 )
 
+# A downloaded state ranks as the last possible update of its moment, so only a later one replaces it.
+_DOWNLOAD_ID = 2**63 - 1
+
 
 def typed_updates(feed: DataFrame) -> DataFrame:
     """The feed with null in the place of NaN scores."""
@@ -47,35 +50,34 @@ def downloaded_states(raw_games: DataFrame) -> DataFrame:
     return distinct_games(typed_games(dated, keep=["gameday", "updated_at"])).selectExpr(
         *STATE_COLUMNS,
         "cast(updated_at as timestamp_ntz) as updated_at",
-        "cast(null as bigint) as update_id",
+        f"{_DOWNLOAD_ID}L as update_id",
         "false as removed",
         "'kept' as origin",
         f"cast(null as {_REPLACED}) as replaced",
     )
 
 
-def newer_states(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each game's latest update, in the stored form, if it is newer than what is stored.
+def newer_states(stored: DataFrame, updates: DataFrame, download: DataFrame | None = None) -> DataFrame:
+    """Each game's latest update or downloaded state, in the stored form, if it is newer than the stored one.
 
-    On equal times the greater update id wins. A downloaded state has no id and never loses a tie.
+    On equal times the greater update id wins.
     """
+    columns = (*STATE_COLUMNS, *UPDATE_ORDER, "removed")
+    candidates = updates.selectExpr(*columns, "false as downloaded")
+    if download is not None:
+        candidates = candidates.unionByName(download.selectExpr(*columns, "true as downloaded"))
     known = stored.selectExpr(
-        "game_id", "struct(updated_at, update_id, origin) as known", "struct(season, home_team, away_team) as replaced"
+        "game_id",
+        "struct(updated_at, update_id) as known",
+        "origin",
+        "struct(season, home_team, away_team) as replaced",
     )
+    origin = "case when downloaded then 'kept' when origin in ('kept', 'updated') then 'updated' else 'inserted' end"
     return (
-        latest(updates.select(*STATE_COLUMNS, *UPDATE_ORDER, "removed"), ["game_id"], UPDATE_ORDER)
+        latest(candidates, ["game_id"], UPDATE_ORDER)
         .join(known, "game_id", "left")
-        .where(
-            "known is null or updated_at > known.updated_at "
-            "or (updated_at = known.updated_at and update_id > known.update_id)"
-        )
-        .selectExpr(
-            *STATE_COLUMNS,
-            *UPDATE_ORDER,
-            "removed",
-            "if(known is null or known.origin = 'inserted', 'inserted', 'updated') as origin",
-            "replaced",
-        )
+        .where("known is null or struct(updated_at, update_id) > known")
+        .selectExpr(*columns, f"{origin} as origin", "replaced")
     )
 
 

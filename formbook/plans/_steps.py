@@ -35,11 +35,8 @@ def report_disagreements(inputs: Inputs, seasons: Collection[int], output: Folde
 
 
 def merged_schedule(inputs: Inputs, output: Folder) -> DataFrame:
-    """Merge the whole change feed into the schedule stored in ``output``, and read that back."""
-    schedule = ScheduleStore(output / "schedule")
-    schedule.start_from(inputs.raw("games"))
-    schedule.merge(inputs.updates)
-    return schedule.games()
+    """Merge the download and the whole change feed into the schedule stored in ``output``, and read that back."""
+    return ScheduleStore(output / "schedule").catch_up(inputs.raw("games"), inputs.updates)
 
 
 def stored_holdout(features: DataFrame, held_out: int = HELD_OUT_SEASONS, keep: Sequence[str] = ()) -> Holdout:

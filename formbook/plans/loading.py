@@ -12,7 +12,7 @@ from formbook.operators.lines import line_versions, typed_lines, with_line_keys
 from formbook.operators.schedule import distinct_games, in_seasons, typed_games
 from formbook.operators.schedule_files import ACCEPTED_SCHEMA, GAME_COLUMNS, REJECTED_SCHEMA, parse_schedule_files
 from formbook.operators.teams import typed_teams
-from formbook.schema import LINE_KEYS, SPREAD_NAMES, first_present, require_columns
+from formbook.schema import FEED_CLOCKS, LINE_KEYS, SPREAD_NAMES, first_present, require_columns
 from formbook.settings import FIRST_SEASON, LAST_SEASON, season_range
 from formbook.sources.inputs import Inputs
 from formbook.sources.tables import AppendTable, SeasonTable, store
@@ -150,5 +150,5 @@ def input_quality_report(spark: SparkSession, data_dir: str, *, output_dir: str
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show month by month how late and how often twice each feed delivers, to tell how fresh tables are."""
     inputs = Inputs(spark, data_dir)
-    reports = (quality.feed_lateness(inputs.raw(name), name) for name in quality.FEED_CLOCKS)
+    reports = (quality.feed_lateness(inputs.raw(name), name) for name in FEED_CLOCKS)
     return reduce(DataFrame.unionByName, reports)

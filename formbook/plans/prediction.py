@@ -108,12 +108,11 @@ def update_then_predict(
     model = load_model(inputs, output_dir)
     previous = _week_report(inputs, model, season, week)
 
-    version = int(f"{run_time:%Y%m%d%H%M%S}")
+    received = inputs.updates.where(f"received_at < timestamp_ntz '{run_time}'")
     schedule = ScheduleStore(output / "schedule_by_run_time")
-    schedule.start_from(inputs.raw("games"))
-    schedule.merge(inputs.updates.where(f"received_at < timestamp_ntz '{run_time}'"), version)
+    merged = schedule.catch_up(inputs.raw("games"), received, version=int(f"{run_time:%Y%m%d%H%M%S}"))
 
-    report = _week_report(inputs.with_schedule(schedule.games(version)), model, season, week)
+    report = _week_report(inputs.with_schedule(merged), model, season, week)
     return picks.with_previous_pick(reports.publish_week(report, output / "reports", season, week, run_time), previous)
 
 

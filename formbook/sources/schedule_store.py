@@ -13,9 +13,16 @@ class ScheduleStore(KeyedTable):
     def __init__(self, root: Folder):
         super().__init__(root, STORED_GAME_SCHEMA, ["game_id"])
 
-    def start_from(self, raw_games: DataFrame) -> None:
-        """Fill a new store with a downloaded schedule; an existing store is left as it is."""
-        self.initialize(downloaded_states(raw_games))
+    def catch_up(self, raw_games: DataFrame, updates: DataFrame, version: int | None = None) -> DataFrame:
+        """Take in a downloaded schedule and updates, and return the games as they then stand.
+
+        The first download fills the store. Later ones make up for messages that the feed lost.
+        """
+        download = downloaded_states(raw_games)
+        is_new = self.last_version() is None
+        self.initialize(download)
+        changes = newer_states(self.read(), updates, None if is_new else download)
+        return self.games(self.upsert(changes, version))
 
     def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
         """Apply the updates that are newer than the stored states, and return those."""

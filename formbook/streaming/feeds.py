@@ -5,7 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from formbook.folders import Folder
-from formbook.schema import FEED_SCHEMAS
+from formbook.operators.keys import lookup
+from formbook.schema import FEED_CLOCKS, FEED_SCHEMAS
 from formbook.streaming.live_table import LiveTable
 
 # A backlog is worked off in batches of about this many bytes of files.
@@ -24,31 +25,38 @@ def replay(
     """Feed archived messages to a stream in the order in which they arrived, and return its table.
 
     ``job`` is called with one stream per archive, then ``output``. Each archive is cut into about
-    equal ``deliveries``, and each is processed before the next one is released. Replaying into the
-    same ``output`` resumes where an earlier replay of these archives stopped.
+    equal ``deliveries``, and each is processed before the next one is released. A replay into the
+    same ``output`` delivers only what is still missing, after a stop or once the archives have grown.
     """
     if deliveries < 1:
         raise ValueError(f"at least one delivery is needed, not {deliveries}")
-    waiting, inbox = output / "waiting", output / "inbox"
+    waiting, inbox = output.new_draft(), output / "inbox"
     for name, archive in archives.items():
-        if not (waiting / name).exists():
-            with waiting.publishing(name) as draft:
-                _with_delivery(archive, deliveries).write.partitionBy("delivery").parquet(draft.path)
+        missing = _undelivered(_with_delivery(archive, deliveries), inbox / name, name)
+        missing.write.partitionBy("delivery").parquet((waiting / name).path)
 
     table = job(*(open_feed(inbox / name, name) for name in archives), output)
     query = table.writer.start()
     try:
-        for number in sorted({number for name in archives for number in (waiting / name).numbered("delivery")}):
+        for number in range(deliveries):
+            query.processAllAvailable()
             for name in archives:
                 if (delivery := waiting / name / f"delivery={number}").exists():
-                    delivery.move_to(inbox / name / f"delivery-{number}")
-            query.processAllAvailable()
+                    delivery.move_to(inbox / name / f"delivery-{len((inbox / name).names())}")
         query.processAllAvailable()
     finally:
         query.stop()
     return table.read()
 
 
+def _undelivered(messages: DataFrame, inbox: Folder, name: str) -> DataFrame:
+    if not inbox.names():
+        return messages
+    message_id, _ = FEED_CLOCKS[name]
+    delivered = inbox.spark.read.parquet(inbox.path, recursiveFileLookup=True)
+    return lookup(messages, delivered.select(message_id).distinct(), [message_id], "left_anti")
+
+
 def _with_delivery(archive: DataFrame, deliveries: int) -> DataFrame:
     """Number the messages by span of whole days; counting by day keeps the exact percentile small."""
     day = "unix_date(date(received_at))"
