@@ -85,8 +85,8 @@ def publish_missing_weeks(report: DataFrame, root: Folder) -> DataFrame:
 
 
 def write_metrics(metrics: DataFrame, folder: Folder) -> None:
-    """Write a few rows of metrics as one file of JSON lines."""
-    metrics.repartition(1).write.json(folder.path)
+    """Write a few rows of metrics as JSON lines."""
+    metrics.write.json(folder.path)
 
 
 def read_metrics(folder: Folder, schema: StructType | str, one_object: bool = False) -> DataFrame:

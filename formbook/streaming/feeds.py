@@ -1,7 +1,9 @@
 """Feeds as streams of Parquet files, live or replayed from an archive."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from formbook.folders import Folder
@@ -19,6 +21,20 @@ def open_feed(inbox: Folder, name: str) -> DataFrame:
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(inbox.create().path)
 
 
+def distinct_messages(stream: DataFrame, message_id: str) -> DataFrame:
+    """Each message of a stream once, however much later a copy arrives.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a message that is resent
+    millions of times would land in one task. The copies within each Arrow batch are dropped first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[message_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([message_id])
+
+
 def replay(
     archives: Mapping[str, DataFrame], job: Callable[..., LiveTable], output: Folder, deliveries: int
 ) -> DataFrame:

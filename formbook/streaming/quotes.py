@@ -12,6 +12,7 @@ from formbook.operators.lines import FAVORITE_BY_SIGN
 from formbook.operators.picks import with_pick
 from formbook.operators.quotes import QUOTE, QUOTE_ORDER, usable_quotes
 from formbook.sources.tables import KeyedTable
+from formbook.streaming.feeds import distinct_messages
 from formbook.streaming.live_table import LiveTable, live_table, upsert_aggregates
 
 # A burst ends at a longer pause than this. It is reported if it has this many quotes and if the
@@ -24,8 +25,7 @@ BURST_MIN_RANGE = 1
 def _time_slots(quotes: DataFrame, length: str, *keys: str) -> DataFrame:
     """A streaming summary of the distinct quotes per game, further ``keys`` and tumbling window."""
     return (
-        usable_quotes(quotes)
-        .dropDuplicates(["quote_id"])
+        distinct_messages(usable_quotes(quotes), "quote_id")
         .groupBy("game_id", *keys, F.window("quoted_at", length))
         .agg(
             F.expr("count(1) as quotes"),

@@ -15,28 +15,33 @@ from tests.compare import assert_same_rows, run_sql
 from tests.made_up import game, write_tables
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def held_out(medium_dir):
-    return by_hand.split(by_hand.table("scored_history", medium_dir))[1]
+def held_out(data_dir):
+    return by_hand.split(by_hand.table("scored_history", data_dir))[1]
 
 
-def test_bootstrap_intervals_match_normal_theory_and_depend_only_on_the_seed(spark, cramped, medium_dir, held_out):
-    intervals = monitoring.bootstrap_metric_intervals(spark, medium_dir).toArrow()
+def test_bootstrap_intervals_match_normal_theory_and_depend_only_on_the_seed(spark, cramped, data_dir, held_out):
+    intervals = monitoring.bootstrap_metric_intervals(spark, data_dir).toArrow()
     rows = intervals.to_pandas().set_index("metric")
     for metric, values in {"accuracy": held_out.hit, "log_loss": held_out.loss}.items():
         row, error = rows.loc[metric], values.std(ddof=0) / np.sqrt(len(values))
         assert (row.games, row.estimate) == pytest.approx((len(values), values.mean()))
         normal = values.mean() + 1.96 * error * np.array([-1, 1])
         np.testing.assert_allclose([row.lower_bound, row.upper_bound], normal, atol=error / 2)
-    assert_same_rows(monitoring.bootstrap_metric_intervals(cramped, medium_dir), intervals)
-    other = monitoring.bootstrap_metric_intervals(spark, medium_dir, seed=1).toPandas()
+    assert_same_rows(monitoring.bootstrap_metric_intervals(cramped, data_dir), intervals)
+    other = monitoring.bootstrap_metric_intervals(spark, data_dir, seed=1).toPandas()
     assert set(other.lower_bound).isdisjoint(rows.lower_bound)
 
 
-def test_a_shuffle_costs_about_what_all_shuffles_cost_on_average(spark, cramped, medium_dir, held_out):
-    terms = run_sql(expand("WITH frame AS {{training_frame}} SELECT * FROM {{contributions}}"), medium_dir).to_pandas()
+def test_a_shuffle_costs_about_what_all_shuffles_cost_on_average(spark, cramped, data_dir, held_out):
+    terms = run_sql(expand("WITH frame AS {{training_frame}} SELECT * FROM {{contributions}}"), data_dir).to_pandas()
     terms = terms.pivot(index="game_id", columns="feature", values="contribution").loc[held_out.game_id]
-    importance = monitoring.permutation_importance(spark, medium_dir).toArrow()
+    importance = monitoring.permutation_importance(spark, data_dir).toArrow()
     assert sorted(importance["feature"].to_pylist()) == sorted(FEATURES)
     for row in importance.to_pandas().itertuples():
         term = terms[row.feature].to_numpy()
@@ -44,12 +49,12 @@ def test_a_shuffle_costs_about_what_all_shuffles_cost_on_average(spark, cramped,
         mean_increase = by_hand.losses(with_every_donor, held_out.home_win.to_numpy()).mean() - held_out.loss.mean()
         assert (row.games, row.base_log_loss) == pytest.approx((len(held_out), held_out.loss.mean()))
         assert abs(row.loss_increase - mean_increase) < 2 * term.std() / np.sqrt(len(term))
-    assert_same_rows(monitoring.permutation_importance(cramped, medium_dir), importance)
+    assert_same_rows(monitoring.permutation_importance(cramped, data_dir), importance)
 
 
-def test_quantiles_are_values_of_about_the_right_rank(spark, medium_dir):
-    frame = by_hand.table("training_frame", medium_dir)
-    rows = monitoring.approx_feature_quantiles(spark, medium_dir).collect()
+def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
+    frame = by_hand.table("training_frame", data_dir)
+    rows = monitoring.approx_feature_quantiles(spark, data_dir).collect()
     assert len({(row.feature, row.percent_level) for row in rows}) == len(rows) == 7 * len(FEATURES)
     for row in rows:
         values, rank, slack = frame[row.feature], len(frame) * row.percent_level / 100, len(frame) / 1000 + 1
@@ -90,8 +95,8 @@ def test_large_counts_are_close_and_ignore_sides_and_partitioning(spark):
 
 def test_a_new_season_needs_no_old_games(spark, tmp_path, folder):
     for season, visitor in [(2020, "B"), (2021, "C")]:
-        data_dir = write_tables(tmp_path / visitor, games=[game("g", season, 1, None, "A", visitor)])
-        rows = league.approx_distinct_matchups(spark, data_dir, seasons=[season], output_dir=folder.path).collect()
+        tables = write_tables(tmp_path / visitor, games=[game("g", season, 1, None, "A", visitor)])
+        rows = league.approx_distinct_matchups(spark, tables, seasons=[season], output_dir=folder.path).collect()
     assert sorted(rows) == [(2020, 1, 2, 1, 2, 1), (2021, 1, 2, 1, 3, 2)]
 
 

@@ -19,16 +19,21 @@ from tests import by_hand
 from tests.made_up import game, model_rows, write_tables
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def trained(spark, sample_dir, tmp_path_factory):
+def trained(spark, data_dir, tmp_path_factory):
     """The output folder of one training run, and the row that the run returned."""
     output = Folder(spark, str(tmp_path_factory.mktemp("trained")))
-    return output, training.train_evaluate(spark, sample_dir, output_dir=output.path).first()
+    return output, training.train_evaluate(spark, data_dir, output_dir=output.path).first()
 
 
 @pytest.fixture(scope="module")
-def splits(sample_dir):
-    return by_hand.split(by_hand.table("training_frame", sample_dir))
+def splits(data_dir):
+    return by_hand.split(by_hand.table("training_frame", data_dir))
 
 
 def test_training_reports_and_stores_the_held_out_metrics(trained, splits):
@@ -56,16 +61,16 @@ def test_a_constant_feature_is_divided_by_one_and_gets_no_weight(spark, splits):
     np.testing.assert_allclose([*model.weights, model.intercept], by_hand.WinModel(train, c=0.01).weights, atol=1e-4)
 
 
-def test_the_loaded_model_scores_like_the_optimum(spark, sample_dir, splits):
+def test_the_loaded_model_scores_like_the_optimum(spark, data_dir, splits):
     train, validation = splits
-    scored = training.model_roundtrip(spark, sample_dir).toPandas().set_index("game_id").loc[validation.game_id]
+    scored = training.model_roundtrip(spark, data_dir).toPandas().set_index("game_id").loc[validation.game_id]
     np.testing.assert_allclose(scored.p_home, by_hand.WinModel(train).chances(validation), atol=1e-4)
 
 
-def test_the_whole_flow_predicts_with_the_model_that_it_trained(spark, sample_dir, splits):
-    week = by_hand.table("serving_features", sample_dir).query("season == 2025 and week == 1")
+def test_the_whole_flow_predicts_with_the_model_that_it_trained(spark, data_dir, splits):
+    week = by_hand.table("serving_features", data_dir).query("season == 2025 and week == 1")
     chances = by_hand.WinModel(splits[0]).chances(week)
-    report = prediction.train_then_predict(spark, sample_dir).toPandas().set_index("game_id")
+    report = prediction.train_then_predict(spark, data_dir).toPandas().set_index("game_id")
     assert sorted(report.index) == sorted(week.game_id)
     assert list(report.pred_winner[week.game_id]) == list(np.where(chances >= 0.5, week.home_team, week.away_team))
     np.testing.assert_allclose(report.win_prob[week.game_id], 100 * np.maximum(chances, 1 - chances), atol=0.06)
@@ -80,9 +85,9 @@ def test_the_whole_flow_predicts_with_the_model_that_it_trained(spark, sample_di
     ],
 )
 def test_training_fails_clearly_and_saves_nothing(spark, tmp_path, folder, seasons, held_out, error, message):
-    data_dir = write_tables(tmp_path, games=[game(str(season), season, 1, None, "A", "B", 1, 0) for season in seasons])
+    tables = write_tables(tmp_path, games=[game(str(season), season, 1, None, "A", "B", 1, 0) for season in seasons])
     with pytest.raises(error, match=message):
-        training.train_evaluate(spark, data_dir, held_out=held_out, output_dir=folder.path)
+        training.train_evaluate(spark, tables, held_out=held_out, output_dir=folder.path)
     assert service_registry(folder).latest() is None
 
 
@@ -101,13 +106,13 @@ def test_a_stop_while_saving_leaves_the_previous_model_with_its_metrics(trained,
 
 
 @pytest.mark.parametrize("current_has_seen_the_future", [False, True])
-def test_only_a_better_candidate_is_promoted(spark, sample_dir, splits, folder, current_has_seen_the_future):
+def test_only_a_better_candidate_is_promoted(spark, data_dir, splits, folder, current_has_seen_the_future):
     cheat = by_hand.WinModel(splits[1])
     weights = cheat.weights if current_has_seen_the_future else -cheat.weights
     current = LinearModel(tuple(cheat.means), tuple(cheat.scales)).with_weights(weights[:-1], weights[-1])
     service_registry(folder).save(current)
 
-    compared = training.retrain_and_promote(spark, sample_dir, output_dir=folder.path)
+    compared = training.retrain_and_promote(spark, data_dir, output_dir=folder.path)
     rows = {row.in_service: row for row in compared.collect()}
     assert rows[True].model_name == ("current" if current_has_seen_the_future else "candidate")
     assert rows[True].log_loss < rows[False].log_loss
