@@ -6,7 +6,7 @@ residuals cancel best. In the variant used here (CROP; Ziółkowski et al., 2008
 place of the newest guess, so a short memory does as well as a long one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation
@@ -17,6 +17,8 @@ from formbook.workspace import Scratch
 MEMORY = 12
 MAX_PASSES = 5000
 
+_HISTORY = ("guess", "residual")
+
 
 class NotSettledError(RuntimeError):
     """An iteration gave up before it reached the accuracy that was asked for."""
@@ -80,30 +82,28 @@ def settle_table(nodes: DataFrame, assess: Callable[[DataFrame], DataFrame], tol
     Each pass is one write to the shared folder, so a lost executor costs part of one pass. The
     history stays with the rows; only the dot products, observed during the write, leave the cluster.
     """
-    nothing = "cast(array() as array<double>)"
-    state = nodes.selectExpr("*", f"{nothing} as guesses", f"{nothing} as residuals")
-    blender, previous = _Blender(), None
+    state, blender, previous = nodes, _Blender(), None
     for _ in range(MAX_PASSES):
+        ages = range(blender.depth)
+        older = [f"{kind}_{age}" for age in ages[1:] for kind in _HISTORY]
         assessed = assess(state).selectExpr(
-            *nodes.columns,
-            "error",
-            f"slice(concat(array(value + step), guesses), 1, {blender.depth}) as guesses",
-            f"slice(concat(array(residual), residuals), 1, {blender.depth}) as residuals",
+            *nodes.columns, "error", "value + step as guess_0", "residual as residual_0", *older
         )
-        products = ", ".join(f"sum(residuals[0] * residuals[{age}])" for age in range(blender.depth))
+        products = ", ".join(f"sum(residual_0 * residual_{age})" for age in ages)
         seen = Observation()
         current = Scratch(assessed.observe(seen, F.expr("max(error) as error"), F.expr(f"array({products}) as dots")))
         if previous:
             previous.discard()
         if seen.get["error"] <= tolerance:
             return current.rows.select(*nodes.columns)
-        shares = blender.shares(seen.get["dots"])
-        blended = current.rows.selectExpr(*nodes.columns, _blend("guesses", shares), _blend("residuals", shares))
-        state, previous = blended.withColumn("value", F.expr("guesses[0]")), current
+        blended = current.rows.selectExpr(*nodes.columns, *_aged_history(blender.shares(seen.get["dots"])))
+        state, previous = blended.withColumn("value", F.col("guess_1")), current
     raise NotSettledError(f"the ratings did not settle in {MAX_PASSES} passes")
 
 
-def _blend(history: str, shares: np.ndarray) -> str:
-    """SQL that puts the blend of an array column's elements in the place of its first one."""
-    blend = " + ".join(f"{share!r}D * {history}[{age}]" for age, share in enumerate(shares.tolist()))
-    return f"concat(array({blend}), slice({history}, 2, {MEMORY})) as {history}"
+def _aged_history(shares: np.ndarray) -> Iterator[str]:
+    """SQL for the history columns one pass later, with the blend in the place of the newest entry."""
+    for kind in _HISTORY:
+        blend = " + ".join(f"{share!r}D * {kind}_{age}" for age, share in enumerate(shares.tolist()))
+        yield f"{blend} as {kind}_1"
+        yield from (f"{kind}_{age} as {kind}_{age + 1}" for age in range(1, len(shares)))
