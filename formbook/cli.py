@@ -39,6 +39,7 @@ def _flag_settings(annotation: object) -> dict:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="formbook", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
@@ -57,11 +58,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save_as = options.pop("job"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("formbook").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (ValueError, FileNotFoundError) as error:
+        raise SystemExit(f"{job.__name__}: {error}") from error
     if save_as:
         result.write.parquet(save_as)
     else:

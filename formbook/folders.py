@@ -86,6 +86,7 @@ class Versions:
         return [number for number in self.root.numbered("version") if as_of is None or number <= as_of]
 
     def latest(self) -> Folder | None:
+        """The newest published version, if there is one."""
         numbers = self.numbers()
         return self[numbers[-1]] if numbers else None
 

@@ -13,6 +13,7 @@ class TrainingError(ValueError):
 
 
 def check_held_out_count(count: int) -> None:
+    """Refuse to hold out nothing, since the model could then not be measured."""
     if count < 1:
         raise ValueError(f"at least one season must be held out, not {count}")
 

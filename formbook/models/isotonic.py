@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook import settings
 from formbook.operators.keys import lookup
 from formbook.operators.timeline import BLOCK, Timeline
 from formbook.schema import LABEL
@@ -12,23 +13,28 @@ from formbook.workspace import materialize
 
 
 def calibration_maps(scored: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` and distinct ``p_home``: its games, its home wins and its ``calibrated_p``.
+    """Per ``key`` and distinct ``p_home``: its games, its home wins and its ``calibrated_p``."""
+    points = scored.groupBy(key, "p_home").agg(F.expr("count(1) as games"), F.expr(f"sum({LABEL}) as home_wins"))
+    return _calibrate(materialize(points), key).select(*points.columns, "calibrated_p")
+
 
-    Neighbors that violate the order can be pooled in any sequence with the same result. So a long
-    curve is pooled block by block first, and then once more across the pools that remain. Those are
-    few: their win rates are distinct fractions, of which n games allow only about n^(2/3).
+def _calibrate(points: DataFrame, key: str) -> DataFrame:
+    """Pool a long curve piece by piece, and then treat the pools as the points of a shorter one.
+
+    Neighbors that violate the order can be pooled in any sequence with the same result. A curve that
+    no longer shrinks is short: its win rates are mostly distinct fractions, of which n games allow
+    only about n^(2/3).
     """
-    points = scored.groupBy(key, "p_home").agg(F.expr("count(1) as games"), F.expr(f"sum({LABEL}) as home_wins"))
-    timeline = Timeline(materialize(points), [key], ["p_home"])
-    pooled = _pool(timeline.in_blocks(), key, BLOCK)
-    if timeline.is_cut:
-        pooled = materialize(pooled.drop("calibrated_p"))
-        pools = pooled.groupBy(key, F.expr("pool_start as p_home")).agg(
-            F.expr("sum(games) as games"), F.expr("sum(home_wins) as home_wins")
-        )
-        rates = _pool(pools, key).selectExpr(key, "p_home as pool_start", "calibrated_p")
-        pooled = lookup(pooled, rates, [key, "pool_start"])
-    return pooled.select(*points.columns, "calibrated_p")
+    timeline = Timeline(points, [key], ["p_home"])
+    if not timeline.is_cut:
+        return _pool(points, key)
+    rank = f"row_number() over (partition by {key}, {BLOCK} order by p_home) - 1"
+    pieces = timeline.in_blocks().selectExpr("*", f"({rank}) div {settings.block_rows(points.sparkSession)} as piece")
+    pooled = materialize(_pool(pieces, key, BLOCK, "piece").select(*points.columns, "pool_start"))
+    sums = (F.sum(name).alias(name) for name in ("games", "home_wins"))
+    pools = materialize(pooled.groupBy(key, F.expr("pool_start as p_home")).agg(*sums))
+    rates = _calibrate(pools, key) if 2 * pools.count() < points.count() else _pool(pools, key)
+    return lookup(pooled, rates.selectExpr(key, "p_home as pool_start", "calibrated_p"), [key, "pool_start"])
 
 
 def _pool(points: DataFrame, *keys: str) -> DataFrame:

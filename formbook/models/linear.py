@@ -48,6 +48,7 @@ class LinearModel:
         return cls(means, scales, weights, by_name[INTERCEPT][2])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per feature and one for the intercept, as ``from_table`` reads them."""
         rows = zip(FEATURES, self.means, self.scales, self.weights, strict=True)
         return small_table(spark, [*rows, (INTERCEPT, 0.0, 1.0, self.intercept)], WEIGHTS_SCHEMA)
 

@@ -24,7 +24,7 @@ from formbook.operators.keys import lookup
 from formbook.schema import FEATURES, LABEL
 from formbook.workspace import as_struct_type, materialize, small_table
 
-# The weights of a model, with the intercept last.
+# How many weights a model has, the intercept included, and how many large groups share a pass.
 SIZE = len(FEATURES) + 1
 MODELS_PER_PASS = 64
 
@@ -53,14 +53,17 @@ class LossTerms:
         return cls(values[0], values[1 : SIZE + 1], values[SIZE + 1 :].reshape(SIZE, SIZE))
 
     def packed(self) -> np.ndarray:
+        """All terms as one flat array, which Spark can sum position by position."""
         return np.concatenate([[self.loss], self.gradient, self.curvature.ravel()])
 
 
 def weight_vector(model: LinearModel) -> np.ndarray:
+    """The model's weights, with the intercept last."""
     return np.append(model.weights, model.intercept)
 
 
 def with_weight_vector(model: LinearModel, vector: np.ndarray) -> LinearModel:
+    """The inverse of ``weight_vector``."""
     return model.with_weights(vector[:-1], vector[-1])
 
 

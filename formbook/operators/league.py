@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.operators.form import season_totals
 from formbook.operators.keys import lookup
 from formbook.operators.schedule import timed
 from formbook.operators.sides import GAME_ORDER, team_log
@@ -82,12 +83,11 @@ def win_streaks(results: DataFrame) -> DataFrame:
 
 def strength_of_schedule(results: DataFrame) -> DataFrame:
     """Per season and team, the mean win share of its opponents in their games against other teams."""
-    pairs = pairings(results)
-    records = pairs.groupBy("season", "opponent").agg(
-        F.expr("sum(games) as opponent_games"), F.expr("sum(losses) as opponent_wins")
+    records = season_totals(team_log(results)).selectExpr(
+        "season", "team as opponent", "games as opponent_games", "wins as opponent_wins"
     )
     return (
-        lookup(pairs, records, ["season", "opponent"])
+        lookup(pairings(results), records, ["season", "opponent"])
         .selectExpr("*", "try_divide(opponent_wins - losses, opponent_games - games) as share")
         .selectExpr("*", "if(share is null, 0, games) as rated")
         .groupBy(*TEAM_SEASON)

@@ -40,6 +40,7 @@ def distinct_games(games: DataFrame) -> DataFrame:
 
 
 def regular_season(games: DataFrame) -> DataFrame:
+    """The games whose type is exactly ``REG``."""
     return games.where(f"game_type = '{REGULAR}'")
 
 
@@ -66,6 +67,7 @@ def seasons_of(rows: DataFrame) -> list[int]:
 
 
 def in_week(games: DataFrame, season: int, week: int) -> DataFrame:
+    """The games of one week. Apply it after computing form, which needs the other weeks."""
     return games.where(f"season = {season:d} and week = {week:d}")
 
 

@@ -56,4 +56,5 @@ def find_model(inputs: Inputs, output_dir: str | None) -> SavedModel:
 
 
 def load_model(inputs: Inputs, output_dir: str | None) -> LinearModel:
+    """The weights of the model in service."""
     return find_model(inputs, output_dir).load()

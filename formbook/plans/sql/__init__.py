@@ -22,4 +22,5 @@ def statement(name: str) -> str:
 
 
 def expand(sql: str) -> str:
+    """Replace every ``{{name}}`` in the text by that statement."""
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", sql)

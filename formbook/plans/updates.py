@@ -42,8 +42,8 @@ def refresh_feature_table(
     """Carry the change feed through to the stored features, and return what was added, changed or dropped.
 
     The first run fills the table from the downloaded schedule. One correction can reach a team's
-    next games, its whole next season and its undated games of any season, so the features are
-    worked out afresh; only the rows that differ are written.
+    next games, its whole next season and its undated games of any season, and lines and teams change
+    without a feed. So the features are worked out afresh, and only the rows that differ are written.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     seasons = season_range(first_season, last_season)

@@ -21,12 +21,14 @@ class SavedModel:
     folder: Folder
 
     def weights(self) -> DataFrame:
+        """The table of weights as it is stored."""
         table = self.folder / WEIGHTS_FILE
         if not table.exists():
             raise FileNotFoundError(f"there is no model at {table}; train one first")
         return table.spark.read.schema(WEIGHTS_SCHEMA).parquet(table.path)
 
     def load(self) -> LinearModel:
+        """The model, checked to have a usable weight for every feature."""
         return LinearModel.from_table(self.weights())
 
     def accuracy(self) -> float | None:
@@ -43,6 +45,7 @@ class ModelRegistry:
         self.versions = Versions(root)
 
     def save(self, model: LinearModel, metrics: Mapping[str, float] | None = None) -> SavedModel:
+        """Publish a new version; the previous one stays in use until this one is complete."""
         number = self.versions.next_number()
         with self.versions.publishing(number) as draft:
             model.to_table(self.spark).coalesce(1).write.parquet((draft / WEIGHTS_FILE).path)

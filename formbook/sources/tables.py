@@ -59,9 +59,11 @@ class SnapshotTable(_VersionedTable):
     """Each write replaces all rows."""
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Publish the rows as the given version, by default the next one."""
         self._publish(rows, version)
 
     def read(self, as_of: int | None = None) -> DataFrame:
+        """The newest version up to ``as_of``; no rows if there is none."""
         return self.read_versions(self.versions.numbers(as_of)[-1:]).drop("version")
 
 
@@ -79,9 +81,11 @@ class AppendTable(_VersionedTable):
         self._publish(rows, version)
 
     def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows of all versions up to ``as_of``."""
         return self.read_versions(self.versions.numbers(as_of)).drop("version")
 
     def added_in(self, version: int) -> DataFrame:
+        """The rows that one version added."""
         return self.read_versions([version]).drop("version")
 
 
@@ -92,6 +96,7 @@ class SeasonTable(_VersionedTable):
         super().__init__(root, schema, by_season=True)
 
     def replace(self, rows: DataFrame, seasons: Collection[int]) -> None:
+        """Replace the given seasons, and any others that the rows contain."""
         with self.versions.publishing() as draft:
             self._save(rows, draft)
             # An empty folder records that a season now has no rows.
@@ -99,6 +104,7 @@ class SeasonTable(_VersionedTable):
                 (draft / f"season={season}").create()
 
     def read(self, seasons: Collection[int] | None = None) -> DataFrame:
+        """The newest rows of the given seasons, by default all. Other seasons' files are not opened."""
         newest = {
             season: self.versions[number] / f"season={season}"
             for number in self.versions.numbers()
@@ -156,6 +162,7 @@ class KeyedTable:
         return self.changes.added_in(version).where(f"not {DELETED}").drop(DELETED)
 
     def read(self, as_of: int | None = None) -> DataFrame:
+        """The table as it stood after version ``as_of``, by default the latest."""
         # Pinning the version keeps the two listings consistent while a writer is at work.
         as_of = self.last_version() if as_of is None else as_of
         snapshot = self.snapshots.read(as_of)

@@ -39,6 +39,7 @@ class OnlineModel:
         return with_weight_vector(self._start, stored.weights), np.array(stored.precision)
 
     def learn(self, games: DataFrame, batch_id: int) -> None:
+        """Store the model that follows from the previous batch's and these labeled games."""
         model, precision = self.after(batch_id - 1)
         (terms,) = sum_loss_terms(games, [(model, F.lit(True))])
         precision = precision + terms.curvature

@@ -47,6 +47,7 @@ class Scratch:
         self.rows = spark.read.schema(frame.schema).parquet(folder.path)
 
     def discard(self) -> None:
+        """Remove the folder that this object wrote; ``rows`` must not be used afterwards."""
         self._files.delete(self._path, True)
 
 

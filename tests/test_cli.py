@@ -33,3 +33,8 @@ def test_a_result_is_shown_or_saved(spark, sample_dir, tmp_path, capsys):
     assert "2025" in capsys.readouterr().out
     cli.main(["prior_season_stats", sample_dir, "--save-as", str(tmp_path / "priors")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "priors")), run_sql(statement("prior_season_stats"), sample_dir))
+
+
+def test_a_bad_option_ends_with_a_message(spark, sample_dir):
+    with pytest.raises(SystemExit, match="train_evaluate: at least one season must be held out"):
+        cli.main(["train_evaluate", sample_dir, "--held-out", "0"])

@@ -120,6 +120,12 @@ def test_each_forecaster_gets_the_best_monotone_map(spark, odd_dir):
         np.testing.assert_allclose(curve.calibrated_p, isotonic(curve.games, curve.home_wins))
 
 
+def test_a_long_curve_that_already_rises_is_left_as_it_is(cramped):
+    rows = [("f", wins / 80, int(number < wins)) for wins in range(81) for number in range(80)]
+    maps = calibration_maps(small_table(cramped, rows, "name string, p_home double, home_win int"), "name")
+    assert sorted(row.calibrated_p for row in maps.collect()) == [wins / 80 for wins in range(81)]
+
+
 def test_pools_merge_across_blocks(any_session):
     draw = np.random.default_rng(4)
     stated = draw.integers(0, 301, 900) / 300

@@ -86,6 +86,12 @@ def test_bad_lines_are_quarantined_and_no_file_is_loaded_twice(spark, tmp_path,
     ]
 
 
+def test_one_huge_file_is_loaded_whole(spark, tmp_path):
+    text = "\n".join(["game_id,season,home_team,away_team", *(f"g{number},2023,A,B" for number in range(100_000))])
+    lines = loading.ingest_schedule_files(spark, write_tables(tmp_path, schedule_files=[(1, text)]))
+    assert lines.where("game_id = concat('g', line_no - 2)").count() == 100_000
+
+
 def test_loading_a_season_again_replaces_only_that_season(spark, tmp_path, folder):
     first = write_tables(tmp_path / "a", games=[game(f"old{year}", year, 1, None, "A", "B") for year in (2020, 2021)])
     second = write_tables(tmp_path / "b", games=[game(f"new{year}", year, 1, None, "A", "B") for year in (2020, 2021)])
