@@ -6,9 +6,10 @@ needs a file system that renames a folder in one step.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -25,7 +26,7 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
-    def hadoop(self):
+    def hadoop(self) -> tuple[JavaObject, JavaObject]:
         """The folder's Hadoop ``FileSystem`` and ``Path``."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -93,6 +94,6 @@ class Versions:
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
-    def publishing(self, number: int | None = None):
+    def publishing(self, number: int | None = None) -> AbstractContextManager[Folder]:
         """Give a draft that becomes the given version, by default the next one."""
         return self.root.publishing(f"version={self.next_number() if number is None else number}")

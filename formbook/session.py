@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED = {
     "spark.ui.enabled": "false",
+    # Every adaptive re-plan writes the plan out for listeners, and the long form is slow to produce.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operation takes longer than building the plan.

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from formbook.folders import Folder
 from formbook.operators.keys import lookup
@@ -14,6 +15,9 @@ from formbook.streaming.live_table import LiveTable
 # A backlog is worked off in batches of about this many bytes of files.
 MAX_BATCH_BYTES = 32 * 2**30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MESSAGES_PER_PARTITION = 100_000
+
 
 def open_feed(inbox: Folder, name: str) -> DataFrame:
     """The files that arrive anywhere below ``inbox``, as a stream with the named feed's schema."""
@@ -52,7 +56,7 @@ def replay(
         missing.write.partitionBy("delivery").parquet((waiting / name).path)
 
     table = job(*(open_feed(inbox / name, name) for name in archives), output)
-    query = table.writer.start()
+    query = _start_sized(table, output.spark, sum(archive.count() for archive in archives.values()))
     try:
         for number in range(deliveries):
             query.processAllAvailable()
@@ -65,6 +69,23 @@ def replay(
     return table.read()
 
 
+def _start_sized(table: LiveTable, spark: SparkSession, messages: int) -> StreamingQuery:
+    """Start the stream with no more partitions than its messages or the cluster's cores call for.
+
+    Spark can't merge the partitions of a stateful stream, and each one commits files in every batch.
+    The stream takes a copy of the setting when it starts.
+    """
+    configured = spark.conf.get(_PARTITIONS)
+    needed = max(spark.sparkContext.defaultParallelism, messages // _MESSAGES_PER_PARTITION)
+    if needed >= int(configured):
+        return table.writer.start()
+    spark.conf.set(_PARTITIONS, needed)
+    try:
+        return table.writer.start()
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+
+
 def _undelivered(messages: DataFrame, inbox: Folder, name: str) -> DataFrame:
     if not inbox.names():
         return messages
