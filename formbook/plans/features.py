@@ -14,6 +14,7 @@ from formbook.plans._steps import lazy_holdout, report_disagreements, stored_hol
 from formbook.schema import FEATURE_GROUPS, FEATURES, GAME_KEYS, LABEL, TEAM_NAMES
 from formbook.settings import CURRENT_SEASON, CURRENT_WEEK, FIRST_SEASON, LAST_SEASON, season_range
 from formbook.sources.inputs import Inputs
+from formbook.sources.tables import SeasonTable
 from formbook.workspace import output_folder
 
 _LOG_KEYS = ("game_id", "side", "team")
@@ -148,7 +149,27 @@ def training_frame(
     inputs = Inputs(spark, data_dir)
     seasons = season_range(first_season, last_season)
     report_disagreements(inputs, seasons, output_folder(spark, output_dir))
-    return inputs.training_features(seasons, across_seasons).selectExpr(*GAME_KEYS, LABEL, *FEATURES)
+    return inputs.build_features(seasons, across_seasons).selectExpr(*GAME_KEYS, LABEL, *FEATURES)
+
+
+def store_training_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Build the training features once, with the scores, and store them as ``training_features``.
+
+    Building them is most of the cost of a training, experiment or monitoring job. These read the stored
+    table instead when ``spark.formbook.storedFeatures`` names it. Returns the games stored per season.
+    """
+    seasons = season_range(first_season, last_season)
+    rows = Inputs(spark, data_dir).build_features(seasons)
+    table = SeasonTable(output_folder(spark, output_dir) / "training_features", rows.schema)
+    table.replace(rows, seasons)
+    return table.read(seasons).groupBy("season").count().withColumnRenamed("count", "games")
 
 
 def inference_frame(

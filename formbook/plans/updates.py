@@ -49,9 +49,9 @@ def refresh_feature_table(
     seasons = season_range(first_season, last_season)
     table = KeyedTable(output / "features", FEATURE_TABLE_SCHEMA, ["game_id"], by_season=True)
     if table.last_version() is None:
-        table.initialize(inputs.training_features(seasons))
+        table.initialize(inputs.build_features(seasons))
 
-    fresh = inputs.with_schedule(merged_schedule(inputs, output)).training_features(seasons)
+    fresh = inputs.with_schedule(merged_schedule(inputs, output)).build_features(seasons)
     changes = materialize(updates.feature_changes(table.read(), fresh))
     table.upsert(changes, delete_where="change_type = 'dropped'")
     return changes.select("game_id", "season", "change_type", "changed_features", LABEL)

@@ -15,6 +15,7 @@ SEED = 42
 BLOCK_ROWS = "spark.formbook.blockRows"
 TASK_ROWS = "spark.formbook.taskRows"
 TEAM_SOURCES = "spark.formbook.teamSources"
+STORED_FEATURES = "spark.formbook.storedFeatures"
 
 
 def season_range(first: int, last: int) -> range:
@@ -37,3 +38,8 @@ def task_rows(spark: SparkSession) -> int:
 def team_sources(spark: SparkSession) -> list[str]:
     """The input tables that feature jobs try, in order, for team details."""
     return [name.strip() for name in spark.conf.get(TEAM_SOURCES, "teams").split(",")]
+
+
+def stored_features(spark: SparkSession) -> str | None:
+    """The folder of stored training features that jobs read instead of building their own, if any."""
+    return spark.conf.get(STORED_FEATURES, None)

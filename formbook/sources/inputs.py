@@ -19,6 +19,7 @@ from formbook.operators.schedule import distinct_games, in_seasons, played, regu
 from formbook.operators.teams import typed_teams
 from formbook.operators.updates import typed_updates
 from formbook.schema import FEED_SCHEMAS, TEAM_NAMES, SchemaError, first_present, require_columns
+from formbook.sources.tables import SeasonTable
 from formbook.workspace import empty_table
 
 log = logging.getLogger(__name__)
@@ -136,12 +137,16 @@ class Inputs:
         changed.games = typed_games(raw_games)
         return changed
 
-    def training_features(
-        self, seasons: Collection[int] = settings.TRAINING_SEASONS, across_seasons: bool = True
-    ) -> DataFrame:
-        """The feature table as models learn from it: by default, form and rest run across seasons."""
+    def build_features(self, seasons: Collection[int] | None, across_seasons: bool = True) -> DataFrame:
+        """Keys, scores, label and features of the seasons' regular games, worked out from these inputs."""
         return game_features(self.games, self.lines, self.teams, seasons, across_seasons)
 
+    def training_features(self, seasons: Collection[int] = settings.TRAINING_SEASONS) -> DataFrame:
+        """The features that models learn from and are measured on: stored ones if the session names any."""
+        if stored := settings.stored_features(self.spark):
+            return SeasonTable(Folder(self.spark, stored)).read(seasons)
+        return self.build_features(seasons)
+
     def serving_features(self, seasons: Collection[int] | None) -> DataFrame:
-        """The feature table as predictions use it: every season starts afresh."""
-        return game_features(self.games, self.lines, self.teams, seasons, across_seasons=False)
+        """The features as predictions use them: form and rest start afresh in every season."""
+        return self.build_features(seasons, across_seasons=False)

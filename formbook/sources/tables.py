@@ -46,6 +46,8 @@ class _VersionedTable:
         reader = self.spark.read.option("basePath", self.versions.root.path)
         paths = [folder.path for folder in folders]
         if not self.schema:
+            if not paths:
+                raise FileNotFoundError(f"{self.versions.root} holds none of the rows that were asked for")
             return reader.parquet(*paths)
         schema = StructType(list(self.schema)).add("version", "long")
         return reader.schema(schema).parquet(*paths).select(*schema.names) if paths else empty_table(self.spark, schema)

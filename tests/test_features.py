@@ -9,11 +9,12 @@ from formbook.operators.features import conform_features, game_features
 from formbook.operators.keys import add_new_columns
 from formbook.operators.lines import typed_lines
 from formbook.operators.schedule import typed_games, with_label
-from formbook.plans import features, loading, schedule
+from formbook.plans import features, loading, monitoring, schedule
+from formbook.plans.sql import statement
 from formbook.schema import FEATURE_GROUPS, FEATURES, SchemaError
 from formbook.sources.inputs import Inputs
 from formbook.workspace import small_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.made_up import game, write_tables
 
 GAMES = [
@@ -144,6 +145,18 @@ def test_the_team_directory_serves_as_a_fallback_if_the_session_names_it(spark,
     assert by_id(features.travel_distance(spark, data_dir), "away_travel_km")["g6"] == (0,)
 
 
+def test_jobs_share_stored_features_instead_of_building_their_own(spark, odd_dir, tmp_path, folder):
+    features.store_training_features(spark, odd_dir, output_dir=folder.path)
+    session = spark.newSession()
+    session.conf.set(settings.STORED_FEATURES, (folder / "training_features").path)
+    only_the_model = write_tables(tmp_path / "no_games")
+    expected = run_sql(statement("costliest_misses"), odd_dir)
+    assert_same_rows(monitoring.costliest_misses(session, only_the_model), expected)
+    assert features.training_frame(session, only_the_model).count() == 0
+    with pytest.raises(FileNotFoundError, match="none of the rows"):
+        Inputs(session, odd_dir).training_features([1999])
+
+
 def test_a_missing_column_is_named(inputs):
     with pytest.raises(SchemaError, match="home_score"):
         typed_games(inputs.raw("games").drop("home_score"))
