@@ -5,7 +5,7 @@ The aggregations here combine rows before the shuffle, and the join can be split
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,6 +58,15 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_digest")
 
 
+def key_range(rows: DataFrame, key: str) -> Column:
+    """The condition that ``key`` lies between its extremes in ``rows``, which are read at once.
+
+    Unlike a join with those rows, it reaches the scan of a stored table, which can then skip files.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(F.lit(low), F.lit(high))
+
+
 def add_new_columns(target: DataFrame, context: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give ``target`` the columns of ``context`` that it lacks; on a name clash its own column stays."""
     new = [name for name in context.columns if name not in target.columns]

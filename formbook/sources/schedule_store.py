@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from formbook.folders import Folder
+from formbook.operators.keys import key_range
 from formbook.operators.updates import STORED_GAME_SCHEMA, downloaded_states, newer_states
 from formbook.sources.tables import KeyedTable
 
@@ -26,7 +27,8 @@ class ScheduleStore(KeyedTable):
 
     def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
         """Apply the updates that are newer than the stored states, and return those."""
-        return self.upserted_in(self.upsert(newer_states(self.read(), updates), version))
+        stored = self.read().where(key_range(updates, "game_id"))
+        return self.upserted_in(self.upsert(newer_states(stored, updates), version))
 
     def games(self, as_of: int | None = None) -> DataFrame:
         """The games that have not been withdrawn."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from formbook.folders import Folder
 from formbook.operators.form import current_form, season_totals, with_rates
 from formbook.operators.keys import latest, lookup
-from formbook.operators.schedule import played, regular_season, timed, typed_games
+from formbook.operators.schedule import in_seasons, played, regular_season, seasons_of, timed, typed_games
 from formbook.operators.sides import team_log
 from formbook.operators.updates import STATE_COLUMNS, UPDATE_ORDER, typed_updates
 from formbook.schema import TEAM_SEASON
@@ -63,7 +63,8 @@ def _per_team(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         changes = schedule.merge(batch, batch_id)
         concerned = changes.selectExpr(_TEAMS_CONCERNED).where("team is not null").select(*keys).distinct()
-        fresh = summarize(lookup(log_as_of(batch_id), concerned, keys, "left_semi"))
+        history = in_seasons(log_as_of(batch_id), seasons_of(concerned) if "season" in keys else None)
+        fresh = summarize(lookup(history, concerned, keys, "left_semi"))
         rows = concerned.join(fresh.selectExpr("*", "true as has_games"), list(keys), "left")
         table.upsert(rows, batch_id, delete_where="has_games is null")
 

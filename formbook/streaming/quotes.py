@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.folders import Folder
 from formbook.models.linear import LinearModel
-from formbook.operators.keys import add_new_columns, latest, lookup
+from formbook.operators.keys import add_new_columns, key_range, latest, lookup
 from formbook.operators.lines import FAVORITE_BY_SIGN
 from formbook.operators.picks import with_pick
 from formbook.operators.quotes import QUOTE, QUOTE_ORDER, usable_quotes
@@ -69,9 +69,14 @@ def quote_bursts(quotes: DataFrame, output: Folder) -> LiveTable:
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_aggregates(slot_table, batch, batch_id)
-        touched = slot_table.upserted_in(batch_id).select("game_id").distinct()
-        fresh = _bursts(lookup(slot_table.read(batch_id), touched, ["game_id"], "left_semi"))
-        earlier = lookup(table.read(batch_id - 1).select(*keys), touched, ["game_id"], "left_semi")
+        touched = slot_table.upserted_in(batch_id).select("game_id")
+        nearby = key_range(touched, "game_id")
+
+        def of_touched_games(rows: DataFrame) -> DataFrame:
+            return lookup(rows.where(nearby), touched.distinct(), ["game_id"], "left_semi")
+
+        fresh = _bursts(of_touched_games(slot_table.read(batch_id)))
+        earlier = of_touched_games(table.read(batch_id - 1)).select(*keys)
         table.upsert(fresh.join(earlier, keys, "full"), batch_id, delete_where="quotes is null")
 
     return live_table(slots, output, store_batch, table.read)
