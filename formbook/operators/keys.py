@@ -51,6 +51,8 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     were just aggregated by the same keys are not shuffled again. Joining on a hash of the keys as
     well gives both sides that shuffle, and a number to sort by ahead of the text.
     """
+    if mixed := [key for key in keys if facts.schema[key].dataType != details.schema[key].dataType]:
+        raise TypeError(f"the keys {mixed} differ in type between the sides, so equal values would hash differently")
     digest = F.expr(f"xxhash64({', '.join(keys)})")
     joined = facts.withColumn("_digest", digest).join(
         details.withColumn("_digest", digest), ["_digest", *keys], how

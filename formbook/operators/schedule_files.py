@@ -33,12 +33,17 @@ _STATUS = """case
 end"""
 
 
+def typed_files(raw: DataFrame) -> DataFrame:
+    """The id and the text of each delivered file."""
+    require_columns(raw, ("file_id", "csv_text"), "the table of schedule files")
+    return raw.selectExpr("cast(file_id as bigint) as file_id", "csv_text")
+
+
 def parse_schedule_files(files: DataFrame) -> DataFrame:
     """One row per non-empty line below a header, with a ``status`` of ok, malformed or no_key.
 
     Lines that are ok have the typed game columns; the others have their ``raw_text`` instead.
     """
-    require_columns(files, ("file_id", "csv_text"), "the table of schedule files")
     # A header is read once per file, and only the positions of the wanted fields go to its lines.
     layouts = (
         files.select("file_id", F.split("csv_text", r"\r?\n").alias("lines"))

@@ -10,7 +10,13 @@ from formbook.operators.columns import number_column, text_column
 from formbook.operators.keys import lookup
 from formbook.operators.lines import line_versions, typed_lines, with_line_keys
 from formbook.operators.schedule import distinct_games, in_seasons, typed_games
-from formbook.operators.schedule_files import ACCEPTED_SCHEMA, GAME_COLUMNS, REJECTED_SCHEMA, parse_schedule_files
+from formbook.operators.schedule_files import (
+    ACCEPTED_SCHEMA,
+    GAME_COLUMNS,
+    REJECTED_SCHEMA,
+    parse_schedule_files,
+    typed_files,
+)
 from formbook.operators.teams import typed_teams
 from formbook.schema import FEED_CLOCKS, LINE_KEYS, SPREAD_NAMES, first_present, require_columns
 from formbook.settings import FIRST_SEASON, LAST_SEASON, season_range
@@ -118,7 +124,7 @@ def ingest_schedule_files(spark: SparkSession, data_dir: str, *, output_dir: str
     Returns every line loaded so far with its status. A rerun adds no file twice.
     """
     output = output_folder(spark, output_dir)
-    files = Inputs(spark, data_dir).raw("schedule_files")
+    files = typed_files(Inputs(spark, data_dir).raw("schedule_files"))
     games = AppendTable(output / "schedule_files", ACCEPTED_SCHEMA, by_season=True)
     quarantine = AppendTable(output / "schedule_files_quarantine", REJECTED_SCHEMA)
 

@@ -1,6 +1,6 @@
 """Grades for live forecasts, appended as results and their corrections come in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.folders import Folder
@@ -49,13 +49,15 @@ def forecast_grades(forecasts: DataFrame, updates: DataFrame, output: Folder) ->
     return live_table(both, output, store_batch, grades.read)
 
 
+def _period(moment: str) -> Column:
+    return F.expr(f"floor(unix_date(date({moment})) / {GRADING_DAYS})")
+
+
 def _grade(forecasts: DataFrame, results: DataFrame) -> DataFrame:
     """A range join: a result meets only the forecasts of its own and the previous grading period."""
-    period = f"floor(unix_date(date({{}})) / {GRADING_DAYS})".format
-    issued = forecasts.selectExpr("*", f"{period('issued_at')} as period")
-    reaching_back = results.selectExpr(
-        "*", f"explode(array({period('updated_at')} - 1, {period('updated_at')})) as period"
-    )
+    issued = forecasts.withColumn("period", _period("issued_at"))
+    own_period = _period("updated_at")
+    reaching_back = results.withColumn("period", F.explode(F.array(own_period - 1, own_period)))
     correct = is_correct(F.col("p_home"), F.col(LABEL)).alias("correct")
     return (
         lookup(issued, reaching_back, ["game_id", "period"], "inner")

@@ -6,7 +6,7 @@ import pytest
 
 from formbook import settings
 from formbook.operators.features import conform_features, game_features
-from formbook.operators.keys import add_new_columns
+from formbook.operators.keys import add_new_columns, lookup
 from formbook.operators.lines import typed_lines
 from formbook.operators.schedule import typed_games, with_label
 from formbook.plans import features, loading, monitoring, schedule
@@ -174,6 +174,11 @@ def test_the_target_keeps_its_own_columns(spark):
     assert sorted(add_new_columns(target, context, ["id"]).collect()) == [(1, "own", "new"), (2, "own", None)]
 
 
+def test_a_lookup_refuses_keys_of_different_types_rather_than_matching_nothing(spark):
+    with pytest.raises(TypeError, match="season"):
+        lookup(small_table(spark, [(2020,)], "season int"), small_table(spark, [(2020,)], "season long"), ["season"])
+
+
 def test_held_out_seasons_need_not_be_consecutive(spark, tmp_path):
     data_dir = write_tables(tmp_path, games=[game(str(year), year, 1, None, "A", "B") for year in (2018, 2020, 2023)])
     split = by_id(schedule.temporal_split(spark, data_dir), "split_name")
