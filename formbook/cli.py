@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from formbook import plans
 from formbook.session import build_session
+from formbook.settings import OUTPUT_DIR
+from formbook.workspace import named_output
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -63,8 +65,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save_as = options.pop("job"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("formbook").setLevel(logging.INFO)
+    spark = build_session()
+    if "output_dir" in options and named_output(spark, options["output_dir"]) is None:
+        raise SystemExit(f"{job.__name__}: give --output-dir or set {OUTPUT_DIR}, where jobs share models and tables")
     try:
-        result = job(build_session(), **options)
+        result = job(spark, **options)
     except (ValueError, FileNotFoundError) as error:
         raise SystemExit(f"{job.__name__}: {error}") from error
     if save_as:

@@ -17,7 +17,7 @@ from formbook.sources.inputs import Inputs
 from formbook.sources.registry import SavedModel, service_registry
 from formbook.sources.schedule_store import ScheduleStore
 from formbook.sources.tables import SnapshotTable
-from formbook.workspace import materialize
+from formbook.workspace import materialize, named_output
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +50,12 @@ def lazy_holdout(inputs: Inputs) -> Holdout:
 
 
 def find_model(inputs: Inputs, output_dir: str | None) -> SavedModel:
-    """The model in service: the latest one trained into ``output_dir``, or else the one among the inputs."""
-    trained = service_registry(Folder(inputs.spark, output_dir)).latest() if output_dir else None
-    return trained or SavedModel(inputs.folder)
+    """The model in service: the latest one trained into the output folder, or else the one among the inputs."""
+    output = named_output(inputs.spark, output_dir)
+    if output and (trained := service_registry(output).latest()):
+        return trained
+    log.info("no trained model in %s; using the one among the inputs", output or "an output folder")
+    return SavedModel(inputs.folder)
 
 
 def load_model(inputs: Inputs, output_dir: str | None) -> LinearModel:

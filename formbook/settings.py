@@ -12,6 +12,7 @@ CURRENT_SEASON = 2025
 CURRENT_WEEK = 4
 SEED = 42
 
+OUTPUT_DIR = "spark.formbook.outputDir"
 BLOCK_ROWS = "spark.formbook.blockRows"
 TASK_ROWS = "spark.formbook.taskRows"
 TEAM_SOURCES = "spark.formbook.teamSources"
@@ -25,6 +26,11 @@ def season_range(first: int, last: int) -> range:
     return range(first, last + 1)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, which its user has sized to the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def block_rows(spark: SparkSession) -> int:
     """About how many rows an ordered group may have before it is cut into blocks."""
     return int(spark.conf.get(BLOCK_ROWS, "32768"))

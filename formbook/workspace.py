@@ -1,7 +1,9 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterable, Sequence
+import logging
+import os
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -9,39 +11,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from formbook import settings
 from formbook.folders import Folder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "FORMBOOK_LOCAL_DIR"
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
+    """The folder that the session names for checkpoints.
+
+    Only a local session may leave it unset. It then works in the folder named by the environment
+    variable ``FORMBOOK_LOCAL_DIR``, or else in its warehouse.
+    """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER, None)
     if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
+        if not named and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="formbook-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_formbook"
+        context.setCheckpointDir(named or os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse))
     return Folder(spark, named or context.getCheckpointDir())
 
 
+def named_output(spark: SparkSession, path: str | None) -> Folder | None:
+    """The folder in which jobs find each other's outputs: the caller's, or else the session's, if any."""
+    named = path or spark.conf.get(settings.OUTPUT_DIR, None)
+    return Folder(spark, named) if named else None
+
+
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
-    """The folder that a job writes to: the caller's, or else a new one in the shared folder."""
-    return Folder(spark, path) if path else shared_folder(spark) / f"output-{uuid4().hex}"
+    """The folder that a job writes to. Without a ``named_output`` it is a trial run, into a new folder."""
+    if named := named_output(spark, path):
+        return named
+    trial = shared_folder(spark) / f"output-{uuid4().hex}"
+    log.warning("neither output_dir nor %s is set, so no later job will see %s", settings.OUTPUT_DIR, trial)
+    return trial
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 class Scratch:
     """A frame that has been computed once and written down; ``rows`` reads it back.
 
     Unlike ``checkpoint()``, a Parquet table lets later steps skip columns and rows, and gives the
-    optimizer true sizes instead of estimates that multiply with every join of a loop. The table
-    lies in a new folder of its own, which goes away with ``discard`` or when Spark exits.
+    optimizer true sizes instead of estimates that multiply with every join of a loop. The shuffle
+    files that led to it are released at once. The table lies in a new folder of its own, which goes
+    away with ``discard``, at the end of a ``with`` block, or when Spark exits.
     """
 
-    def __init__(self, frame: DataFrame):
+    def __init__(self, frame: DataFrame, compression: str = "snappy"):
         spark = frame.sparkSession
         folder = shared_folder(spark) / f"scratch-{uuid4().hex}"
-        frame.write.parquet(folder.path)
+        with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
+            frame.write.parquet(folder.path, compression=compression)
         self._files, self._path = folder.hadoop()
         self._files.deleteOnExit(self._path)
         self.rows = spark.read.schema(frame.schema).parquet(folder.path)
@@ -49,10 +85,17 @@ class Scratch:
     def discard(self) -> None:
         """Remove the folder that this object wrote; ``rows`` must not be used afterwards."""
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now, for steps that read it more than once."""
+    """Compute ``frame`` now, for a result that reads it more than once. It stays until Spark exits."""
     return Scratch(frame).rows
 
 
