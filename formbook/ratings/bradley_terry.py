@@ -8,24 +8,20 @@ and an outer search moves the advantage until home teams win as often as the mod
 import math
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.probability import logistic
 from formbook.models.holdout import TrainingError
+from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
-from formbook.ratings.fixed_point import NotSettledError, settle_array, settle_table
-from formbook.ratings.seasons import SLACK, SeasonGraph, join_both_teams, solve_seasons
+from formbook.ratings.fixed_point import NotSettledError, settle
+from formbook.ratings.graph import Graph, add_sums
 from formbook.schema import TEAM_SEASON
-from formbook.workspace import empty_table, materialize
+from formbook.workspace import empty_table
 
 MAX_SEARCH_STEPS = 100
 
-# Beside its strength, a team reports its home wins beyond the expected ones, and their variance.
-_SOLVED = "team string, games long, strength double, home_surplus double, home_variance double"
-
 
 def team_strengths(results: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """A strength per season and team, and one home advantage for all, in log odds.
@@ -33,97 +29,51 @@ def team_strengths(results: DataFrame, tolerance: float = 0.001) -> DataFrame:
     They minimize the summed log loss of the home wins plus half the squared strengths.
     """
     # The label is the home win, so a tie is a success for the visitor.
-    fixtures = materialize(
-        pairings(results, "side").selectExpr(
-            *TEAM_SEASON,
-            "opponent",
-            "games",
-            "int(side = 'home') as at_home",
-            "if(side = 'home', wins, games - losses) as successes",
-        )
+    fixtures = pairings(results, "side").selectExpr(
+        *TEAM_SEASON,
+        "opponent",
+        "games",
+        "int(side = 'home') as at_home",
+        "if(side = 'home', wins, games - losses) as successes",
     )
-    games, home_wins = fixtures.selectExpr("sum(at_home * games)", "sum(at_home * successes)").first()
-    if not games:
-        schema = "season int, team string, games long, strength double, home_advantage double"
-        return empty_table(results.sparkSession, schema)
-    if home_wins in (0, games):
-        raise TrainingError("the games have only one label, so the home advantage would be infinite")
-    solved, advantage = _search(fixtures, math.log(home_wins / (games - home_wins)), tolerance)
-    return solved.select(*TEAM_SEASON, "games", "strength", F.lit(advantage).alias("home_advantage"))
-
-
-def _search(fixtures: DataFrame, advantage: float, tolerance: float) -> tuple[DataFrame, float]:
+    with Graph(fixtures, "sum(games) as games", "sum(at_home * successes) as home_wins") as graph:
+        games, home_wins = graph.teams.selectExpr("sum(games) div 2", "sum(home_wins)").first()
+        if not games:
+            schema = "season int, team string, games long, strength double, home_advantage double"
+            return empty_table(results.sparkSession, schema)
+        if home_wins in (0, games):
+            raise TrainingError("the games have only one label, so the home advantage would be infinite")
+        solved, advantage = _search(graph, math.log(home_wins / (games - home_wins)), tolerance)
+    return solved.selectExpr(*TEAM_SEASON, "games", "value as strength", f"{advantage!r}D as home_advantage")
+
+
+def _search(graph: Graph, advantage: float, tolerance: float) -> tuple[DataFrame, float]:
     """The secant method on the surplus of home wins, which falls as the advantage rises."""
-    solved, tried = empty_table(fixtures.sparkSession, f"season int, {_SOLVED}"), None
+    start, previous, tried = graph.teams.withColumn("value", F.lit(0.0)), None, None
     for _ in range(MAX_SEARCH_STEPS):
-        in_task = partial(_fit_in_task, advantage=advantage, tolerance=tolerance / 1000)
-        across_tasks = partial(_fit_across_tasks, advantage=advantage, tolerance=tolerance, start=solved)
-        solved = materialize(solve_seasons(fixtures, _SOLVED, in_task, across_tasks))
-        surplus, variance = solved.selectExpr("sum(home_surplus)", "sum(home_variance)").first()
+        solved = settle(start, partial(_assess, graph, advantage), tolerance)
+        if previous:
+            previous.discard()
+        surplus, variance = solved.rows.selectExpr("sum(home_surplus)", "sum(home_variance)").first()
         # The surplus would fall by the variance if the strengths did not absorb part of each change.
         secant = (tried[1] - surplus) / (advantage - tried[0]) if tried else variance
         step = surplus / (secant if 0 < secant < variance else variance)
         if abs(step) <= (tolerance if tried else tolerance / 1000):
-            return solved, advantage
+            return solved.rows, advantage
         tried, advantage = (advantage, surplus), advantage + min(max(step, -1), 1)
+        start, previous = solved.rows.select(*start.columns), solved
     raise NotSettledError(f"the home advantage did not settle in {MAX_SEARCH_STEPS} steps")
 
 
-def _fit_in_task(graph: SeasonGraph, advantage: float, tolerance: float) -> pa.Table:
-    games, successes, at_home = graph["games"], graph["successes"], graph["at_home"]
-
-    def surplus_and_variance(strengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lead = (2 * at_home - 1) * advantage + strengths[graph.team] - strengths[graph.opponent]
-        chance = np.exp(-np.logaddexp(0, -lead))
-        return successes - games * chance, games * chance * (1 - chance)
-
-    def assess(strengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        surplus, variance = map(graph.per_team, surplus_and_variance(strengths))
-        slope, curvature = surplus - strengths, variance + 1
-        return np.clip(slope / curvature, -1, 1), slope / np.sqrt(curvature), np.abs(slope).max()
-
-    strengths = settle_array(np.zeros(len(graph.names)), assess, tolerance)
-    surplus, variance = surplus_and_variance(strengths)
-    return pa.table(
-        {
-            "team": graph.names,
-            "games": graph.per_team(games).astype(np.int64),
-            "strength": strengths,
-            "home_surplus": graph.per_team(at_home * surplus),
-            "home_variance": graph.per_team(at_home * variance),
-        }
-    )
-
-
-def _fit_across_tasks(fixtures: DataFrame, advantage: float, tolerance: float, start: DataFrame) -> DataFrame:
-    """Thanks to the penalty, no strength is further from its optimum than the largest slope."""
+def _assess(graph: Graph, advantage: float, state: DataFrame) -> DataFrame:
+    """Thanks to the penalty, no strength is further from its optimum for this advantage than the largest slope."""
     chance = logistic(F.expr("2 * at_home - 1") * advantage + F.expr("value - opponent_value"))
-
-    def balance(state: DataFrame) -> DataFrame:
-        return (
-            join_both_teams(fixtures, state.select(*TEAM_SEASON, "value"))
-            .withColumn("chance", chance)
-            .selectExpr("*", "successes - games * chance as surplus", "games * chance * (1 - chance) as variance")
-            .groupBy(*TEAM_SEASON)
-            .agg(
-                F.expr("sum(games) as games"),
-                F.expr("max(value) as strength"),
-                F.expr("sum(surplus) - max(value) as slope"),
-                F.expr("sum(variance) + 1 as curvature"),
-                F.expr(f"{SLACK} as slack"),
-                F.expr("sum(at_home * surplus) as home_surplus"),
-                F.expr("sum(at_home * variance) as home_variance"),
-            )
-        )
-
-    def assess(state: DataFrame) -> DataFrame:
-        return state.join(balance(state), list(TEAM_SEASON)).selectExpr(
-            "*",
-            "least(greatest(slope / curvature, -1), 1) as step",
-            "slope / sqrt(curvature) as residual",
-            "abs(slope) / slack as error",
-        )
-
-    teams = fixtures.select(*TEAM_SEASON).distinct().join(start, list(TEAM_SEASON), "left")
-    settled = settle_table(teams.selectExpr(*TEAM_SEASON, "coalesce(strength, 0) as value"), assess, tolerance)
-    return balance(settled).drop("slope", "curvature", "slack")
+    fixtures = lookup(graph.facing(state), state.select(*TEAM_SEASON, "value"), TEAM_SEASON)
+    sums = {"surplus": "successes - games * chance", "variance": "games * chance * (1 - chance)"}
+    sums |= {f"home_{name}": f"at_home * ({term})" for name, term in sums.items()}
+    return add_sums(state, fixtures.withColumn("chance", chance), sums).selectExpr(
+        "*",
+        "least(greatest((surplus - value) / (variance + 1), -1), 1) as step",
+        "(surplus - value) / sqrt(variance + 1) as residual",
+        "abs(surplus - value) as error",
+    )

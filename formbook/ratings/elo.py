@@ -1,16 +1,13 @@
 """Elo ratings that move once a week."""
 
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
-from formbook.ratings.seasons import SeasonGraph, join_both_teams, solve_seasons
+from formbook.ratings.graph import join_both_teams
 from formbook.schema import TEAM_SEASON
-from formbook.workspace import empty_table, materialize
+from formbook.workspace import Scratch, empty_table, read_together
 
 # Every team starts a season at the same rating. A lead of ELO_SCALE points means odds of ten to one,
 # and a week moves a rating by at most ELO_STEP points.
@@ -18,64 +15,44 @@ ELO_START = 1500.0
 ELO_SCALE = 400.0
 ELO_STEP = 20.0
 
+_HISTORY = "season int, week int, team string, next_week int, games long, rating_before double, rating_after double"
+
 
 def weekly_elo(results: DataFrame) -> DataFrame:
     """Each team's rating before and after every week in which it played.
 
-    All games of a week use the ratings from before it, so their order doesn't matter.
+    All games of a week use the ratings from before it, so their order doesn't matter. There is one
+    pass per week, for all seasons at once. It stores only the teams that played, each addressed to
+    the week in which it plays next.
     """
+    history, weeks = empty_table(results.sparkSession, _HISTORY), []
+    with Scratch(_weekly_pairings(results)) as weekly:
+        for week in sorted(row.week for row in weekly.select("week").distinct().collect()):
+            ratings = history.where(f"next_week = {week}").selectExpr(*TEAM_SEASON, "rating_after as rating")
+            weeks.append(Scratch(_play_week(weekly.where(f"week = {week}"), ratings)))
+            history = read_together(weeks)
+    return history.drop("next_week")
+
+
+def _weekly_pairings(results: DataFrame) -> DataFrame:
+    """Sorted by week, so that each pass can skip the other weeks."""
     weekly = pairings(results.where("week is not null"), "week").selectExpr(
         *TEAM_SEASON, "week", "opponent", "games", "(games + wins - losses) / 2 as points"
     )
-    # Sorted by week, each pass over the stored pairings can skip the other weeks.
-    stored = materialize(weekly.sortWithinPartitions("week"))
-    columns = "week int, team string, games long, rating_before double, rating_after double"
-    return solve_seasons(stored, columns, _rate_in_task, _rate_across_tasks)
-
-
-def _surprise(points, games, rating, opponent_rating):
-    """Points won beyond those expected; for arrays and for columns alike."""
-    return points - games / (1 + 10 ** ((opponent_rating - rating) / ELO_SCALE))
-
-
-def _rate_in_task(graph: SeasonGraph) -> pa.Table:
-    weeks, games, points = graph["week"], graph["games"], graph["points"]
-    ratings = np.full(len(graph.names), ELO_START)
-    history = []
-    for week in np.unique(weeks):
-        now = weeks == week
-        surprise = _surprise(points[now], games[now], ratings[graph.team[now]], ratings[graph.opponent[now]])
-        active, slot = np.unique(graph.team[now], return_inverse=True)
-        played, before = np.bincount(slot, games[now]), ratings[active]
-        ratings[active] = before + ELO_STEP * np.bincount(slot, surprise) / played
-        rows = {
-            "week": np.full(len(active), week),
-            "team": graph.names.take(active),
-            "games": played.astype(np.int64),
-            "rating_before": before,
-            "rating_after": ratings[active],
-        }
-        history.append(pa.table(rows))
-    return pa.concat_tables(history)
-
-
-def _rate_across_tasks(weekly: DataFrame) -> DataFrame:
-    """One pass per week, for all seasons at once. Each pass stores the ratings of all teams so far."""
-    ratings = empty_table(weekly.sparkSession, "season int, team string, rating double")
-    surprise = _surprise(*map(F.col, ("points", "games", "rating", "opponent_rating")))
-    history = []
-    for week in sorted(row.week for row in weekly.select("week").distinct().collect()):
-        rated = join_both_teams(weekly.where(f"week = {week}"), ratings)
-        moves = rated.fillna(ELO_START, ["rating", "opponent_rating"]).withColumn("surprise", surprise)
-        standings = materialize(
-            moves.unionByName(ratings, allowMissingColumns=True)
-            .groupBy(*TEAM_SEASON)
-            .agg(
-                F.expr("sum(games) as games"),
-                F.expr("max(rating) as rating_before"),
-                F.expr(f"max(rating) + coalesce({ELO_STEP}D * sum(surprise) / sum(games), 0) as rating_after"),
-            )
+    keys = [*TEAM_SEASON, "week"]
+    next_week = "lead(week) over (partition by season, team order by week) as next_week"
+    return lookup(weekly, weekly.select(*keys).distinct().selectExpr("*", next_week), keys).sortWithinPartitions("week")
+
+
+def _play_week(games: DataFrame, ratings: DataFrame) -> DataFrame:
+    own, other = (f"coalesce({name}, {ELO_START}D)" for name in ("rating", "opponent_rating"))
+    surprise = f"points - games / (1 + pow(10, ({other} - {own}) / {ELO_SCALE}D))"
+    return (
+        join_both_teams(games, ratings)
+        .groupBy("season", "week", "team", "next_week")
+        .agg(
+            F.expr("sum(games) as games"),
+            F.expr(f"max({own}) as rating_before"),
+            F.expr(f"max({own}) + {ELO_STEP}D * sum({surprise}) / sum(games) as rating_after"),
         )
-        ratings = standings.selectExpr(*TEAM_SEASON, "rating_after as rating")
-        history.append(standings.where("games > 0").withColumn("week", F.lit(week)))
-    return reduce(DataFrame.unionByName, history)
+    )

@@ -59,44 +59,26 @@ class _Blender:
         return shares
 
 
-def settle_array(
-    values: np.ndarray, assess: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, float]], tolerance: float
-) -> np.ndarray:
-    """In memory. ``assess`` gives the step to take, the residual to shrink and a bound on the error."""
-    blender, guesses, residuals = _Blender(), [], []
-    for _ in range(MAX_PASSES):
-        step, residual, error = assess(values)
-        if error <= tolerance:
-            return values
-        guesses, residuals = [values + step, *guesses][: blender.depth], [residual, *residuals][: blender.depth]
-        shares = blender.shares([residual @ other for other in residuals])
-        for history in (guesses, residuals):
-            history[0] = shares @ history[: len(shares)]
-        values = guesses[0]
-    raise NotSettledError(f"the ratings did not settle in {MAX_PASSES} passes")
-
-
-def settle_table(nodes: DataFrame, assess: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
-    """Across tasks. ``nodes`` has a ``value``, and ``assess`` adds ``step``, ``residual`` and ``error``.
+def settle(nodes: DataFrame, assess: Callable[[DataFrame], DataFrame], tolerance: float) -> Scratch:
+    """The ``nodes`` as they were assessed once their ``value`` had no ``error`` above the tolerance.
 
-    Each pass is one write to the shared folder, so a lost executor costs part of one pass. The
-    history stays with the rows; only the dot products, observed during the write, leave the cluster.
+    ``assess`` adds the ``step`` to take, the ``residual`` to shrink, and an ``error`` whose maximum bounds
+    the distance from the solution. Each pass is one write to the shared folder, so a lost executor
+    costs part of one pass. The history stays with the rows; only the dot products, observed during
+    the write, leave the cluster.
     """
     state, blender, previous = nodes, _Blender(), None
     for _ in range(MAX_PASSES):
-        ages = range(blender.depth)
-        older = [f"{kind}_{age}" for age in ages[1:] for kind in _HISTORY]
-        assessed = assess(state).selectExpr(
-            *nodes.columns, "error", "value + step as guess_0", "residual as residual_0", *older
-        )
-        products = ", ".join(f"sum(residual_0 * residual_{age})" for age in ages)
+        assessed = assess(state).selectExpr("*", "value + step as guess_0", "residual as residual_0")
+        products = ", ".join(f"sum(residual_0 * residual_{age})" for age in range(blender.depth))
         seen = Observation()
         current = Scratch(assessed.observe(seen, F.expr("max(error) as error"), F.expr(f"array({products}) as dots")))
         if previous:
             previous.discard()
-        if seen.get["error"] <= tolerance:
-            return current.rows.select(*nodes.columns)
-        blended = current.rows.selectExpr(*nodes.columns, *_aged_history(blender.shares(seen.get["dots"])))
+        observed = seen.get
+        if (observed.get("error") or 0) <= tolerance:
+            return current
+        blended = current.rows.selectExpr(*nodes.columns, *_aged_history(blender.shares(observed["dots"])))
         state, previous = blended.withColumn("value", F.col("guess_1")), current
     raise NotSettledError(f"the ratings did not settle in {MAX_PASSES} passes")
 

@@ -1,16 +1,13 @@
 """Ratings that solve one linear equation per team and season."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
-from formbook.ratings.fixed_point import settle_array, settle_table
-from formbook.ratings.seasons import SLACK, SeasonGraph, join_opponent, solve_seasons
+from formbook.ratings.fixed_point import settle
+from formbook.ratings.graph import Graph, add_sums
 from formbook.schema import TEAM_SEASON
-from formbook.workspace import materialize
 
 # The share of its strength that a team hands on to the teams that beat it.
 DAMPING = 0.85
@@ -20,77 +17,38 @@ def adjusted_margins(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Ratings whose differences best explain the margins, by least squares with a ridge penalty of 1.
 
     The penalty makes every row of the system sum to 1, so no rating is further from its exact value
-    than the largest residual, and ``tolerance`` is in points.
+    than the largest gap, and ``tolerance`` is in points.
     """
-    pairs = materialize(pairings(results))
-    terms = pairs.selectExpr("*", "games as own_weight", "games as opponent_weight", "margin as offset")
-    records = pairs.groupBy(*TEAM_SEASON).agg(F.expr("sum(games) as games"), F.expr("sum(margin) / sum(games) as pdpg"))
-    return records.join(_solve(terms, 0.0, tolerance), list(TEAM_SEASON)).withColumnRenamed("value", "rating")
+    with Graph(pairings(results), "sum(games) as games", "sum(margin) as margin") as graph:
+        solved = _solve(graph, diagonal="(games + 1)", constant="margin", weight="games", tolerance=tolerance)
+    return solved.selectExpr(*TEAM_SEASON, "games", "margin / games as pdpg", "value as rating")
 
 
 def win_graph_strengths(results: DataFrame, tolerance: float = 0.0008) -> DataFrame:
     """PageRank on the graph in which losers point to winners, scaled to a mean of 1 per season.
 
     What unbeaten teams hand to everybody only rescales the solution, so it is left out of the
-    iteration and restored by the final scaling. ``tolerance`` bounds the relative error.
+    iteration and restored by the final scaling. With all constants at 1, no value is off by a greater
+    share than the largest gap, and neither is their mean; so ``tolerance`` bounds the relative error.
     """
-    pairs = materialize(pairings(results))
-    records = pairs.groupBy(*TEAM_SEASON).agg(F.expr("sum(wins) as wins"), F.expr("sum(losses) as losses"))
-    terms = join_opponent(pairs, records).selectExpr(
-        *TEAM_SEASON,
-        "opponent",
-        "games",
-        "0 as own_weight",
-        f"{DAMPING}D * wins / greatest(opponent_losses, 1) as opponent_weight",
-        "0D as offset",
-    )
-    solved = materialize(_solve(materialize(terms), 1.0, tolerance / 2))
+    share = f"{DAMPING}D * wins / greatest(opponent_losses, 1)"
+    with Graph(pairings(results), *(f"sum({name}) as {name}" for name in ("games", "wins", "losses"))) as graph:
+        solved = _solve(graph, diagonal="1", constant="1D", weight=share, tolerance=tolerance / (2 + tolerance))
     means = solved.groupBy("season").agg(F.expr("avg(value) as mean"))
-    strengths = lookup(solved, means, ["season"]).selectExpr(*TEAM_SEASON, "value / mean as strength")
-    return records.join(strengths, list(TEAM_SEASON))
+    return lookup(solved, means, ["season"]).selectExpr(*TEAM_SEASON, "wins", "losses", "value / mean as strength")
 
 
-def _solve(terms: DataFrame, base: float, tolerance: float) -> DataFrame:
-    """Each team's ``value``, such that the two sides of its equation differ by at most ``tolerance``.
+def _solve(graph: Graph, diagonal: str, constant: str, weight: str, tolerance: float) -> DataFrame:
+    """The teams with a ``value`` for which the sides of every team's equation differ by at most ``tolerance``.
 
-    With sums over the team's pairings, the equation is
-    (1 + Σ own_weight) × value = base + Σ offset + Σ opponent_weight × the opponent's value.
+    The equation is diagonal × value = constant + Σ weight × the opponent's value, where the first two
+    are SQL over the team's totals, and the weight is SQL over each of its pairings.
     """
 
-    def in_task(graph: SeasonGraph) -> pa.Table:
-        diagonal = 1 + graph.per_team(graph["own_weight"])
-        constant = base + graph.per_team(graph["offset"])
-        size = np.sqrt(1 + graph.per_team(graph["games"]))
-        weights = graph["opponent_weight"]
-
-        def assess(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-            gap = constant + graph.per_team(weights * values[graph.opponent]) - diagonal * values
-            return gap / diagonal, gap / size, np.abs(gap).max()
-
-        # Passes in memory cost next to nothing, so they go well beyond what was asked for.
-        return pa.table({"team": graph.names, "value": settle_array(constant / diagonal, assess, tolerance / 1000)})
-
-    def across_tasks(large: DataFrame) -> DataFrame:
-        teams = large.groupBy(*TEAM_SEASON).agg(
-            F.expr("1 + sum(own_weight) as diagonal"),
-            F.expr(f"{base}D + sum(offset) as constant"),
-            F.expr("sqrt(1 + sum(games)) as size"),
-            F.expr(f"{SLACK} as slack"),
+    def assess(state: DataFrame) -> DataFrame:
+        gap = f"({constant} + inflow - {diagonal} * value)"
+        return add_sums(state, graph.facing(state), {"inflow": f"{weight} * opponent_value"}).selectExpr(
+            "*", f"{gap} / {diagonal} as step", f"{gap} / sqrt(games + 1) as residual", f"abs({gap}) as error"
         )
 
-        def assess(state: DataFrame) -> DataFrame:
-            inflows = (
-                join_opponent(large.where("opponent_weight != 0"), state.select(*TEAM_SEASON, "value"))
-                .groupBy(*TEAM_SEASON)
-                .agg(F.expr("sum(opponent_weight * opponent_value) as inflow"))
-            )
-            return (
-                state.join(inflows, list(TEAM_SEASON), "left")
-                .selectExpr("*", "constant + coalesce(inflow, 0) - diagonal * value as gap")
-                .selectExpr("*", "gap / diagonal as step", "gap / size as residual", "abs(gap) / slack as error")
-            )
-
-        start = teams.selectExpr("*", "constant / diagonal as value")
-        return settle_table(start, assess, tolerance).select(*TEAM_SEASON, "value")
-
-    return solve_seasons(terms, "team string, value double", in_task, across_tasks)
+    return settle(graph.teams.selectExpr("*", f"{constant} / {diagonal} as value"), assess, tolerance).rows

@@ -1,59 +1,25 @@
 """Pools of teams that are linked by games. Ratings can be compared only within a pool."""
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.operators.components import component_roots
 from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
-from formbook.ratings.seasons import SeasonGraph, join_both_teams, solve_seasons
 from formbook.schema import TEAM_SEASON
-from formbook.workspace import materialize
+from formbook.workspace import Scratch, materialize
 
 
 def rating_pools(results: DataFrame) -> DataFrame:
     """Per season and team, the least team code of its pool and the pool's numbers of teams and games."""
-    links = materialize(pairings(results).select(*TEAM_SEASON, "opponent", "games"))
-    appearances = links.groupBy(*TEAM_SEASON).agg(F.expr("sum(games) as games"))
-    members = materialize(appearances.join(_find_roots(links.drop("games")), list(TEAM_SEASON)))
+    ends = "struct(season, team) as node", "struct(season, opponent as team) as other"
+    with (
+        Scratch(pairings(results).selectExpr(*ends, "games")) as links,
+        component_roots(links.where("node < other")) as roots,
+    ):
+        appearances = links.groupBy("node").agg(F.expr("sum(games) as games"))
+        members = materialize(appearances.join(roots, "node").selectExpr("node.*", "root.team as root", "games"))
     pools = members.groupBy("season", "root").agg(
         F.expr("min(team) as pool"), F.expr("count(1) as pool_teams"), F.expr("sum(games) div 2 as pool_games")
     )
     return lookup(members, pools, ["season", "root"]).select(*TEAM_SEASON, "pool", "pool_teams", "pool_games")
-
-
-def _find_roots(links: DataFrame, depth: int = 0) -> DataFrame:
-    """For every linked team a ``root``: one team that stands for its whole pool."""
-    return solve_seasons(links, "team string, root string", _unite_in_task, partial(_contract, depth=depth))
-
-
-def _contract(links: DataFrame, depth: int) -> DataFrame:
-    """Shrink the graph, find the roots of the smaller one, and pass them back to the teams.
-
-    This is randomized contraction (Bögeholz, Brand and Todor, 2020): each team is replaced by the
-    one with the least hash among itself and its opponents. A constant share of the teams goes each
-    time, so even a long chain takes only a logarithmic number of steps.
-    """
-    own, other = (f"struct(xxhash64({depth}, {name}) as draw, {name} as code)" for name in ("team", "opponent"))
-    leaders = materialize(links.groupBy(*TEAM_SEASON).agg(F.expr(f"min(least({own}, {other})).code as leader")))
-    contracted = materialize(
-        join_both_teams(links, leaders)
-        .where("leader != opponent_leader")
-        .selectExpr("season", "leader as team", "opponent_leader as opponent")
-        .distinct()
-    )
-    roots = _find_roots(contracted, depth + 1).withColumnRenamed("team", "leader")
-    rooted = lookup(leaders, roots, ["season", "leader"])
-    return materialize(rooted.selectExpr(*TEAM_SEASON, "coalesce(root, leader) as root"))
-
-
-def _unite_in_task(graph: SeasonGraph) -> pa.Table:
-    roots = np.arange(len(graph.names))
-    while np.any(roots[graph.team] != roots[graph.opponent]):
-        np.minimum.at(roots, roots[graph.team], roots[graph.opponent])
-        while np.any(roots != roots[roots]):
-            roots = roots[roots]
-    return pa.table({"team": graph.names, "root": graph.names.take(roots)})

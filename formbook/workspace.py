@@ -56,12 +56,17 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a setting for the length of the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    before = spark.conf.get(name, None)
+    if before != str(value):
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        # Where threads overlap, only the one that made the change undoes it.
+        if before is None:
+            spark.conf.unset(name)
+        elif before != str(value):
+            spark.conf.set(name, before)
 
 
 class Scratch:
@@ -75,7 +80,7 @@ class Scratch:
 
     def __init__(self, frame: DataFrame, compression: str = "snappy"):
         spark = frame.sparkSession
-        folder = shared_folder(spark) / f"scratch-{uuid4().hex}"
+        self.folder = folder = shared_folder(spark) / f"scratch-{uuid4().hex}"
         with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
             frame.write.parquet(folder.path, compression=compression)
         self._files, self._path = folder.hadoop()
@@ -99,6 +104,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Scratch(frame).rows
 
 
+def read_together(tables: Sequence[Scratch]) -> DataFrame:
+    """The rows of several tables with the same columns, as one scan rather than a union of many."""
+    rows = tables[0].rows
+    return rows.sparkSession.read.schema(rows.schema).parquet(*(table.folder.path for table in tables))
+
+
 def as_struct_type(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

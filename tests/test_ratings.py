@@ -1,4 +1,4 @@
-"""Ratings against dense solves, with seasons that fit a task and with seasons that don't."""
+"""Ratings against dense solves, also where teams are salted and nothing is broadcast."""
 
 import random
 from collections import defaultdict
@@ -10,7 +10,7 @@ import pytest
 from formbook import settings
 from formbook.models.holdout import TrainingError
 from formbook.plans import league
-from formbook.ratings.fixed_point import settle_array
+from formbook.ratings import bradley_terry, fixed_point, linear
 from tests import by_hand
 from tests.made_up import game, write_tables
 
@@ -35,11 +35,12 @@ def uneven_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def small_tasks(spark):
     session = spark.newSession()
-    session.conf.set(settings.TASK_ROWS, "4")
+    session.conf.set(settings.BLOCK_ROWS, "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
-@pytest.fixture(params=[("spark", "odd_dir"), ("spark", "uneven_dir"), ("small_tasks", "uneven_dir")], ids="-".join)
+@pytest.fixture(params=[("spark", "odd_dir"), ("small_tasks", "uneven_dir")], ids="-".join)
 def case(request):
     """A session, a folder of tables, and the played games in it."""
     session, data_dir = map(request.getfixturevalue, request.param)
@@ -127,18 +128,56 @@ def test_strengths_need_both_labels(spark, tmp_path):
         league.team_strength_model(spark, write_tables(tmp_path, games=[game("g", 2020, 1, None, "A", "B", 1, 0)]))
 
 
+def test_a_club_with_very_many_opponents_is_rated_as_accurately_as_any_team(spark):
+    """The club hosts each opponent once, beats the first by ten points and ties with all others."""
+    count = 200_000
+    results = spark.range(count).selectExpr(
+        "2020 as season", "'TOUR' as home_team", "string(id) as away_team", "10D * int(id = 0) as home_score"
+    )
+    results = results.selectExpr("*", "0D as away_score")
+    ranked = linear.win_graph_strengths(results).where("team = 'TOUR'").first()
+    assert ranked.strength == pytest.approx(1.85 * (count + 1) / (count + 1.85), rel=0.0008)
+    rated = dict(linear.adjusted_margins(results).where("team in ('TOUR', '0')").select("team", "rating").collect())
+    assert rated == pytest.approx({"TOUR": 10 / (count + 2), "0": 5 / (count + 2) - 5}, abs=0.005)
+
+
+def test_the_strength_of_a_club_with_very_many_opponents(spark):
+    """The club wins three of four games at either venue, each against another team."""
+    count = 40_000
+    results = spark.range(count).selectExpr(
+        "2020 as season",
+        "if(id % 2 = 0, 'TOUR', string(id)) as home_team",
+        "if(id % 2 = 0, string(id), 'TOUR') as away_team",
+        "double((id % 2 = 0) = (id % 8 > 1)) as home_score",
+        "0.5D as away_score",
+    )
+    # By symmetry there are three strengths: the club's, that of the teams it beat, and that of the others.
+    design, games, wins = np.array([[1, -1, 0], [1, 0, -1]]), count * np.array([0.75, 0.25]), np.array([1, 0])
+    exact, teams = np.zeros(3), np.array([1, *games])
+    for _ in range(30):
+        chances = by_hand.sigmoid(design @ exact)
+        curvature = (design.T * games * chances * (1 - chances)) @ design + np.diag(teams)
+        exact += np.linalg.solve(curvature, design.T @ (games * (wins - chances)) - teams * exact)
+    rated = bradley_terry.team_strengths(results).where("team in ('TOUR', '2', '0')").sort("team", ascending=False)
+    found = rated.select("strength", "home_advantage").collect()
+    np.testing.assert_allclose(found, np.outer(exact, [1, 0]), atol=0.003)
+
+
 def test_the_iteration_settles_fast_although_one_pair_plays_a_million_games():
     draw = np.random.default_rng(1)
     meetings = np.triu(draw.poisson(0.2, (60, 60)), 1)
     meetings[0, 1] = 1_000_000
     meetings += meetings.T
     system, margins = np.diag(meetings.sum(axis=0) + 1) - meetings, draw.normal(0, 30, 60)
-    passes = []
-
-    def assess(values):
+    blender, values, guesses, residuals = fixed_point._Blender(), np.zeros(60), [], []
+    for _ in range(59):
         gap = margins - system @ values
-        passes.append(gap)
-        return gap / system.diagonal(), gap / np.sqrt(system.diagonal()), np.abs(gap).max()
-
-    np.testing.assert_allclose(settle_array(np.zeros(60), assess, 1e-4), np.linalg.solve(system, margins), atol=1e-4)
-    assert len(passes) < 60
+        if np.abs(gap).max() <= 1e-4:
+            break
+        guesses = [values + gap / system.diagonal(), *guesses][: blender.depth]
+        residuals = [gap / np.sqrt(system.diagonal()), *residuals][: blender.depth]
+        shares = blender.shares([residuals[0] @ other for other in residuals])
+        values, residuals[0] = (shares @ history[: len(shares)] for history in (guesses, residuals))
+        guesses[0] = values
+    assert np.abs(gap).max() <= 1e-4
+    np.testing.assert_allclose(values, np.linalg.solve(system, margins), atol=1e-4)

@@ -5,19 +5,19 @@ import sys
 
 from pyspark import cloudpickle
 
-from formbook.ratings.fixed_point import settle_array
+from formbook.models.newton import LossTerms
 
 WITHOUT_THE_PACKAGE = """
 import pickle, sys
 import numpy as np
 
 sys.modules["formbook"] = None
-settle = pickle.load(sys.stdin.buffer)
-print(settle(np.zeros(1), lambda value: (3 - value, 3 - value, abs(3 - value[0])), 1e-9))
+terms = pickle.load(sys.stdin.buffer)
+print(terms.unpacked(np.full(1 + 17 + 17 * 17, 3.0)).packed()[:1])
 """
 
 
 def test_task_code_travels_by_value():
     command = [sys.executable, "-c", WITHOUT_THE_PACKAGE]
-    finished = subprocess.run(command, input=cloudpickle.dumps(settle_array), capture_output=True, timeout=60)
+    finished = subprocess.run(command, input=cloudpickle.dumps(LossTerms), capture_output=True, timeout=60)
     assert finished.stdout.strip() == b"[3.]", finished.stderr
