@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from itertools import groupby
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,7 +18,6 @@ from formbook import settings
 
 BLOCK = "_block"
 SAMPLES_PER_BLOCK = 32
-MAX_BLOCKS = 8192
 
 # Sampled positions return into the plan as one JSON constant, which must not lose any precision.
 _EXACT_JSON = {
@@ -119,7 +118,7 @@ class Timeline:
         return placed.select(*rows.columns, *merged)
 
     def _carried_into_blocks(self, placed: DataFrame, totals: Totals, block_order: Column) -> DataFrame:
-        """What each block of a long group inherits: fewer than ``2 * MAX_BLOCKS`` rows at any scale."""
+        """What each block of a long group inherits: fewer rows than twice ``max_blocks`` at any scale."""
         per_block = (
             placed.where(self._in_long_group())
             .groupBy("_group", BLOCK)
@@ -149,23 +148,22 @@ class Timeline:
         return F.when(self._in_long_group(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
 
     def _sample_long_groups(self) -> list[tuple[int, list[str]]]:
-        """The hash and the sorted sample positions, as JSON, of every group that fills more than one block."""
-        budget = SAMPLES_PER_BLOCK * MAX_BLOCKS
-        rate = min(1.0, SAMPLES_PER_BLOCK / settings.block_rows(self.rows.sparkSession))
-        while True:
-            seen = Observation()
-            sample = (
-                self.rows.where(f"xxhash64({self.order[-1]}) <= {(rate - 0.5) * 2**64!r}D")
-                .selectExpr(f"xxhash64({self._group}) as group_hash", f"{self._position} as position")
-                .observe(seen, F.expr("count(1) as drawn"))
-                .limit(budget + 1)
-                .sort("position")
-                .select("group_hash", F.to_json("position", _EXACT_JSON))
-                .collect()
-            )
-            if len(sample) <= budget:
-                break
-            rate *= 0.9 * budget / max(seen.get["drawn"], len(sample))
+        """The hash and the sorted sample positions, as JSON, of every group that fills more than one block.
+
+        Keeping the least draws thins the sample of a huge table to the budget within the same scan.
+        """
+        spark = self.rows.sparkSession
+        rate = min(1.0, SAMPLES_PER_BLOCK / settings.block_rows(spark))
+        draw = f"xxhash64({self.order[-1]})"
+        sample = (
+            self.rows.where(f"{draw} <= {(rate - 0.5) * 2**64!r}D")
+            .selectExpr(f"{draw} as draw", f"xxhash64({self._group}) as group_hash", f"{self._position} as position")
+            .sort("draw")
+            .limit(SAMPLES_PER_BLOCK * settings.max_blocks(spark))
+            .sort("position")
+            .select("group_hash", F.to_json("position", _EXACT_JSON))
+            .collect()
+        )
         groups = ((group, [row[1] for row in rows]) for group, rows in groupby(sample, lambda row: row[0]))
         return [(group, positions) for group, positions in groups if len(positions) > SAMPLES_PER_BLOCK]
 

@@ -12,8 +12,13 @@ CURRENT_SEASON = 2025
 CURRENT_WEEK = 4
 SEED = 42
 
+# The main table of team details, and the one that stands in for it.
+TEAM_TABLES = ("teams", "team_directory")
+
 OUTPUT_DIR = "spark.formbook.outputDir"
 BLOCK_ROWS = "spark.formbook.blockRows"
+MAX_BLOCKS = "spark.formbook.maxBlocks"
+TIME_FORMAT = "spark.formbook.timeFormat"
 TASK_ROWS = "spark.formbook.taskRows"
 TEAM_SOURCES = "spark.formbook.teamSources"
 STORED_FEATURES = "spark.formbook.storedFeatures"
@@ -36,14 +41,25 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS, "32768"))
 
 
+def max_blocks(spark: SparkSession) -> int:
+    """Into how many blocks a timeline is cut at most. Beyond that, blocks grow larger than ``block_rows``."""
+    return int(spark.conf.get(MAX_BLOCKS, "8192"))
+
+
 def task_rows(spark: SparkSession) -> int:
-    """The most pairings that a season may have for its ratings to be solved in the memory of one task."""
+    """How many feature values a group may have for its model to be fitted in the memory of one task."""
     return int(spark.conf.get(TASK_ROWS, "2000000"))
 
 
-def team_sources(spark: SparkSession) -> list[str]:
-    """The input tables that feature jobs try, in order, for team details."""
-    return [name.strip() for name in spark.conf.get(TEAM_SOURCES, "teams").split(",")]
+def team_sources(spark: SparkSession) -> list[str] | None:
+    """The input tables that jobs try, in order, for team details, if the session names any."""
+    named = spark.conf.get(TEAM_SOURCES, None)
+    return [name.strip() for name in named.split(",")] if named else None
+
+
+def time_format(spark: SparkSession) -> str | None:
+    """How the schedule writes its times, if not in the standard way: ``iso`` or a Spark datetime pattern."""
+    return spark.conf.get(TIME_FORMAT, None)
 
 
 def stored_features(spark: SparkSession) -> str | None:

@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook import settings
-from formbook.operators import timeline as timeline_module
 from formbook.operators.timeline import BLOCK, Timeline, with_earlier_totals
-from formbook.workspace import small_table
+from formbook.workspace import session_setting, small_table
 from tests.compare import assert_same_rows
 
 ORDER = ("moment is null", "moment", "id")
@@ -72,9 +71,9 @@ def test_rows_of_one_moment_do_not_see_each_other(events):
     assert_same_rows(with_earlier_totals(rows, ["key"], ["moment"], "id", {"earlier": ("sum", "1")}), expected)
 
 
-def test_a_sample_beyond_its_budget_is_drawn_again_more_thinly(events, monkeypatch):
-    monkeypatch.setattr(timeline_module, "MAX_BLOCKS", 8)
-    thin = Timeline(events, ["key"], ORDER)
+def test_a_sample_beyond_its_budget_is_thinned(events):
+    with session_setting(events.sparkSession, settings.MAX_BLOCKS, 8):
+        thin = Timeline(events, ["key"], ORDER)
     assert 1 < thin.in_blocks().select(BLOCK).distinct().count() <= 8
     expected = events.selectExpr("*", f"sum(value) over ({WINDOW} rows between 3 preceding and 1 preceding) as total")
     assert_same_rows(thin.look_back(3, {"total": "sum(value)"}), expected)
