@@ -12,6 +12,7 @@ from formbook.models.metrics import evaluate, evaluate_splits
 from formbook.models.newton import Variant, fit_per_group, fit_variants
 from formbook.models.scaling import summarize_by, training_summary
 from formbook.operators.keys import lookup
+from formbook.operators.schedule import in_seasons
 from formbook.schema import FEATURE_GROUPS, FEATURES
 from formbook.workspace import empty_table, materialize, small_table
 
@@ -37,7 +38,9 @@ def walk_forward(features: DataFrame) -> DataFrame:
         return empty_table(features.sparkSession, schema)
 
     variants = {season: Variant(F.expr(f"season < {season}"), past.scaling()) for season, past in usable.items()}
-    scored = predict_with_each(features, fit_variants(features, variants), "tested").where("tested = season")
+    models = fit_variants(features, variants)
+    by_season = F.map_from_arrays(F.lit(list(models)), F.array(*(model.as_value() for model in models.values())))
+    scored = predict_with_own_model(in_seasons(features, models).withColumn("model", by_season[F.col("season")]))
     train_rows = " ".join(f"when {season} then {past.rows}L" for season, past in usable.items())
     return evaluate(scored, "season").selectExpr(
         "season", f"case season {train_rows} end as train_rows", "games as test_rows", "accuracy", "log_loss"

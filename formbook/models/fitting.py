@@ -1,6 +1,6 @@
-"""Single models, fitted with Spark ML. Each fit reads its rows repeatedly, so materialize them first."""
+"""Single models. Each fit reads its rows repeatedly, so materialize them first."""
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from formbook.functions.probability import clipped
 from formbook.models.linear import LinearModel
+from formbook.models.newton import MAX_ITERATIONS, Variant, fit_variants
 from formbook.models.scaling import training_summary, vector_of
 from formbook.schema import FEATURES, LABEL
 
-# The most iterations that a fit may take.
-MAX_ITERATIONS = 1000
-
 MARGIN = "home_score - away_score"
 
 
@@ -25,11 +23,8 @@ def _examples(train: DataFrame, scaling: LinearModel, label: str) -> DataFrame:
 def fit_win_model(train: DataFrame, c: float = 1.0) -> LinearModel:
     """The logistic regression that minimizes ``c`` × summed log loss + ½ × the squared weights."""
     summary = training_summary(train)
-    scaling = summary.scaling()
-    # Spark ML averages the loss over the rows, so the penalty is divided by their number too.
-    learner = LogisticRegression(regParam=1 / (c * summary.rows), standardization=False, maxIter=MAX_ITERATIONS)
-    fitted = learner.fit(_examples(train, scaling, LABEL))
-    return scaling.with_weights(fitted.coefficients.toArray(), fitted.intercept)
+    varying = [name for name, variance in zip(FEATURES, summary.variances, strict=True) if variance > 0]
+    return fit_variants(train, {"all": Variant(F.lit(True), summary.scaling(), varying, c)})["all"]
 
 
 def fit_margin_model(played: DataFrame) -> LinearModel:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from formbook import settings
-from formbook.models.fitting import MAX_ITERATIONS
 from formbook.models.holdout import TrainingError
 from formbook.models.linear import MODEL_TYPE, LinearModel
 from formbook.models.scaling import Summary, summarize_by
@@ -28,6 +27,9 @@ from formbook.workspace import as_struct_type, materialize, small_table
 SIZE = len(FEATURES) + 1
 MODELS_PER_PASS = 64
 
+# The most iterations that a fit may take.
+MAX_ITERATIONS = 1000
+
 
 @dataclass(frozen=True)
 class LossTerms:
@@ -134,7 +136,7 @@ class Variant:
 
 
 def fit_variants(features: DataFrame, variants: Mapping[Hashable, Variant]) -> dict[Hashable, LinearModel]:
-    """Fit all variants side by side; each gets the optimum that ``fit_win_model`` would find."""
+    """Fit all variants side by side, each to its own optimum."""
     descents = {key: _Descent(variant.scaling, variant.features, variant.c) for key, variant in variants.items()}
     while pending := [key for key, descent in descents.items() if not descent.done]:
         sums = sum_loss_terms(features, [(descents[key].model, variants[key].rows) for key in pending])
