@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from formbook import plans
 from formbook.session import build_session
-from formbook.settings import OUTPUT_DIR
+from formbook.settings import OUTPUT_DIR, TEAM_SOURCES, TIME_FORMAT
 from formbook.workspace import named_output
 
 
@@ -51,7 +51,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save-as", help="write the result to this new Parquet folder instead of showing it")
-        for option in inspect.signature(job).parameters.values():
+        options = inspect.signature(job).parameters
+        if "time_format" not in options:
+            command.add_argument("--time-format", dest=TIME_FORMAT, metavar="FORMAT", help="iso, or a Spark pattern")
+        if "team_sources" not in options:
+            command.add_argument("--team-sources", dest=TEAM_SOURCES, metavar="TABLE", nargs="+", help="best first")
+        for option in options.values():
             if option.kind is option.KEYWORD_ONLY:
                 flag = f"--{option.name.replace('_', '-')}"
                 settings = _flag_settings(option.annotation)
@@ -65,7 +70,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save_as = options.pop("job"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("formbook").setLevel(logging.INFO)
-    spark = build_session()
+    input_settings = {
+        TIME_FORMAT: options.pop(TIME_FORMAT, None),
+        TEAM_SOURCES: ",".join(options.pop(TEAM_SOURCES, None) or ()),
+    }
+    spark = build_session({name: value for name, value in input_settings.items() if value})
     if "output_dir" in options and named_output(spark, options["output_dir"]) is None:
         raise SystemExit(f"{job.__name__}: give --output-dir or set {OUTPUT_DIR}, where jobs share models and tables")
     try:

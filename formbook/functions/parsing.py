@@ -3,14 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO_8601 = "iso"
+
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_ISO_TIME = r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|([+-])(\d\d):?(\d\d)?)?\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 _FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
 
 
-def parse_time(text: Column) -> Column:
-    """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as a timestamp without time zone."""
+def parse_time(text: Column, time_format: str | None = None) -> Column:
+    """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as a timestamp without time zone.
+
+    Another ``time_format`` is a Spark datetime pattern, or ``iso`` for ISO 8601, where a time with an
+    offset is converted to UTC. The session's time zone plays no part.
+    """
+    if time_format == ISO_8601:
+        clock, sign, hours, minutes = (F.regexp_extract(text, _ISO_TIME, group) for group in range(1, 5))
+        ahead = (F.concat(sign, F.lit("0"), digits).cast("int") for digits in (hours, minutes))
+        return clock.try_cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), *ahead)
+    if time_format:
+        pattern = F.lit(time_format)
+        return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 

@@ -19,8 +19,8 @@ def number_column(table: DataFrame, name: str | None) -> Column:
     return parse_decimal(text_column(name))
 
 
-def time_column(table: DataFrame, name: str | None) -> Column:
+def time_column(table: DataFrame, name: str | None, time_format: str | None = None) -> Column:
     """The column as timestamps without time zone, with null for unreadable text or no column."""
     if name and isinstance(table.schema[name].dataType, DateType | TimestampType | TimestampNTZType):
         return F.expr(f"cast({name} as timestamp_ntz)")
-    return parse_time(text_column(name))
+    return parse_time(text_column(name), time_format)

@@ -3,9 +3,10 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formbook.operators.form import priors_of_playing_teams, with_recent_form
-from formbook.operators.lines import with_market
+from formbook.operators.lines import lines_of_seasons, with_market
 from formbook.operators.schedule import (
     SCORES,
     distinct_games,
@@ -15,7 +16,7 @@ from formbook.operators.schedule import (
     with_calendar,
     with_label,
 )
-from formbook.operators.sides import join_sides
+from formbook.operators.sides import involving, join_sides, teams_in
 from formbook.operators.teams import known_teams, with_geography, with_team_details
 from formbook.schema import FEATURE_GROUPS, FEATURES, GAME_KEYS, LABEL
 
@@ -45,16 +46,20 @@ def game_features(
     teams: DataFrame,
     seasons: Collection[int] | None,
     across_seasons: bool,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Keys, scores, label and all 16 features for each regular-season game of ``seasons``.
 
     The three inputs are typed but may hold repeated rows. ``games`` should reach one season further
     back, for the prior-season features. Training lets form and rest run ``across_seasons``, while
-    prediction starts every season afresh.
+    prediction starts every season afresh. ``only`` narrows the result to some of the games, and the
+    work to the histories of their teams.
     """
     regular = regular_season(games).drop("game_type")
     several_schedules = not across_seasons and (seasons is None or len(seasons) > 1)
     undated = needs_calendar(in_seasons(regular, seasons), several_schedules)
+    if only is not None:
+        regular = involving(regular, teams_in(only))
 
     # The season stays out of the key, so the narrower season filter for form is applied after this
     # step. Form and priors then have identical inputs, and share one scan and one shuffle.
@@ -62,8 +67,33 @@ def game_features(
     history = in_seasons(regular, with_previous).dropDuplicates(regular.drop("season").columns)
 
     form = with_recent_form(with_calendar(in_seasons(history, seasons), undated), across_seasons)
-    priced = with_market(form, None if lines is None else in_seasons(lines, seasons))
+    if only is not None:
+        form = form.join(only.select("game_id").distinct(), "game_id", "left_semi")
+    priced = with_market(form, lines_of_seasons(lines, seasons))
     # Uniting priors and team details first halves the joins that the much larger game table needs.
     profiles = priors_of_playing_teams(history).join(known_teams(teams), "team", "left")
     described = with_label(with_geography(join_sides(priced, profiles)))
     return conform_features(described, (*GAME_KEYS, *SCORES, LABEL))
+
+
+def input_digests(games: DataFrame, lines: DataFrame | None, teams: DataFrame, seasons: Collection[int]) -> DataFrame:
+    """Per team, a ``digest`` of all that its share of the training features of ``seasons`` depends on.
+
+    That is its games with their lines, its details, and whether the schedule is dated by the calendar.
+    A game's features can change only if the digest of one of its teams does.
+    """
+    regular = regular_season(games).drop("game_type")
+    rules = F.lit(list(seasons)), needs_calendar(in_seasons(regular, seasons))
+    history = distinct_games(in_seasons(regular, {*seasons, *(season - 1 for season in seasons)}))
+    # JSON tells a null from its neighbors, which a hash of the bare values does not.
+    content = "xxhash64(to_json(struct(*))) as content"
+    facts = with_market(history, lines_of_seasons(lines, seasons)).selectExpr("home_team", "away_team", content)
+    per_team = facts.selectExpr("explode(array(home_team, away_team)) as team", "content")
+    details = known_teams(teams).where("team is not null").selectExpr("team", content)
+    return per_team.union(details).groupBy("team").agg(F.xxhash64(F.bit_xor("content"), *rules).alias("digest"))
+
+
+def changed_teams(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The teams that do not have the same digest in both tables of ``input_digests``."""
+    both = before.toDF("team", "old").join(after.toDF("team", "new"), "team", "full")
+    return both.where("(old = new) is not true").select("team")

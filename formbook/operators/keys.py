@@ -4,6 +4,8 @@ The aggregations here combine rows before the shuffle, and the join can be split
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def reconcile(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, with ``agreed`` telling whether all its rows are equal; null equals only null."""
+    """One row per key, with ``agreed`` telling whether all its rows are equal; null equals only null.
+
+    Rows that have been reconciled already are passed on as they are.
+    """
+    if "agreed" in rows.columns:
+        return rows
     values = f"struct({', '.join(name for name in rows.columns if name not in keys)})"
     extremes = rows.groupBy(*keys).agg(F.expr(f"min({values}) as _low"), F.expr(f"max({values}) as _high"))
     return extremes.selectExpr(*keys, "_low.*", "_low = _high as agreed")
@@ -60,13 +67,13 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_digest")
 
 
-def key_range(rows: DataFrame, key: str) -> Column:
-    """The condition that ``key`` lies between its extremes in ``rows``, which are read at once.
+def key_range(rows: DataFrame, *keys: str) -> Column:
+    """The condition that each key lies between its extremes in ``rows``, which are read at once.
 
     Unlike a join with those rows, it reaches the scan of a stored table, which can then skip files.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(F.lit(low), F.lit(high))
+    extremes = rows.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+    return reduce(and_, (F.col(key).between(*map(F.lit, ends)) for key, ends in zip(keys, extremes, strict=True)))
 
 
 def add_new_columns(target: DataFrame, context: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,11 +1,13 @@
 """Betting lines. A negative spread favors the home team."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.columns import number_column
 from formbook.operators.keys import agreed_rows, lookup
-from formbook.operators.schedule import with_label
+from formbook.operators.schedule import in_seasons, with_label
 from formbook.operators.sides import team_log
 from formbook.schema import LINE_KEYS, SPREAD_NAMES, TEAM_SEASON, first_present, require_columns
 
@@ -13,12 +15,21 @@ FAVORITE_BY_NAME = "if(team_favorite_id = home_team, 1, 0)"
 FAVORITE_BY_SIGN = "if(spread_line < 0, 1, 0)"
 
 
+def line_keys(lines: DataFrame) -> list[str]:
+    """The columns that name a line's game. A provider may leave the season out."""
+    return [name for name in LINE_KEYS if name in lines.columns]
+
+
 def with_line_keys(raw: DataFrame) -> DataFrame:
     """A provider's lines with ``game_id`` as text, even if it came as a number, and an integer season."""
-    require_columns(raw, LINE_KEYS, "the table of betting lines")
-    return raw.withColumns(
-        {"game_id": F.expr("cast(game_id as string)"), "season": F.expr("try_cast(season as int)")}
-    )
+    require_columns(raw, ["game_id"], "the table of betting lines")
+    casts = {"game_id": "cast(game_id as string)", "season": "try_cast(season as int)"}
+    return raw.withColumns({name: F.expr(casts[name]) for name in line_keys(raw)})
+
+
+def lines_of_seasons(lines: DataFrame | None, seasons: Collection[int] | None) -> DataFrame | None:
+    """The lines of the given seasons, as far as lines tell their season."""
+    return in_seasons(lines, seasons) if lines is not None and "season" in lines.columns else lines
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:
@@ -28,14 +39,14 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         values.append(number_column(raw, spread).alias("spread_line"))
     if "team_favorite_id" in raw.columns:
         values.append(F.expr("cast(team_favorite_id as string) as team_favorite_id"))
-    return with_line_keys(raw).select(*LINE_KEYS, *values)
+    return with_line_keys(raw).select(*line_keys(raw), *values)
 
 
 def with_all_line_columns(lines: DataFrame) -> DataFrame:
     """Typed lines with nulls in the place of the columns that the provider does not send."""
     kinds = {"spread_line": "double", "team_favorite_id": "string"}
     values = (name if name in lines.columns else f"cast(null as {kind}) as {name}" for name, kind in kinds.items())
-    return lines.selectExpr(*LINE_KEYS, *values)
+    return lines.selectExpr(*line_keys(lines), *values)
 
 
 def line_versions(lines: DataFrame) -> DataFrame:
@@ -61,10 +72,10 @@ def with_market(games: DataFrame, lines: DataFrame | None) -> DataFrame:
     the schedule's own ``spread_line``. The favorite is the team that the lines name or, if they
     have no such column, the side that the spread favors.
     """
-    if lines is not None and set(lines.columns) != set(LINE_KEYS):
+    if lines is not None and not set(lines.columns) <= set(LINE_KEYS):
         if "spread_line" in lines.columns:
             games = games.drop("spread_line")
-        games = games.join(agreed_rows(lines, LINE_KEYS), list(LINE_KEYS), "left")
+        games = games.join(agreed_rows(lines, line_keys(lines)), line_keys(lines), "left")
     if "spread_line" not in games.columns:
         games = games.withColumn("spread_line", F.expr("cast(null as double)"))
     rule = FAVORITE_BY_NAME if "team_favorite_id" in games.columns else FAVORITE_BY_SIGN
@@ -72,8 +83,15 @@ def with_market(games: DataFrame, lines: DataFrame | None) -> DataFrame:
 
 
 def pair_with_raw_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every row of ``games`` with every line of its game, unreconciled, under both favorite rules."""
-    return lookup(games.select("game_id", "home_team"), with_all_line_columns(lines), ["game_id"]).selectExpr(
+    """Every row of ``games`` with every line of its game, unreconciled, under both favorite rules.
+
+    Spark splits a hot key on either side of an inner join, but not on the right of a left join. So the
+    games without a line are added separately.
+    """
+    games = games.select("game_id", "home_team")
+    paired = lookup(games, with_all_line_columns(lines), ["game_id"], "inner")
+    unpriced = lookup(games, lines.select("game_id").distinct(), ["game_id"], "left_anti")
+    return paired.unionByName(unpriced, allowMissingColumns=True).selectExpr(
         "game_id",
         "home_team",
         "spread_line",

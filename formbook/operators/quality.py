@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.keys import conflicting_keys, reconcile
-from formbook.operators.lines import with_all_line_columns
+from formbook.operators.lines import line_keys, with_all_line_columns
 from formbook.operators.schedule import GAME_TYPES
 from formbook.operators.sides import join_sides
 from formbook.schema import FEED_CLOCKS, LINE_KEYS
-from formbook.workspace import small_table
+from formbook.workspace import empty_table, small_table
 
 # Check name -> violations of one game, or of one line key that has no game (``copies`` is null).
 _GAME_CHECKS = {
@@ -51,13 +51,15 @@ def fault_counts(faults: DataFrame) -> DataFrame:
     return every_check.groupBy("check_name").agg(F.expr("sum(violations) as violations"))
 
 
-def disagreements(lines: DataFrame, teams: DataFrame) -> DataFrame:
+def disagreements(lines: DataFrame | None, teams: DataFrame) -> DataFrame:
     """The line and team keys whose rows disagree, and which the features therefore treat as absent."""
-    of_lines = conflicting_keys(with_all_line_columns(lines), LINE_KEYS)
-    of_teams = conflicting_keys(teams, ["team"])
-    return of_lines.selectExpr("'conflicting_lines' as check_name", "*").unionByName(
-        of_teams.selectExpr("'conflicting_teams' as check_name", "*"), allowMissingColumns=True
-    )
+    found = empty_table(teams.sparkSession, "check_name string, game_id string, season int, team string")
+    checks = {"conflicting_teams": conflicting_keys(teams, ["team"])}
+    if lines is not None:
+        checks["conflicting_lines"] = conflicting_keys(lines, line_keys(lines))
+    for name, keys in checks.items():
+        found = found.unionByName(keys.withColumn("check_name", F.lit(name)), allowMissingColumns=True)
+    return found
 
 
 def feed_lateness(feed: DataFrame, name: str) -> DataFrame:

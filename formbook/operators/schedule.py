@@ -1,5 +1,6 @@
 """Typing, filtering and dating a schedule of games."""
 
+import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,14 @@ from formbook.operators.columns import number_column, time_column
 from formbook.operators.keys import drop_copies
 from formbook.schema import GAME_KEYS, LABEL, TIME_NAMES, first_present, require_columns
 
+log = logging.getLogger(__name__)
+
 REGULAR = "REG"
 GAME_TYPES = ("PRE", REGULAR, "POST")
 SCORES = ("home_score", "away_score")
 
 
-def typed_games(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def typed_games(raw: DataFrame, keep: Sequence[str] = (), time_format: str | None = None) -> DataFrame:
     """A provider's schedule under fixed names and types, with the columns in ``keep`` unchanged.
 
     Repeated rows stay. A schedule without a ``game_type`` column holds regular-season games only.
@@ -26,7 +29,7 @@ def typed_games(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.expr("try_cast(season as int) as season"),
         F.expr("try_cast(try_cast(week as double) as int) as week"),
         "game_type" if "game_type" in raw.columns else F.lit(REGULAR).alias("game_type"),
-        time_column(raw, first_present(raw, TIME_NAMES)).alias("game_time"),
+        time_column(raw, first_present(raw, TIME_NAMES), time_format).alias("game_time"),
         F.expr("cast(home_team as string) as home_team"),
         F.expr("cast(away_team as string) as away_team"),
         *(number_column(raw, score).alias(score) for score in SCORES),
@@ -84,9 +87,13 @@ def needs_calendar(games: DataFrame, per_season: bool = False) -> Column:
     before ``distinct_games``, where it is a mere scan.
     """
     if not per_season:
-        return F.lit(timed(games).isEmpty())
-    undated = games.groupBy("season").agg(F.expr("count(game_time) as dated")).where("dated = 0")
-    return F.col("season").isin([row.season for row in undated.collect()])
+        if undated := timed(games).isEmpty():
+            log.warning("no game time is readable, so games are dated by their week; is the time format right?")
+        return F.lit(undated)
+    counts = games.groupBy("season").agg(F.expr("count(game_time) as dated"))
+    if undated := sorted(row.season for row in counts.where("dated = 0").collect()):
+        log.warning("no game time of the seasons %s is readable, so their games are dated by their week", undated)
+    return F.col("season").isin(undated)
 
 
 def with_calendar(games: DataFrame, needed: Column) -> DataFrame:

@@ -58,3 +58,14 @@ def join_sides(games: DataFrame, per_team: DataFrame) -> DataFrame:
         prefixed = (f"{name} as {side}_{name}" for name in per_team.columns if name != "season")
         games = lookup(games, per_team.selectExpr(*season, *prefixed), [*season, f"{side}_team"])
     return games
+
+
+def teams_in(games: DataFrame) -> DataFrame:
+    """Each ``team`` that plays in any of the games."""
+    return games.selectExpr("explode(array(home_team, away_team)) as team").distinct()
+
+
+def involving(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """The games in which one of the distinct teams plays."""
+    marked = join_sides(games, teams.selectExpr("team", "true as is_wanted"))
+    return marked.where("home_is_wanted or away_is_wanted").select(*games.columns)

@@ -23,8 +23,9 @@ UPDATE_ORDER = ("updated_at", "update_id")
 STATE_COLUMNS = ("game_id", "season", "week", "game_type", "gameday", "home_team", "away_team", *SCORES)
 
 # A game as it is stored. Withdrawn games stay, marked as removed, so that an older update can't
-# revive them. ``replaced`` says whom the previous state concerned, for tables derived per team.
-_REPLACED = "struct<season: int, home_team: string, away_team: string>"
+# revive them. ``replaced`` is the previous state, which tables derived per team must take back.
+_REPLACED = f"struct<{GAME_STATE_SCHEMA}, removed boolean>"
+_STATE = f"struct({', '.join(STATE_COLUMNS)}, removed)"
 STORED_GAME_SCHEMA = (
     f"{GAME_STATE_SCHEMA}, updated_at timestamp_ntz, update_id bigint, removed boolean, "
     f"origin string, replaced {_REPLACED}"
@@ -70,7 +71,7 @@ def newer_states(stored: DataFrame, updates: DataFrame, download: DataFrame | No
         "game_id",
         "struct(updated_at, update_id) as known",
         "origin",
-        "struct(season, home_team, away_team) as replaced",
+        f"{_STATE} as replaced",
     )
     origin = "case when downloaded then 'kept' when origin in ('kept', 'updated') then 'updated' else 'inserted' end"
     return (
@@ -81,6 +82,12 @@ def newer_states(stored: DataFrame, updates: DataFrame, download: DataFrame | No
     )
 
 
+def signed_states(changes: DataFrame) -> DataFrame:
+    """What ``newer_states`` put into the schedule, with ``sign`` 1, and what they took out of it, with -1."""
+    both = changes.selectExpr(f"stack(2, 1, {_STATE}, -1, replaced) as (sign, state)")
+    return both.where("not state.removed").select("sign", "state.*")
+
+
 def version_history(updates: DataFrame) -> DataFrame:
     """Every state that a game has had, numbered, with the period in which it held."""
     tracked = ("game_type", "gameday", *SCORES, "removed")
@@ -127,14 +134,14 @@ def _result_ledger(updates: DataFrame) -> DataFrame:
     columns = (*UPDATE_ORDER, "season", "game_type", "home_team", "away_team", *SCORES, "removed")
     distinct = drop_copies(updates.select("game_id", "received_at", *columns), "update_id")
     arrivals = distinct.selectExpr("game_id", "received_at", "update_id", f"struct({', '.join(columns)}) as state")
-    signed_states = (
+    swaps = (
         Timeline(arrivals, ["game_id"], ["received_at", "update_id"])
         .running({"known": ("max", "state")}, span="before")
         .where("known is null or state > known")
         .selectExpr("game_id", "received_at", "stack(2, 1, state, -1, known) as (sign, signed)")
         .select("game_id", "received_at", "sign", "signed.*")
     )
-    return team_log(reported_results(regular_season(signed_states))).selectExpr(
+    return team_log(reported_results(regular_season(swaps))).selectExpr(
         *TEAM_SEASON,
         "game_id",
         "received_at as moment",

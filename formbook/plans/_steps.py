@@ -1,7 +1,8 @@
 """Steps that several jobs have in common."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,21 +11,21 @@ from formbook.folders import Folder
 from formbook.models.holdout import Holdout, hold_out
 from formbook.models.linear import LinearModel
 from formbook.operators.quality import disagreements
-from formbook.operators.schedule import in_seasons
 from formbook.schema import FEATURES, LABEL
 from formbook.settings import HELD_OUT_SEASONS, TRAINING_SEASONS
 from formbook.sources.inputs import Inputs
 from formbook.sources.registry import SavedModel, service_registry
 from formbook.sources.schedule_store import ScheduleStore
 from formbook.sources.tables import SnapshotTable
-from formbook.workspace import materialize, named_output
+from formbook.workspace import Scratch, materialize, named_output
 
 log = logging.getLogger(__name__)
 
 
-def report_disagreements(inputs: Inputs, seasons: Collection[int], output: Folder) -> None:
-    """Store the line and team keys whose rows disagree, and log how many there are."""
-    keys, seen = disagreements(in_seasons(inputs.lines, seasons), inputs.teams), Observation()
+def reconcile_and_report(inputs: Inputs, seasons: Collection[int], output: Folder) -> Inputs:
+    """Reconcile the lines and teams, store the keys whose rows disagree, and log how many there are."""
+    inputs = inputs.reconciled(seasons)
+    keys, seen = disagreements(inputs.feature_lines, inputs.feature_teams), Observation()
     folder = output / "disagreements"
     SnapshotTable(folder, keys.schema).replace(
         keys.observe(seen, F.expr("count(game_id) as lines"), F.expr("count(team) as teams"))
@@ -32,6 +33,7 @@ def report_disagreements(inputs: Inputs, seasons: Collection[int], output: Folde
     lines, teams = seen.get["lines"], seen.get["teams"]
     if lines or teams:
         log.warning("ignoring the lines of %d games and %d teams whose rows disagree; see %s", lines, teams, folder)
+    return inputs
 
 
 def merged_schedule(inputs: Inputs, output: Folder) -> DataFrame:
@@ -44,6 +46,13 @@ def stored_holdout(features: DataFrame, held_out: int = HELD_OUT_SEASONS, keep:
     return hold_out(materialize(features.selectExpr("season", LABEL, *FEATURES, *keep)), held_out)
 
 
+@contextmanager
+def temporary_holdout(features: DataFrame, held_out: int = HELD_OUT_SEASONS) -> Iterator[Holdout]:
+    """The same for the length of a block, for jobs whose result no longer reads the features."""
+    with Scratch(features.selectExpr("season", LABEL, *FEATURES)) as rows:
+        yield hold_out(rows, held_out)
+
+
 def lazy_holdout(inputs: Inputs) -> Holdout:
     """The split of the training features for jobs that pass over them once."""
     return hold_out(inputs.training_features(), HELD_OUT_SEASONS, inputs.scheduled_in(TRAINING_SEASONS))

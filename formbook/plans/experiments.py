@@ -12,14 +12,14 @@ from formbook.operators.keys import lookup
 from formbook.operators.picks import with_pick
 from formbook.operators.schedule import SCORES, played
 from formbook.operators.teams import known_teams
-from formbook.plans._steps import lazy_holdout, stored_holdout
+from formbook.plans._steps import lazy_holdout, stored_holdout, temporary_holdout
 from formbook.schema import FEATURES, LABEL
 from formbook.settings import SEED
 from formbook.sources.inputs import Inputs
 from formbook.sources.registry import METRICS_FILE, ModelRegistry
 from formbook.sources.reports import write_metrics
 from formbook.sources.tables import store
-from formbook.workspace import materialize, output_folder
+from formbook.workspace import Scratch, materialize, output_folder, small_table
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,9 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     This yields one honest measurement per season, where the usual split yields one in all.
     """
     features = Inputs(spark, data_dir).training_features().selectExpr("season", LABEL, *FEATURES)
-    return experiments.walk_forward(materialize(features))
+    with Scratch(features) as rows:
+        report = experiments.walk_forward(rows)
+        return small_table(spark, report.collect(), report.schema)
 
 
 def regularization_search(
@@ -38,7 +40,8 @@ def regularization_search(
 
     That model is saved as ``tuned_model``; exponent 0 is the standard one.
     """
-    report, best = experiments.search_penalty(stored_holdout(Inputs(spark, data_dir).training_features()), exponents)
+    with temporary_holdout(Inputs(spark, data_dir).training_features()) as split:
+        report, best = experiments.search_penalty(split, exponents)
     ModelRegistry(output_folder(spark, output_dir) / "tuned_model").save(best)
     return report
 
@@ -48,7 +51,9 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``no_market`` tells what to expect in a league without betting lines.
     """
-    return experiments.ablate_feature_groups(stored_holdout(Inputs(spark, data_dir).training_features()))
+    with temporary_holdout(Inputs(spark, data_dir).training_features()) as split:
+        report = experiments.ablate_feature_groups(split)
+        return small_table(spark, report.collect(), report.schema)
 
 
 def per_conference_models(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from formbook.operators.keys import add_new_columns
 from formbook.operators.schedule import in_week, with_label
 from formbook.operators.sides import SIDES, join_sides
 from formbook.operators.teams import with_geography, with_team_details
-from formbook.plans._steps import lazy_holdout, report_disagreements, stored_holdout
+from formbook.plans._steps import lazy_holdout, reconcile_and_report, stored_holdout
 from formbook.schema import FEATURE_GROUPS, FEATURES, GAME_KEYS, LABEL, TEAM_NAMES
 from formbook.settings import CURRENT_SEASON, CURRENT_WEEK, FIRST_SEASON, LAST_SEASON, season_range
 from formbook.sources.inputs import Inputs
@@ -82,13 +82,13 @@ def join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     sign.
     """
     inputs = Inputs(spark, data_dir)
-    return lines.pair_with_raw_lines(inputs.games, inputs.lines)
+    return lines.pair_with_raw_lines(inputs.games, lines.typed_lines(inputs.raw("betting_lines")))
 
 
 def favorite_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each game its one agreed spread, and flag whether the home team is the favorite."""
     inputs = Inputs(spark, data_dir)
-    return lines.with_market(inputs.regular_games, inputs.lines).select("game_id", *FEATURE_GROUPS["market"])
+    return lines.with_market(inputs.regular_games, inputs.feature_lines).select("game_id", *FEATURE_GROUPS["market"])
 
 
 def join_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def travel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a table in the model's full layout from the betting lines alone; all other features are 0."""
     inputs = Inputs(spark, data_dir)
-    return features.conform_features(lines.with_market(with_label(inputs.regular_games), inputs.lines))
+    return features.conform_features(lines.with_market(with_label(inputs.regular_games), inputs.feature_lines))
 
 
 def context_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +146,8 @@ def training_frame(
     Line and team keys that had to be ignored are stored as ``disagreements``. Without ``across_seasons``,
     form and rest start afresh each season, as they do in predictions.
     """
-    inputs = Inputs(spark, data_dir)
     seasons = season_range(first_season, last_season)
-    report_disagreements(inputs, seasons, output_folder(spark, output_dir))
+    inputs = reconcile_and_report(Inputs(spark, data_dir), seasons, output_folder(spark, output_dir))
     return inputs.build_features(seasons, across_seasons).selectExpr(*GAME_KEYS, LABEL, *FEATURES)
 
 
@@ -163,7 +162,8 @@ def store_training_features(
     """Build the training features once, with the scores, and store them as ``training_features``.
 
     Building them is most of the cost of a training, experiment or monitoring job. These read the stored
-    table instead when ``spark.formbook.storedFeatures`` names it. Returns the games stored per season.
+    table instead when ``spark.formbook.storedFeatures`` names it, and refuse it if they need other seasons
+    than were last stored. Returns the games stored per season.
     """
     seasons = season_range(first_season, last_season)
     rows = Inputs(spark, data_dir).build_features(seasons)

@@ -79,7 +79,7 @@ def rest_advantage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     It checks, without a model, whether those two features carry any signal.
     """
     inputs = Inputs(spark, data_dir)
-    features = game_features(inputs.games, None, inputs.teams, TRAINING_SEASONS, across_seasons=True)
+    features = game_features(inputs.games, None, inputs.feature_teams, TRAINING_SEASONS, across_seasons=True)
     return league.rest_and_travel_outcomes(features)
 
 

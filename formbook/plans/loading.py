@@ -19,13 +19,11 @@ from formbook.operators.schedule_files import (
 )
 from formbook.operators.teams import typed_teams
 from formbook.schema import FEED_CLOCKS, LINE_KEYS, SPREAD_NAMES, first_present, require_columns
-from formbook.settings import FIRST_SEASON, LAST_SEASON, season_range
+from formbook.settings import FIRST_SEASON, LAST_SEASON, TEAM_TABLES, season_range
 from formbook.sources.inputs import Inputs
 from formbook.sources.tables import AppendTable, SeasonTable, store
 from formbook.workspace import materialize, output_folder
 
-TEAM_SOURCES = ("teams", "team_directory")
-
 
 def scan_games(
     spark: SparkSession, data_dir: str, *, first_season: int = FIRST_SEASON, last_season: int = LAST_SEASON
@@ -41,7 +39,7 @@ def scan_lines(
     return in_seasons(Inputs(spark, data_dir).lines, season_range(first_season, last_season))
 
 
-def scan_teams_fallback(spark: SparkSession, data_dir: str, *, sources: Sequence[str] = TEAM_SOURCES) -> DataFrame:
+def scan_teams_fallback(spark: SparkSession, data_dir: str, *, sources: Sequence[str] = TEAM_TABLES) -> DataFrame:
     """Read the typed rows of the first usable team source, repeats included."""
     return typed_teams(Inputs(spark, data_dir).raw_teams(sources))
 
@@ -100,7 +98,8 @@ def load_betting_lines(
     """
     seasons = season_range(first_season, last_season)
     output = output_folder(spark, output_dir)
-    raw = in_seasons(with_line_keys(Inputs(spark, data_dir).raw("betting_lines")), seasons)
+    raw = require_columns(Inputs(spark, data_dir).raw("betting_lines"), LINE_KEYS, "the table of betting lines")
+    raw = in_seasons(with_line_keys(raw), seasons)
     counted = materialize(line_versions(typed_lines(raw)))
     accepted = counted.where("versions = 1").drop("source_rows", "versions")
     disputed = lookup(raw, counted.where("versions > 1"), LINE_KEYS, "left_semi")
@@ -109,7 +108,7 @@ def load_betting_lines(
     return counted
 
 
-def load_team_info(spark: SparkSession, data_dir: str, *, sources: Sequence[str] = TEAM_SOURCES) -> DataFrame:
+def load_team_info(spark: SparkSession, data_dir: str, *, sources: Sequence[str] = TEAM_TABLES) -> DataFrame:
     """Give the distinct team rows of the first source that can be read and is not empty.
 
     A source is the name of a table in ``data_dir`` or a path. With no usable source there are no rows, so an
@@ -125,7 +124,7 @@ def ingest_schedule_files(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     output = output_folder(spark, output_dir)
     files = typed_files(Inputs(spark, data_dir).raw("schedule_files"))
-    games = AppendTable(output / "schedule_files", ACCEPTED_SCHEMA, by_season=True)
+    games = AppendTable(output / "schedule_files", ACCEPTED_SCHEMA, partition_by="season")
     quarantine = AppendTable(output / "schedule_files_quarantine", REJECTED_SCHEMA)
 
     lines = materialize(parse_schedule_files(_of_new_files(files, games)))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.models.isotonic import calibration_maps
 from formbook.models.metrics import calibration
 from formbook.operators import forecasts, lines, quotes
-from formbook.operators.schedule import distinct_games
+from formbook.operators.schedule import distinct_games, seasons_of
 from formbook.plans._steps import load_model
 from formbook.sources.inputs import Inputs
 from formbook.sources.reports import publish_forecaster_picks
 from formbook.sources.tables import store
-from formbook.workspace import output_folder
+from formbook.workspace import materialize, output_folder
 
 
 def favorite_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +108,9 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecasters_against_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Compare each forecaster with the model in service on the same games, to see who is worth paying."""
     inputs = Inputs(spark, data_dir)
-    scored = load_model(inputs, output_dir).predict(inputs.serving_features(None))
-    return forecasts.against_model(forecasts.graded(inputs.forecasts, inputs.results), scored)
+    graded = materialize(forecasts.graded(inputs.forecasts, inputs.results))
+    scored = load_model(inputs, output_dir).predict(inputs.serving_features(seasons_of(graded)))
+    return forecasts.against_model(graded, scored)
 
 
 def recalibrate_forecasts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -1,23 +1,26 @@
 """Picks by the model in service: the latest one trained into ``output_dir``, or else the inputs' own."""
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formbook.functions.parsing import ISO_8601
 from formbook.models.explain import explain_picks
 from formbook.models.linear import LinearModel
-from formbook.operators import picks
-from formbook.operators.schedule import in_week, regular_season, seasons_of
+from formbook.operators import picks, title_odds, track_record
+from formbook.operators.features import conform_features
+from formbook.operators.lines import lines_of_seasons, with_market
+from formbook.operators.schedule import in_week, regular_season, seasons_of, typed_games
 from formbook.plans import training
-from formbook.plans._steps import find_model, load_model
+from formbook.plans._steps import find_model, load_model, merged_schedule
 from formbook.schema import GAME_KEYS
-from formbook.settings import CURRENT_SEASON, CURRENT_WEEK
+from formbook.settings import CURRENT_SEASON, CURRENT_WEEK, SEED, TEAM_TABLES
 from formbook.sources import reports
 from formbook.sources.inputs import Inputs
 from formbook.sources.schedule_store import ScheduleStore
-from formbook.workspace import output_folder
+from formbook.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +29,13 @@ def _week_report(inputs: Inputs, model: LinearModel, season: int, week: int) ->
     return picks.pick_report(model.predict(in_week(inputs.serving_features([season]), season, week)))
 
 
+def _announced_model(inputs: Inputs, output_dir: str | None) -> LinearModel:
+    saved = find_model(inputs, output_dir)
+    model, accuracy = saved.load(), saved.accuracy()
+    log.info("held-out accuracy of the model: %s", "not on record" if accuracy is None else f"{accuracy:.3f}")
+    return model
+
+
 def score_games(
     spark: SparkSession, data_dir: str, *, seasons: Sequence[int] | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -60,14 +70,37 @@ def predict_week(
 ) -> DataFrame:
     """Pick the winners of one week and write them as a CSV report named by season, week and run time."""
     inputs = Inputs(spark, data_dir)
-    saved = find_model(inputs, output_dir)
-    report = _week_report(inputs, saved.load(), season, week)
-    accuracy = saved.accuracy()
-    log.info("held-out accuracy of the model: %s", "not on record" if accuracy is None else f"{accuracy:.3f}")
+    report = _week_report(inputs, _announced_model(inputs, output_dir), season, week)
     folder = output_folder(spark, output_dir) / "reports"
     return reports.publish_week(report, folder, season, week, run_time or datetime.now())
 
 
+def predict_from_backup_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Mapping[str, DataFrame] | None = None,
+    *,
+    season: int = CURRENT_SEASON,
+    week: int = CURRENT_WEEK,
+    time_format: str = ISO_8601,
+    team_sources: Sequence[str] = TEAM_TABLES,
+    run_time: datetime | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write a week's report from another provider's inputs, and show the features that depend on their form.
+
+    ``tables`` take the place of the folder's. Lines that can't be joined, missing teams and unreadable
+    times each cost their features and a warning, but the report still comes out.
+    """
+    inputs = Inputs(spark, data_dir, tables, time_format, team_sources)
+    model = _announced_model(inputs, output_dir)
+    scored = materialize(model.predict(in_week(inputs.serving_features([season]), season, week)))
+    folder = output_folder(spark, output_dir) / "reports"
+    report = reports.publish_week(picks.pick_report(scored), folder, season, week, run_time or datetime.now())
+    shown = "home_days_rest", "away_days_rest", "conference_game", "away_travel_km"
+    return report.join(scored.select("game_id", *shown), "game_id").select(*report.columns, *shown)
+
+
 def weekly_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -127,6 +160,34 @@ def backfill_predictions(spark: SparkSession, data_dir: str, *, output_dir: str
     return reports.publish_missing_weeks(picks.pick_report(model.predict(inputs.serving_features(seasons))), folder)
 
 
+def season_track_record(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    season: int = CURRENT_SEASON,
+    weeks: int = 18,
+    first_run: datetime = datetime(2025, 9, 3, 12),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replay a season's weekly runs on what was known at each, archive the reports, and grade them.
+
+    A backtest on the final schedule profits from results that came late; this record does not. A rerun
+    keeps the finished reports, writes the missing ones, and grades all against the latest results.
+    """
+    if weeks < 1:
+        raise ValueError(f"at least one week is needed, not {weeks}")
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    model, archive = load_model(inputs, output_dir), output / "track_record"
+    runs = {week: first_run + timedelta(weeks=week - 1) for week in range(1, weeks + 1)}
+    if missing := reports.unpublished_runs(archive, season, runs):
+        known = track_record.schedules_at(inputs.raw("games"), inputs.updates, season, missing)
+        schedules = typed_games(known, ["run"], inputs.time_format)
+        with track_record.features_at_runs(schedules, inputs.feature_teams, season, missing) as games:
+            priced = with_market(inputs.with_own_spread(games), lines_of_seasons(inputs.feature_lines, [season]))
+            reports.publish_runs(picks.pick_report(model.predict(conform_features(priced))), archive, season, missing)
+    return track_record.grade_weeks(reports.read_runs(archive, season, runs), merged_schedule(inputs, output), runs)
+
+
 def score_and_explain_games(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Give the pick for every training game, with the feature that argues most strongly for it.
 
@@ -143,3 +204,18 @@ def projected_season_wins(
     """Estimate where each team will finish: its wins so far plus its chances in the open games."""
     inputs = Inputs(spark, data_dir)
     return picks.projected_wins(load_model(inputs, output_dir).predict(inputs.serving_features([season])))
+
+
+def division_title_odds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    season: int = CURRENT_SEASON,
+    seed: int = SEED,
+    trials: int = title_odds.TRIALS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Play out the rest of a season with the model's chances, and give each team's chance of winning its division."""
+    inputs = Inputs(spark, data_dir)
+    scored = load_model(inputs, output_dir).predict(inputs.serving_features([season]))
+    return title_odds.title_odds(scored, inputs.teams, seed, trials)

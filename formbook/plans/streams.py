@@ -10,9 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators.features import game_features
-from formbook.operators.schedule import seasons_of
-from formbook.plans._steps import load_model, merged_schedule
-from formbook.schema import FEATURES
+from formbook.plans._steps import load_model
 from formbook.settings import CURRENT_SEASON
 from formbook.sources.inputs import Inputs
 from formbook.streaming import games, grading, online, quotes
@@ -29,17 +27,25 @@ def _replay(
     job: Callable[..., LiveTable],
     deliveries: int,
     output_dir: str | None,
+    state_partitions: int | None = None,
     **static_inputs,
 ) -> DataFrame:
     output = output_folder(inputs.spark, output_dir) / "streams" / job.__name__
-    return replay({name: inputs.raw(name) for name in feeds}, partial(job, **static_inputs), output, deliveries)
+    archives = {name: inputs.raw(name) for name in feeds}
+    return replay(archives, partial(job, **static_inputs), output, deliveries, state_partitions)
 
 
 def stream_current_games(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    state_partitions: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Follow the change feed into a table with the latest state of each game that is not withdrawn."""
-    return _replay(Inputs(spark, data_dir), ["game_updates"], games.current_games, deliveries, output_dir)
+    inputs = Inputs(spark, data_dir)
+    return _replay(inputs, ["game_updates"], games.current_games, deliveries, output_dir, state_partitions)
 
 
 def stream_team_totals(
@@ -60,20 +66,32 @@ def stream_team_form(
 
 
 def stream_line_windows(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    state_partitions: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Follow the quotes into first, last, lowest, highest and mean spread per game and clock hour."""
-    return _replay(Inputs(spark, data_dir), ["line_quotes"], quotes.line_windows, deliveries, output_dir)
+    inputs = Inputs(spark, data_dir)
+    return _replay(inputs, ["line_quotes"], quotes.line_windows, deliveries, output_dir, state_partitions)
 
 
 def stream_quote_bursts(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    state_partitions: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Follow the quotes into a table of flurries in which a game's spread moved by a point or more.
 
     Such a flurry means that there is news, and that the published pick may be stale.
     """
-    return _replay(Inputs(spark, data_dir), ["line_quotes"], quotes.quote_bursts, deliveries, output_dir)
+    inputs = Inputs(spark, data_dir)
+    return _replay(inputs, ["line_quotes"], quotes.quote_bursts, deliveries, output_dir, state_partitions)
 
 
 def stream_rescore_games(
@@ -82,15 +100,15 @@ def stream_rescore_games(
     *,
     season: int = CURRENT_SEASON,
     deliveries: int = DELIVERIES,
+    state_partitions: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Follow the quotes into a season's picks, each scored at its game's newest spread."""
     inputs = Inputs(spark, data_dir)
     model = load_model(inputs, output_dir)
-    features = materialize(game_features(inputs.games, None, inputs.teams, [season], across_seasons=False))
-    return _replay(
-        inputs, ["line_quotes"], quotes.rescored_games, deliveries, output_dir, features=features, model=model
-    )
+    features = materialize(game_features(inputs.games, None, inputs.feature_teams, [season], across_seasons=False))
+    static = {"features": features, "model": model}
+    return _replay(inputs, ["line_quotes"], quotes.rescored_games, deliveries, output_dir, state_partitions, **static)
 
 
 def stream_forecast_grading(
@@ -110,13 +128,8 @@ def stream_online_model(
     """Follow the results with a copy of the model that predicts each batch of games and then learns from it.
 
     Comparing ``p_home`` with ``saved_p_home`` shows whether continual learning would pay. A game's features
-    come from the merged schedule, and use only games that began before it.
+    come from the schedule as it was known when its batch arrived, so later news changes no prediction.
     """
-    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    start = load_model(inputs, output_dir)
-    seasons = seasons_of(inputs.updates)
-    current = inputs.with_schedule(merged_schedule(inputs, output))
-    features = materialize(current.serving_features(seasons).selectExpr("game_id", "season", *FEATURES))
-    return _replay(
-        inputs, ["game_updates"], online.online_predictions, deliveries, output.path, features=features, start=start
-    )
+    inputs = Inputs(spark, data_dir)
+    static = {"known": inputs.reconciled(None), "start": load_model(inputs, output_dir)}
+    return _replay(inputs, ["game_updates"], online.online_predictions, deliveries, output_dir, **static)

@@ -7,7 +7,7 @@ from formbook.models.fitting import fit_win_model
 from formbook.models.holdout import TRAIN, VALIDATION, Holdout, check_held_out_count
 from formbook.models.linear import predict_with_each
 from formbook.models.metrics import METRICS, evaluate
-from formbook.plans._steps import load_model, report_disagreements, stored_holdout
+from formbook.plans._steps import load_model, reconcile_and_report, stored_holdout, temporary_holdout
 from formbook.settings import FIRST_SEASON, HELD_OUT_SEASONS, LAST_SEASON, season_range
 from formbook.sources.inputs import Inputs
 from formbook.sources.registry import ModelRegistry, SavedModel, service_registry
@@ -42,9 +42,8 @@ def train_evaluate(
     check_held_out_count(held_out)
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     seasons = season_range(first_season, last_season)
-    report_disagreements(inputs, seasons, output)
-    split = stored_holdout(inputs.training_features(seasons), held_out)
-    _, measured = _fit_and_save(split, output)
+    with temporary_holdout(reconcile_and_report(inputs, seasons, output).training_features(seasons), held_out) as split:
+        _, measured = _fit_and_save(split, output)
     held = measured[VALIDATION]
     return small_table(
         spark,
@@ -58,8 +57,8 @@ def fit_logistic(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
     The weights apply to standardized features, so their sizes can be compared.
     """
-    split = stored_holdout(Inputs(spark, data_dir).training_features())
-    saved, _ = _fit_and_save(split, output_folder(spark, output_dir))
+    with temporary_holdout(Inputs(spark, data_dir).training_features()) as split:
+        saved, _ = _fit_and_save(split, output_folder(spark, output_dir))
     return saved.weights()
 
 
@@ -77,10 +76,10 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     current = load_model(inputs, output_dir)
-    split = stored_holdout(inputs.training_features())
-    models = {"current": current, "candidate": fit_win_model(split.train)}
-    scored = predict_with_each(split.validation, models, "model_name")
-    measured = {row.model_name: row for row in evaluate(scored, "model_name").collect()}
+    with temporary_holdout(inputs.training_features()) as split:
+        models = {"current": current, "candidate": fit_win_model(split.train)}
+        scored = predict_with_each(split.validation, models, "model_name")
+        measured = {row.model_name: row for row in evaluate(scored, "model_name").collect()}
     # The sort is stable, so the current model wins a tie.
     winner, loser = sorted(models, key=lambda name: measured[name].log_loss)
     ModelRegistry(output / "runner_up").save(models[loser], _metrics(measured[loser]))

@@ -1,7 +1,7 @@
 """The folder of input tables. A table is ``<name>.parquet`` or, failing that, ``<name>.csv``."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from copy import copy
 from functools import cached_property
 
@@ -13,14 +13,15 @@ from formbook import settings
 from formbook.folders import Folder
 from formbook.operators.features import game_features
 from formbook.operators.forecasts import usable_forecasts
-from formbook.operators.lines import typed_lines
+from formbook.operators.keys import lookup, reconcile
+from formbook.operators.lines import line_keys, lines_of_seasons, typed_lines
 from formbook.operators.quotes import usable_quotes
 from formbook.operators.schedule import distinct_games, in_seasons, played, regular_season, typed_games
 from formbook.operators.teams import typed_teams
 from formbook.operators.updates import typed_updates
-from formbook.schema import FEED_SCHEMAS, TEAM_NAMES, SchemaError, first_present, require_columns
+from formbook.schema import FEED_SCHEMAS, LINE_KEYS, TEAM_NAMES, SchemaError, first_present, require_columns
 from formbook.sources.tables import SeasonTable
-from formbook.workspace import empty_table
+from formbook.workspace import empty_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,26 +41,26 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.parquet(path)
 
 
-def first_usable(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
-    """The first of the tables that can be read and has rows."""
-    for path in paths:
-        try:
-            if Folder(spark, path).exists() and not (table := read_table(spark, path)).isEmpty():
-                return table
-            log.warning("skipping %s: it is missing or empty", path)
-        except (PySparkException, Py4JJavaError) as error:
-            if not any(condition in str(error) for condition in _UNREADABLE):
-                raise
-            log.warning("skipping %s: it cannot be read", path)
-    return None
-
-
 class Inputs:
-    """The input tables of one job. Each is opened, and its schema checked, when first used."""
+    """The input tables of one job. Each is opened, and its schema checked, when first used.
+
+    ``tables`` take the place of the folder's tables of the same names. The format of the schedule's
+    times and the order of team sources default to the session's settings.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        tables: Mapping[str, DataFrame] | None = None,
+        time_format: str | None = None,
+        team_sources: Sequence[str] | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, data_dir)
+        self.time_format = time_format or settings.time_format(spark)
+        self._team_sources = team_sources or settings.team_sources(spark)
+        self._given = tables or {}
 
     def path(self, name: str) -> str:
         """Where the named table lies; a name with a slash is a path already."""
@@ -70,6 +71,8 @@ class Inputs:
 
     def raw(self, name: str) -> DataFrame:
         """A table as the provider sends it. Feeds are read with their declared schemas."""
+        if name in self._given:
+            return self._given[name]
         path = self.path(name)
         table = read_table(self.spark, path)
         if name not in FEED_SCHEMAS:
@@ -79,15 +82,24 @@ class Inputs:
         return feed
 
     def raw_teams(self, sources: Sequence[str]) -> DataFrame:
-        """The first usable team table, or one without rows. Sources are never mixed."""
-        table = first_usable(self.spark, [self.path(name) for name in sources])
-        return empty_table(self.spark, "team string") if table is None else table
+        """The first team table that can be read and has rows, or one without rows. Sources are never mixed."""
+        for name in sources:
+            try:
+                exists = name in self._given or Folder(self.spark, self.path(name)).exists()
+                if exists and not (table := self.raw(name)).isEmpty():
+                    return table
+                log.warning("skipping %s: it is missing or empty", name)
+            except (PySparkException, Py4JJavaError) as error:
+                if not any(condition in str(error) for condition in _UNREADABLE):
+                    raise
+                log.warning("skipping %s: it cannot be read", name)
+        return empty_table(self.spark, "team string")
 
     @cached_property
     def games(self) -> DataFrame:
         """The typed schedule, repeated rows included."""
         raw = self.raw("games")
-        return typed_games(raw, keep=["spread_line"] if "spread_line" in raw.columns else [])
+        return typed_games(raw, ["spread_line"] if "spread_line" in raw.columns else [], self.time_format)
 
     def scheduled_in(self, seasons: Collection[int]) -> DataFrame:
         """The regular-season rows of some seasons, repeats included, so reading them takes no shuffle."""
@@ -106,12 +118,29 @@ class Inputs:
     @cached_property
     def lines(self) -> DataFrame:
         """The typed betting lines, repeated and conflicting rows included."""
-        return typed_lines(self.raw("betting_lines"))
+        return typed_lines(require_columns(self.raw("betting_lines"), LINE_KEYS, "the table of betting lines"))
+
+    @cached_property
+    def feature_lines(self) -> DataFrame | None:
+        """The typed lines for jobs that can do without them: none if they name no game or say nothing of it."""
+        raw = self.raw("betting_lines")
+        if "game_id" in raw.columns and not set((lines := typed_lines(raw)).columns) <= set(LINE_KEYS):
+            return lines
+        log.warning("going on without the betting lines, which cannot be joined; they have %s", raw.columns)
+        return None
 
     @cached_property
     def teams(self) -> DataFrame:
-        """The typed team details, repeated and conflicting rows included."""
-        raw = self.raw_teams(settings.team_sources(self.spark))
+        """The typed team details, by default of the main source, repeated and conflicting rows included."""
+        return self._typed_teams(self._team_sources or settings.TEAM_TABLES[:1])
+
+    @cached_property
+    def feature_teams(self) -> DataFrame:
+        """The same for the features, which by default fall back on the second source."""
+        return self._typed_teams(self._team_sources or settings.TEAM_TABLES)
+
+    def _typed_teams(self, sources: Sequence[str]) -> DataFrame:
+        raw = self.raw_teams(sources)
         if first_present(raw, TEAM_NAMES["team"]) is None:
             raise SchemaError(f"the team table needs one of the columns {TEAM_NAMES['team']}; it has {raw.columns}")
         return typed_teams(raw)
@@ -131,21 +160,43 @@ class Inputs:
         """The forecasts that state a probability, repeated rows included."""
         return usable_forecasts(self.raw("forecasts"))
 
+    def with_own_spread(self, games: DataFrame) -> DataFrame:
+        """Add the ``spread_line`` of the downloaded schedule, if it has one; the change feed never does."""
+        if "spread_line" not in self.games.columns:
+            return games
+        return lookup(games, self.games.select("game_id", "spread_line").distinct(), ["game_id"])
+
     def with_schedule(self, raw_games: DataFrame) -> "Inputs":
-        """The same inputs with another schedule, such as one that updates were merged into."""
+        """The same inputs with a schedule that updates were merged into."""
+        changed = copy(self)
+        changed.games = self.with_own_spread(typed_games(raw_games, time_format=self.time_format))
+        return changed
+
+    def reconciled(self, seasons: Collection[int] | None) -> "Inputs":
+        """The same inputs with the seasons' lines and the teams reconciled once, for a job that needs them twice."""
         changed = copy(self)
-        changed.games = typed_games(raw_games)
+        changed.feature_teams = materialize(reconcile(self.feature_teams, ["team"]))
+        if (lines := lines_of_seasons(self.feature_lines, seasons)) is not None:
+            changed.feature_lines = materialize(reconcile(lines, line_keys(lines)))
         return changed
 
-    def build_features(self, seasons: Collection[int] | None, across_seasons: bool = True) -> DataFrame:
-        """Keys, scores, label and features of the seasons' regular games, worked out from these inputs."""
-        return game_features(self.games, self.lines, self.teams, seasons, across_seasons)
+    def build_features(
+        self, seasons: Collection[int] | None, across_seasons: bool = True, only: DataFrame | None = None
+    ) -> DataFrame:
+        """Keys, scores, label and features of the seasons' regular games, or ``only`` of some, from these inputs."""
+        return game_features(self.games, self.feature_lines, self.feature_teams, seasons, across_seasons, only)
 
     def training_features(self, seasons: Collection[int] = settings.TRAINING_SEASONS) -> DataFrame:
-        """The features that models learn from and are measured on: stored ones if the session names any."""
-        if stored := settings.stored_features(self.spark):
-            return SeasonTable(Folder(self.spark, stored)).read(seasons)
-        return self.build_features(seasons)
+        """The features that models learn from and are measured on: stored ones if the session names any.
+
+        Form and rest run across seasons, so stored features fit only the very seasons they were built for.
+        """
+        if not (stored := settings.stored_features(self.spark)):
+            return self.build_features(seasons)
+        table = SeasonTable(Folder(self.spark, stored))
+        if (built := table.partitions_in(table.versions.next_number() - 1)) != sorted(seasons):
+            raise ValueError(f"{stored} holds features for the seasons {built}, not {sorted(seasons)}; store them anew")
+        return table.read(seasons)
 
     def serving_features(self, seasons: Collection[int] | None) -> DataFrame:
         """The features as predictions use them: form and rest start afresh in every season."""

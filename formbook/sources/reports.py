@@ -1,6 +1,7 @@
 """Pick reports as CSV, and metrics as JSON."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -40,10 +41,12 @@ def _write_csv(report: DataFrame, folder: Folder, sheet: str | None = None) -> N
     writer.options(**_CSV).csv(folder.path)
 
 
-def _read_csv(folder: Folder, schema: str) -> DataFrame:
+def _read_csv(folder: Folder, schema: str, names: Sequence[str] | None = None) -> DataFrame:
+    """All reports below the folder, or the named ones."""
+    paths = [folder.path] if names is None else [(folder / name).path for name in names]
     reader = folder.spark.read.schema(schema).options(**_CSV, multiLine=True, recursiveFileLookup=True)
     # No text in a report is null, so an empty field stands for empty text.
-    return reader.csv(folder.path).fillna("")
+    return reader.csv(paths).fillna("") if paths else empty_table(folder.spark, schema)
 
 
 def _publish(report: DataFrame, root: Folder, name: str, sheet: str | None = None) -> Folder:
@@ -55,10 +58,33 @@ def _publish(report: DataFrame, root: Folder, name: str, sheet: str | None = Non
     return root / name
 
 
+def _run_name(season: int, week: int, run_time: datetime) -> str:
+    return f"week_{season}_{week}_predictions_{run_time:{RUN_TIME_FORMAT}}"
+
+
 def publish_week(report: DataFrame, root: Folder, season: int, week: int, run_time: datetime) -> DataFrame:
     """Write one week's picks under a name of their own, and return the rows as written."""
-    name = f"week_{season}_{week}_predictions_{run_time:{RUN_TIME_FORMAT}}"
-    return _read_csv(_publish(report, root, name), REPORT_SCHEMA)
+    return _read_csv(_publish(report, root, _run_name(season, week, run_time)), REPORT_SCHEMA)
+
+
+def unpublished_runs(root: Folder, season: int, runs: Mapping[int, datetime]) -> dict[int, datetime]:
+    """Those of the weeks, with their run times, for which ``root`` holds no report yet."""
+    finished = set(root.names())
+    return {week: time for week, time in runs.items() if _run_name(season, week, time) not in finished}
+
+
+def publish_runs(report: DataFrame, root: Folder, season: int, runs: Mapping[int, datetime]) -> None:
+    """Write the picks of several weeks in one pass, each named as ``publish_week`` would name it."""
+    draft = root.new_draft()
+    _write_csv(report, draft, "week")
+    for week in draft.numbered(_SHEET):
+        (draft / f"{_SHEET}={week}").move_to(root / _run_name(season, week, runs[week]))
+
+
+def read_runs(root: Folder, season: int, runs: Mapping[int, datetime]) -> DataFrame:
+    """The picks in those reports of the runs that exist."""
+    wanted = {_run_name(season, week, time) for week, time in runs.items()}
+    return _read_csv(root, REPORT_SCHEMA, [name for name in root.names() if name in wanted])
 
 
 def publish_forecaster_picks(report: DataFrame, root: Folder, run_time: datetime) -> DataFrame:

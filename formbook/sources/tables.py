@@ -22,18 +22,18 @@ DELETED = "_deleted"
 class _VersionedTable:
     """A table without a declared ``schema`` takes it from its files, so it must have some to be read."""
 
-    def __init__(self, root: Folder, schema: StructType | str | None = None, by_season: bool = False):
+    def __init__(self, root: Folder, schema: StructType | str | None = None, partition_by: str | None = None):
         self.spark = root.spark
         self.versions = Versions(root)
         self.schema = as_struct_type(schema) if schema else None
-        self.by_season = by_season
+        self.partition_by = partition_by
 
     def _save(self, rows: DataFrame, folder: Folder) -> None:
         if self.schema:
             rows = rows.select(*self.schema.names)
-        if self.by_season:
-            # Rebalancing gathers a season into few files, yet spreads a large one over many tasks.
-            rows.hint("rebalance", "season").write.partitionBy("season").parquet(folder.path)
+        if self.partition_by:
+            # Rebalancing gathers a partition into few files, yet spreads a large one over many tasks.
+            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder.path)
         else:
             rows.write.parquet(folder.path)
 
@@ -52,6 +52,10 @@ class _VersionedTable:
         schema = StructType(list(self.schema)).add("version", "long")
         return reader.schema(schema).parquet(*paths).select(*schema.names) if paths else empty_table(self.spark, schema)
 
+    def partitions_in(self, version: int) -> list[int]:
+        """The partitions that one version wrote."""
+        return self.versions[version].numbered(self.partition_by)
+
     def read_versions(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with a ``version`` column."""
         return self._scan([self.versions[number] for number in numbers])
@@ -95,7 +99,7 @@ class SeasonTable(_VersionedTable):
     """Each write replaces the seasons it names and leaves the others alone."""
 
     def __init__(self, root: Folder, schema: StructType | str | None = None):
-        super().__init__(root, schema, by_season=True)
+        super().__init__(root, schema, partition_by="season")
 
     def replace(self, rows: DataFrame, seasons: Collection[int]) -> None:
         """Replace the given seasons, and any others that the rows contain."""
@@ -127,14 +131,14 @@ class KeyedTable:
         root: Folder,
         schema: StructType | str,
         keys: Sequence[str],
-        by_season: bool = False,
+        partition_by: str | None = None,
         compact_after: int = 16,
     ):
         schema = as_struct_type(schema)
         self.keys = list(keys)
         self.compact_after = compact_after
-        self.snapshots = SnapshotTable(root / "snapshots", schema, by_season)
-        self.changes = AppendTable(root / "changes", StructType(list(schema)).add(DELETED, "boolean"), by_season)
+        self.snapshots = SnapshotTable(root / "snapshots", schema, partition_by)
+        self.changes = AppendTable(root / "changes", StructType(list(schema)).add(DELETED, "boolean"), partition_by)
 
     def last_version(self) -> int | None:
         return max(self.snapshots.versions.numbers() + self.changes.versions.numbers(), default=None)

@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from formbook.folders import Folder
 from formbook.operators.keys import lookup
 from formbook.schema import FEED_CLOCKS, FEED_SCHEMAS
+from formbook.settings import shuffle_partitions
 from formbook.streaming.live_table import LiveTable
+from formbook.workspace import session_setting
 
 # A backlog is worked off in batches of about this many bytes of files.
 MAX_BATCH_BYTES = 32 * 2**30
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MESSAGES_PER_PARTITION = 100_000
-
 
 def open_feed(inbox: Folder, name: str) -> DataFrame:
     """The files that arrive anywhere below ``inbox``, as a stream with the named feed's schema."""
@@ -40,13 +39,20 @@ def distinct_messages(stream: DataFrame, message_id: str) -> DataFrame:
 
 
 def replay(
-    archives: Mapping[str, DataFrame], job: Callable[..., LiveTable], output: Folder, deliveries: int
+    archives: Mapping[str, DataFrame],
+    job: Callable[..., LiveTable],
+    output: Folder,
+    deliveries: int,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Feed archived messages to a stream in the order in which they arrived, and return its table.
 
     ``job`` is called with one stream per archive, then ``output``. Each archive is cut into about
     equal ``deliveries``, and each is processed before the next one is released. A replay into the
     same ``output`` delivers only what is still missing, after a stop or once the archives have grown.
+
+    A stream keeps its state in ``state_partitions``, by default the session's shuffle partitions. Each
+    commits files in every batch, and the first run fixes their number for all later ones.
     """
     if deliveries < 1:
         raise ValueError(f"at least one delivery is needed, not {deliveries}")
@@ -56,7 +62,9 @@ def replay(
         missing.write.partitionBy("delivery").parquet((waiting / name).path)
 
     table = job(*(open_feed(inbox / name, name) for name in archives), output)
-    query = _start_sized(table, output.spark, sum(archive.count() for archive in archives.values()))
+    spark = output.spark
+    with session_setting(spark, "spark.sql.shuffle.partitions", state_partitions or shuffle_partitions(spark)):
+        query = table.writer.start()
     try:
         for number in range(deliveries):
             query.processAllAvailable()
@@ -69,23 +77,6 @@ def replay(
     return table.read()
 
 
-def _start_sized(table: LiveTable, spark: SparkSession, messages: int) -> StreamingQuery:
-    """Start the stream with no more partitions than its messages or the cluster's cores call for.
-
-    Spark can't merge the partitions of a stateful stream, and each one commits files in every batch.
-    The stream takes a copy of the setting when it starts.
-    """
-    configured = spark.conf.get(_PARTITIONS)
-    needed = max(spark.sparkContext.defaultParallelism, messages // _MESSAGES_PER_PARTITION)
-    if needed >= int(configured):
-        return table.writer.start()
-    spark.conf.set(_PARTITIONS, needed)
-    try:
-        return table.writer.start()
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
-
-
 def _undelivered(messages: DataFrame, inbox: Folder, name: str) -> DataFrame:
     if not inbox.names():
         return messages

@@ -1,25 +1,31 @@
-"""Games and teams, kept current from the schedule's change feed."""
+"""Games and teams, kept current from the schedule's change feed.
 
-from collections.abc import Callable, Sequence
+A streaming aggregation can't take a result back. So the tables of teams merge each batch into a stored
+schedule, which tells for every changed game what it replaces, and work from those two states.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formbook.folders import Folder
-from formbook.operators.form import current_form, season_totals, with_rates
-from formbook.operators.keys import latest, lookup
-from formbook.operators.schedule import in_seasons, played, regular_season, seasons_of, timed, typed_games
+from formbook.operators.form import current_form, with_rates
+from formbook.operators.keys import key_range, latest, lookup
+from formbook.operators.schedule import played, regular_season, timed, typed_games
 from formbook.operators.sides import team_log
-from formbook.operators.updates import STATE_COLUMNS, UPDATE_ORDER, typed_updates
+from formbook.operators.updates import STATE_COLUMNS, UPDATE_ORDER, signed_states, typed_updates
 from formbook.schema import TEAM_SEASON
 from formbook.sources.schedule_store import ScheduleStore
 from formbook.sources.tables import KeyedTable
 from formbook.streaming.live_table import LiveTable, live_table, upsert_aggregates
 
-_TEAMS_CONCERNED = """stack(4,
-    season, home_team, season, away_team,
-    replaced.season, replaced.home_team, replaced.season, replaced.away_team
-) as (season, team)"""
+# Into how many folders the log of results is divided by team; it can't change once a stream has run.
+TEAM_BUCKETS = 32
+
+_TOTALS = "season int, team string, games long, wins long, points_for double, points_against double"
+_RESULTS = "bucket int, team string, game_id string, side string, game_time timestamp_ntz, win int, margin double"
 
 
 def current_games(updates: DataFrame, output: Folder) -> LiveTable:
@@ -30,42 +36,46 @@ def current_games(updates: DataFrame, output: Folder) -> LiveTable:
     return live_table(states, output, partial(upsert_aggregates, table, delete_where="removed"), table.read)
 
 
-def team_totals(updates: DataFrame, output: Folder) -> LiveTable:
-    """Each team's regular-season totals and rates, per season."""
-    return _per_team(updates, output, TEAM_SEASON, regular_season, lambda log: with_rates(season_totals(log)))
+def _signed_log(changes: DataFrame, counting: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The team log of the changed games that count, with ``sign`` 1 for new states and -1 for replaced ones."""
+    return team_log(counting(typed_games(signed_states(changes), keep=["sign"])))
 
 
-def team_form(updates: DataFrame, output: Folder) -> LiveTable:
-    """Each team's form over its last three regular-season results."""
-    return _per_team(updates, output, ["team"], lambda games: timed(played(regular_season(games))), current_form)
+def team_totals(updates: DataFrame, output: Folder) -> LiveTable:
+    """Each team's regular-season totals and rates, per season. A batch adds its signed differences to them."""
+    schedule, table = ScheduleStore(output / "schedule"), KeyedTable(output / "teams", _TOTALS, TEAM_SEASON)
+    amounts = {"games": "1L", "wins": "win", "points_for": "points_for", "points_against": "points_against"}
 
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        differences = _signed_log(schedule.merge(batch, batch_id), regular_season).selectExpr(
+            *TEAM_SEASON, *(f"sign * coalesce({amount}, 0) as {name}" for name, amount in amounts.items())
+        )
+        nearby = table.read(batch_id - 1).where(key_range(differences, *TEAM_SEASON))
+        earlier = nearby.join(differences.select(*TEAM_SEASON).distinct(), list(TEAM_SEASON), "left_semi")
+        sums = (F.sum(name).alias(name) for name in amounts)
+        table.upsert(earlier.unionByName(differences).groupBy(*TEAM_SEASON).agg(*sums), batch_id, "games = 0")
 
-def _per_team(
-    updates: DataFrame,
-    output: Folder,
-    keys: Sequence[str],
-    counting: Callable[[DataFrame], DataFrame],
-    summarize: Callable[[DataFrame], DataFrame],
-) -> LiveTable:
-    """A summary of each team's ``counting`` games.
+    return live_table(typed_updates(updates), output, store_batch, lambda: with_rates(table.read()))
 
-    A streaming aggregation can't take a result back, and a withdrawn game can bring an older one
-    back into play. So each batch is merged into a stored schedule, and the teams that it concerns,
-    before or after the change, are summarized again from there.
-    """
-    schedule = ScheduleStore(output / "schedule")
 
-    def log_as_of(version: int | None) -> DataFrame:
-        return team_log(counting(typed_games(schedule.games(version))))
+def team_form(updates: DataFrame, output: Folder, buckets: int = TEAM_BUCKETS) -> LiveTable:
+    """Each team's form over its last three regular-season results.
 
-    table = KeyedTable(output / "teams", summarize(log_as_of(None)).schema, keys)
+    A withdrawn game brings an older one back into play, so all results are kept in a log that is
+    stored by team. A batch opens only the buckets of the teams whose results it changes.
+    """
+    schedule, keys = ScheduleStore(output / "schedule"), ["bucket", "team", "game_id"]
+    results = KeyedTable(output / "results", _RESULTS, keys, partition_by="bucket")
+    table = KeyedTable(output / "teams", current_form(results.read()).schema, ["team"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = schedule.merge(batch, batch_id)
-        concerned = changes.selectExpr(_TEAMS_CONCERNED).where("team is not null").select(*keys).distinct()
-        history = in_seasons(log_as_of(batch_id), seasons_of(concerned) if "season" in keys else None)
-        fresh = summarize(lookup(history, concerned, keys, "left_semi"))
-        rows = concerned.join(fresh.selectExpr("*", "true as has_games"), list(keys), "left")
-        table.upsert(rows, batch_id, delete_where="has_games is null")
+        log = _signed_log(schedule.merge(batch, batch_id), lambda games: timed(played(regular_season(games))))
+        log = log.withColumn("bucket", F.expr(f"pmod(hash(team), {buckets:d})"))
+        results.upsert(latest(log, keys, ["sign"]), batch_id, delete_where="sign < 0")
+
+        concerned = results.changes.added_in(batch_id).select("bucket", "team").distinct()
+        history = results.read(batch_id).where(F.col("bucket").isin(results.changes.partitions_in(batch_id)))
+        fresh = current_form(lookup(history, concerned, ["team"], "left_semi"))
+        table.upsert(concerned.join(fresh, "team", "left"), batch_id, delete_where="recent_games is null")
 
     return live_table(typed_updates(updates), output, store_batch, table.read)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from formbook.folders import Folder
 from formbook.models.linear import LinearModel
 from formbook.models.newton import SIZE, sum_loss_terms, weight_vector, with_weight_vector
-from formbook.operators.keys import add_new_columns, latest
-from formbook.operators.schedule import regular_season
-from formbook.operators.updates import UPDATE_ORDER, reported_results, typed_updates
-from formbook.schema import LABEL
+from formbook.operators.schedule import played, regular_season, seasons_of
+from formbook.operators.updates import typed_updates
+from formbook.schema import FEATURE_TABLE_SCHEMA, LABEL
+from formbook.sources.inputs import Inputs
+from formbook.sources.schedule_store import ScheduleStore
 from formbook.sources.tables import AppendTable, SnapshotTable
 from formbook.streaming.live_table import LiveTable, live_table
-from formbook.workspace import small_table
+from formbook.workspace import Scratch, small_table
 
 PREDICTION_COLUMNS = ("game_id", "season", "model_version", LABEL, "saved_p_home", "p_home")
 
@@ -48,29 +49,54 @@ class OnlineModel:
         self._table.replace(small_table(self._table.spark, [row], self._table.schema), batch_id)
 
 
+class _KnownSchedule:
+    """The schedule as far as it was known after each batch.
+
+    The download may be newer than the feed, so each of its rows enters only once a message has arrived
+    that is no older than the row's last change.
+    """
+
+    def __init__(self, root: Folder, download: DataFrame):
+        self._download = download
+        self._store = ScheduleStore(root / "schedule")
+        self._clock = AppendTable(root / "clock", "received_at timestamp_ntz")
+
+    def after(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        self._clock.append(batch.selectExpr("max(received_at) as received_at"), batch_id)
+        before, now = (self._time_of(number) for number in (batch_id - 1, batch_id))
+        released = self._download.where(f"updated_at <= {now} and (updated_at <= {before}) is not true")
+        # Version 0 of the store is the first part of the download.
+        return self._store.catch_up(released, batch, batch_id + 1)
+
+    def _time_of(self, batch_id: int) -> str:
+        """SQL for the latest arrival up to a batch."""
+        moment = self._clock.read(batch_id).selectExpr("string(max(received_at))").first()[0]
+        return f"timestamp_ntz '{moment}'" if moment else "null"
+
+
 def online_predictions(
-    updates: DataFrame, output: Folder, features: DataFrame, start: LinearModel, prior_games: int = 2000
+    updates: DataFrame, output: Folder, known: Inputs, start: LinearModel, prior_games: int = 2000
 ) -> LiveTable:
     """Each game's prediction by the model as it was before the game's result arrived.
 
     ``p_home`` comes from the learning model, which had seen ``model_version`` batches by then, and
-    ``saved_p_home`` from the unchanged ``start``. A game is learned from once, in the first batch
-    that brings a result for it; games without a row in ``features`` are passed over.
+    ``saved_p_home`` from the unchanged ``start``. A game is learned from once, in the first batch after
+    which it stands as played. Its features use only the messages delivered so far, together with the
+    ``known`` lines, teams and earlier games.
     """
-    results = reported_results(regular_season(typed_updates(updates))).select("game_id", *UPDATE_ORDER, LABEL)
+    schedule = _KnownSchedule(output, known.raw("games"))
     learner = OnlineModel(output / "model", start, prior_games)
-
-    def predict(finished: DataFrame, model: LinearModel, version: int) -> DataFrame:
-        games = add_new_columns(finished.select("game_id", LABEL), features, ["game_id"], "inner")
-        baseline = start.predict(games).withColumnRenamed("p_home", "saved_p_home")
-        return model.predict(baseline).withColumn("model_version", F.lit(version))
-
-    table = AppendTable(output / "predictions", predict(results, start, 0).schema)
+    columns = f"{FEATURE_TABLE_SCHEMA}, model_version int, saved_p_home double, p_home double"
+    table = AppendTable(output / "predictions", columns)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        finished = latest(batch, ["game_id"], UPDATE_ORDER).join(table.read(batch_id - 1), "game_id", "left_anti")
-        model, _ = learner.after(batch_id - 1)
-        table.append(predict(finished, model, batch_id), batch_id)
+        current = known.with_schedule(schedule.after(batch, batch_id))
+        mentioned = played(regular_season(current.games)).join(batch.select("game_id").distinct(), "game_id")
+        with Scratch(mentioned.join(table.read(batch_id - 1), "game_id", "left_anti")) as finished:
+            features = current.build_features(seasons_of(finished), across_seasons=False, only=finished)
+            baseline = start.predict(features).withColumnRenamed("p_home", "saved_p_home")
+            model, _ = learner.after(batch_id - 1)
+            table.append(model.predict(baseline).withColumn("model_version", F.lit(batch_id)), batch_id)
         learner.learn(table.added_in(batch_id), batch_id)
 
-    return live_table(results, output, store_batch, lambda: table.read().select(*PREDICTION_COLUMNS))
+    return live_table(typed_updates(updates), output, store_batch, lambda: table.read().select(*PREDICTION_COLUMNS))

@@ -7,49 +7,46 @@ from pyspark.sql import functions as F
 
 from formbook.folders import Folder
 from formbook.models.linear import LinearModel
-from formbook.operators.keys import add_new_columns, key_range, latest, lookup
+from formbook.operators.keys import add_new_columns, key_range, latest
 from formbook.operators.lines import FAVORITE_BY_SIGN
 from formbook.operators.picks import with_pick
 from formbook.operators.quotes import QUOTE, QUOTE_ORDER, usable_quotes
 from formbook.sources.tables import KeyedTable
 from formbook.streaming.feeds import distinct_messages
 from formbook.streaming.live_table import LiveTable, live_table, upsert_aggregates
+from formbook.workspace import Scratch, empty_table
 
-# A burst ends at a longer pause than this. It is reported if it has this many quotes and if the
-# spread varies by this many points.
-BURST_PAUSE = "30 minutes"
+# A burst ends at a pause of more minutes than this. It is reported if it has this many quotes and if
+# the spread varies by this many points.
+BURST_PAUSE_MINUTES = 30
 BURST_MIN_QUOTES = 3
 BURST_MIN_RANGE = 1
 
-
-def _time_slots(quotes: DataFrame, length: str, *keys: str) -> DataFrame:
-    """A streaming summary of the distinct quotes per game, further ``keys`` and tumbling window."""
-    return (
-        distinct_messages(usable_quotes(quotes), "quote_id")
-        .groupBy("game_id", *keys, F.window("quoted_at", length))
-        .agg(
-            F.expr("count(1) as quotes"),
-            F.expr(f"min({QUOTE}) as first_quote"),
-            F.expr(f"max({QUOTE}) as last_quote"),
-            F.expr("min(spread) as min_spread"),
-            F.expr("max(spread) as max_spread"),
-            F.expr("avg(spread) as mean_spread"),
-        )
-        .selectExpr("* except (window)", "window.start as window_start")
-    )
+_SUMMARY = (
+    "count(1) as quotes",
+    f"min({QUOTE}) as first_quote",
+    f"max({QUOTE}) as last_quote",
+    "min(spread) as min_spread",
+    "max(spread) as max_spread",
+)
 
 
 def line_windows(quotes: DataFrame, output: Folder) -> LiveTable:
     """Each game's quotes hour by hour. A late quote revises its hour."""
-    hours = _time_slots(quotes, "1 hour").selectExpr(
-        "game_id",
-        "window_start",
-        "quotes",
-        "first_quote.spread as first_spread",
-        "last_quote.spread as last_spread",
-        "min_spread",
-        "max_spread",
-        "mean_spread",
+    hours = (
+        distinct_messages(usable_quotes(quotes), "quote_id")
+        .groupBy("game_id", F.window("quoted_at", "1 hour"))
+        .agg(*map(F.expr, _SUMMARY), F.expr("avg(spread) as mean_spread"))
+        .selectExpr(
+            "game_id",
+            "window.start as window_start",
+            "quotes",
+            "first_quote.spread as first_spread",
+            "last_quote.spread as last_spread",
+            "min_spread",
+            "max_spread",
+            "mean_spread",
+        )
     )
     table = KeyedTable(output / "windows", hours.schema, ["game_id", "window_start"])
     return live_table(hours, output, partial(upsert_aggregates, table), table.read)
@@ -59,50 +56,73 @@ def quote_bursts(quotes: DataFrame, output: Folder) -> LiveTable:
     """Runs of closely spaced quotes in which a game's spread swings.
 
     Spark's session windows can't revise a session once it is written, which a late quote calls for.
-    So the stream keeps slots as long as the pause, whose quotes always share a burst, and each batch
-    strings together again the slots of the games that it touched.
+    So every run is stored with a summary that can be merged. A batch sums its quotes up, over all
+    books, in slots as long as the pause, and strings those together with only the runs next to them.
     """
-    slots = _time_slots(quotes, BURST_PAUSE, "book").drop("mean_spread")
-    slot_table = KeyedTable(output / "slots", slots.schema, ["game_id", "book", "window_start"])
-    keys = ["game_id", "burst_start"]
-    table = KeyedTable(output / "bursts", _bursts(slot_table.read()).schema, keys)
+    distinct, keys = distinct_messages(usable_quotes(quotes), "quote_id"), ["game_id", "burst_start"]
+    table = KeyedTable(output / "runs", _runs(_slots(empty_table(output.spark, distinct.schema))).schema, keys)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_aggregates(slot_table, batch, batch_id)
-        touched = slot_table.upserted_in(batch_id).select("game_id")
-        nearby = key_range(touched, "game_id")
+        with Scratch(_slots(batch)) as slots:
+            stored = table.read(batch_id - 1).where(key_range(slots, "game_id"))
+            with Scratch(_next_to(slots, stored)) as neighbors:
+                merged = _runs(slots.drop("slot").unionByName(neighbors.drop("burst_start")))
+                table.upsert(merged.join(neighbors.select(*keys), keys, "full"), batch_id, "quotes is null")
+
+    return live_table(distinct, output, store_batch, lambda: _bursts(table.read()))
+
+
+def _slot_of(moment: str) -> str:
+    return f"floor(timestampdiff(minute, timestamp_ntz '0001-01-01', {moment}) / {BURST_PAUSE_MINUTES})"
+
 
-        def of_touched_games(rows: DataFrame) -> DataFrame:
-            return lookup(rows.where(nearby), touched.distinct(), ["game_id"], "left_semi")
+def _slots(quotes: DataFrame) -> DataFrame:
+    """The quotes of one slot always share a run."""
+    slotted = quotes.groupBy("game_id", F.expr(f"{_slot_of('quoted_at')} as slot"))
+    return slotted.agg(*map(F.expr, _SUMMARY), F.expr("collect_set(book) as books"))
 
-        fresh = _bursts(of_touched_games(slot_table.read(batch_id)))
-        earlier = of_touched_games(table.read(batch_id - 1)).select(*keys)
-        table.upsert(fresh.join(earlier, keys, "full"), batch_id, delete_where="quotes is null")
 
-    return live_table(slots, output, store_batch, table.read)
+def _next_to(slots: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs that reach into one of the slots, or into a slot beside one."""
+    reach = f"explode(sequence({_slot_of('burst_start')} - 1, {_slot_of('last_quote.quoted_at')} + 1)) as slot"
+    touching = runs.selectExpr("game_id", "burst_start", reach).join(slots, ["game_id", "slot"], "left_semi")
+    return runs.join(touching, ["game_id", "burst_start"], "left_semi")
 
 
-def _bursts(slots: DataFrame) -> DataFrame:
-    """However many quotes a game draws, its slots are limited by the clock, so a plain window is safe."""
+def _runs(pieces: DataFrame) -> DataFrame:
+    """Merge slots and runs. The window sees at most a few rows for each slot in which a batch quotes a game."""
     in_order = "partition by game_id order by first_quote"
     quiet_since = f"max(last_quote.quoted_at) over ({in_order} rows between unbounded preceding and 1 preceding)"
+    after_pause = f"first_quote.quoted_at > {quiet_since} + interval {BURST_PAUSE_MINUTES} minutes"
     return (
-        slots.selectExpr("*", f"first_quote.quoted_at > {quiet_since} + interval {BURST_PAUSE} as after_pause")
-        .selectExpr("*", f"count_if(after_pause) over ({in_order} rows unbounded preceding) as burst")
-        .groupBy("game_id", "burst")
+        pieces.selectExpr("*", f"{after_pause} as after_pause")
+        .selectExpr("*", f"count_if(after_pause) over ({in_order} rows unbounded preceding) as run")
+        .groupBy("game_id", "run")
         .agg(
             F.expr("min(first_quote.quoted_at) as burst_start"),
-            F.expr("max(last_quote.quoted_at) as burst_end"),
             F.expr("sum(quotes) as quotes"),
-            F.expr("count(distinct book) as books"),
-            F.expr("max(max_spread) - min(min_spread) as spread_range"),
-            F.expr("max(last_quote).spread - min(first_quote).spread as net_move"),
+            F.expr("min(first_quote) as first_quote"),
+            F.expr("max(last_quote) as last_quote"),
+            F.expr("min(min_spread) as min_spread"),
+            F.expr("max(max_spread) as max_spread"),
+            F.expr("array_distinct(flatten(collect_set(books))) as books"),
         )
-        .where(f"quotes >= {BURST_MIN_QUOTES} and spread_range >= {BURST_MIN_RANGE}")
-        .drop("burst")
+        .drop("run")
     )
 
 
+def _bursts(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr(
+        "game_id",
+        "burst_start",
+        "last_quote.quoted_at as burst_end",
+        "quotes",
+        "bigint(size(books)) as books",
+        "max_spread - min_spread as spread_range",
+        "last_quote.spread - first_quote.spread as net_move",
+    ).where(f"quotes >= {BURST_MIN_QUOTES} and spread_range >= {BURST_MIN_RANGE}")
+
+
 def rescored_games(quotes: DataFrame, output: Folder, features: DataFrame, model: LinearModel) -> LiveTable:
     """The pick for each game of the static table ``features``, at the game's latest quoted spread."""
     market = (

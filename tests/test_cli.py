@@ -2,8 +2,10 @@ from datetime import datetime
 
 import pytest
 
-from formbook import cli
+from formbook import cli, settings
+from formbook.plans import prediction
 from formbook.plans.sql import statement
+from formbook.workspace import session_setting
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -15,6 +17,8 @@ from tests.compare import assert_same_rows, run_sql
         ("update_then_predict data --run-time 2025-10-15T09:00", {"run_time": datetime(2025, 10, 15, 9)}),
         ("predict_week data --season 2024 --week 7", {"season": 2024, "week": 7}),
         ("trailing_form data --length 5 --across-seasons", {"length": 5, "across_seasons": True}),
+        ("rest_days data --time-format iso", {settings.TIME_FORMAT: "iso", settings.TEAM_SOURCES: None}),
+        ("join_teams data --team-sources a b", {settings.TEAM_SOURCES: ["a", "b"]}),
         ("load_team_info data --sources a b", {"sources": ["a", "b"]}),
     ],
 )
@@ -35,6 +39,16 @@ def test_a_result_is_shown_or_saved(spark, sample_dir, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "priors")), run_sql(statement("prior_season_stats"), sample_dir))
 
 
-def test_a_bad_option_ends_with_a_message(spark, sample_dir):
+def test_a_bad_option_ends_with_a_message(spark, sample_dir, folder):
     with pytest.raises(SystemExit, match="train_evaluate: at least one season must be held out"):
-        cli.main(["train_evaluate", sample_dir, "--held-out", "0"])
+        cli.main(["train_evaluate", sample_dir, "--held-out", "0", "--output-dir", folder.path])
+
+
+def test_two_calls_share_the_model_or_fail_clearly(spark, sample_dir, folder, tmp_path):
+    for job in ("train_evaluate", "predict_week"):
+        with pytest.raises(SystemExit, match="give --output-dir"):
+            cli.main([job, sample_dir])
+    with session_setting(spark, settings.OUTPUT_DIR, folder.path):
+        cli.main(["train_evaluate", sample_dir])
+        cli.main(["predict_week", sample_dir, "--save-as", str(tmp_path / "picks")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "picks")), prediction.train_then_predict(spark, sample_dir))

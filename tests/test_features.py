@@ -1,6 +1,6 @@
 """The features of a league that is small enough to work out on paper."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -8,11 +8,12 @@ from formbook import settings
 from formbook.operators.features import conform_features, game_features
 from formbook.operators.keys import add_new_columns, lookup
 from formbook.operators.lines import typed_lines
-from formbook.operators.schedule import typed_games, with_label
-from formbook.plans import features, loading, monitoring, schedule
+from formbook.operators.schedule import needs_calendar, typed_games, with_label
+from formbook.plans import features, loading, monitoring, schedule, training
 from formbook.plans.sql import statement
 from formbook.schema import FEATURE_GROUPS, FEATURES, SchemaError
 from formbook.sources.inputs import Inputs
+from formbook.sources.registry import service_registry
 from formbook.workspace import small_table
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import game, write_tables
@@ -153,8 +154,54 @@ def test_jobs_share_stored_features_instead_of_building_their_own(spark, odd_dir
     expected = run_sql(statement("costliest_misses"), odd_dir)
     assert_same_rows(monitoring.costliest_misses(session, only_the_model), expected)
     assert features.training_frame(session, only_the_model).count() == 0
-    with pytest.raises(FileNotFoundError, match="none of the rows"):
-        Inputs(session, odd_dir).training_features([1999])
+
+
+@pytest.mark.parametrize(("first", "last"), [(2010, 2023), (2009, 2024), (2012, 2024)])
+def test_features_stored_for_other_seasons_are_refused_and_no_model_is_saved(spark, odd_dir, folder, first, last):
+    features.store_training_features(spark, odd_dir, first_season=first, last_season=last, output_dir=folder.path)
+    session = spark.newSession()
+    session.conf.set(settings.STORED_FEATURES, (folder / "training_features").path)
+    with pytest.raises(ValueError, match=rf"holds features for the seasons \[{first}, .* {last}\], not \[2010"):
+        training.train_evaluate(session, odd_dir, output_dir=folder.path)
+    assert service_registry(folder).latest() is None
+
+
+def test_the_features_fall_back_on_the_team_directory_only_without_main_rows(spark, tmp_path):
+    directory = [("A", "town", "X", "0", "0"), ("C", "town", "X", "0", " 1.0")]
+    for teams, expected in [([], (0, 1, 111.194927)), ([("A", "name", "X", "N", 0, 0)], (0, 0, 0))]:
+        data_dir = write_tables(tmp_path / str(len(teams)), games=GAMES, teams=teams, team_directory=directory)
+        frame = features.training_frame(spark, data_dir)
+        assert by_id(frame, *FEATURE_GROUPS["geography"])["g6"] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("absent", "expected"), [("season", (-3, 1)), ("game_id", (0, 0))])
+def test_the_features_go_on_when_the_lines_lack_a_key(spark, data_dir, inputs, caplog, absent, expected):
+    poorer = Inputs(spark, data_dir, {"betting_lines": inputs.raw("betting_lines").drop(absent)})
+    assert by_id(poorer.reconciled([2023]).build_features([2023]), *FEATURE_GROUPS["market"])["g1"] == expected
+    assert ("without the betting lines" in caplog.text) == (absent == "game_id")
+
+
+@pytest.mark.parametrize(
+    ("time_format", "text", "expected"),
+    [
+        (None, "2023-09-10T17:00:00Z", None),
+        ("iso", "2023-09-10T17:00:00Z", datetime(2023, 9, 10, 17)),
+        ("iso", "2023-09-10T23:00-04:30", datetime(2023, 9, 11, 3, 30)),
+        ("iso", "2023-09-10 17:00:00.5+02", datetime(2023, 9, 10, 15, 0, 0, 500_000)),
+        ("iso", "2025-03-09T02:30:00", datetime(2025, 3, 9, 2, 30)),
+        ("iso", "2023-09-10", datetime(2023, 9, 10)),
+        ("iso", "2023-11-31T17:00:00Z", None),
+        ("iso", "TBD", None),
+        ("MM/dd/yyyy HH:mm", "03/09/2025 02:30", datetime(2025, 3, 9, 2, 30)),
+        ("MM/dd/yyyy HH:mm", "2023-09-10", None),
+    ],
+)
+def test_times_are_read_in_the_format_that_is_named(spark, data_dir, inputs, caplog, time_format, text, expected):
+    raw = inputs.raw("games").selectExpr("* except (gameday)", f"'{text}' as start_time_utc")
+    games = Inputs(spark, data_dir, {"games": raw}, time_format).games
+    assert games.first().game_time == expected
+    needs_calendar(games)
+    assert ("no game time is readable" in caplog.text) == (expected is None)
 
 
 def test_a_missing_column_is_named(inputs):

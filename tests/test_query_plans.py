@@ -5,7 +5,10 @@ import re
 import pytest
 
 from formbook.operators.keys import agreed_rows, lookup
+from formbook.operators.lines import pair_with_raw_lines
 from formbook.plans import features, league, markets, monitoring
+from formbook.ratings.graph import Graph
+from formbook.sources.inputs import Inputs
 
 
 @pytest.fixture
@@ -30,7 +33,7 @@ def session(spark):
 
 
 def test_the_feature_table_scans_each_input_once_and_stays_in_the_jvm(session, sample_dir, final_plan):
-    plan = final_plan(features.training_frame(session, sample_dir))
+    plan = final_plan(Inputs(session, sample_dir).training_features())
     scans = re.findall(r"FileScan parquet .*/(\w+)\.parquet.*PushedFilters: (.*), ReadSchema: (.*)", plan)
     assert sorted(name for name, _, _ in scans) == ["betting_lines", "games", "teams"]
     _, filters, columns = next(scan for scan in scans if scan[0] == "games")
@@ -39,6 +42,20 @@ def test_the_feature_table_scans_each_input_once_and_stays_in_the_jvm(session, s
     assert not re.search("Python|Arrow|Broadcast|Cartesian|SinglePartition", plan)
 
 
+def test_the_training_frame_reuses_the_lines_and_teams_that_it_reported_on(session, sample_dir, final_plan):
+    plan = final_plan(features.training_frame(session, sample_dir))
+    assert re.findall(r"FileScan parquet .*/(\w+)\.parquet", plan) == ["games"]
+    assert not re.search("SortAggregate|Python|Arrow|Broadcast|Cartesian|SinglePartition", plan)
+
+
+def test_a_pass_of_a_rating_shuffles_only_the_values(session, final_plan):
+    pairs = session.range(100).selectExpr("2020 as season", "string(id) as team", "string(99 - id) as opponent")
+    with Graph(pairs) as graph:
+        plan = final_plan(graph.facing(graph.teams.selectExpr("*", "1D as value")))
+    join, pairings_side = plan.split("InMemoryTableScan")[0].split("SortMergeJoin")
+    assert "Exchange" not in join + pairings_side
+
+
 def test_season_totals_do_not_read_the_dates(session, sample_dir, final_plan):
     assert "gameday" not in final_plan(league.team_season_totals(session, sample_dir))
 
@@ -51,11 +68,23 @@ def test_the_top_ten_are_limited_before_the_shuffle(session, sample_dir, final_p
     assert re.search("WindowGroupLimit.*Partial", final_plan(monitoring.costliest_misses(session, sample_dir)))
 
 
-def test_spark_splits_a_hot_key_of_a_lookup_in_freshly_aggregated_details(session, final_plan):
+@pytest.fixture
+def splitting(session):
+    """A session that takes even small partitions for skewed."""
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = session.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) as key", "sha1(string(id)) as payload")
-    details = agreed_rows(session.range(0, 60_000, 1, 8).selectExpr("id % 30000 as key", "1 as detail"), ["key"])
+    return session
+
+
+def test_spark_splits_a_game_that_holds_a_third_of_the_lines(splitting, final_plan):
+    games = splitting.range(0, 30_000, 1, 8).selectExpr("string(id) as game_id", "'A' as home_team")
+    lines = games.selectExpr("if(game_id % 3 = 0, '0', game_id) as game_id", "sha1(game_id) as team_favorite_id")
+    assert "skew=true" in final_plan(pair_with_raw_lines(games, lines))
+
+
+def test_spark_splits_a_hot_key_of_a_lookup_in_freshly_aggregated_details(splitting, final_plan):
+    facts = splitting.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) as key", "sha1(string(id)) as payload")
+    details = agreed_rows(splitting.range(0, 60_000, 1, 8).selectExpr("id % 30000 as key", "1 as detail"), ["key"])
     assert "skew=true" not in final_plan(facts.join(details, "key", "left"))
     assert "skew=true" in final_plan(lookup(facts, details, ["key"]))

@@ -36,7 +36,7 @@ def test_of_two_writers_of_one_name_the_second_fails(folder):
 
 
 def test_a_version_is_appended_only_once(folder, rows):
-    table = AppendTable(folder, SCHEMA, by_season=True)
+    table = AppendTable(folder, SCHEMA, partition_by="season")
     for version, batch in [(0, [(1, 2020, "a")]), (0, [(1, 2020, "a")]), (1, []), (2, [(2, 2021, "b")])]:
         table.append(rows(*batch), version)
     assert sorted(table.read().collect()) == [(1, 2020, "a"), (2, 2021, "b")]
@@ -54,7 +54,7 @@ def test_only_the_named_seasons_are_replaced_even_by_nothing(folder, rows):
 
 @pytest.mark.parametrize("compact_after", [2, 16])
 def test_upserts_and_deletes_with_and_without_compaction(folder, rows, compact_after):
-    table = KeyedTable(folder, SCHEMA, ["id"], by_season=True, compact_after=compact_after)
+    table = KeyedTable(folder, SCHEMA, ["id"], partition_by="season", compact_after=compact_after)
     table.initialize(rows((1, 2020, "a"), (2, 2020, "b"), (3, 2020, "c")))
     table.initialize(rows((9, 2020, "ignored")))
     table.upsert(rows((1, 2021, "moved"), (2, 2020, None)), delete_where="value is null")
