@@ -73,7 +73,9 @@ def quote_bursts(quotes: DataFrame, output: Folder) -> LiveTable:
 
 
 def _slot_of(moment: str) -> str:
-    return f"floor(timestampdiff(minute, timestamp_ntz '0001-01-01', {moment}) / {BURST_PAUSE_MINUTES})"
+    """Counted from the calendar fields, since differences of timestamps depend on the session's time zone."""
+    minutes = f"(unix_date(date({moment})) * 24L + hour({moment})) * 60 + minute({moment})"
+    return f"floor(({minutes}) / {BURST_PAUSE_MINUTES})"
 
 
 def _slots(quotes: DataFrame) -> DataFrame:
