@@ -7,7 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -17,19 +17,28 @@ from formbook.session import build_session
 from formbook.settings import OUTPUT_DIR, TEAM_SOURCES, TIME_FORMAT
 from formbook.workspace import named_output
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the public modules in ``formbook.plans``, by name."""
-    topics = (found.name for found in pkgutil.iter_modules(plans.__path__) if not found.ispkg)
-    modules = (import_module(f"{plans.__name__}.{topic}") for topic in topics if not topic.startswith("_"))
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The module's public functions of ``(spark, data_dir)``, by name."""
     return {
         name: job
-        for module in modules
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(job).parameters
     }
 
 
+def all_jobs() -> Jobs:
+    """The jobs of the public modules in ``formbook.plans``."""
+    topics = (found.name for found in pkgutil.iter_modules(plans.__path__) if not found.ispkg)
+    modules = (import_module(f"{plans.__name__}.{topic}") for topic in topics if not topic.startswith("_"))
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
 def _flag_settings(annotation: object) -> dict:
     if get_origin(annotation) is UnionType:
         (annotation,) = set(get_args(annotation)) - {NoneType}
@@ -40,11 +49,11 @@ def _flag_settings(annotation: object) -> dict:
     return {"type": datetime.fromisoformat if annotation is datetime else annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="formbook", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -64,9 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_as = options.pop("job"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("formbook").setLevel(logging.INFO)
