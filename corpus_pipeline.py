@@ -1,6 +1,9 @@
 """From raw documents to a tokenized training corpus: filter, deduplicate, decontaminate, mix and encode.
 
-Each stage takes what the one before it kept. All but the last return the columns of the documents.
+Each stage takes what the one before it kept. All but the last return the columns of the documents and
+drop any others. Texts are processed whole, a null text is one without words, nulls in the other columns
+are passed on, and an empty table stays empty. Repeated rows are judged alike by the first and third
+stage, merged by the second and fourth, and encoded again by the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -71,7 +71,8 @@ class SuffixAutomaton:
         target = self.moves[source][word]
         if self.longest[target] == self.longest[source] + 1:
             return target
-        part = self.link[target] = self._new_state(dict(self.moves[target]), self.link[target], self.longest[source] + 1)
+        part = self._new_state(dict(self.moves[target]), self.link[target], self.longest[source] + 1)
+        self.link[target] = part
         while source >= 0 and self.moves[source].get(word) == target:
             self.moves[source][word] = part
             source = self.link[source]

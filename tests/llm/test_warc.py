@@ -30,7 +30,8 @@ def gzip_members(content):
 
 
 def test_the_job_stores_each_large_payload_once(cramped, tmp_path):
-    bodies = [*ODD_TEXTS, FORGED_PAGE, "a" * 99, "a" * 100, "é" * 50] * 2 + ["hot " * 30] * 500 + ["large " * 3_000_000]
+    bodies = [*ODD_TEXTS, FORGED_PAGE, "a" * 99, "a" * 100, "é" * 50] * 2
+    bodies += ["hot " * 30] * 500 + ["large " * 3_000_000]
     urls = None, FORGED_URL, "http://example.org/"
     pages = [(number, urls[number % 3], html) for number, html in enumerate(bodies)]
     pages.append((None, None, "a" * 100))
