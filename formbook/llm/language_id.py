@@ -87,20 +87,21 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labeled: DataFrame, landmark_count: int = 128, max_order: int = 3, ridge: float = 0.01
+    labeled: DataFrame, per_language: int = 32, max_landmarks: int = 1024, max_order: int = 3, ridge: float = 0.01
 ) -> LanguageModel:
     """One-versus-rest kernel ridge regression on the whole ``text`` of every row that has a ``lang`` and a letter.
 
-    The languages share ``landmark_count`` landmarks equally, so there must be no more of them than that.
-    It also bounds the model, whose size does not depend on the corpus.
+    Each language gets ``per_language`` landmarks, or else an equal share of ``max_landmarks``. That bounds the
+    model whatever the size of the corpus, and more languages than that are refused.
     """
     examples = labeled.selectExpr("string(text) as text", "string(lang) as lang").where("lang is not null")
     language_count = examples.select("lang").distinct().count()
-    if language_count > landmark_count:
-        raise ValueError(f"{language_count} languages need more than {landmark_count} landmarks")
+    if language_count > max_landmarks:
+        raise ValueError(f"{language_count} languages need more than {max_landmarks} landmarks")
     examples = examples.where(F.col("text").rlike(r"\p{L}"))
 
-    languages, grams = _choose_landmarks(examples, landmark_count // max(language_count, 1), max_order)
+    per_language = min(per_language, max_landmarks // max(language_count, 1))
+    languages, grams = _choose_landmarks(examples, per_language, max_order)
     landmarks = Landmarks(grams, max_order)
     if not grams:
         return LanguageModel([], landmarks, np.zeros((0, 0)))

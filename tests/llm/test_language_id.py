@@ -34,7 +34,7 @@ def test_unseen_texts_of_a_rare_language_and_odd_rows(spark):
     rows = [(number, prose(rng, rng.randint(5, 60), ALPHABETS[lang]), lang) for number, lang in enumerate(languages)]
     odd = [(number, text, None) for number, text in enumerate([*ODD_TEXTS, "12 + 3 = 15"], 900)]
     labeled = texts_table(spark, [*rows[:600], *rows[:5], *odd, (None, None, "aa"), (None, "?", "dd")], ", lang string")
-    model = fit_language_model(with_clutter(labeled, "draw"), landmark_count=48)
+    model = fit_language_model(with_clutter(labeled, "draw"), max_landmarks=48)
     assert model.languages == list(ALPHABETS)
 
     found = by_id(identify_languages(with_clutter(texts_table(spark, rows + odd, ", lang string"), "score"), model))
@@ -54,7 +54,7 @@ def test_without_examples_every_language_is_undetermined(spark):
 
 def test_every_language_needs_a_landmark(spark):
     with pytest.raises(ValueError, match="3 languages"):
-        fit_language_model(texts_table(spark, [(1, "a", lang) for lang in ALPHABETS], ", lang string"), 2)
+        fit_language_model(texts_table(spark, [(1, "a", lang) for lang in ALPHABETS], ", lang string"), max_landmarks=2)
 
 
 def test_the_job_is_accurate_on_the_documents_that_it_holds_out(spark, medium_dir):
