@@ -22,7 +22,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from formbook.llm.shared_keys import KeysAndOwners, shared_keys
@@ -34,6 +34,12 @@ from formbook.workspace import Scratch, materialize
 _ROW_HASH = "xxhash64(doc_id, text)"
 _CIRCLE = ["band", "pivot"]
 
+# The most sets in a tile. Tiles that are joined along a tree can be small, which evens out the tasks.
+# Where they all meet each other, larger ones mean fewer copies.
+_SETS_IN_TREE_TILE = 96
+_SETS_IN_GRID_TILE = 1024
+_TREE_BRANCHES = 64
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -128,8 +134,8 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     with _measure(documents, similarity) as rows, Scratch(_classes(rows)) as classes:
         suspects = _suspects(documents, classes, similarity)
     with suspects as sets, _circles(sets, similarity) as circles:
-        seats = circles.withColumns({"label": F.col("set_id"), "leading": F.col("tiles")})
-        links = _meetings(seats, sets).applyInArrow(
+        seats = _tiled(circles, _capacity(similarity, _SETS_IN_GRID_TILE))
+        links = _meetings(seats, "sequence(0, tiles - 1)", sets).applyInArrow(
             _task(_Meeting.all_links, similarity), "node long, other long, n_common long, n_union long"
         )
         ids = sets.selectExpr("set_id", "first.doc_id")
@@ -216,7 +222,7 @@ def _suspects(documents: DataFrame, classes: DataFrame, similarity: Similarity)
 
 
 def _circles(sets: DataFrame, similarity: Similarity) -> Scratch:
-    """The members of every circle of two or more, each dealt to a ``tile`` of the circle's ``tiles``."""
+    """The members of every circle of two or more, with the ``count`` of its members."""
     names = ["set_id", "band", "equal", "key"]
 
     def all_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,65 +246,71 @@ def _circles(sets: DataFrame, similarity: Similarity) -> Scratch:
         .select(*_CIRCLE, "set_id")
         .distinct()
     )
-    # The comparisons in a task grow with the square of its sets, so small sets count as 256 shingles.
-    capacity = F.lit([max(1, similarity.tile_shingles // max(top, 256)) for top in similarity.band_tops])[F.col("band")]
     with Scratch(memberships) as members:
-        sizes = members.groupBy(*_CIRCLE).count().where("count > 1").withColumn("capacity", capacity)
-        tiled = lookup(members, sizes, _CIRCLE, "inner").withColumn("tiles", F.expr("ceil(count / capacity)"))
-        return Scratch(tiled.drop("count").withColumn("tile", F.expr("pmod(xxhash64(set_id, pivot), tiles)")))
+        return Scratch(lookup(members, members.groupBy(*_CIRCLE).count().where("count > 1"), _CIRCLE, "inner"))
+
+
+def _capacity(similarity: Similarity, most_sets: int) -> Column:
+    """How many sets of a ``band`` fill a tile."""
+    return F.lit([min(most_sets, similarity.tile_shingles // top or 1) for top in similarity.band_tops])[F.col("band")]
+
+
+def _tiled(circles: DataFrame, capacity: Column) -> DataFrame:
+    """Deal each member to a ``tile`` of its circle's ``tiles``, with itself as its ``label``."""
+    counted = circles.withColumn("tiles", F.ceil(F.col("count") / capacity))
+    return counted.selectExpr("*", "pmod(xxhash64(set_id, pivot), tiles) as tile", "set_id as label")
 
 
 def _linked_sets(sets: DataFrame, similarity: Similarity) -> Scratch:
     """The root of each linked set, found without comparing sets that are known to be connected.
 
-    First every tile meets only the first of its circle, which unites any large group of near copies.
+    First each tile meets only its neighbors in a tree, which unites any large group of near copies.
     Then the sets outside the largest component of a circle meet all its others.
     """
 
-    def link(seats: DataFrame) -> Scratch:
+    def link(seats: DataFrame, partners: str) -> Scratch:
         task = _task(_Meeting.spanning_links, similarity)
-        return Scratch(_meetings(seats, sets).applyInArrow(task, "node long, other long").distinct())
-
-    with (
-        _circles(sets, similarity) as circles,
-        link(circles.withColumns({"label": F.col("set_id"), "leading": F.lit(1)})) as links,
-    ):
-        roots = component_roots(links)
-        unsettled = circles.where("tiles > 2 and tile > 0")
-        if unsettled.isEmpty():
+        return Scratch(_meetings(seats, partners, sets).applyInArrow(task, "node long, other long").distinct())
+
+    children = f"sequence({_TREE_BRANCHES} * tile + 1, {_TREE_BRANCHES} * (tile + 1))"
+    in_tree = f"array((tile - 1) div {_TREE_BRANCHES}) || filter({children}, child -> child < tiles)"
+    with _circles(sets, similarity) as circles:
+        seats = _tiled(circles, _capacity(similarity, _SETS_IN_TREE_TILE))
+        with link(seats, in_tree) as links:
+            roots = component_roots(links)
+        if (unsettled := seats.where("tiles > 2")).isEmpty():
             return roots
-        with link(_outsiders_lead(unsettled, roots.rows)) as further:
+        seats = _outsiders_lead(unsettled, roots.rows, _capacity(similarity, _SETS_IN_GRID_TILE))
+        with link(seats, "sequence(0, if(tile < leading, tiles, leading) - 1)") as further:
             if further.isEmpty():
                 return roots
             with roots as known:
                 return component_roots(further.union(known))
 
 
-def _outsiders_lead(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Deal new tiles: leading ones to the members outside their circle's largest component, then the rest."""
+def _outsiders_lead(members: DataFrame, roots: DataFrame, capacity: Column) -> DataFrame:
+    """Deal new tiles: ``leading`` ones to the members outside their circle's largest component, then the rest."""
     labeled = members.join(roots.toDF("set_id", "root"), "set_id", "left").selectExpr(
-        *_CIRCLE, "set_id", "capacity", "coalesce(root, set_id) as label"
+        *_CIRCLE, "set_id", "coalesce(root, set_id) as label"
     )
-    shares = labeled.groupBy(*_CIRCLE, "capacity", "label").count()
-    layout = shares.groupBy(*_CIRCLE, "capacity").agg(
+    shares = labeled.groupBy(*_CIRCLE, "label").count()
+    layout = shares.groupBy(*_CIRCLE).agg(
         F.expr("max(struct(count, label)).label as largest"),
-        F.expr("ceil((sum(count) - max(count)) / capacity) as leading"),
-        F.expr("ceil(max(count) / capacity) as following"),
+        F.ceil(F.expr("sum(count) - max(count)") / capacity).alias("leading"),
+        F.ceil(F.max("count") / capacity).alias("following"),
     )
-    return lookup(labeled, layout.where("leading > 0").drop("capacity"), _CIRCLE, "inner").selectExpr(
+    return lookup(labeled, layout.where("leading > 0"), _CIRCLE, "inner").selectExpr(
         "*",
         "leading + following as tiles",
         "if(label = largest, leading + pmod(xxhash64(set_id), following), pmod(xxhash64(set_id), leading)) as tile",
     )
 
 
-def _meetings(seats: DataFrame, sets: DataFrame) -> GroupedData:
-    """Group the sets so that each of the ``leading`` first tiles of a circle meets every other tile once."""
-    partners = F.explode(F.expr("sequence(0, if(tile < leading, tiles, leading) - 1)"))
+def _meetings(seats: DataFrame, partners: str, sets: DataFrame) -> GroupedData:
+    """Group the sets by pair of tiles. ``partners`` is SQL for the tiles that a tile meets, which must list it too."""
     return (
         seats.join(sets.select("set_id", "shingles").hint("merge"), "set_id")
-        .withColumn("partner", partners)
-        .where("partner != tile or tiles = 1")
+        .withColumn("partner", F.explode(F.expr(f"if(tiles = 1, array(tile), array_remove({partners}, tile))")))
         .selectExpr(*_CIRCLE, "least(tile, partner) as low", "greatest(tile, partner) as high", "label", "shingles")
         .groupBy(*_CIRCLE, "low", "high")
     )

@@ -1,9 +1,11 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
+import string
 from array import array
-from functools import cached_property
-from itertools import batched, chain
+from functools import cached_property, lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,9 @@ from formbook.llm.text import Words, ranges
 # Made-up text with the kinds of words and spacing that tokenizers treat specially.
 _PROBE = " It's  a\tTEST,\n\nof 12 345\r\n(naïve) -\v- words\f. 語 'll \u0301x\n"
 
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_ALPHABETS_END = 0x530
+
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The definition in a tokenizer file, which lies in ``folder`` or else in the one that TOKENIZER_DIR names.
@@ -66,11 +71,52 @@ class TextEncoder:
         return ids, np.diff(np.cumulative_sum(lengths, include_initial=True)[words.firsts])
 
 
+class _WordEncoder:
+    """Encodes single words.
+
+    Two thirds of the library's time go into normalizing and splitting. For a plain word, a run of letters
+    with perhaps some punctuation after it, the outcome is known letter by letter, so it goes straight to
+    the tokenizer's model. A character is plain only if trials show that this gives the library's ids.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._encode_ending = lru_cache(4096)(self._encode_fully)
+        spellings = {letter: self._spell(letter) for letter in map(chr, range(_ALPHABETS_END)) if letter.isalpha()}
+        self._spellings = str.maketrans(spellings)
+
+        def passes(*trials: tuple[str, str]) -> bool:
+            return all(self._encode_plain(*trial) == self._encode_fully("".join(trial)) for trial in trials)
+
+        letters = "".join(one for one in spellings if passes((one, ""), (f"{one}a{one}{one}e{one}", "")))
+        marks = "".join(one for one in string.punctuation if passes(("a", one), ("The", one * 3)))
+        letters, marks = (f"[{re.escape(members)}]" if members else "(?!)" for members in (letters, marks))
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        may_hide_token = any(re.fullmatch(f"{letters}*{marks}*", token) for token in added)
+        self._plain = re.compile("(?!)" if may_hide_token else f"({letters}+)({marks}*)")
+
+    def encode(self, word: str) -> list[int]:
+        plain = self._plain.fullmatch(word)
+        return self._encode_plain(*plain.groups()) if plain else self._encode_fully(word)
+
+    def _encode_fully(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _encode_plain(self, letters: str, ending: str) -> list[int]:
+        return [token.id for token in self._tokenize(letters.translate(self._spellings))] + self._encode_ending(ending)
+
+    def _spell(self, letter: str) -> str:
+        """The letter as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
+
 class _WordCache:
     """A hash table from words to their ids, with linear probing, that is emptied when it gets crowded."""
 
     def __init__(self, tokenizer: Tokenizer, bits: int):
-        self._tokenizer, self._bits = tokenizer, bits
+        self._encoder, self._bits = _WordEncoder(tokenizer), bits
         self._hashes = np.zeros(1 << bits, np.uint64)
         self._spans = np.zeros((1 << bits, 2), np.int32)
         self._ids, self._filled = array("i"), 0
@@ -107,14 +153,12 @@ class _WordCache:
         return slots
 
     def _learn(self, hashes: np.ndarray, spellings: list[bytes]) -> None:
-        groups = list(batched((word.decode(errors="replace") for word in spellings), 64))
-        encodings = self._tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.concatenate(
-            [np.bincount(np.array(done.word_ids, int), minlength=len(group)) for done, group in zip(encodings, groups)]
-        )
-        spans = np.column_stack([len(self._ids) + np.cumsum(lengths) - lengths, lengths])
-        for encoding in encodings:
-            self._ids.fromlist(encoding.ids)
+        borders = [len(self._ids)]
+        for word in spellings:
+            self._ids.fromlist(self._encoder.encode(word.decode(errors="replace")))
+            borders.append(len(self._ids))
+        borders = np.array(borders)
+        spans = np.column_stack([borders[:-1], np.diff(borders)])
         self._filled += len(hashes)
         # Of the words that want the same free slot one gets it, and the others try again.
         while len(hashes):

@@ -1,7 +1,7 @@
 """Steps that several jobs have in common."""
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
@@ -17,14 +17,19 @@ from formbook.sources.inputs import Inputs
 from formbook.sources.registry import SavedModel, service_registry
 from formbook.sources.schedule_store import ScheduleStore
 from formbook.sources.tables import SnapshotTable
-from formbook.workspace import Scratch, materialize, named_output
+from formbook.workspace import Scratch, materialize, named_output, side_by_side
 
 log = logging.getLogger(__name__)
 
 
-def reconcile_and_report(inputs: Inputs, seasons: Collection[int], output: Folder) -> Inputs:
-    """Reconcile the lines and teams, store the keys whose rows disagree, and log how many there are."""
-    inputs = inputs.reconciled(seasons)
+def features_with_report(inputs: Inputs, build: Callable[[], DataFrame], output: Folder) -> DataFrame:
+    """Build features from reconciled inputs, while storing the keys that they have to ignore."""
+    features, _ = side_by_side(inputs.spark, build, lambda: _report_disagreements(inputs, output))
+    return features
+
+
+def _report_disagreements(inputs: Inputs, output: Folder) -> None:
+    """Store the line and team keys whose rows disagree, and log how many there are."""
     keys, seen = disagreements(inputs.feature_lines, inputs.feature_teams), Observation()
     folder = output / "disagreements"
     SnapshotTable(folder, keys.schema).replace(
@@ -33,7 +38,6 @@ def reconcile_and_report(inputs: Inputs, seasons: Collection[int], output: Folde
     lines, teams = seen.get["lines"], seen.get["teams"]
     if lines or teams:
         log.warning("ignoring the lines of %d games and %d teams whose rows disagree; see %s", lines, teams, folder)
-    return inputs
 
 
 def merged_schedule(inputs: Inputs, output: Folder) -> DataFrame:

@@ -10,7 +10,7 @@ from formbook.operators.keys import add_new_columns
 from formbook.operators.schedule import in_week, with_label
 from formbook.operators.sides import SIDES, join_sides
 from formbook.operators.teams import with_geography, with_team_details
-from formbook.plans._steps import lazy_holdout, reconcile_and_report, stored_holdout
+from formbook.plans._steps import features_with_report, lazy_holdout, stored_holdout
 from formbook.schema import FEATURE_GROUPS, FEATURES, GAME_KEYS, LABEL, TEAM_NAMES
 from formbook.settings import CURRENT_SEASON, CURRENT_WEEK, FIRST_SEASON, LAST_SEASON, season_range
 from formbook.sources.inputs import Inputs
@@ -147,8 +147,9 @@ def training_frame(
     form and rest start afresh each season, as they do in predictions.
     """
     seasons = season_range(first_season, last_season)
-    inputs = reconcile_and_report(Inputs(spark, data_dir), seasons, output_folder(spark, output_dir))
-    return inputs.build_features(seasons, across_seasons).selectExpr(*GAME_KEYS, LABEL, *FEATURES)
+    inputs, output = Inputs(spark, data_dir).reconciled(seasons), output_folder(spark, output_dir)
+    frame = features_with_report(inputs, lambda: inputs.build_features(seasons, across_seasons), output)
+    return frame.selectExpr(*GAME_KEYS, LABEL, *FEATURES)
 
 
 def store_training_features(

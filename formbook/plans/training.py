@@ -7,7 +7,7 @@ from formbook.models.fitting import fit_win_model
 from formbook.models.holdout import TRAIN, VALIDATION, Holdout, check_held_out_count
 from formbook.models.linear import predict_with_each
 from formbook.models.metrics import METRICS, evaluate
-from formbook.plans._steps import load_model, reconcile_and_report, stored_holdout, temporary_holdout
+from formbook.plans._steps import features_with_report, load_model, stored_holdout, temporary_holdout
 from formbook.settings import FIRST_SEASON, HELD_OUT_SEASONS, LAST_SEASON, season_range
 from formbook.sources.inputs import Inputs
 from formbook.sources.registry import ModelRegistry, SavedModel, service_registry
@@ -40,9 +40,10 @@ def train_evaluate(
     A stopped run leaves the previous model in service.
     """
     check_held_out_count(held_out)
-    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     seasons = season_range(first_season, last_season)
-    with temporary_holdout(reconcile_and_report(inputs, seasons, output).training_features(seasons), held_out) as split:
+    inputs, output = Inputs(spark, data_dir).reconciled(seasons), output_folder(spark, output_dir)
+    features = features_with_report(inputs, lambda: inputs.training_features(seasons), output)
+    with temporary_holdout(features, held_out) as split:
         _, measured = _fit_and_save(split, output)
     held = measured[VALIDATION]
     return small_table(

@@ -174,10 +174,12 @@ class Inputs:
 
     def reconciled(self, seasons: Collection[int] | None) -> "Inputs":
         """The same inputs with the seasons' lines and the teams reconciled once, for a job that needs them twice."""
-        changed = copy(self)
-        changed.feature_teams = materialize(reconcile(self.feature_teams, ["team"]))
-        if (lines := lines_of_seasons(self.feature_lines, seasons)) is not None:
-            changed.feature_lines = materialize(reconcile(lines, line_keys(lines)))
+        changed, lines = copy(self), lines_of_seasons(self.feature_lines, seasons)
+        changed.feature_lines, changed.feature_teams = side_by_side(
+            self.spark,
+            lambda: None if lines is None else materialize(reconcile(lines, line_keys(lines))),
+            lambda: materialize(reconcile(self.feature_teams, ["team"])),
+        )
         return changed
 
     def build_features(

@@ -2,11 +2,13 @@
 
 import logging
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -104,6 +106,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Scratch(frame).rows
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at once so that their small Spark jobs don't wait for each other."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def read_together(tables: Sequence[Scratch]) -> DataFrame:
     """The rows of several tables with the same columns, as one scan rather than a union of many."""
     rows = tables[0].rows

@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -31,6 +32,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts_even_when_its_cache_overflows(
     rng, encoder = random.Random(1), TextEncoder(read_tokenizer(name), cache_bits=8)
     pieces = [*"aAs't1.<| \n\r\v\f\t\x1c\x85\xa0\u0301\u2003Σİ語😀", "'ll", "<|endoftext|>"]
     texts = [*ODD_TEXTS, prose(rng, 3000), *("".join(rng.choices(pieces, k=40)) for _ in range(500))]
+    letters = [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    texts += [prose(rng, 5, letters) + "".join(rng.choices(string.punctuation, k=size % 4)) for size in range(2000)]
     for block in (texts, texts[::-1], [None]):
         ids, counts = encoder.encode(pa.array(block, pa.string()))
         assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == encoded_whole(block, name)
