@@ -21,7 +21,7 @@ from formbook.operators.teams import typed_teams
 from formbook.operators.updates import typed_updates
 from formbook.schema import FEED_SCHEMAS, LINE_KEYS, TEAM_NAMES, SchemaError, first_present, require_columns
 from formbook.sources.tables import SeasonTable
-from formbook.workspace import empty_table, materialize
+from formbook.workspace import empty_table, materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
