@@ -21,8 +21,9 @@ from formbook.sources.inputs import Inputs
 from formbook.sources.tables import store
 from formbook.workspace import materialize, output_folder
 
-# The grades that the labels amount to, from worst to best.
-JUNK, TOXIC, CLEAN = 0, 1, 2
+# The grades that the labels amount to, from worst to best. A middle grade must score between two
+# thresholds, which would keep the weights of abusive words too small to catch a text with only a few.
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 # The tokenizer of the pretraining corpus with the id that ends a document, and the lossless one for chats.
 CORPUS_TOKENIZER = "word_bpe_49k.json"
@@ -37,8 +38,8 @@ MAX_EPOCHS = 2
 
 
 def grade_model(inputs: Inputs) -> GradeModel:
-    """The ordinal model of the labeled documents. Sound text that is toxic ranks between junk and clean text."""
-    grade = f"case when quality = 0 then {JUNK} when toxic = 1 then {TOXIC} when quality > toxic then {CLEAN} end"
+    """The ordinal model of the labeled documents. Toxic text ranks below junk, however well it is written."""
+    grade = f"case when toxic = 1 then {TOXIC} when quality = 0 then {JUNK} when quality > toxic then {CLEAN} end"
     return fit_grade_model(inputs.raw("documents"), inputs.raw("labels").selectExpr("doc_id", f"{grade} as grade"))
 
 

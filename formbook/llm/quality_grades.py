@@ -17,7 +17,7 @@ from formbook.llm.text import Words, annotate, block_slices, scramble
 log = logging.getLogger(__name__)
 
 # The first bytes of a word stand for all its inflections and misspellings.
-STEM_BYTES = 5
+STEM_BYTES = (4, 5)
 
 
 def _kind_of(byte: bytes) -> bytes:
@@ -31,13 +31,19 @@ _KINDS = b"".join(_kind_of(bytes([value])) for value in range(256))
 
 
 def _features(words: Words) -> SparseRows:
-    """The words, their stems, and their shapes: how they begin and end, and whether they repeat the last one."""
-    kinds = np.frombuffer(words.data.translate(_KINDS), np.uint8)
+    """The lower-cased words, their stems, and their shapes.
+
+    A shape tells how a word begins and ends as it was written, and whether it repeats the last one.
+    """
+    kinds = np.frombuffer(b"\n".join(words.texts).translate(_KINDS), np.uint8)
     repeats = np.zeros(len(words.starts), np.uint64)
     repeats[1:] = (words.hashes[1:] == words.hashes[:-1]) & (words.owners[1:] == words.owners[:-1])
     shapes = (repeats * 256 + kinds[words.starts]) * 256 + kinds[words.ends - 1]
-    families = words.hashes, scramble(words.prefixes(STEM_BYTES)), scramble(shapes)
-    return hashed_features(words.counts, ((words.owners, hashes) for hashes in families))
+    families = [(words.owners, words.hashes), (words.owners, scramble(shapes))]
+    for size in STEM_BYTES:
+        long_enough = words.ends - words.starts >= size
+        families.append((words.owners[long_enough], scramble(words.prefixes(size)[long_enough])))
+    return hashed_features(words.counts, families)
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,7 @@ class GradeModel:
 
     def tails(self, texts: pa.Array) -> np.ndarray:
         """Per text and grade, the probability of that grade or a higher one."""
-        words = Words(texts)
+        words = Words(texts, lower=True)
         tails = np.ones((len(texts), len(self.grades)))
         tails[:, 1:] = sigmoid(_features(words).times(self.weights)[:, None] - self.thresholds)
         tails[words.counts == 0, 1:] = 0
@@ -62,7 +68,7 @@ def fit_grade_model(
     ratings: DataFrame,
     max_rows: int = 5_000,
     max_bytes: int = 24 << 20,
-    penalty: float = 0.1,
+    penalty: float = 0.01,
 ) -> GradeModel:
     """Learn from ``ratings`` (``doc_id`` and a numeric ``grade``, higher is better) of some of the documents.
 
@@ -74,7 +80,7 @@ def fit_grade_model(
     if len(grades) < 2:
         log.warning("the rated documents have fewer than two grades, so the model tells no texts apart")
     texts = sample["text"].combine_chunks()
-    blocks = [_features(Words(texts[block])) for block in block_slices(texts)]
+    blocks = [_features(Words(texts[block], lower=True)) for block in block_slices(texts)]
     weights, thresholds = fit_cumulative_link(blocks, ranks, penalty)
     return GradeModel(grades, weights.astype(np.float32), thresholds)
 

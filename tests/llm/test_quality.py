@@ -122,3 +122,23 @@ def test_the_jobs_agree_with_labels_that_they_have_not_seen(spark, medium_dir, t
         assert len(found) == len(read_rows(medium_dir, "documents"))
         judged = [row for row in unseen if not found[row.doc_id].get("base_failed")]
         assert np.mean([found[row.doc_id]["kept"] == row.quality for row in judged]) > 0.95
+
+
+def test_a_few_unseen_forms_of_an_abusive_stem_are_enough_to_reject_a_text(spark):
+    rng = random.Random(9)
+
+    def abusive(count):
+        """Made-up prose with words of the made-up insult "qxzv", each with an ending of its own."""
+        endings = ("".join(rng.choices("bcdfghjklmnp", k=6)) for _ in range(count))
+        return " ".join([prose(rng, 120), *(rng.choice(["qxzv", "Qxzv"]) + ending for ending in endings)])
+
+    writers = {
+        jobs.TOXIC: lambda: abusive(rng.randint(2, 30)),
+        jobs.JUNK: lambda: spoiled(rng, 0.4),
+        jobs.CLEAN: lambda: spoiled(rng, 0),
+    }
+    grades = rng.choices(list(writers), k=600)
+    documents = texts_table(spark, enumerate([writers[grade]() for grade in grades]))
+    model = fit_grade_model(documents, small_table(spark, enumerate(grades[:400]), "doc_id long, grade int"))
+    kept = grade_documents(documents, model, jobs.CLEAN).where("kept").collect()
+    assert {row.doc_id for row in kept} == {doc_id for doc_id, grade in enumerate(grades) if grade == jobs.CLEAN}
