@@ -5,6 +5,7 @@ which characters each token covers, and binary search finds the tokens of each t
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
@@ -103,15 +104,15 @@ class ChatCodec:
     def encode(self, turns: list[tuple[str, str]]) -> dict:
         rendered, spans = self.template.render(turns)
         encoding = self.tokenizer.encode(rendered, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
-        starts, ends = spans[[role in self.trained_roles for role, _ in turns]].T
-        ends += self.train_turn_end * len(self.template.turn_end)
-        mask = np.zeros(len(encoding), bool)
-        for first, stop in zip(np.searchsorted(token_starts, starts), np.searchsorted(token_ends, ends, "right")):
+        token_spans, mask = encoding.offsets, np.zeros(len(encoding), bool)
+        closing = self.train_turn_end * len(self.template.turn_end)
+        for start, end in spans[[role in self.trained_roles for role, _ in turns]].tolist():
+            first = bisect_left(token_spans, start, key=itemgetter(0))
+            stop = bisect_right(token_spans, end + closing, key=itemgetter(1))
             mask[first:stop] = True
         return {"n_turns": len(turns), "text": rendered, "input_ids": encoding.ids, "loss_mask": mask}
 
-    def decode(self, input_ids: list[int], loss_mask: list[bool]) -> dict:
+    def decode(self, input_ids: list[int], loss_mask: np.ndarray) -> dict:
         def spell(ids: list[int]) -> str:
             return self.tokenizer.decode(ids, skip_special_tokens=False)
 
@@ -178,10 +179,14 @@ def decode_conversations(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
     )
     layout, shared = to_arrow_schema(schema), formatted.sparkSession.sparkContext.broadcast(codec)
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            keys = batch.select(["conv_id", "part"]).to_pylist()
+            for key, ids, mask in zip(keys, batch["input_ids"], batch["loss_mask"], strict=True):
+                yield key | shared.value.decode(ids.values.to_numpy().tolist(), mask.values.to_numpy(False))
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
-        parts = (row | shared.value.decode(row["input_ids"], row["loss_mask"]) for row in rows)
-        for group in grouped_by_size(parts, itemgetter("formatted_chars")):
+        for group in grouped_by_size(parts(batches), itemgetter("formatted_chars")):
             yield pa.RecordBatch.from_pylist(group, layout)
 
     return formatted.select("conv_id", "part", "input_ids", "loss_mask").mapInArrow(decode, schema)
