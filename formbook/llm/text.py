@@ -130,11 +130,18 @@ def block_slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of a task in blocks, measured by their ``text``."""
     for batch in batches:
         for block in block_slices(batch["text"]):
             yield batch[block]
+    _release_memory()
 
 
 def grouped_by_size(items: Iterable, size_of: Callable[..., int], limit: int = BLOCK_BYTES) -> Iterator[list]:
@@ -169,6 +176,7 @@ def annotate(
         for batch in batches:
             results = (compute(*batch[block].flatten()) for block in block_slices(batch.field(0)))
             yield pa.concat_batches([pa.record_batch(result, schema=layout) for result in results]).to_struct_array()
+        _release_memory()
 
     # As a generator the function runs once, even if a later filter reads its columns.
     computed = F.arrow_udf(annotations, added)(F.struct(F.col("text").cast("string"), *extras))

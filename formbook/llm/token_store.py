@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from formbook.folders import Folder, Versions
 from formbook.llm.text import text_blocks
 from formbook.llm.tokenization import TextEncoder
-from formbook.workspace import small_table
+from formbook.workspace import session_setting, small_table
 
 _TOKENS = "shard int, offset long, doc_id long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long, shard_tokens long"
 
+# Texts go to the workers in small batches, since these also hold the tokenizer and its cache.
+_BATCH_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -85,7 +88,10 @@ class TokenStore:
                 yield pa.record_batch(columns, ["shard", "offset", "doc_id", "n_tokens", "ids"])
                 written += borders[-1]
 
-        with self._versions.publishing() as draft:
+        with (
+            session_setting(self._spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES),
+            self._versions.publishing() as draft,
+        ):
             tokens = _in_order(documents, order).mapInArrow(encode, _TOKENS)
             tokens.write.options(**layout.options()).parquet((draft / "tokens").path)
             # There is one shard for each task that wrote.

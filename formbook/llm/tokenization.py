@@ -41,10 +41,10 @@ class TextEncoder:
     """Encodes blocks of texts. Broadcast it, and each worker keeps what it has learned from task to task.
 
     Many tokenizers encode each word by itself and drop the white space between words. With those,
-    each distinct word is encoded only once, which gives the same ids several times faster.
+    a cache of encoded words, of about 25 MB by default, gives the same ids several times faster.
     """
 
-    def __init__(self, definition: str, cache_bits: int = 22):
+    def __init__(self, definition: str, cache_bits: int = 20):
         self._definition, self._cache_bits = definition, cache_bits
 
     @cached_property
