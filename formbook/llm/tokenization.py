@@ -41,10 +41,10 @@ class TextEncoder:
     """Encodes blocks of texts. Broadcast it, and each worker keeps what it has learned from task to task.
 
     Many tokenizers encode each word by itself and drop the white space between words. With those,
-    a cache of encoded words, of about 25 MB by default, gives the same ids several times faster.
+    a cache of encoded words, of about 45 MB by default, gives the same ids several times faster.
     """
 
-    def __init__(self, definition: str, cache_bits: int = 20):
+    def __init__(self, definition: str, cache_bits: int = 21):
         self._definition, self._cache_bits = definition, cache_bits
 
     @cached_property
@@ -113,43 +113,51 @@ class _WordEncoder:
 
 
 class _WordCache:
-    """A hash table from words to their ids, with linear probing, that is emptied when it gets crowded."""
+    """A hash table from words to their ids. When it gets crowded, it forgets the words that came only once."""
 
     def __init__(self, tokenizer: Tokenizer, bits: int):
         self._encoder, self._bits = _WordEncoder(tokenizer), bits
+        self._most_words, self._most_ids = 3 << bits >> 2, 4 << bits
         self._hashes = np.zeros(1 << bits, np.uint64)
         self._spans = np.zeros((1 << bits, 2), np.int32)
-        self._ids, self._filled = array("i"), 0
+        self._reused = np.zeros(1 << bits, bool)
+        self._ids, self._filled = array("H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "i"), 0
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each word has."""
         step = len(self._hashes) // 8
         parts = [self._encode_part(words, start, start + step) for start in range(0, len(words.starts) + 1, step)]
         ids, lengths = zip(*parts)
-        return np.concatenate(ids), np.concatenate(lengths)
+        return np.concatenate(ids, dtype=np.int32), np.concatenate(lengths)
 
     def _encode_part(self, words: Words, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        if self._filled > len(self._hashes) // 2 or len(self._ids) > 4 * len(self._hashes):
-            self._hashes[:], self._ids, self._filled = 0, array("i"), 0
+        if self._filled > self._most_words or len(self._ids) > self._most_ids:
+            self._make_room()
         # Zero marks a free slot.
         hashes = words.hashes[start:stop] | np.uint64(1)
         slots = self._slots(hashes)
-        missing = np.flatnonzero(self._hashes[slots] == 0)
-        if len(missing):
+        self._reused[slots] = known = self._hashes[slots] != 0
+        if len(missing := np.flatnonzero(~known)):
             new, firsts = np.unique(hashes[missing], return_index=True)
             self._learn(new, words.spell(start + missing[firsts]))
             slots[missing] = self._slots(hashes[missing])
+        return self._ids_in(slots)
+
+    def _ids_in(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, lengths = self._spans.take(slots, axis=0).T
-        return np.frombuffer(self._ids, np.int32)[ranges(starts, lengths)], lengths
+        return np.frombuffer(self._ids, self._ids.typecode)[ranges(starts, lengths)], lengths
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        """The slot that holds each hash, or else the free one that it would get."""
+        """The slot that holds each hash, or else the free one that it would get.
+
+        The high bits pick the first slot and the low bits the stride, which is odd and so reaches all slots.
+        """
         slots = (hashes >> np.uint64(64 - self._bits)).view(np.int64)
         searching = np.flatnonzero(self._hashes[slots] != hashes)
         while len(searching):
             found = self._hashes[slots[searching]]
             searching = searching[(found != 0) & (found != hashes[searching])]
-            slots[searching] = (slots[searching] + 1) % len(self._hashes)
+            slots[searching] = (slots[searching] + hashes[searching].view(np.int64)) % len(self._hashes)
         return slots
 
     def _learn(self, hashes: np.ndarray, spellings: list[bytes]) -> None:
@@ -157,7 +165,19 @@ class _WordCache:
         for word in spellings:
             self._ids.fromlist(self._encoder.encode(word.decode(errors="replace")))
             borders.append(len(self._ids))
-        borders = np.array(borders)
+        self._place(hashes, np.array(borders))
+
+    def _make_room(self) -> None:
+        """Keep the words that were asked for again since the last time, as far as they fit into half of the room."""
+        kept = np.flatnonzero(self._reused)[: self._most_words // 2]
+        kept = kept[np.cumsum(self._spans[kept, 1]) <= self._most_ids // 2]
+        hashes, (ids, lengths) = self._hashes[kept], self._ids_in(kept)
+        self._hashes[:], self._reused[:], self._filled = 0, False, 0
+        self._ids = array(self._ids.typecode, ids.tobytes())
+        self._place(hashes, np.cumulative_sum(lengths, include_initial=True))
+
+    def _place(self, hashes: np.ndarray, borders: np.ndarray) -> None:
+        """Enter new words, whose ids lie between these borders."""
         spans = np.column_stack([borders[:-1], np.diff(borders)])
         self._filled += len(hashes)
         # Of the words that want the same free slot one gets it, and the others try again.
