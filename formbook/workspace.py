@@ -80,11 +80,11 @@ class Scratch:
     away with ``discard``, at the end of a ``with`` block, or when Spark exits.
     """
 
-    def __init__(self, frame: DataFrame, compression: str = "snappy"):
+    def __init__(self, frame: DataFrame, compression: str = "snappy", partition_by: str | None = None):
         spark = frame.sparkSession
         self.folder = folder = shared_folder(spark) / f"scratch-{uuid4().hex}"
         with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
-            frame.write.parquet(folder.path, compression=compression)
+            frame.write.parquet(folder.path, partitionBy=partition_by, compression=compression)
         self._files, self._path = folder.hadoop()
         self._files.deleteOnExit(self._path)
         self.rows = spark.read.schema(frame.schema).parquet(folder.path)
