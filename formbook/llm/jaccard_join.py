@@ -12,6 +12,8 @@ can only lower them. No step loses a link:
 2. Each remaining set keeps its rarest segments, just enough to have one in common with every partner.
 3. It joins the circle of the first set that has each of them, so partners meet in a few circles.
 4. Tasks compare a circle's sketches tile by tile, and verify the close ones on the shingles.
+5. Texts of one template can fill a circle without being similar enough. If many sets of a circle stay apart,
+   their sketches are cut as finely as can be, into single bits, and steps 2 to 4 are repeated with those.
 """
 
 from bisect import bisect_left
@@ -40,6 +42,14 @@ _SETS_IN_TREE_TILE = 96
 _SETS_IN_GRID_TILE = 1024
 _TREE_BRANCHES = 64
 
+# Two members of a circle need not be compared if they share one of these traits: being in its largest component,
+# or being a guest. A set is a guest where it has no key that is rare enough to link it to a set of its size or more.
+_CONNECTED, _GUEST = 1, 2
+_KINDS = range(4)
+
+# The keys of a set in a band, how many of them any partner shares, and how many one that is no smaller.
+_Cut = Callable[[np.ndarray, int], tuple[np.ndarray, int, int]]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -102,12 +112,21 @@ class Similarity:
         np.bitwise_xor.at(segments, places, np.uint64(1) << (shingles & np.uint64(63)) if folded else shingles)
         return segments
 
+    def by_segment(self, shingles: np.ndarray, band: int) -> tuple[np.ndarray, int, int]:
+        equal = self.equal_segments(len(shingles), band)
+        return _segment_keys(self.parities(shingles, band), band), equal, equal
+
+    def by_bit(self, shingles: np.ndarray, band: int) -> tuple[np.ndarray, int, int]:
+        share = len(shingles) * self.percent
+        return shingles + np.uint64(band), -(-share // 100), -(-2 * share // (100 + self.percent))
+
 
 def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and as ``component_id`` the least id that a chain of links reaches.
 
     Repeated rows and rows that share an id are judged by their texts like any others. Null ids come last,
-    so only a component without any other id is null. Other columns are ignored.
+    so only a component without any other id is null. Other columns are ignored, texts of any length are
+    compared whole, and an empty table stays empty.
     """
     first = "coalesce(first.doc_id, doc_id) as component_id"
     return _with_first_rows(documents, similarity).selectExpr("doc_id", "n_shingles", first)
@@ -117,6 +136,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One row of each component, with all its columns: that with the least ``doc_id``, ties by hash.
 
     Rows without words all stay, but like all others only once if they are equal in id and text.
+    An empty table stays empty.
     """
     firsts = _with_first_rows(documents, similarity).where("first is null or first.row_hash = row_hash")
     identity = F.expr(f"struct({_ROW_HASH} as row_hash, doc_id) as identity")
@@ -133,7 +153,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """
     with _measure(documents, similarity) as rows, Scratch(_classes(rows)) as classes:
         suspects = _suspects(documents, classes, similarity)
-    with suspects as sets, _circles(sets, similarity) as circles:
+    with suspects as sets, _circles(_in_all_bands(sets, similarity), similarity.by_segment) as circles:
         seats = _tiled(circles, _capacity(similarity, _SETS_IN_GRID_TILE))
         links = _meetings(seats, "sequence(0, tiles - 1)", sets).applyInArrow(
             _task(_Meeting.all_links, similarity), "node long, other long, n_common long, n_union long"
@@ -198,14 +218,14 @@ def _classes(rows: DataFrame) -> DataFrame:
 def _suspects(documents: DataFrame, classes: DataFrame, similarity: Similarity) -> Scratch:
     """The sets that share enough segments with others to have a partner, numbered and with their shingles."""
 
-    def filled_segments(block: pa.RecordBatch) -> KeysAndOwners:
+    def filled_segments(block: pa.RecordBatch) -> Iterator[KeysAndOwners]:
         keys, owners = [np.zeros(0, np.uint64)], [0]
         for shingles in similarity.shingles(block["text"]):
             for band in similarity.bands(len(shingles)):
                 segments = similarity.parities(shingles, band)
                 keys.append(_segment_keys(segments, band)[segments != 0])
                 owners.append(_sketch_id(shingles, band))
-        return np.concatenate(keys), np.repeat(owners, [len(own) for own in keys])
+        yield np.concatenate(keys), np.repeat(owners, [len(own) for own in keys])
 
     def pack(texts: pa.Array) -> dict:
         sets = similarity.shingles(texts)
@@ -221,30 +241,43 @@ def _suspects(documents: DataFrame, classes: DataFrame, similarity: Similarity)
         return Scratch(sets.selectExpr("monotonically_increasing_id() as set_id", "fingerprint", "first", "shingles"))
 
 
-def _circles(sets: DataFrame, similarity: Similarity) -> Scratch:
-    """The members of every circle of two or more, with the ``count`` of its members."""
-    names = ["set_id", "band", "equal", "key"]
+def _in_all_bands(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets with the ``bands`` of ``Similarity.bands``."""
+
+    def band_of(size: Column) -> Column:
+        return F.size(F.filter(F.lit(similarity.band_tops), lambda top: top < size))
+
+    smallest_partner = F.expr(f"(length(shingles) div 8 * {similarity.percent} + 99) div 100")
+    return sets.withColumn("bands", F.sequence(band_of(smallest_partner), band_of(F.length("shingles") / 8)))
+
 
-    def all_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _circles(sets: DataFrame, cut: _Cut) -> Scratch:
+    """The members of every circle of two or more in the sets' ``bands``, with the ``count`` of its members."""
+    names = ["set_id", "band", "equal", "equal_to_larger", "key"]
+
+    def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sketches, keys = [], []
-            for set_id, shingles in zip(block["set_id"].to_pylist(), _unpack(block["text"])):
-                for band in similarity.bands(len(shingles)):
-                    sketches.append((set_id, band, similarity.equal_segments(len(shingles), band)))
-                    keys.append(_segment_keys(similarity.parities(shingles, band), band).view(np.int64))
+            for row, shingles in zip(block.drop_columns("text").to_pylist(), _unpack(block["text"])):
+                for band in row["bands"]:
+                    own, *needs = cut(shingles, band)
+                    sketches.append((row["set_id"], band, *needs))
+                    keys.append(own.view(np.int64))
             columns = np.repeat(np.transpose(sketches), [len(own) for own in keys], axis=1)
             yield pa.record_batch([*columns, np.concatenate(keys)], names)
 
-    segments = sets.selectExpr("set_id", "shingles as text").mapInArrow(all_segments, f"{' long, '.join(names)} long")
-    holders = segments.groupBy("key").agg(F.expr("count(1) as holders"), F.expr("min(set_id) as pivot"))
-    # Of the segments that two partners share, the rarest is not among the commonest ``equal - 1`` of either.
-    commonness = F.row_number().over(Window.partitionBy("set_id", "band").orderBy(F.desc("holders"), "key"))
+    keys = sets.selectExpr("set_id", "bands", "shingles as text").mapInArrow(all_keys, f"{' long, '.join(names)} long")
+    holders = keys.groupBy("key").agg(F.expr("count(1) as holders"), F.expr("min(set_id) as pivot"))
+    # Of the keys that two partners share, the rarest is not among the commonest ``equal - 1`` of either.
+    # That holds in any order, so among keys that are about as rare, those of few pivots are preferred.
+    order = F.floor(F.log2("holders")).desc(), F.desc("pivot"), "key"
+    commonness = F.row_number().over(Window.partitionBy("set_id", "band").orderBy(*order))
     memberships = (
-        lookup(segments, holders.where("holders > 1").hint("merge"), ["key"], "inner")
+        lookup(keys, holders.where("holders > 1").hint("merge"), ["key"], "inner")
         .withColumn("commonness", commonness)
         .where("commonness >= equal")
-        .select(*_CIRCLE, "set_id")
-        .distinct()
+        .groupBy(*_CIRCLE, "set_id")
+        .agg(F.expr("bool_and(commonness < equal_to_larger) as guest"))
     )
     with Scratch(memberships) as members:
         return Scratch(lookup(members, members.groupBy(*_CIRCLE).count().where("count > 1"), _CIRCLE, "inner"))
@@ -265,53 +298,78 @@ def _linked_sets(sets: DataFrame, similarity: Similarity) -> Scratch:
     """The root of each linked set, found without comparing sets that are known to be connected.
 
     First each tile meets only its neighbors in a tree, which unites any large group of near copies.
-    Then the sets outside the largest component of a circle meet all its others.
+    Then all tiles meet, but for those whose members share a trait.
     """
 
-    def link(seats: DataFrame, partners: str) -> Scratch:
-        task = _task(_Meeting.spanning_links, similarity)
-        return Scratch(_meetings(seats, partners, sets).applyInArrow(task, "node long, other long").distinct())
+    def link(seats: DataFrame, partners: str, method: Callable[["_Meeting"], pa.Table]) -> Scratch:
+        links = _meetings(seats, partners, sets).applyInArrow(_task(method, similarity), "node long, other long")
+        return Scratch(links.distinct())
 
     children = f"sequence({_TREE_BRANCHES} * tile + 1, {_TREE_BRANCHES} * (tile + 1))"
-    in_tree = f"array((tile - 1) div {_TREE_BRANCHES}) || filter({children}, child -> child < tiles)"
-    with _circles(sets, similarity) as circles:
+    neighbors = f"array((tile - 1) div {_TREE_BRANCHES}) || filter({children}, child -> child < tiles)"
+    in_tree = f"if(tiles = 1, array(tile), array_remove({neighbors}, tile))"
+    of_kind = f"sequence(other, {len(_KINDS)} * number - 1, {len(_KINDS)})"
+    in_grid = f"flatten(transform(tiles, (number, other) -> if(number > 0 and kind & other = 0, {of_kind}, array())))"
+    with _circles(_in_all_bands(sets, similarity), similarity.by_segment) as circles:
         seats = _tiled(circles, _capacity(similarity, _SETS_IN_TREE_TILE))
-        with link(seats, in_tree) as links:
+        with link(seats, in_tree, _Meeting.links_among_all) as links:
             roots = component_roots(links)
         if (unsettled := seats.where("tiles > 2")).isEmpty():
             return roots
-        seats = _outsiders_lead(unsettled, roots.rows, _capacity(similarity, _SETS_IN_GRID_TILE))
-        with link(seats, "sequence(0, if(tile < leading, tiles, leading) - 1)") as further:
+        with (
+            _uncrowded_grid(unsettled, sets, roots.rows, similarity) as seats,
+            link(seats, in_grid, _Meeting.links_across) as further,
+        ):
             if further.isEmpty():
                 return roots
             with roots as known:
                 return component_roots(further.union(known))
 
 
-def _outsiders_lead(members: DataFrame, roots: DataFrame, capacity: Column) -> DataFrame:
-    """Deal new tiles: ``leading`` ones to the members outside their circle's largest component, then the rest."""
+def _uncrowded_grid(members: DataFrame, sets: DataFrame, roots: DataFrame, similarity: Similarity) -> Scratch:
+    """Seats in a grid. A circle with more than one tile outside its largest component gives way to circles by bit."""
+    capacity = _capacity(similarity, _SETS_IN_GRID_TILE)
+    grid = Scratch(_grid(members, roots, capacity))
+    if (crowded := grid.rows.where("tiles[0] > 1")).isEmpty():
+        return grid
+    recut = sets.join(crowded.groupBy("set_id").agg(F.collect_set("band").alias("bands")), "set_id")
+    with grid as seats, _circles(recut, similarity.by_bit) as circles:
+        # Negative pivots keep the new circles apart from the remaining ones.
+        finer = _grid(circles.withColumn("pivot", -1 - F.col("pivot")), roots, capacity)
+        return Scratch(seats.where("tiles[0] <= 1").unionByName(finer))
+
+
+def _grid(members: DataFrame, roots: DataFrame, capacity: Column) -> DataFrame:
+    """Deal each member to a ``tile`` of its ``kind``, the sum of its traits; ``tiles`` has their number by kind."""
     labeled = members.join(roots.toDF("set_id", "root"), "set_id", "left").selectExpr(
-        *_CIRCLE, "set_id", "coalesce(root, set_id) as label"
-    )
-    shares = labeled.groupBy(*_CIRCLE, "label").count()
-    layout = shares.groupBy(*_CIRCLE).agg(
-        F.expr("max(struct(count, label)).label as largest"),
-        F.ceil(F.expr("sum(count) - max(count)") / capacity).alias("leading"),
-        F.ceil(F.max("count") / capacity).alias("following"),
+        *_CIRCLE, "set_id", "guest", "coalesce(root, set_id) as label"
     )
-    return lookup(labeled, layout.where("leading > 0"), _CIRCLE, "inner").selectExpr(
-        "*",
-        "leading + following as tiles",
-        "if(label = largest, leading + pmod(xxhash64(set_id), following), pmod(xxhash64(set_id), leading)) as tile",
+    shares = labeled.groupBy(*_CIRCLE, "label").agg(F.expr("count(1) as size"), F.expr("count_if(guest) as guests"))
+    totals = "max(struct(size, label, guests)) as largest", "sum(size) as size", "sum(guests) as guests"
+    sizes = {
+        0: "size - guests - (largest.size - largest.guests)",
+        _CONNECTED: "largest.size - largest.guests",
+        _GUEST: "guests - largest.guests",
+        _CONNECTED + _GUEST: "largest.guests",
+    }
+    layout = (
+        shares.groupBy(*_CIRCLE)
+        .agg(*map(F.expr, totals))
+        .where("size > largest.size and size > guests")
+        .withColumn("tiles", F.array(*(F.ceil(F.expr(sizes[kind]) / capacity) for kind in _KINDS)))
     )
+    kind = F.expr(f"if(label = largest.label, {_CONNECTED}, 0) + if(guest, {_GUEST}, 0)")
+    tile = f"kind + {len(_KINDS)} * pmod(xxhash64(set_id), tiles[kind]) as tile"
+    seated = lookup(labeled, layout, _CIRCLE, "inner").withColumn("kind", kind)
+    return seated.selectExpr(*_CIRCLE, "set_id", "label", "kind", "tiles", tile)
 
 
 def _meetings(seats: DataFrame, partners: str, sets: DataFrame) -> GroupedData:
     """Group the sets by pair of tiles. ``partners`` is SQL for the tiles that a tile meets, which must list it too."""
     return (
         seats.join(sets.select("set_id", "shingles").hint("merge"), "set_id")
-        .withColumn("partner", F.explode(F.expr(f"if(tiles = 1, array(tile), array_remove({partners}, tile))")))
-        .selectExpr(*_CIRCLE, "least(tile, partner) as low", "greatest(tile, partner) as high", "label", "shingles")
+        .selectExpr(*_CIRCLE, "tile", "label", "shingles", f"explode({partners}) as partner")
+        .selectExpr("* except (partner)", "least(tile, partner) as low", "greatest(tile, partner) as high")
         .groupBy(*_CIRCLE, "low", "high")
     )
 
@@ -325,12 +383,13 @@ def _task(method: Callable[["_Meeting"], pa.Table], similarity: Similarity) -> C
 
 
 class _Meeting:
-    """The sets of two tiles. Sets with the same label are known to be connected."""
+    """The sets of two tiles, or of one that meets itself. Sets with the same label are known to be connected."""
 
     def __init__(self, seats: pa.Table, similarity: Similarity):
         seats, band = seats.sort_by("label"), seats["band"][0].as_py()
         self._percent = similarity.percent
         self._labels = seats["label"].to_numpy()
+        self._in_low, self._in_high = (seats["tile"].to_numpy() == seats[end].to_numpy() for end in ("low", "high"))
         self._sets = _unpack(seats["shingles"])
         self._sizes = np.array([len(shingles) for shingles in self._sets])
         self._sketches = np.stack([similarity.parities(shingles, band, folded=True) for shingles in self._sets])
@@ -348,13 +407,24 @@ class _Meeting:
         union = self._sizes[one] + self._sizes[other] - common
         return (common, union) if 100 * common >= self._percent * union else None
 
-    def spanning_links(self) -> pa.Table:
+    def _opposite(self, one: int) -> np.ndarray:
+        """The later sets of the other tile."""
+        return one + 1 + np.flatnonzero((self._in_high if self._in_low[one] else self._in_low)[one + 1 :])
+
+    def links_among_all(self) -> pa.Table:
+        return self._spanning_links(lambda one: np.arange(one + 1, len(self._sets)))
+
+    def links_across(self) -> pa.Table:
+        return self._spanning_links(self._opposite)
+
+    def _spanning_links(self, partners: Callable[[int], np.ndarray]) -> pa.Table:
         """A link from each label to the least one that it is connected with here."""
         roots = self._labels.copy()
         for one in range(len(roots)):
-            if len(apart := one + np.flatnonzero(roots[one:] != roots[one])) == 0:
+            if np.all(roots[one:] == roots[one]):
                 break
-            for other in self._close_to(one, apart):
+            others = partners(one)
+            for other in self._close_to(one, others[roots[others] != roots[one]]):
                 if roots[one] != roots[other] and self._overlap(one, other):
                     roots[roots == max(roots[one], roots[other])] = min(roots[one], roots[other])
         moved = roots != self._labels
@@ -364,7 +434,7 @@ class _Meeting:
         links = [
             (self._labels[one], self._labels[other], *overlap)
             for one in range(len(self._sets))
-            for other in self._close_to(one, np.arange(one + 1, len(self._sets)))
+            for other in self._close_to(one, self._opposite(one))
             if (overlap := self._overlap(one, other))
         ]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 4).T), ["node", "other", "n_common", "n_union"])

@@ -16,23 +16,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.shared_keys import KeysAndOwners, shared_keys, short_keys
-from formbook.llm.text import HASH_BASE, WORD_PATTERN, Words, columns_except, ranges, scramble, text_blocks
+from formbook.llm.shared_keys import KEYS_AT_ONCE, KeysAndOwners, shared_keys, short_keys
+from formbook.llm.text import (
+    HASH_BASE,
+    WORD_PATTERN,
+    Words,
+    columns_except,
+    ranges,
+    scramble,
+    slices_by_size,
+    text_blocks,
+)
 from formbook.operators.keys import lookup
 from formbook.workspace import Scratch, materialize
 
 _INVERSE_BASE = pow(int(HASH_BASE), -1, 1 << 64)
 
+_Variants = tuple[np.ndarray, np.ndarray, list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class _Neighborhood:
     """Which variants a line has."""
 
     max_edits: int
-    min_words: int
 
-    def variants(self, lines: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """For 0, 1, ... deletions: each variant's key, its line, and where in the variant each word is missing.
+    def variants(self, lines: pa.Array) -> Iterator[_Variants]:
+        """In parts of bounded size: each variant's key, its line, and where in the variant each word is missing.
 
         The key is a polynomial in the words' hashes, so it follows from prefix sums in constant time.
         """
@@ -42,24 +52,24 @@ class _Neighborhood:
         powers = np.cumprod(np.full(words.counts.max(initial=0), HASH_BASE))
         sums = np.cumulative_sum(words.hashes * powers[places], include_initial=True)
 
-        # The keys of short lines are set apart, or they would match the variants of longer ones.
-        short = words.counts < self.min_words
-        yield scramble(sums[ends] - sums[starts] + short), np.arange(len(starts)), []
-
-        line = np.flatnonzero(~short)
-        head, resume, gaps, shift = np.zeros(len(line), np.uint64), starts[line], [], np.uint64(1)
-        for deletions in range(1, self.max_edits + 1):
-            choices = ends[line] - resume
-            deleted = ranges(resume, choices)
-            line, head, *gaps = (np.repeat(column, choices) for column in (line, head - sums[resume] * shift, *gaps))
-            head += sums[deleted] * shift
-            resume, gaps = deleted + 1, [*gaps, places[deleted] - (deletions - 1)]
-            shift = np.uint64(pow(_INVERSE_BASE, deletions, 1 << 64))
-            yield scramble(head + (sums[ends][line] - sums[resume]) * shift), line, gaps
-
-    def keys(self, lines: pa.RecordBatch) -> KeysAndOwners:
-        keys, line, _ = zip(*self.variants(lines["text"]))
-        return np.concatenate(keys), lines["line_id"].to_numpy()[np.concatenate(line)]
+        def descend(line: np.ndarray, head: np.ndarray, resume: np.ndarray, *gaps: np.ndarray) -> Iterator[_Variants]:
+            """The variants that are whole from word ``resume`` on, and all that lack further words there."""
+            shift = np.uint64(pow(_INVERSE_BASE, len(gaps), 1 << 64))
+            head = head - sums[resume] * shift
+            yield scramble(head + sums[ends][line] * shift), line, list(gaps)
+            if len(gaps) < self.max_edits:
+                choices = ends[line] - resume
+                for part in slices_by_size(choices, KEYS_AT_ONCE, KEYS_AT_ONCE):
+                    deleted = ranges(resume[part], choices[part])
+                    owner, before, *earlier = (np.repeat(own[part], choices[part]) for own in (line, head, *gaps))
+                    gap = places[deleted] - len(gaps)
+                    yield from descend(owner, before + sums[deleted] * shift, deleted + 1, *earlier, gap)
+
+        return descend(np.arange(len(starts)), np.zeros(len(starts), np.uint64), starts)
+
+    def keys(self, lines: pa.RecordBatch) -> Iterator[KeysAndOwners]:
+        line_ids = lines["line_id"].to_numpy()
+        return ((keys, line_ids[line]) for keys, line, _ in self.variants(lines["text"]))
 
     def patterns(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shared variant with every choice of the gaps that stand for a substituted word.
@@ -92,19 +102,19 @@ def within_edits(first: Sequence, second: Sequence, edits: int) -> bool:
     )
 
 
-def deduplicate_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
+def deduplicate_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     """Remove from ``text`` every line within ``max_edits`` word edits of an earlier one, whether or not that stays.
 
     Lines end at ``\\n``, words at ASCII white space, and earlier means by ``doc_id`` (null last) and then
-    by line number. A line of fewer than ``min_words`` words only matches the very same words, since
-    short lines are all a few edits apart. Lines without words stay. A line of n words has about
-    n ** max_edits variants.
+    by line number. The rule is the same for every line with a word, so of those with at most ``max_edits``
+    words only the first stays. Lines without words stay and match nothing. A line of n words has about
+    n ** max_edits variants, of which a task holds a bounded number at a time.
 
     Every row is returned, with ``n_lines`` and ``n_removed`` added or replaced. A null text stays null
     and has no lines. Rows equal in id and text are one document and fare alike; different texts under
-    one id are ordered by their hash.
+    one id are ordered by their hash. An empty table stays empty.
     """
-    neighborhood = _Neighborhood(max_edits, min_words)
+    neighborhood = _Neighborhood(max_edits)
     with Scratch(_distinct_lines(documents), "zstd") as lines, _near_repeats(lines, neighborhood) as repeats:
         survivors = lines.join(repeats.hint("merge"), "line_id", "left_anti")
         by_document = survivors.groupBy("place.doc_id", "place.text_hash")

@@ -4,7 +4,7 @@ As rows, such keys would take several times the corpus to shuffle. Here each tas
 bucket into compressed blocks of about five bytes a key, and each bucket is joined by one sort.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +27,31 @@ def short_keys(keys: np.ndarray) -> np.ndarray:
     return keys.astype(np.uint32).view(np.int32)
 
 
-def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], KeysAndOwners], expected: int) -> DataFrame:
-    """The ``owner`` and ``short_key`` of every key that another owner has too.
+def shared_keys(
+    rows: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], Iterable[KeysAndOwners]],
+    expected: int,
+    within_owners: bool = False,
+) -> DataFrame:
+    """The ``owner`` and ``short_key`` of every key that another owner has too, or ``within_owners`` the same again.
 
-    ``keys_of`` gives the well-mixed keys (uint64) of a block of ``rows`` and their owners (int64), about
-    ``expected`` in all. No shared key is missed, but one may be listed twice, and one in some
+    ``keys_of`` gives the well-mixed keys (uint64) of a block of ``rows`` and their owners (int64) in parts,
+    about ``expected`` in all. No shared key is missed, but one may be listed twice, and one in some
     thousands of the others is listed by chance. For a repeated task to pack the same blocks, ``rows``
     must come in a repeatable order, as those of a stored table do.
     """
     buckets = max(settings.shuffle_partitions(rows.sparkSession), expected // KEYS_AT_ONCE)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in grouped_by_size(map(keys_of, text_blocks(batches)), lambda block: len(block[0]), KEYS_AT_ONCE):
+        parts = (part for block in text_blocks(batches) for part in keys_of(block))
+        for chunk in grouped_by_size(parts, lambda part: len(part[0]), KEYS_AT_ONCE):
             keys, owners = map(np.concatenate, zip(*chunk))
             if len(keys):
                 yield _packets(keys, owners, buckets)
 
     packets = rows.mapInArrow(pack, "bucket int, short_keys binary, owner_steps binary")
-    return packets.groupBy("bucket").applyInArrow(_join_bucket, "owner long, short_key int")
+    by_bucket = packets.groupBy("bucket")
+    return by_bucket.applyInArrow(lambda bucket: _join_bucket(bucket, within_owners), "owner long, short_key int")
 
 
 def _packets(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -70,7 +77,7 @@ def _packets(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBat
     return pa.record_batch([destinations[starts], packed_keys, packed_owners], schema=_PACKETS)
 
 
-def _join_bucket(packets: pa.Table) -> pa.Table:
+def _join_bucket(packets: pa.Table, within_owners: bool = False) -> pa.Table:
     decompress = zstandard.ZstdDecompressor().decompress
     keys = np.frombuffer(b"".join(packets["short_keys"].to_pylist()), np.int32)
     steps = (np.frombuffer(decompress(packed), np.int64) for packed in packets["owner_steps"].to_pylist())
@@ -80,5 +87,5 @@ def _join_bucket(packets: pa.Table) -> pa.Table:
     keys, owners = (ranked >> 32).astype(np.int32), owners[ranked & 0xFFFFFFFF]
     runs = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
     mixed = np.zeros(len(keys), bool)
-    mixed[runs[1:][(runs[1:] == runs[:-1]) & (owners[1:] != owners[:-1])]] = True
+    mixed[runs[1:][(runs[1:] == runs[:-1]) & (within_owners | (owners[1:] != owners[:-1]))]] = True
     return pa.table({"owner": owners[mixed[runs]], "short_key": keys[mixed[runs]]})

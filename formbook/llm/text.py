@@ -4,6 +4,7 @@ A block is cut to fit the processor's cache, but a text is never split: beyond o
 of a task depends only on the longest text.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property
 
@@ -11,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -120,16 +122,20 @@ class Words:
         return firsts, scramble(hashes[firsts])
 
 
-def block_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into blocks of at most ``BLOCK_ROWS`` that end with the first text to pass ``BLOCK_BYTES``."""
-    before = np.cumsum([0, *pc.binary_length(texts).fill_null(0).to_pylist()])
-    start = 0
-    while start < len(texts):
-        stop = min(int(np.searchsorted(before, before[start] + BLOCK_BYTES)), start + BLOCK_ROWS, len(texts))
+def slices_by_size(sizes: np.ndarray, limit: int, most_items: int) -> Iterator[slice]:
+    """Cut items into slices of at most ``most_items`` that end with the first item to pass the limit."""
+    before, start = np.cumulative_sum(sizes, dtype=np.int64, include_initial=True), 0
+    while start < len(sizes):
+        stop = min(int(np.searchsorted(before, before[start] + limit)), start + most_items, len(sizes))
         yield slice(start, stop)
         start = stop
 
 
+def block_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut texts into blocks of at most ``BLOCK_ROWS`` that end with the first text to pass ``BLOCK_BYTES``."""
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), BLOCK_BYTES, BLOCK_ROWS)
+
+
 def _release_memory() -> None:
     """Hand freed memory back to the system. Workers outlive their tasks, and would otherwise stay at their peak."""
     pa.default_memory_pool().release_unused()
@@ -144,6 +150,13 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _release_memory()
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of a task as dictionaries, of which only a few exist at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), 64):
+            yield from batch.slice(start, 64).to_pylist()
+
+
 def grouped_by_size(items: Iterable, size_of: Callable[..., int], limit: int = BLOCK_BYTES) -> Iterator[list]:
     """Consecutive items in groups, each of which ends with the item that brings it to the limit."""
     group, size = [], 0
@@ -156,6 +169,21 @@ def grouped_by_size(items: Iterable, size_of: Callable[..., int], limit: int = B
         yield group
 
 
+class _ByValue:
+    """Unpickles to the value itself."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def shipped(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size together with its classes, which a plain broadcast would only name."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def columns_except(rows: DataFrame, *names: str) -> list[Column]:
     """All other columns, whatever characters their names hold. Names are compared as Spark does, ignoring case."""
     unwanted = {name.lower() for name in names}

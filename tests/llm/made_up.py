@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,6 +31,13 @@ def prose(rng: random.Random, words: int, letters: str = "abcdefghiklmnoprstu")
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(words))
 
 
+@cache
+def book() -> str:
+    """A single text of more than two megabytes."""
+    rng = random.Random(0)
+    return "\n".join(prose(rng, rng.randint(8, 120)) for _ in range(6200))
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     """The text after some random insertions, deletions and substitutions of words."""
     words = text.split(" ")

@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from formbook.llm import jaccard_join
 from formbook.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components, similar_pairs
 from formbook.llm.jobs import near_duplicate_groups
-from tests.llm.made_up import ODD_TEXTS, edited, prose, read_rows, texts_table, with_clutter
+from tests.llm.made_up import ODD_TEXTS, book, edited, prose, read_rows, texts_table, with_clutter
 
 
 def shingle_sets(rows, size):
@@ -96,6 +97,40 @@ def test_one_row_stays_of_large_groups_and_of_odd_rows(spark):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_a_template_costs_in_proportion_to_its_documents(spark, monkeypatch):
+    """Any two documents share 89 percent of their shingles, but for one pair that has an own word in common."""
+    template, costs = prose(random.Random(3), 102), []
+
+    def counting(*arguments, meetings=jaccard_join._meetings):
+        groups = meetings(*arguments)
+        costs[-1] += groups.count().selectExpr("zeroifnull(sum(count))", "zeroifnull(sum(count * count))").first()
+        return groups
+
+    monkeypatch.setattr(jaccard_join, "_meetings", counting)
+    for count in (3000, 12_000):
+        rows = [(own, f"{template} a{own or 1} b{own} c{own} d{own} e{own} f{own}") for own in range(count)]
+        costs.append(np.zeros(2))
+        found = jaccard_components(texts_table(spark, rows), Similarity(3, 90))
+        assert found.where("component_id != doc_id").collect() == [(1, 106, 0)]
+    assert np.all(costs[1] < 4.6 * costs[0])
+
+
+def test_no_link_is_lost_among_the_near_misses_of_a_template(cramped):
+    rng, similarity = random.Random(4), Similarity(3, 90, tile_shingles=1000)
+    template = prose(rng, 102)
+    endings = [" ".join(rng.choices([f"w{word}" for word in range(400)], k=rng.randint(6, 8))) for _ in range(400)]
+    rows = list(enumerate(f"{template} {ending}" for ending in [*endings, "a b c d e", *endings[:20]]))
+    found = sorted(map(tuple, jaccard_components(texts_table(cramped, rows), similarity).collect()))
+    assert found == components_by_hand(rows, similarity)
+    assert 50 < len({component for *_, component in found}) < 350
+
+
+def test_texts_of_megabytes_are_compared_to_their_ends(spark):
+    texts = [book(), f"{book()[:-100_000]} another end", book()[: len(book()) * 3 // 4]]
+    found = jaccard_components(texts_table(spark, enumerate(texts)))
+    assert sorted(found.select("doc_id", "component_id").collect()) == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert jaccard_components(texts_table(spark, [])).isEmpty()
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from formbook.llm.jobs import line_dedup
 from formbook.llm.line_dedup import deduplicate_lines, within_edits
 from formbook.llm.text import WORD_PATTERN
-from tests.llm.made_up import ODD_TEXTS, by_id, edited, prose, read_rows, texts_table, with_clutter
+from tests.llm.made_up import ODD_TEXTS, book, by_id, edited, prose, read_rows, texts_table, with_clutter
 
 
 def edit_distance(first, second):
@@ -21,20 +21,18 @@ def edit_distance(first, second):
     return above[-1]
 
 
-def deduplicated_by_hand(texts, max_edits, min_words):
+def deduplicated_by_hand(texts, max_edits):
     """Compare every line with every earlier one."""
 
     def matches(one, other):
-        if min(len(one), len(other)) < min_words or abs(len(one) - len(other)) > max_edits:
-            return one == other
-        return edit_distance(one, other) <= max_edits
+        return abs(len(one) - len(other)) <= max_edits and edit_distance(one, other) <= max_edits
 
     seen = set()
     for text in texts:
         staying = []
         for line in (text or "").split("\n"):
             words = tuple(re.findall(WORD_PATTERN, line))
-            if not words or not any(matches(words, earlier) for earlier in seen):
+            if not words or not any(matches(words, earlier) for earlier in seen if earlier):
                 staying.append(line)
             seen.add(words)
         yield None if text is None else "\n".join(staying)
@@ -49,27 +47,34 @@ def test_the_bounded_check_agrees_with_the_edit_distance(first, second, edits):
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
 def test_lines_match_a_comparison_of_all_pairs(cramped, max_edits):
     rng = random.Random(max_edits)
-    stock = [prose(rng, rng.randint(3, 12)) for _ in range(25)]
+    stock = [prose(rng, rng.randint(1, 12)) for _ in range(25)]
     lines = [edited(rng, rng.choice(stock), rng.randint(0, 3)) for _ in range(250)]
     lines += [" ".join(rng.choices("xyz", k=rng.randint(5, 9))) for _ in range(150)] + ["", " "] * 10
     rng.shuffle(lines)
     texts = ["\n".join(lines[at : at + 6]) for at in range(0, len(lines), 6)]
-    texts += [text for text in ODD_TEXTS if max_edits < 2 or len(text or "") < 10_000]
+    texts += [*ODD_TEXTS, "all rights reserved by acme corp\nall rights reserved by acme"]
     found = by_id(deduplicate_lines(texts_table(cramped, reversed(list(enumerate(texts)))), max_edits))
-    assert [found[number]["text"] for number in range(len(texts))] == list(deduplicated_by_hand(texts, max_edits, 6))
+    assert [found[number]["text"] for number in range(len(texts))] == list(deduplicated_by_hand(texts, max_edits))
 
 
 def test_odd_rows_and_a_template_that_fills_the_table(spark):
-    rows = [(number, f"you have {number} new messages in your inbox\nown{number}") for number in range(1, 2000)]
-    rows += [(0, "twice\ntwice\n"), (0, "twice\ntwice\n"), (None, "twice\nown0"), (-1, None)]
+    rows = [(number, f"you have {number} new messages in your box\nown{number} {number}") for number in range(1, 2000)]
+    rows += [(0, "twice\ntwice\n"), (0, "twice\ntwice\n"), (None, "twice\nown0 0"), (-1, None)]
     result = deduplicate_lines(with_clutter(texts_table(spark, rows), "numbers", "text_hash", "N_LINES"))
     assert result.columns == ["doc_id", "a.b", "c d", "numbers", "text_hash", "text", "n_lines", "n_removed"]
-    expected = [(1, rows[0][1], 2, 0), *((number, f"own{number}", 2, 1) for number in range(2, 2000))]
-    expected += [(0, "twice\n", 3, 1), (0, "twice\n", 3, 1), (None, "own0", 2, 1), (-1, None, 0, 0)]
+    expected = [(1, rows[0][1], 2, 0), *((number, f"own{number} {number}", 2, 1) for number in range(2, 2000))]
+    expected += [(0, "twice\n", 3, 1), (0, "twice\n", 3, 1), (None, "own0 0", 2, 1), (-1, None, 0, 0)]
     found = map(tuple, result.select("doc_id", "text", "n_lines", "n_removed").collect())
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_texts_and_lines_of_megabytes(spark):
+    line = book().replace("\n", " ")
+    texts = [book(), f"{book()}\nsome last words", line, f"{line} more", f"three other words {line}"]
+    found = by_id(deduplicate_lines(texts_table(spark, enumerate(texts))))
+    assert [found[number]["text"] for number in range(5)] == [book(), "some last words", line, "", texts[4]]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert deduplicate_lines(texts_table(spark, [])).isEmpty()
 
