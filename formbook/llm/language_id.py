@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.text import annotate, run_starts, text_blocks
+from formbook.llm.text import annotate, run_starts, shipped, text_blocks
 
 UNDETERMINED = "und"
 
@@ -92,7 +92,8 @@ def fit_language_model(
     """One-versus-rest kernel ridge regression on the whole ``text`` of every row that has a ``lang`` and a letter.
 
     Each language gets ``per_language`` landmarks, or else an equal share of ``max_landmarks``. That bounds the
-    model whatever the size of the corpus, and more languages than that are refused.
+    model whatever the size of the corpus, and more languages than that are refused. A repeated row counts
+    again, other columns are ignored, and an empty table gives a model without languages.
     """
     examples = labeled.selectExpr("string(text) as text", "string(lang) as lang").where("lang is not null")
     language_count = examples.select("lang").distinct().count()
@@ -128,7 +129,7 @@ def _choose_landmarks(examples: DataFrame, per_language: int, max_order: int) ->
 
 def _normal_equations(examples: DataFrame, landmarks: Landmarks, languages: Sequence[str]) -> np.ndarray:
     """K'K beside K'Y, for the kernels K of all examples with the landmarks and their 0/1 language flags Y."""
-    shared = examples.sparkSession.sparkContext.broadcast(landmarks)
+    shared = shipped(examples.sparkSession, landmarks)
     shape = len(landmarks.sizes), len(landmarks.sizes) + len(languages)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +152,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Each row is judged by its whole ``text`` alone, so repeated rows fare alike, and a tie goes to the
     first language by name. A null text or one without letters is ``und`` with score 0, and so is
-    every text if the model had no examples.
+    every text if the model had no examples. An empty table stays empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(documents.sparkSession, model)
 
     def predict(texts: pa.Array) -> dict:
         fitted = shared.value

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.text import run_starts
-from formbook.workspace import Scratch
+from formbook.models.holdout import TrainingError
+from formbook.workspace import Scratch, small_table
 
 FEATURE_BITS = 20
 FEATURE_COUNT = 1 << FEATURE_BITS
@@ -25,19 +26,24 @@ _TYPICAL_VARIANCE = 0.002
 def labeled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """The whole ``text`` and the ``label`` of a repeatable random sample of the labeled documents.
 
-    It has at most ``max_rows`` rows and ``max_bytes`` of text, in random order. Rows with a null id,
-    text or label are left out, repeated rows count once, and of several labels the lowest holds.
+    It has at most ``max_rows`` rows and ``max_bytes`` of text, in random order. A text that doesn't fit is
+    passed over, and one that would take more than a fiftieth of the bytes only gets what the others leave.
+    Rows with a null id, text or label are left out, repeated rows count once, and of several labels the
+    lowest holds. Without labeled documents the sample is empty.
     """
     texts = documents.where("text is not null").selectExpr("doc_id", "string(text) as text")
     known = labels.dropna().groupBy("doc_id").agg(F.expr("min(label) as label"))
-    present = known.join(documents.select("doc_id").distinct(), "doc_id")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    drawn = known.join(documents, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     sample = texts.join(F.broadcast(drawn), "doc_id").selectExpr("xxhash64(doc_id, text) as draw", "text", "label")
     with Scratch(sample.distinct()) as rows:
-        sizes = rows.selectExpr("draw", "octet_length(text) as size").orderBy("draw").limit(max_rows).toArrow()
-        fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes]
-        within = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-        return rows.where(within).toArrow().sort_by("draw").drop_columns("draw")
+        sizes = rows.selectExpr("draw", "octet_length(text) as size")
+        taken, room = [], max_bytes
+        for draw, size in sizes.orderBy(F.col("size") > max_bytes // 50, "draw").limit(max_rows).collect():
+            if size <= room:
+                taken.append((draw,))
+                room -= size
+        chosen = rows.join(small_table(rows.sparkSession, taken, "draw long"), "draw", "left_semi")
+        return chosen.toArrow().sort_by("draw").drop_columns("draw")
 
 
 @dataclass(frozen=True)
@@ -158,7 +164,7 @@ def cumulative_link_loss(
 def minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,
-    max_steps: int = 100,
+    max_steps: int = 1000,
     tolerance: float = 1e-4,
 ) -> np.ndarray:
     """L-BFGS, until a step lowers the value by less than its share ``tolerance``. ``objective`` adds the gradient."""
@@ -173,8 +179,8 @@ def minimize(
         gain = value - reached[0]
         point, (value, gradient) = point + step, reached
         if gain <= tolerance * abs(value):
-            break
-    return point
+            return point
+    raise TrainingError(f"the fit did not converge in {max_steps} steps")
 
 
 def _newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

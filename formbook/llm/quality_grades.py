@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from formbook.llm.linear import SparseRows, fit_cumulative_link, hashed_features, labeled_sample, sigmoid
-from formbook.llm.text import Words, annotate, block_slices, scramble
+from formbook.llm.text import Words, annotate, block_slices, scramble, shipped
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,8 @@ def fit_grade_model(
     """Learn from ``ratings`` (``doc_id`` and a numeric ``grade``, higher is better) of some of the documents.
 
     The fit uses a random sample of at most ``max_rows`` rated documents and ``max_bytes`` of whole texts.
-    Null ratings are ignored, and a document that is rated twice has the lower grade.
+    A very long text gets only the room that the others leave. Null ratings are ignored, and a document that
+    is rated twice has the lower grade. A fit that does not converge raises a ``TrainingError``.
     """
     sample = labeled_sample(documents, ratings.selectExpr("doc_id", "double(grade) as label"), max_rows, max_bytes)
     grades, ranks = np.unique(sample["label"].to_numpy(), return_inverse=True)
@@ -90,9 +91,10 @@ def grade_documents(documents: DataFrame, model: GradeModel, min_grade: float, c
 
     A row is kept if that probability reaches ``confidence``. Each row is judged by its whole ``text``
     alone, so repeated rows fare alike. A null text, or one without words, has the lowest grade. A model
-    that saw no rating gives null figures and rejects nothing. Columns of the same names are replaced.
+    that saw no rating gives null figures and rejects nothing. Columns of the same names are replaced,
+    and an empty table stays empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(documents.sparkSession, model)
     grades = model.grades
 
     def judge(texts: pa.Array) -> dict:

@@ -17,7 +17,7 @@ from formbook.llm.linear import (
     minimize,
     sigmoid,
 )
-from formbook.llm.text import HASH_BASE, Words, annotate, block_slices
+from formbook.llm.text import HASH_BASE, Words, annotate, block_slices, shipped
 
 log = logging.getLogger(__name__)
 
@@ -107,8 +107,9 @@ def fit_quality_model(
     """Logistic regression on hashed word and character n-grams, from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     The fit uses a random sample of at most ``max_rows`` labeled documents and ``max_bytes`` of whole texts,
-    of which a fifth is held back for calibration. Null labels are ignored, and of two labels 0 holds.
-    Without examples of both labels nothing can be learned, and the model passes every text.
+    of which a fifth is held back for calibration. A very long text gets only the room that the others
+    leave. Null labels are ignored, and of two labels 0 holds. Without examples of both labels nothing can be
+    learned, and the model passes every text. A fit that does not converge raises a ``TrainingError``.
     """
     sample = labeled_sample(documents, labels.selectExpr("doc_id", "int(quality > 0) as label"), max_rows, max_bytes)
     texts, good = sample["text"].combine_chunks(), sample["label"].to_numpy()
@@ -160,9 +161,9 @@ def apply_quality_rules(
     rules if it has too few words or too many repeated ones; any other is kept if ``p_good`` is high enough.
 
     Each row is judged by its whole ``text`` alone, so repeated rows fare alike. A null text is an empty
-    one. Columns of the same names are replaced.
+    one. Columns of the same names are replaced, and an empty table stays empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(documents.sparkSession, model)
 
     def judge(texts: pa.Array) -> dict:
         words = Words(texts)

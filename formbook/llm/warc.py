@@ -68,6 +68,7 @@ def write_archives(captures: DataFrame, folder: Folder, min_bytes: int = 100, ar
 
     All headers are written afresh. A record's id follows from its content, so repeated rows give one
     record. A null URL becomes ``about:blank``, and characters that no URI may hold are percent-encoded.
+    A payload of any length is stored whole, and an empty table gives a version without records.
     """
     content = "sha2(to_json(struct(page_id, url, captured_at, payload_digest)), 256)"
     # The layout of a UUID of version 8, whose bits are the writer's own.

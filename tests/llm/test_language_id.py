@@ -7,7 +7,7 @@ import pytest
 
 from formbook.llm.jobs import document_languages
 from formbook.llm.language_id import Landmarks, fit_language_model, identify_languages, spectra
-from tests.llm.made_up import ODD_TEXTS, by_id, prose, read_rows, texts_table, with_clutter
+from tests.llm.made_up import ODD_TEXTS, book, by_id, prose, read_rows, texts_table, with_clutter
 
 # Made-up languages: two that differ in a few letters only, and one in another script.
 ALPHABETS = {"aa": "abcdefgh", "bb": "abcdefñö", "cc": "αβγδεζ"}
@@ -28,6 +28,26 @@ def test_the_kernel_is_the_normalized_count_of_shared_ngrams():
     np.testing.assert_allclose(landmarks.kernel(owners, grams, len(texts)), expected, atol=1e-3)
 
 
+def test_scores_are_those_of_a_dense_ridge_regression_on_the_whitened_kernel(spark):
+    rng = random.Random(3)
+    rows = [(at, prose(rng, rng.randint(1, 8), ALPHABETS[lang]), lang) for at, lang in enumerate([*ALPHABETS] * 40)]
+    texts = [*(text for _, text, _ in rows), "fade fade αβγ", f"{' ' * len(book())}αβγδ εζ"]
+    model = fit_language_model(texts_table(spark, rows[:90], ", lang string"), per_language=6, ridge=0.5)
+
+    # A landmark is the one text whose kernel with it is 1.
+    sets = [grams_by_hand(text) for text in texts]
+    chosen = model.landmarks.kernel(*spectra(pa.array(texts[:90]), 3), 90).argmax(axis=0)
+    kernel = np.array([[len(own & sets[at]) / (len(own) * len(sets[at])) ** 0.5 for at in chosen] for own in sets])
+    values, vectors = np.linalg.eigh(kernel[chosen])
+    design, flags = kernel @ vectors / np.sqrt(values), np.tile(np.eye(3), (30, 1))
+    weights = np.linalg.solve(design[:90].T @ design[:90] + 0.5 * np.eye(len(chosen)), design[:90].T @ flags)
+
+    found = identify_languages(texts_table(spark, enumerate(texts)), model).toPandas().sort_values("doc_id")
+    assert found.lang_pred.tolist() == [model.languages[best] for best in (design @ weights).argmax(axis=1)]
+    # A few n-grams share a hash.
+    np.testing.assert_allclose(found.score, (design @ weights).max(axis=1).clip(0, 1), atol=1e-3)
+
+
 def test_unseen_texts_of_a_rare_language_and_odd_rows(spark):
     rng = random.Random(2)
     languages = rng.choices(list(ALPHABETS), [80, 18, 2], k=900)

@@ -3,15 +3,24 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from formbook.llm import jobs
-from formbook.llm.linear import SparseRows, cumulative_link_loss, fit_cumulative_link, labeled_sample, sigmoid
+from formbook.llm import jobs, quality_grades, quality_rules
+from formbook.llm.linear import (
+    SparseRows,
+    cumulative_link_loss,
+    fit_cumulative_link,
+    labeled_sample,
+    minimize,
+    sigmoid,
+)
 from formbook.llm.quality_grades import fit_grade_model, grade_documents
 from formbook.llm.quality_rules import apply_quality_rules, fit_quality_model, platt_scaling
-from formbook.llm.text import WORD_PATTERN
+from formbook.llm.text import WORD_PATTERN, Words
+from formbook.models.holdout import TrainingError
 from formbook.workspace import small_table
-from tests.llm.made_up import ODD_TEXTS, by_id, prose, read_rows, texts_table, with_clutter
+from tests.llm.made_up import ODD_TEXTS, book, by_id, prose, read_rows, texts_table, with_clutter
 
 
 def spoiled(rng, share):
@@ -69,6 +78,95 @@ def test_the_sample_is_bounded_repeatable_and_free_of_odd_rows(spark):
     assert labeled_sample(documents.repartition(3), labels, 100, 75) == whole[:7]
 
 
+def test_a_huge_labeled_text_leaves_the_rest_of_the_sample_intact(spark):
+    rows = [(number, f"text {number}") for number in range(300)]
+    labels = small_table(spark, [(number, number % 2) for number in range(310)], "doc_id long, label int")
+    documents = texts_table(spark, rows + [(number, book()) for number in range(300, 310)])
+    for room, books in [(len(book()) - 1, 0), (len(book()) + 1, 0), (len(book()) * 3 // 2, 1)]:
+        sample = labeled_sample(documents, labels, 1000, room)["text"].to_pylist()
+        assert sorted(sample) == sorted([text for _, text in rows] + [book()] * books)
+
+
+def test_a_fit_that_does_not_converge_is_an_error():
+    with pytest.raises(TrainingError, match="did not converge in 3 steps"):
+        minimize(lambda point: (np.sum(point**4), 4 * point**3), np.array([30.0, -2.0]), max_steps=3)
+
+
+def dense(features):
+    """The features as a matrix, and the hashed feature behind each of its columns."""
+    used, columns = np.unique(features.columns, return_inverse=True)
+    matrix = np.zeros((len(features.lengths), len(used)))
+    matrix[np.repeat(np.arange(len(matrix)), features.lengths), columns] = features.values
+    return matrix, used
+
+
+def assert_hashed_from(matrix, texts, features_of):
+    """But for their order, the columns are the roots of the frequencies of the features that are spelled out."""
+    counts = [Counter(features_of(text)) for text in texts]
+    spelled = [[own[name] / len(text.split()) for own, text in zip(counts, texts)] for name in set().union(*counts)]
+    np.testing.assert_allclose(sorted(matrix.T.tolist()), np.sqrt(sorted(spelled)), rtol=1e-6)
+
+
+def few_words(rng, count):
+    """Made-up texts over a tiny vocabulary, with noisy grades that fall with the number of their bad words."""
+    texts = [" ".join(rng.choices(["Spam", "spammy", "fine", "é", "42!"], k=rng.randint(2, 8))) for _ in range(count)]
+    return texts, [max(2 - text.lower().count("spam") // 2 - (rng.random() < 0.2), 0) for text in texts]
+
+
+def test_grades_are_those_of_a_dense_ordinal_regression_on_spelled_out_features(spark):
+    def features_of(text):
+        words = text.split()
+        for before, word in zip(["", *words], words):
+            shape = re.sub("[a-zé]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", word)))
+            yield "shape", shape[0], shape[-1], word.lower() == before.lower()
+            yield "word", word.lower()
+            yield from (("stem", word.lower()[:size]) for size in quality_grades.STEM_BYTES if len(word) >= size)
+
+    texts, grades = few_words(random.Random(7), 300)
+    matrix, _ = dense(quality_grades._features(Words(pa.array(texts), lower=True)))
+    assert_hashed_from(matrix, texts, features_of)
+
+    # Plain gradient descent on the likelihood as it is usually written, with the penalties that the fit states.
+    ranks, present, contrasts = np.array(grades), matrix > 0, 0
+    for low in (ranks <= 0, ranks <= 1):
+        smoothing = 1 / min(low.sum(), (~low).sum())
+        ratios = (present[low].mean(axis=0) + smoothing) / (present[~low].mean(axis=0) + smoothing)
+        contrasts = np.maximum(contrasts, np.abs(np.log(ratios)))
+    penalties, weights, cuts = 0.1 / (contrasts**4 + 1e-6), np.zeros(matrix.shape[1]), np.array([-1.0, 1.0])
+    for _ in range(5000):
+        bounds = np.array([-np.inf, *cuts, np.inf])
+        below, up_to = (sigmoid(bounds[ranks + end] - matrix @ weights) for end in (0, 1))
+        lower, upper = (chance * (1 - chance) / (up_to - below) for chance in (below, up_to))
+        weights += (matrix.T @ (lower - upper) - penalties * weights) / (150 + penalties)
+        cuts += (np.bincount(ranks + 1, upper, 4) - np.bincount(ranks, lower, 4))[1:3] / 150
+    tails = sigmoid((matrix @ weights)[:, None] - cuts)
+
+    documents = texts_table(spark, enumerate(texts))
+    model = fit_grade_model(documents, small_table(spark, enumerate(grades), "doc_id long, grade int"), penalty=0.1)
+    found = grade_documents(documents, model, min_grade=2).toPandas().sort_values("doc_id")
+    np.testing.assert_allclose(found.tail_probability, tails[:, 1], atol=0.02)
+    np.testing.assert_allclose(found.expected_grade, tails.sum(axis=1), atol=0.02)
+
+    long = texts_table(spark, [(1, f"{' ' * len(book())}Spam spammy"), (2, "Spam spammy")])
+    assert grade_documents(long, model, 2).select("expected_grade").distinct().count() == 1
+
+
+def test_chances_are_those_of_a_dense_product_with_spelled_out_ngrams(spark):
+    def features_of(text):
+        for units, orders in [(text.split(), quality_rules.WORD_ORDERS), (text, quality_rules.CHARACTER_ORDERS)]:
+            yield from (repr(units[at : at + order]) for order in orders for at in range(len(units) - order + 1))
+
+    texts, grades = few_words(random.Random(8), 500)
+    matrix, used = dense(quality_rules._features(Words(pa.array(texts))))
+    assert_hashed_from(matrix, texts, features_of)
+
+    documents, good = texts_table(spark, enumerate(texts)), np.array(grades) // 2
+    model = fit_quality_model(documents, small_table(spark, enumerate(good), "doc_id long, quality int"))
+    found = apply_quality_rules(documents, model).toPandas().sort_values("doc_id")
+    np.testing.assert_allclose(found.p_good, sigmoid(matrix @ model.weights[used] + model.intercept), atol=1e-5)
+    assert found.p_good.mean() == pytest.approx(good.mean(), abs=0.07)
+
+
 def test_unseen_documents_get_their_grades_in_order(spark):
     rng, shares = random.Random(4), {1: 0.6, 2: 0.3, 4: 0.1, 8: 0.0}
     grades = rng.choices(list(shares), k=800)
@@ -89,7 +187,7 @@ def test_unseen_documents_get_their_grades_in_order(spark):
 def test_rules_count_exactly_and_the_classifier_catches_what_they_miss(spark):
     rng = random.Random(5)
     good = [int(rng.random() < 0.7) for _ in range(500)]
-    texts = [spoiled(rng, 0 if label else 0.2) for label in good] + ODD_TEXTS
+    texts = [spoiled(rng, 0 if label else 0.2) for label in good] + [*ODD_TEXTS, f"{book()}\n{book()[:5000]}"]
     texts += ["".join(rng.choices(["a ", "b ", "a\n", "#é "], [8, 8, 2, 1], k=60)) for _ in range(100)]
     documents = with_clutter(texts_table(spark, enumerate(texts)), "n_words", "quality")
     model = fit_quality_model(documents, small_table(spark, enumerate(good[:300]), "doc_id long, quality int"))
