@@ -1,138 +1,43 @@
 """Finding and cutting out the passages that training texts share with benchmark items.
 
-The items go into a generalized suffix automaton, which knows after each word of a document how long
-a stretch before it occurs in some item. So one pass finds matches of every length, and the corpus is
-not shuffled.
+The items go into generalized suffix automata, which know after each word of a document how long a
+stretch before it occurs in some item. The plan is the same for a benchmark of any size:
+
+1. The items are dealt into shards of bounded size, and a Bloom filter of bounded size gets their windows.
+2. One scan of the corpus picks the pieces of text in which the filter suspects a window.
+3. Each distinct piece goes to the shards that have one of its windows, and streams through their automata.
+4. A second scan passes on the documents without such pieces, so only the suspects are ever shuffled.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import chain
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from formbook.llm.text import HASH_BASE, Words, annotate, byte_class, columns_except, grouped_by_size, ranges
-from formbook.workspace import materialize
+from formbook.llm.suffix_automaton import Item, SuffixAutomaton
+from formbook.llm.text import HASH_BASE, Words, annotate, byte_class, columns_except, run_starts, shipped
+from formbook.operators.keys import lookup
+from formbook.workspace import Scratch, as_struct_type, materialize
 
 # Words consist of digits, letters and everything beyond ASCII; A-Z is lower-cased first.
 WORD_BYTES = byte_class(lambda byte: byte.isalnum() or not byte.isascii())
 
-_PAIR_BITS = 22
-_FINDINGS = "runs array<array<long>>, item_ids array<string>"
-
-
-class SuffixAutomaton:
-    """Recognizes every run of consecutive words of the items (Blumer et al., 1985).
+# Long items, and long suspect stretches of a document, are cut into overlapping parts of so many windows.
+_WINDOWS_IN_PART = 1024
+_WINDOWS_IN_PIECE = 64
 
-    A state stands for the runs that end at the same places. They are suffixes of one another: the
-    longest has ``longest[state]`` words, and the next shorter suffix belongs to ``link[state]``.
-    """
+# The filter has between half a megabyte and 32 megabytes, and a window sets this many bits of one cell.
+_CELL_BITS = 16, 22
+_PROBES = 4
 
-    def __init__(self, items: Sequence[Row], min_words: int, min_item_share: float):
-        self.moves: list[dict[int, int]] = [{}]
-        self.link, self.longest = [-1], [0]
-        words = Words(pa.array([item.text for item in items], pa.string()), WORD_BYTES, lower=True)
-        sequences = [part.tolist() for part in np.split(words.hashes, words.firsts[1:])[:-1]]
-        for sequence in sequences:
-            reduce(self._extend, sequence, 0)
-
-        # A window is a run of an item that is just long enough to count as a match.
-        sizes = [max(1, min(min_words, math.ceil(min_item_share * len(sequence)))) for sequence in sequences]
-        self.items: dict[tuple[int, int], set[str]] = defaultdict(set)
-        for item, sequence, size in zip(items, sequences, sizes, strict=True):
-            for state in self._window_states(sequence, size):
-                self.items[state, size].add(item.item_id)
-        self.windows = self._windows_by_state()
-
-        self.shortest = min((size for size, sequence in zip(sizes, sequences) if sequence), default=math.inf)
-        self.pairs = np.zeros(1 << _PAIR_BITS, bool)
-        self.pairs[_pair_slots(words)] = True
-
-    def _extend(self, last: int, word: int) -> int:
-        """Append a word to the item that has led to ``last``, and return the state it leads to."""
-        if word in self.moves[last]:
-            return self._split_off(last, word)
-        state = self._new_state({}, 0, self.longest[last] + 1)
-        while last >= 0 and word not in self.moves[last]:
-            self.moves[last][word] = state
-            last = self.link[last]
-        if last >= 0:
-            self.link[state] = self._split_off(last, word)
-        return state
-
-    def _split_off(self, source: int, word: int) -> int:
-        """The state whose longest run is that of ``source`` followed by ``word``."""
-        target = self.moves[source][word]
-        if self.longest[target] == self.longest[source] + 1:
-            return target
-        part = self._new_state(dict(self.moves[target]), self.link[target], self.longest[source] + 1)
-        self.link[target] = part
-        while source >= 0 and self.moves[source].get(word) == target:
-            self.moves[source][word] = part
-            source = self.link[source]
-        return part
-
-    def _new_state(self, moves: dict[int, int], link: int, longest: int) -> int:
-        self.moves.append(moves)
-        self.link.append(link)
-        self.longest.append(longest)
-        return len(self.moves) - 1
-
-    def _window_states(self, sequence: Sequence[int], size: int) -> Iterator[int]:
-        state = 0
-        for count, word in enumerate(sequence, 1):
-            state = self.moves[state][word]
-            while self.longest[self.link[state]] >= size:
-                state = self.link[state]
-            if count >= size:
-                yield state
-
-    def _windows_by_state(self) -> list[tuple[tuple[int, int], ...]]:
-        """For each state, the windows that its longest run ends with."""
-        windows = [()] * len(self.moves)
-        for state, size in self.items:
-            windows[state] += ((state, size),)
-        for state in sorted(range(1, len(windows)), key=self.longest.__getitem__):
-            windows[state] += windows[self.link[state]]
-        return windows
-
-    def occurrences(self, sequence: Iterable[int]) -> Iterator[tuple[int, tuple[int, int]]]:
-        """Stream words while tracking the longest match; gives each window with the count of words up to its end."""
-        moves, link, longest, windows = self.moves, self.link, self.longest, self.windows
-        state = matched = 0
-        for count, word in enumerate(sequence, 1):
-            while state and word not in moves[state]:
-                state = link[state]
-                matched = longest[state]
-            if state := moves[state].get(word, 0):
-                matched += 1
-                yield from ((count, window) for window in windows[state] if window[1] <= matched)
-
-    def scan(self, words: Words) -> tuple[np.ndarray, list[set[str]]]:
-        """Which words lie in an occurrence of a window, and for each text the items that these come from.
-
-        No match reaches across two neighbors that follow each other in no item. The automaton starts
-        afresh there anyway, so it skips the stretches between them that are too short for any window.
-        """
-        joined = self.pairs[_pair_slots(words)] & (words.owners[1:] == words.owners[:-1])
-        borders = np.concatenate([[0], np.flatnonzero(~joined) + 1, [len(words.starts)]])
-        hit, seen = np.zeros(len(words.starts), bool), [set() for _ in words.texts]
-        for stretch in np.flatnonzero(np.diff(borders) >= self.shortest):
-            start, stop = borders[stretch : stretch + 2].tolist()
-            for count, window in self.occurrences(words.hashes[start:stop].tolist()):
-                hit[start + count - window[1] : start + count] = True
-                seen[words.owners[start]].add(window)
-        return hit, [set().union(*map(self.items.get, windows)) for windows in seen]
-
-
-def _pair_slots(words: Words) -> np.ndarray:
-    return ((words.hashes[:-1] * HASH_BASE + words.hashes[1:]) >> np.uint64(64 - _PAIR_BITS)).view(np.int64)
+_PIECES = "pieces array<struct<start long, words array<long>, windows array<long>>>"
+_FINDINGS = "runs array<array<long>>, item_ids array<string>"
+_RESULTS = f"text string, n_words long, n_hit long, {_FINDINGS}, kept boolean"
 
 
 def decontaminate(
@@ -142,9 +47,9 @@ def decontaminate(
     min_item_share: float = 1.0,
     max_hit_share: float = 0.5,
     gap_mark: str = "[…]",
-    shard_chars: int = 1 << 20,
+    shard_words: int = 1 << 14,
 ) -> DataFrame:
-    """Cut the passages of ``benchmark`` (``item_id``, ``text``) out of each row's ``text``.
+    """Cut the passages of ``benchmark`` (``item_id``, ``text``) out of each row's whole ``text``.
 
     A passage counts if it has ``min_words`` consecutive words of an item, or covers the share
     ``min_item_share`` of the item's words. Case, punctuation and spacing in ASCII are ignored. Each
@@ -153,50 +58,170 @@ def decontaminate(
     Every row is returned, with these columns added or replaced: ``n_words`` and ``n_hit`` of the original
     text, the ``runs`` of hit words (first, and one past the last), the ``item_ids`` as sorted strings,
     and ``kept``, which is false if more than ``max_hit_share`` of the words are hit. A null text stays
-    null and has no words, and repeated rows fare alike. Items without words match nothing, items may
-    share an id, and a null id counts as the empty string.
+    null and has no words, repeated rows fare alike, and an empty table stays empty. Items without words
+    match nothing, nor does an empty benchmark; items may share an id, and a null id is the empty string.
 
-    An automaton holds at most ``shard_chars`` characters of items, plus one item. Each further shard of
-    a larger benchmark takes another scan, whose findings are joined to the documents.
+    An automaton holds about ``shard_words`` words of items, which changes no result.
     """
-    context = documents.sparkSession.sparkContext
-    items = benchmark.selectExpr("coalesce(string(item_id), '') as item_id", "string(text) as text").where("text != ''")
-    shards = grouped_by_size(items.toLocalIterator(), lambda item: len(item.text), shard_chars)
-    automata = (SuffixAutomaton(shard, min_words, min_item_share) for shard in chain([next(shards, [])], shards))
-    *others, last = map(context.broadcast, automata)
-
-    def cut(texts: pa.Array, earlier: pa.Array) -> dict:
-        words = Words(texts, WORD_BYTES, lower=True)
-        hit, item_ids = last.value.scan(words)
-        for index, findings in enumerate(earlier.to_pylist()):
-            for found in findings or ():
-                starts, stops = np.array(found["runs"]).T
-                hit[words.firsts[index] + ranges(starts, stops - starts)] = True
-                item_ids[index].update(found["item_ids"])
-        findings, n_hit = _findings(words, hit, item_ids), np.bincount(words.owners[hit], minlength=len(texts))
-        cleaned = [_without(words, index, runs, gap_mark.encode()) for index, runs in enumerate(findings["runs"])]
-        return findings | {
-            "text": pa.array(cleaned, pa.binary(), mask=texts.is_null().to_numpy(False)).view(pa.string()),
+    others = F.struct(F.lit(0).alias("text"), *columns_except(documents, *as_struct_type(_RESULTS).names))
+    rows = documents.select(others.alias("others"), F.col("text").cast("string"))
+    with Scratch(_item_parts(benchmark, min_words, min_item_share)) as parts:
+        words, sizes = parts.selectExpr("coalesce(sum(size(words)), 0)", "collect_set(size)").first()
+        sieve = shipped(documents.sparkSession, _WindowFilter.of(parts, words, sizes))
+
+        def find_pieces(texts: pa.Array) -> dict:
+            return {"pieces": sieve.value.pieces(_words_of(texts))}
+
+        picked = annotate(rows, find_pieces, _PIECES).where("size(pieces) > 0")
+        suspects = materialize(picked.withColumn("suspect", F.monotonically_increasing_id()))
+        sharded = parts.withColumn("shard", F.pmod(F.xxhash64("item_id", "words"), F.lit(words // shard_words + 1)))
+        findings = _findings(suspects, sharded, shard_words)
+
+    def screen(texts: pa.Array) -> dict:
+        words = _words_of(texts)
+        suspected = np.bincount(words.owners[sieve.value.candidates(words)[0]], minlength=len(texts))
+        return {"n_words": words.counts, "clean": suspected == 0}
+
+    def cut(texts: pa.Array, found: pa.Array) -> dict:
+        words = _words_of(texts)
+        hit, item_ids = _united(words, found.to_pylist())
+        runs = [_runs(hit[first:stop]) for first, stop in zip(words.firsts, words.firsts[1:])]
+        n_hit = np.bincount(words.owners[hit], minlength=len(texts))
+        cleaned = [_without(words, index, own, gap_mark.encode()) for index, own in enumerate(runs)]
+        return {
+            "text": pa.array(cleaned, pa.binary()).view(pa.string()),
             "n_words": words.counts,
             "n_hit": n_hit,
+            "runs": runs,
+            "item_ids": item_ids,
             "kept": n_hit <= max_hit_share * words.counts,
         }
 
-    columns = f"text string, n_words long, n_hit long, {_FINDINGS}, kept boolean"
-    if not others:
-        return annotate(documents, cut, columns, F.lit(None).cast("array<int>"))
-    return annotate(_with_findings(documents, others), cut, columns, F.col("runs"))
-
-
-def _findings(words: Words, hit: np.ndarray, item_ids: Sequence[set[str]]) -> dict:
-    def runs(index: int) -> list[list[int]]:
-        own = hit[words.firsts[index] : words.firsts[index + 1]]
-        return np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2).tolist()
-
-    return {
-        "runs": [runs(index) if found else [] for index, found in enumerate(item_ids)],
-        "item_ids": [sorted(found) for found in item_ids],
-    }
+    judged = annotate(suspects.join(findings, "suspect", "left"), cut, _RESULTS, F.col("findings"))
+    clean = annotate(rows, screen, "n_words long, clean boolean").where("clean")
+    both = judged.select("others", *as_struct_type(_RESULTS).names).union(
+        clean.selectExpr("others", "text", "n_words", "0L", "array()", "array()", "true")
+    )
+    passed_on = (F.col("others")[name].alias(name) for name in rows.schema["others"].dataType.names[1:])
+    return both.select(*passed_on, *both.columns[1:])
+
+
+def _words_of(texts: pa.Array) -> Words:
+    return Words(texts, WORD_BYTES, lower=True)
+
+
+def _window_hashes(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each size from 1 to ``longest``, the hash of every run of so many of the words' hashes."""
+    hashes = words
+    for size in range(1, longest + 1):
+        yield hashes
+        hashes = hashes[:-1] * HASH_BASE + words[size:]
+
+
+def _item_parts(benchmark: DataFrame, min_words: int, min_item_share: float) -> DataFrame:
+    """Distinct parts of bounded length: ``item_id``, the ``size`` of its windows, hashed ``words`` and ``windows``."""
+
+    def parts_of(words: np.ndarray) -> Iterator[tuple]:
+        size = max(1, min(min_words, math.ceil(min_item_share * len(words))))
+        for start in range(0, len(words) - size + 1, _WINDOWS_IN_PART):
+            own = words[start : start + _WINDOWS_IN_PART + size - 1]
+            *_, windows = _window_hashes(own, size)
+            yield size, own.view(np.int64), windows.view(np.int64)
+
+    def divide(texts: pa.Array) -> dict:
+        words = _words_of(texts)
+        return {"parts": [list(parts_of(own)) for own in np.split(words.hashes, words.firsts[1:-1])]}
+
+    items = benchmark.selectExpr("coalesce(string(item_id), '') as item_id", "text")
+    divided = annotate(items, divide, "parts array<struct<size int, words array<long>, windows array<long>>>")
+    return divided.select("item_id", F.inline("parts")).distinct()
+
+
+@dataclass(frozen=True)
+class _WindowFilter:
+    """A blocked Bloom filter. If a huge benchmark crowds it, more pieces are routed in vain, but none is missed."""
+
+    cells: np.ndarray
+    sizes: frozenset[int]
+
+    @classmethod
+    def of(cls, parts: DataFrame, words: int, sizes: Sequence[int]) -> "_WindowFilter":
+        bits = int(np.clip(words.bit_length() + 1, *_CELL_BITS))
+        mask = " | ".join(f"shiftleft(1L, int(shiftright(window, {6 * probe}) & 63))" for probe in range(_PROBES))
+        windows = parts.selectExpr("explode(windows) as window")
+        filled = windows.groupBy(F.shiftrightunsigned("window", 64 - bits)).agg(F.expr(f"bit_or({mask})")).toArrow()
+        cells = np.zeros(1 << bits, np.int64)
+        cells[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(cells.view(np.uint64), frozenset(sizes))
+
+    def candidates(self, words: Words) -> np.ndarray:
+        """The first word, one past the last, and the hash of every run of words that may be a window."""
+        found, shift = [np.zeros((3, 0), np.int64)], np.uint64(65 - len(self.cells).bit_length())
+        for size, hashes in enumerate(_window_hashes(words.hashes, max(self.sizes, default=0)), 1):
+            if size in self.sizes:
+                cells = self.cells[(hashes >> shift).view(np.int64)]
+                at = np.flatnonzero(cells)
+                for probe in range(_PROBES):
+                    at = at[cells[at] >> (hashes[at] >> np.uint64(6 * probe) & np.uint64(63)) & np.uint64(1) == 1]
+                at = at[words.owners[at] == words.owners[at + size - 1]]
+                found.append(np.stack([at, at + size, hashes[at].view(np.int64)]))
+        return np.concatenate(found, axis=1)
+
+    def pieces(self, words: Words) -> list[list[tuple]]:
+        """For each text, stretches that hold all its candidates: where each starts, its words and its windows."""
+        candidates, pieces = self.candidates(words), [[] for _ in words.texts]
+        firsts, stops, windows = candidates[:, np.argsort(candidates[0])]
+        # Counting from the start of each run of neighbors cuts the copies of a passage alike.
+        opens = np.diff(firsts + 2 * words.owners[firsts], prepend=-2) > 1
+        origins = np.maximum.accumulate(np.where(opens, firsts, 0))
+        heads = run_starts(firsts - (firsts - origins) % _WINDOWS_IN_PIECE)
+        for head, end in zip(heads, [*heads[1:], len(firsts)]):
+            first, owner = firsts[head], words.owners[firsts[head]]
+            own = words.hashes[first : stops[head:end].max()].view(np.int64)
+            pieces[owner].append((first - words.firsts[owner], own, windows[head:end]))
+        return pieces
+
+
+def _findings(suspects: DataFrame, parts: DataFrame, shard_words: int) -> DataFrame:
+    """Per ``suspect``, what the automata find in each of its pieces.
+
+    A shard that draws many pieces is built in several tasks, each of which streams about as many words as it holds.
+    """
+    layout = to_arrow_schema(as_struct_type(f"piece long, {_FINDINGS}"))
+
+    def stream(items: pa.Table, visitors: pa.Table) -> pa.Table:
+        automaton = SuffixAutomaton([Item(**item) for item in items.select(Item._fields).to_pylist()])
+        found = [automaton.scan(words) for words in visitors["words"].to_pylist()]
+        columns = visitors["piece"], [runs for runs, _ in found], [sorted(item_ids) for _, item_ids in found]
+        return pa.table(columns, schema=layout)
+
+    places = suspects.select("suspect", F.inline("pieces")).withColumn("piece", F.xxhash64("words"))
+    wanted = places.selectExpr("piece", "explode(windows) as window").distinct()
+    offered = parts.selectExpr("shard", "explode(windows) as window").distinct()
+    with Scratch(wanted.join(offered, "window").select("piece", "shard").distinct()) as routes:
+        salts = routes.groupBy("shard").agg(F.ceil(F.count("*") * _WINDOWS_IN_PIECE / shard_words).alias("salts"))
+        hosts = parts.join(salts, "shard").selectExpr("shard", "explode(sequence(0, salts - 1)) as salt", *Item._fields)
+        visits = lookup(routes, salts, ["shard"], "inner").join(places.select("piece", "words").distinct(), "piece")
+        visits = visits.selectExpr("shard as host", "pmod(piece, salts) as salt", "piece", "words")
+        found = hosts.groupBy("shard", "salt").cogroup(visits.groupBy("host", "salt"))
+        found = found.applyInArrow(stream, f"piece long, {_FINDINGS}")
+        located = places.select("suspect", "start", "piece").join(found, "piece").groupBy("suspect")
+        return materialize(located.agg(F.expr("collect_list(struct(start, runs, item_ids)) as findings")))
+
+
+def _united(words: Words, findings: Sequence[list[dict] | None]) -> tuple[np.ndarray, list[list[str]]]:
+    """Which words any automaton has hit, and for each text the items that they come from."""
+    hit, item_ids = np.zeros(len(words.starts), bool), [set() for _ in findings]
+    for origin, seen, own in zip(words.firsts, item_ids, findings):
+        for found in own or ():
+            seen.update(found["item_ids"])
+            for first, stop in found["runs"]:
+                hit[origin + found["start"] + first : origin + found["start"] + stop] = True
+    return hit, [sorted(seen) for seen in item_ids]
+
+
+def _runs(flags: np.ndarray) -> list[list[int]]:
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
 
 
 def _without(words: Words, index: int, runs: Sequence[Sequence[int]], gap_mark: bytes) -> bytes:
@@ -206,25 +231,3 @@ def _without(words: Words, index: int, runs: Sequence[Sequence[int]], gap_mark:
         pieces.append(text[resume : words.starts[first + start] - origin])
         resume = words.ends[first + stop - 1] - origin
     return gap_mark.join([*pieces, text[resume:]])
-
-
-def _with_findings(documents: DataFrame, automata: Sequence[Broadcast]) -> DataFrame:
-    """The documents with a list of what each automaton found in them, under the name ``runs``."""
-
-    def digest(text: Column) -> Column:
-        return F.sha2(text.cast("binary"), 256)
-
-    def search(automaton: Broadcast) -> DataFrame:
-        def find(texts: pa.Array) -> dict:
-            words = Words(texts, WORD_BYTES, lower=True)
-            return _findings(words, *automaton.value.scan(words))
-
-        found = annotate(documents.select("text"), find, _FINDINGS).where("size(runs) > 0")
-        return materialize(found.select(digest(found["text"]).alias("digest"), "runs", "item_ids"))
-
-    found = reduce(DataFrame.union, map(search, automata))
-    found = found.groupBy("digest").agg(F.expr("collect_set(struct(runs, item_ids)) as runs"))
-    # With the hash as a second key both sides are shuffled anew, so Spark can split a much-copied text.
-    own = digest(documents["text"])
-    joined = documents.join(found, (own == found["digest"]) & (F.xxhash64(own) == F.xxhash64(found["digest"])), "left")
-    return joined.select(*columns_except(documents, "runs"), found["runs"])

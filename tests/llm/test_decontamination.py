@@ -3,17 +3,16 @@ import random
 import re
 from hashlib import sha256
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from formbook.llm.decontamination import WORD_BYTES, SuffixAutomaton, decontaminate
+from formbook.llm.decontamination import decontaminate
 from formbook.llm.jobs import benchmark_overlap
-from formbook.llm.text import Words
+from formbook.llm.suffix_automaton import Item, SuffixAutomaton
 from formbook.workspace import small_table
-from tests.llm.made_up import ODD_TEXTS, by_id, prose, read_rows, texts_table, with_clutter
+from tests.llm.made_up import ODD_TEXTS, book, by_id, prose, read_rows, texts_table, with_clutter
 
 ITEMS = "item_id long, text string"
 
@@ -22,12 +21,16 @@ def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
+def window_size(words, min_words, share):
+    return max(1, min(min_words, math.ceil(share * len(words))))
+
+
 def overlaps_by_hand(texts, items, min_words=10, share=1.0):
     """Per text, which words are hit and by which items, from a plain table of all windows."""
     windows = {}
     for item_id, item in items:
         words = words_of(item)
-        size = max(1, min(min_words, math.ceil(share * len(words))))
+        size = window_size(words, min_words, share)
         for at in range(len(words) - size + 1):
             windows.setdefault(tuple(words[at : at + size]), set()).add("" if item_id is None else str(item_id))
     for words in map(words_of, texts):
@@ -46,22 +49,21 @@ SENTENCES = st.lists(st.lists(st.sampled_from("abc"), max_size=14).map(" ".join)
 @given(SENTENCES, SENTENCES, st.integers(1, 6), st.sampled_from([0.5, 1.0]))
 @settings(deadline=None, max_examples=300, database=None)
 def test_the_automaton_finds_every_window(texts, items, min_words, share):
-    rows = [Row(item_id=str(number), text=item) for number, item in enumerate(items)]
-    hit, sources = SuffixAutomaton(rows, min_words, share).scan(Words(pa.array(texts, pa.string()), WORD_BYTES))
-    expected = list(overlaps_by_hand(texts, enumerate(items), min_words, share))
-    assert hit.tolist() == [flag for flags, _ in expected for flag in flags]
-    assert sources == [found for _, found in expected]
+    sequences = enumerate(map(words_of, items))
+    automaton = SuffixAutomaton([Item(str(at), window_size(words, min_words, share), words) for at, words in sequences])
+    for text, (hit, sources) in zip(texts, overlaps_by_hand(texts, enumerate(items), min_words, share)):
+        assert automaton.scan(words_of(text)) == ([[*run.span()] for run in re.finditer(b"\1+", bytes(hit))], sources)
 
 
-@pytest.mark.parametrize("shard_chars", [1 << 20, 300])
-def test_odd_rows_give_the_same_in_one_shard_and_in_many(cramped, shard_chars):
+@pytest.mark.parametrize("shard_words", [1 << 14, 20])
+def test_odd_rows_give_the_same_in_one_shard_and_in_many(cramped, shard_words):
     rng = random.Random(3)
     items = [(number, prose(rng, 30)) for number in range(8, 13)]
     items += [items[0], (9, "Two, words!"), (None, "ÄÖÜ äöü"), (5, None), (6, "?!")]
     texts = [f"{prose(rng, 40)} {items[0][1].upper()}; {item[20:]} {prose(rng, 40)}" for _, item in items[:5]]
     texts += [*ODD_TEXTS, texts[0], items[1][1]]
     documents = with_clutter(texts_table(cramped, enumerate(texts)), "runs", "digest", "KEPT")
-    found = by_id(decontaminate(documents, small_table(cramped, items, ITEMS), shard_chars=shard_chars))
+    found = by_id(decontaminate(documents, small_table(cramped, items, ITEMS), shard_words=shard_words))
     for number, (hit, sources) in enumerate(overlaps_by_hand(texts, items)):
         row = found[number]
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == (len(hit), sum(hit), sorted(sources))
@@ -71,6 +73,36 @@ def test_odd_rows_give_the_same_in_one_shard_and_in_many(cramped, shard_chars):
         assert any(hit) or row["text"] == texts[number]
 
 
+def test_the_corpus_is_scanned_as_often_for_many_shards_as_for_one(spark):
+    rng = random.Random(4)
+    items = [(number % 90, " ".join(rng.choices("abcd", k=rng.randint(9, 40)))) for number in range(100)]
+    texts = [" ".join(rng.choices("abcde", k=rng.randint(0, 300))) for _ in range(60)]
+    seen, reads = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    documents = texts_table(spark, enumerate(texts))
+    documents, benchmark = documents.mapInArrow(counted, documents.schema), small_table(spark, items, ITEMS)
+    for shard_words in (1 << 14, 50):
+        found = by_id(decontaminate(documents, benchmark, 7, 0.5, shard_words=shard_words))
+        reads.append(seen.value - sum(reads))
+        for number, (hit, sources) in enumerate(overlaps_by_hand(texts, items, 7, 0.5)):
+            assert found[number]["runs"] == [[*run.span()] for run in re.finditer(b"\1+", bytes(hit))]
+            assert found[number]["item_ids"] == sorted(sources)
+    assert reads == [2 * len(texts)] * 2
+
+
+def test_items_and_documents_of_megabytes(spark):
+    words = book().split()
+    items = [(1, " ".join(words[100_000:300_000])), (2, " ".join(words[-10:]))]
+    found = decontaminate(texts_table(spark, [(1, book())]).select("text"), small_table(spark, items, ITEMS))
+    row = found.select("n_words", "runs", "item_ids", F.regexp_count("text", F.lit(r"\S+"))).first()
+    assert row == (len(words), [[100_000, 300_000], [len(words) - 10, len(words)]], ["1", "2"], len(words) - 200_008)
+
+
 def test_a_cut_does_not_join_its_neighbors_into_a_match(spark):
     documents = texts_table(spark, [(None, "So: red, RED fox fox.")])
     assert decontaminate(documents, small_table(spark, [(1, "red fox")], ITEMS)).first().text == "So: red, […] fox."
