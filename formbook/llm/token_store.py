@@ -7,17 +7,21 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.folders import Folder, Versions
-from formbook.llm.text import text_blocks
+from formbook.llm.text import shipped, text_blocks
 from formbook.llm.tokenization import TextEncoder
 from formbook.workspace import session_setting, small_table
 
 _TOKENS = "shard int, offset long, doc_id long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long, shard_tokens long"
 
+# How Spark names a file: after the number of the task, and that of the file within the task.
+_PART_NAME = r"/part-(\d+)-[^/]*-c(\d+)[^/]*$"
+
 # Texts go to the workers in small batches, since these also hold the tokenizer and its cache.
 _BATCH_BYTES = 2 << 20
 
@@ -75,8 +79,9 @@ class TokenStore:
 
         Rows are stored by ascending ``order``, nulls last, and ties by the hash of their text. A null text
         is an empty one, repeated rows are stored again, and of the other columns only ``doc_id`` is kept.
+        An empty table gives an empty stream.
         """
-        encoder = self._spark.sparkContext.broadcast(TextEncoder(tokenizer))
+        encoder = shipped(self._spark, TextEncoder(tokenizer))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = 0
@@ -128,9 +133,21 @@ class TokenStore:
         return self._spark.read.schema(schema).parquet((version / name).path)
 
 
-def stored_order() -> list[Column]:
-    """An ``order`` for rows that come straight from sorted files: by file name, then by place in the file."""
-    return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+def present_order(rows: DataFrame) -> list[Column]:
+    """An ``order`` that keeps sorted rows as they are, whether Spark has written them to files in between or not.
+
+    Rows that come straight from files go by the numbers in the files' names, and then by their place in the
+    file. All others go by their partition and their place in it.
+    """
+    path, place = F.input_file_name(), F.monotonically_increasing_id()
+    try:
+        rows.select(path)
+    except AnalysisException as error:
+        if error.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        return [place]
+    numbers = (F.regexp_extract(path, _PART_NAME, group).try_cast("long") for group in (1, 2))
+    return [*numbers, path, F.input_file_block_start(), place]
 
 
 def _in_order(documents: DataFrame, order: Sequence[Column | str]) -> DataFrame:

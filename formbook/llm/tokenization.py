@@ -1,5 +1,6 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import json
 import os
 import re
 import string
@@ -14,8 +15,20 @@ from tokenizers import Tokenizer
 
 from formbook.llm.text import Words, ranges
 
-# Made-up text with the kinds of words and spacing that tokenizers treat specially.
-_PROBE = " It's  a\tTEST,\n\nof 12 345\r\n(naïve) -\v- words\f. 語 'll \u0301x\n"
+# The steps of a tokenizer's definition that are known to treat each word by itself. The normalizers keep white
+# space, the splitters drop it, and the refiners see one piece at a time.
+_WORD_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_SPACE_SPLITTERS = ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
+_REFINERS = ("ByteLevel", "Digits", "Punctuation", "Split")
+
+# The alternatives of a splitting pattern that look no further than their match, and match no white space: a run
+# of letters, and those that can't begin with a letter.
+_LETTER_RUNS = {r"\p{L}+", r"[\p{L}]+"}
+_OTHER_PIECES = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d", r"\p{N}", r"[\p{N}]", r"\p{N}+", r"[^\s\p{L}\p{N}]+"}
 
 # The Latin, Greek and Cyrillic letters lie below this code point.
 _ALPHABETS_END = 0x530
@@ -31,17 +44,66 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 def load_tokenizer(definition: str) -> Tokenizer:
     """A tokenizer that encodes whole texts and adds nothing to them."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
+class Guarantees:
+    """What the definition of a tokenizer proves about it. A step that is not known here proves nothing."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._normalizers = _steps(tokenizer.normalizer, "normalizers")
+        self._splitter, *self._refiners = _steps(tokenizer.pre_tokenizer, "pretokenizers") or [{"type": None}]
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._added = [*added, *(map(tokenizer.normalizer.normalize_str, added) if self._normalizers else ())]
+
+    @property
+    def encodes_words_apart(self) -> bool:
+        """Whether a text has the ids of its words, one word after the other."""
+        return (
+            all(step in _WORD_NORMALIZERS for step in self._normalizers)
+            and (self._splitter["type"] in _SPACE_SPLITTERS or self._splits_at_letters)
+            and all(step["type"] in _REFINERS for step in self._refiners)
+            and not any(re.search(r"\s", token) for token in self._added)
+            and not getattr(self._tokenizer.model, "dropout", None)
+        )
+
+    @property
+    def spells_by_letter(self) -> bool:
+        """Whether the letters that a word begins with reach the model as one piece, each spelled as if alone."""
+        bytewise = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+        return (
+            self._splits_at_letters
+            and all(bytewise.items() <= step.items() for step in self._refiners)
+            and not any(re.fullmatch(r"\w*[\W_]*", token) for token in self._added)
+        )
+
+    @property
+    def _splits_at_letters(self) -> bool:
+        if not {"type": "Split", "behavior": "Removed", "invert": True}.items() <= self._splitter.items():
+            return False
+        alternatives = set(self._splitter["pattern"].get("Regex", "").split("|"))
+        return bool(alternatives & _LETTER_RUNS) and alternatives <= _LETTER_RUNS | _OTHER_PIECES
+
+
+def _steps(component: object, members: str) -> list[dict]:
+    """The definitions of a normalizer's or pre-tokenizer's steps."""
+    if component is None:
+        return []
+    definition = json.loads(component.__getstate__())
+    return definition.get(members, [definition])
+
+
 class TextEncoder:
     """Encodes blocks of texts. Broadcast it, and each worker keeps what it has learned from task to task.
 
-    Many tokenizers encode each word by itself and drop the white space between words. With those,
-    a cache of encoded words, of about 45 MB by default, gives the same ids several times faster.
+    If the definition proves that words are encoded apart, a cache of encoded words, of about 45 MB by
+    default, gives the same ids several times faster. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str, cache_bits: int = 21):
@@ -49,14 +111,12 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return load_tokenizer(self._definition)
 
     @cached_property
     def _word_cache(self) -> "_WordCache | None":
-        whole, *words = self._encode_each([_PROBE, *_PROBE.split()])
-        return _WordCache(self._tokenizer, self._cache_bits) if whole == list(chain(*words)) else None
+        apart = Guarantees(self._tokenizer).encodes_words_apart
+        return _WordCache(self._tokenizer, self._cache_bits) if apart else None
 
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -75,25 +135,18 @@ class _WordEncoder:
     """Encodes single words.
 
     Two thirds of the library's time go into normalizing and splitting. For a plain word, a run of letters
-    with perhaps some punctuation after it, the outcome is known letter by letter, so it goes straight to
-    the tokenizer's model. A character is plain only if trials show that this gives the library's ids.
+    with perhaps some punctuation after it, the definition may prove the outcome letter by letter. Such a word
+    goes straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
         self._encode_ending = lru_cache(4096)(self._encode_fully)
-        spellings = {letter: self._spell(letter) for letter in map(chr, range(_ALPHABETS_END)) if letter.isalpha()}
+        alphabet = map(chr, range(_ALPHABETS_END)) if Guarantees(tokenizer).spells_by_letter else ()
+        spellings = {letter: spelled for letter in alphabet if letter.isalpha() and (spelled := self._spell(letter))}
         self._spellings = str.maketrans(spellings)
-
-        def passes(*trials: tuple[str, str]) -> bool:
-            return all(self._encode_plain(*trial) == self._encode_fully("".join(trial)) for trial in trials)
-
-        letters = "".join(one for one in spellings if passes((one, ""), (f"{one}a{one}{one}e{one}", "")))
-        marks = "".join(one for one in string.punctuation if passes(("a", one), ("The", one * 3)))
-        letters, marks = (f"[{re.escape(members)}]" if members else "(?!)" for members in (letters, marks))
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        may_hide_token = any(re.fullmatch(f"{letters}*{marks}*", token) for token in added)
-        self._plain = re.compile("(?!)" if may_hide_token else f"({letters}+)({marks}*)")
+        plain = f"([{''.join(spellings)}]+)([{re.escape(string.punctuation)}]*)"
+        self._plain = re.compile(plain if spellings else "(?!)")
 
     def encode(self, word: str) -> list[int]:
         plain = self._plain.fullmatch(word)
@@ -105,11 +158,11 @@ class _WordEncoder:
     def _encode_plain(self, letters: str, ending: str) -> list[int]:
         return [token.id for token in self._tokenize(letters.translate(self._spellings))] + self._encode_ending(ending)
 
-    def _spell(self, letter: str) -> str:
-        """The letter as the model gets to see it."""
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+    def _spell(self, letter: str) -> str | None:
+        """The letter as the model gets to see it, unless it would break a run of letters once it is normalized."""
+        normalizer, split = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer.pre_tokenize_str
         normal = letter if normalizer is None else normalizer.normalize_str(letter)
-        return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+        return split(normal)[0][0] if normal.isalpha() and len(split(f"a{normal}a")) == 1 else None
 
 
 class _WordCache:

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from formbook.llm.jaccard_join import Similarity
 from formbook.workspace import materialize, small_table
-from tests.llm.made_up import ODD_TEXTS, read_rows, with_clutter
+from tests.llm.made_up import ODD_TEXTS, book, read_rows, with_clutter
 from tests.llm.test_decontamination import overlaps_by_hand
 from tests.llm.test_jaccard_join import components_by_hand
 from tests.llm.test_token_store import stream_by_hand
@@ -43,10 +43,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     assert sorted(tokens, key=lambda row: row[1]) == expected
     assert [tuple(row) for row in corpus_pipeline.run(spark, sample_dir).orderBy("start").collect()] == expected
 
+    unwritten = corpus_pipeline.mix_sources(session, session.read.parquet(f"{tmp_path}/decontamination.parquet"), "")
+    chained = corpus_pipeline.write_token_ids(session, unwritten, "")
+    assert [tuple(row) for row in chained.orderBy("start").collect()] == expected
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, sample_dir, name, stage):
-    rows = [(number or None, text, None, [None, "web"][number % 2], None) for number, text in enumerate(ODD_TEXTS)]
+    texts = [*ODD_TEXTS, book()]
+    rows = [(number or None, text, None, [None, "web"][number % 2], None) for number, text in enumerate(texts)]
     odd = with_clutter(small_table(spark, rows * 2, DOCUMENTS), "kept", "position", "n_hit", "ids")
     result = materialize(stage(spark, odd, sample_dir))
     if name == "token_ids":

@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from formbook.llm.jobs import CHAT_TOKENIZER, CORPUS_TOKENIZER, token_files
-from formbook.llm.token_store import Layout, TokenStore
-from formbook.llm.tokenization import TextEncoder, read_tokenizer
-from tests.llm.made_up import ODD_TEXTS, prose, read_rows, texts_table, with_clutter
+from formbook.llm.token_store import Layout, TokenStore, present_order
+from formbook.llm.tokenization import Guarantees, TextEncoder, read_tokenizer
+from tests.llm.made_up import ODD_TEXTS, book, prose, read_rows, texts_table, with_clutter
 
 
 def encoded_whole(texts, name=CORPUS_TOKENIZER):
@@ -39,6 +39,48 @@ def test_the_encoder_gives_the_ids_of_whole_texts_even_when_its_cache_overflows(
         assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == encoded_whole(block, name)
 
 
+def with_token(content):
+    return lambda tokenizer: tokenizer.add_tokens([content])
+
+
+def with_step(name, step):
+    return lambda tokenizer: setattr(tokenizer, name, step)
+
+
+@pytest.mark.parametrize(
+    ("change", "words_apart"),
+    [
+        (with_token("<|unused|>"), True),
+        (with_token("ork"), True),
+        (with_token("new york"), False),
+        (with_token("new york"), False),
+        (with_step("normalizer", normalizers.Replace("w y", "wy")), False),
+        (with_step("normalizer", normalizers.Replace("or", "ro")), False),
+        (with_step("normalizer", normalizers.BertNormalizer()), False),
+        (with_step("pre_tokenizer", pre_tokenizers.Whitespace()), True),
+        (with_step("pre_tokenizer", pre_tokenizers.Split(Regex(r"new \p{L}+|\p{L}+"), "removed", True)), False),
+    ],
+)
+def test_shortcuts_are_taken_only_where_the_definition_allows_them(change, words_apart):
+    tokenizer = Tokenizer.from_str(read_tokenizer(CORPUS_TOKENIZER))
+    change(tokenizer)
+    assert Guarantees(tokenizer).encodes_words_apart == words_apart
+    text = "in new york, New\vYork_ or New  YORK!"
+    ids, _ = TextEncoder(tokenizer.to_str(), cache_bits=8).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_files_keep_their_order_beyond_five_digits_and_a_text_of_megabytes_is_whole(spark, folder, tmp_path):
+    names = [(9, 0), (9999, 0), (10_001, 999), (10_001, 1000), (99_999, 0), (100_000, 0), (100_001, 0)]
+    rows = [(-number, f"text {number}" if number != 5 else book()) for number in range(2 * len(names))]
+    for at, (task, file) in enumerate(names):
+        part = pa.table([*zip(*rows[2 * at : 2 * at + 2])], ["doc_id", "text"])
+        pq.write_table(part, tmp_path / f"part-{task:05}-0a1b-c123-2d3e-c{file:03}.snappy.parquet")
+    documents = spark.read.parquet(str(tmp_path))
+    tokens = TokenStore(folder).write(documents, read_tokenizer(CORPUS_TOKENIZER), 1, present_order(documents))
+    assert [tuple(row) for row in tokens.read().orderBy("start").collect()] == stream_by_hand(rows)
+
+
 @pytest.mark.parametrize(("encoding", "name"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
 def test_files_hold_the_stream_in_the_layout_that_was_asked_for(spark, folder, encoding, name):
     session, rng = spark.newSession(), random.Random(2)
