@@ -6,6 +6,8 @@ are passed on, and an empty table stays empty. Repeated rows are judged alike by
 stage, merged by the second and fourth, and encoded again by the last.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from formbook.llm.curriculum import Curriculum
 from formbook.llm.decontamination import decontaminate
 from formbook.llm.jaccard_join import Similarity, drop_near_duplicates
 from formbook.llm.quality_grades import grade_documents
-from formbook.llm.token_store import TokenStore, stored_order
+from formbook.llm.token_store import TokenStore, present_order
 from formbook.llm.tokenization import read_tokenizer
 from formbook.sources.inputs import Inputs
 from formbook.workspace import Scratch, output_folder
@@ -47,9 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the ids of every row in the order of the mix; returns ``doc_id``, ``start``, ``n_tokens`` and ``ids``."""
+    """Store the ids of every row in the order of the mix; returns ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
+
+    The mix may come straight from its stage, or from the files that it was written to.
+    """
     tokens = TokenStore(output_folder(spark, None) / "training_tokens")
-    return tokens.write(docs, read_tokenizer(jobs.CORPUS_TOKENIZER), jobs.END_OF_DOCUMENT, stored_order()).read()
+    return tokens.write(docs, read_tokenizer(jobs.CORPUS_TOKENIZER), jobs.END_OF_DOCUMENT, present_order(docs)).read()
 
 
 STAGES = [
@@ -62,11 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs, previous = Inputs(spark, sf_dir).raw("documents"), None
-    for _, stage in STAGES:
-        written = Scratch(stage(spark, docs, sf_dir))
-        if previous:
-            previous.discard()
-        docs, previous = written.rows, written
-    return docs
+    """Apply the stages to the folder's documents. Each result is written as Parquet, the last as the token store."""
+    docs, stored = Inputs(spark, sf_dir).raw("documents"), nullcontext()
+    *preparing, (_, encode) = STAGES
+    for _, stage in preparing:
+        # Leaving the block discards the table that the stage has just read.
+        with stored:
+            stored = Scratch(stage(spark, docs, sf_dir))
+        docs = stored.rows
+    with stored:
+        return encode(spark, docs, sf_dir)
