@@ -6,12 +6,10 @@ which characters each token covers, and binary search finds the tokens of each t
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from hashlib import sha256
-from itertools import batched, groupby, permutations, starmap
+from itertools import groupby, islice, permutations
 from operator import itemgetter
 
 import numpy as np
@@ -19,12 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Encoding, Tokenizer
 
-from formbook.llm.text import grouped_by_size, text_blocks
+from formbook import settings
+from formbook.llm.text import BLOCK_ROWS, grouped_by_size, rows_of, shipped, slices_by_size
 from formbook.llm.tokenization import load_tokenizer
 from formbook.operators.keys import lookup
-from formbook.workspace import as_struct_type
+from formbook.workspace import as_struct_type, materialize
+
+# The roles and texts of a conversation.
+Turns = Sequence[tuple[str, str]]
+
+# About how many characters, or tokens, the tokenizer is given at a time.
+_BATCH_SIZE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -101,122 +106,127 @@ class ChatCodec:
         tokenizer.add_special_tokens([AddedToken(mark, normalized=False) for mark in self.template.marks])
         return tokenizer
 
-    def encode(self, turns: list[tuple[str, str]]) -> dict:
-        rendered, spans = self.template.render(turns)
-        encoding = self.tokenizer.encode(rendered, add_special_tokens=False)
-        token_spans, mask = encoding.offsets, np.zeros(len(encoding), bool)
+    def encode(self, conversations: Sequence[Turns]) -> dict[str, list]:
+        """For a batch of conversations, the columns ``n_turns``, ``text``, ``input_ids`` and ``loss_mask``."""
+        texts, spans = map(list, zip(*map(self.template.render, conversations)))
+        encodings = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        return {
+            "n_turns": [len(turns) for turns in conversations],
+            "text": texts,
+            "input_ids": [encoding.ids for encoding in encodings],
+            "loss_mask": list(map(self._mask, conversations, spans, encodings)),
+        }
+
+    def _mask(self, turns: Turns, spans: np.ndarray, encoding: Encoding) -> np.ndarray:
+        tokens, span_of, mask = range(len(encoding)), encoding.token_to_chars, np.zeros(len(encoding), bool)
         closing = self.train_turn_end * len(self.template.turn_end)
         for start, end in spans[[role in self.trained_roles for role, _ in turns]].tolist():
-            first = bisect_left(token_spans, start, key=itemgetter(0))
-            stop = bisect_right(token_spans, end + closing, key=itemgetter(1))
-            mask[first:stop] = True
-        return {"n_turns": len(turns), "text": rendered, "input_ids": encoding.ids, "loss_mask": mask}
-
-    def decode(self, input_ids: list[int], loss_mask: np.ndarray) -> dict:
-        def spell(ids: list[int]) -> str:
-            return self.tokenizer.decode(ids, skip_special_tokens=False)
-
-        runs = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).reshape(-1, 2)
-        learned = "".join(self.template.unescape(spell(input_ids[first:stop])) for first, stop in runs)
-        rendered = spell(input_ids)
-        return {"turns": self.template.parse(rendered), "loss_text": learned, "formatted_chars": len(rendered)}
-
-
-def format_conversations(conversations: DataFrame, codec: ChatCodec, part_chars: int = 1 << 20) -> DataFrame:
+            first = bisect_left(tokens, start, key=lambda token: span_of(token)[0])
+            mask[first : bisect_right(tokens, end + closing, first, key=lambda token: span_of(token)[1])] = True
+        return mask
+
+    def decode(self, input_ids: Sequence[list[int]], loss_masks: Sequence[np.ndarray]) -> dict[str, list]:
+        """For a batch of examples, the columns ``turns``, ``loss_text`` and ``formatted_chars``."""
+        runs = [np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2) for mask in loss_masks]
+        masked = [ids[first:stop] for ids, own in zip(input_ids, runs, strict=True) for first, stop in own]
+        spelled = iter(self.tokenizer.decode_batch([*input_ids, *masked], skip_special_tokens=False))
+        rendered = list(islice(spelled, len(input_ids)))
+        return {
+            "turns": [self.template.parse(text) for text in rendered],
+            "loss_text": ["".join(map(self.template.unescape, islice(spelled, len(own)))) for own in runs],
+            "formatted_chars": [len(text) for text in rendered],
+        }
+
+
+def format_conversations(conversations: DataFrame, codec: ChatCodec, part_chars: int | None = None) -> DataFrame:
     """Per conversation: ``conv_id``, ``part``, ``n_turns``, the rendered ``text``, ``input_ids`` and ``loss_mask``.
 
     Every row (``conv_id``, ``turn``, ``role``, ``text``) is a turn, repeated ones too, and other columns are
     ignored. Turns go by number with null last, and ties by role and text. A null role or text is empty,
-    and the rows with a null id are one conversation.
+    the rows with a null id are one conversation, and an empty table stays empty.
 
-    A conversation of more than about ``part_chars`` characters comes as several rows, cut between turns
-    and spread over tasks by turn number. Put together in the order of ``part``, their texts, ids and
-    masks are exactly those of the whole conversation.
+    A conversation of any length is encoded whole and gives one row. Where one might not fit a task, set
+    ``part_chars``: longer conversations then come as several rows, cut between turns and spread evenly over
+    the tasks. Put together in the order of ``part``, their texts, ids and masks are exactly those of the whole.
     """
-    # The struct lets the null id be joined like any other.
     turns = conversations.selectExpr(
-        "struct(conv_id) as id", "turn", "coalesce(string(role), '') as role", "coalesce(string(text), '') as text"
+        "conv_id", "turn", "coalesce(string(role), '') as role", "coalesce(string(text), '') as text"
     )
     overhead = len("".join(codec.template.marks))
-    extents = turns.groupBy("id").agg(
-        F.expr(f"ceil(sum({overhead} + length(role) + length(text)) / {part_chars}) as sections"),
-        F.expr("min(turn) as low"),
-        F.expr("max(turn) + 1D as high"),
-    )
-    section = "coalesce(if(turn is null, sections + 2, width_bucket(turn, low, high, sections)), 0) as section"
-    ordered = (
-        lookup(turns, extents.where("sections > 1"), ["id"])
-        .selectExpr("id.conv_id", section, "turn", "role", "text")
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-    )
+    if part_chars is None:
+        dealt = turns.repartition("conv_id").withColumn("section", F.lit(0))
+    else:
+        dealt = _in_sections(turns, overhead, part_chars)
     schema = as_struct_type(
-        f"{ordered.select('conv_id').schema.toDDL()}, part struct<section long, piece long>, "
+        f"{turns.select('conv_id').schema.toDDL()}, part struct<section long, piece long>, "
         "n_turns long, text string, input_ids array<int>, loss_mask array<boolean>"
     )
-    layout, shared = to_arrow_schema(schema), conversations.sparkSession.sparkContext.broadcast(codec)
+    layout, shared = to_arrow_schema(schema), shipped(conversations.sparkSession, codec)
+
+    def chars(turn: tuple[str, str]) -> int:
+        return overhead + len(turn[0]) + len(turn[1])
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        rows = (row for block in text_blocks(batches) for row in block.to_pylist())
-        for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, tuple[int, int], Turns]]:
+        for (conv_id, section), own in groupby(rows_of(batches), itemgetter("conv_id", "section")):
             said = map(itemgetter("role", "text"), own)
-            pieces = grouped_by_size(said, lambda turn: overhead + len(turn[0]) + len(turn[1]), part_chars)
-            for number, piece in enumerate(pieces):
-                yield {"conv_id": conv_id, "part": (section, number)} | shared.value.encode(piece)
+            for number, piece in enumerate(grouped_by_size(said, chars, part_chars or np.inf)):
+                yield conv_id, (section, number), piece
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in grouped_by_size(parts(batches), lambda part: len(part["text"])):
-            yield pa.RecordBatch.from_pylist(group, layout)
+        for group in grouped_by_size(parts(batches), lambda part: sum(map(chars, part[2])), _BATCH_SIZE):
+            conv_ids, numbers, pieces = zip(*group)
+            yield pa.record_batch({"conv_id": conv_ids, "part": numbers} | shared.value.encode(pieces), schema=layout)
 
-    return ordered.mapInArrow(encode, schema)
+    ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    return ordered.drop("turn").mapInArrow(encode, schema)
+
+
+def _in_sections(turns: DataFrame, overhead: int, part_chars: int) -> DataFrame:
+    """Deal the turns to tasks in ranges, which can end inside a long conversation but not inside a short one.
+
+    Spark sets the ranges by sampled ranks, so they are even however the turns are numbered. The last key
+    lets even the copies of one turn span several.
+    """
+    # The struct lets the null id be joined like any other.
+    keyed = turns.withColumn("id", F.struct("conv_id"))
+    sizes = keyed.groupBy("id").agg(F.expr(f"sum({overhead} + length(role) + length(text)) > {part_chars:d} as long"))
+    place = "if(long, struct(turn is null, turn, role, text, monotonically_increasing_id()), null) as place"
+    placed = lookup(keyed, sizes.where("long"), ["id"]).selectExpr(*turns.columns, "long", place)
+    ranged = materialize(placed).repartitionByRange(settings.shuffle_partitions(turns.sparkSession), "conv_id", "place")
+    return ranged.selectExpr(*turns.columns, "if(long, spark_partition_id(), 0) as section")
 
 
 def decode_conversations(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
-    """From the ids and masks alone, each part's ``turns``, the ``loss_text`` under the mask and ``formatted_chars``."""
+    """From the ids and masks alone, each row's ``turns``, the ``loss_text`` under the mask and ``formatted_chars``."""
     schema = as_struct_type(
         f"{formatted.select('conv_id', 'part').schema.toDDL()}, "
         "turns array<struct<role string, text string>>, loss_text string, formatted_chars long"
     )
-    layout, shared = to_arrow_schema(schema), formatted.sparkSession.sparkContext.broadcast(codec)
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            keys = batch.select(["conv_id", "part"]).to_pylist()
-            for key, ids, mask in zip(keys, batch["input_ids"], batch["loss_mask"], strict=True):
-                yield key | shared.value.decode(ids.values.to_numpy().tolist(), mask.values.to_numpy(False))
+    layout, shared = to_arrow_schema(schema), shipped(formatted.sparkSession, codec)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in grouped_by_size(parts(batches), itemgetter("formatted_chars")):
-            yield pa.RecordBatch.from_pylist(group, layout)
+        for batch in batches:
+            for rows in slices_by_size(batch["input_ids"].value_lengths().to_numpy(), _BATCH_SIZE, BLOCK_ROWS):
+                conv_ids, parts, input_ids, loss_masks = batch[rows].columns
+                ids = [own.values.to_numpy().tolist() for own in input_ids]
+                decoded = shared.value.decode(ids, [own.values.to_numpy(False) for own in loss_masks])
+                yield pa.record_batch({"conv_id": conv_ids, "part": parts} | decoded, schema=layout)
 
     return formatted.select("conv_id", "part", "input_ids", "loss_mask").mapInArrow(decode, schema)
 
 
 def audit_conversations(decoded: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests per conversation, to hold decoded output against its source.
+    """Counts and SHA-256 digests of each decoded conversation, or part of one, to hold against its source.
 
     ``turns_sha256`` covers role, line break, text and line break of each turn, and ``loss_sha256`` the text
-    under the mask. A digest can't be computed in parallel, but the parts stream through it one by one.
+    under the mask.
     """
-    schema = as_struct_type(
-        f"{decoded.select('conv_id').schema.toDDL()}, "
-        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    said = r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')"
+    return decoded.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) as n_turns",
+        f"sha2({said}, 256) as turns_sha256",
+        "bigint(length(loss_text)) as loss_chars",
+        "sha2(loss_text, 256) as loss_sha256",
+        "formatted_chars",
     )
-    layout = to_arrow_schema(schema)
-
-    def summarize(conv_id: object, parts: Iterable[dict]) -> dict:
-        said, learned, counts = sha256(), sha256(), Counter()
-        for part in parts:
-            said.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
-            learned.update(part["loss_text"].encode())
-            counts.update(
-                n_turns=len(part["turns"]), loss_chars=len(part["loss_text"]), formatted_chars=part["formatted_chars"]
-            )
-        return {"conv_id": conv_id, "turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest(), **counts}
-
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
-        for summaries in batched(starmap(summarize, groupby(parts, itemgetter("conv_id"))), 1024):
-            yield pa.RecordBatch.from_pylist(summaries, layout)
-
-    return decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(audit, schema)
