@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook import settings
+from formbook.folders import Folder, Versions
 from formbook.llm.text import WORD_PATTERN, columns_except
 from formbook.operators.keys import lookup
 from formbook.workspace import Scratch, materialize
@@ -26,6 +27,7 @@ class Curriculum:
     A document's ``size`` is its number of words. One with a null text or no words has size 0 and is
     never taken. The null source is a source like any other, and rows that are equal in id, source and
     text count once. Within a source, documents are taken in an order that depends only on ``seed``.
+    Texts of any length are measured and taken whole, and an empty table gives an empty mix.
     """
 
     def __init__(self, documents: DataFrame, seed: int = settings.SEED):
@@ -78,12 +80,47 @@ class Curriculum:
         )
 
     def arrange(self, plan: DataFrame) -> DataFrame:
-        """The documents with all their columns, once for each ``position`` of the plan, and range-sorted by it."""
+        """The documents with all their columns, once for each ``position`` of the plan, and range-sorted by it.
+
+        A column of that name is replaced, and ties go by the documents' random order.
+        """
+        return _by_position(self._placed(plan))
+
+    def store(self, plan: DataFrame, folder: Folder, phases: int = 4) -> DataFrame:
+        """Publish the rows of ``arrange`` as a new version in ``folder``, and read them back.
+
+        Training time is cut into ``phases``, each with a subfolder of sorted files. They are sorted one
+        after the other, so the executors' disks never hold the whole mix.
+        """
+        placed, versions = self._placed(plan), Versions(folder)
+        phased = placed.withColumn("phase", F.expr(f"least(int(position * {phases:d}), {phases - 1})"))
+        with Scratch(phased, "zstd", partition_by="phase") as rows, versions.publishing() as draft:
+            for phase in range(phases):
+                in_order = _by_position(rows.where(f"phase = {phase}"))
+                in_order.write.parquet((draft / f"phase-{phase:05}").path, compression="zstd")
+        return folder.spark.read.schema(in_order.schema).parquet(versions.latest().path, recursiveFileLookup=True)
+
+    def as_taken(self, plan: DataFrame, mix: DataFrame) -> DataFrame:
+        """The plan with the ``positions`` at which a mix really holds each document, and the words ``taken`` so."""
+        seen = mix.groupBy(self._draw.alias("draw"), _id()).agg(F.expr("sort_array(collect_list(position)) as seen"))
+        positions = F.expr("coalesce(seen, array())")
+        joined = plan.select("*", _id()).join(seen, ["draw", "id"], "left")
+        return joined.withColumns({"positions": positions, "taken": F.col("size") * F.size(positions)})[plan.columns]
+
+    def _placed(self, plan: DataFrame) -> DataFrame:
         row = F.struct(*columns_except(self._documents, "position"))
-        distinct = self._documents.select(self._draw.alias("draw"), F.struct("doc_id").alias("id"), row.alias("row"))
-        placed = plan.select("draw", F.struct("doc_id").alias("id"), F.explode("positions").alias("position"))
-        mixed = distinct.dropDuplicates(["draw", "id"]).join(placed, ["draw", "id"])
-        return mixed.orderBy("position", "draw").select("row.*", "position")
+        distinct = self._documents.select(self._draw.alias("draw"), _id(), row.alias("row"))
+        placed = plan.select("draw", _id(), F.explode("positions").alias("position"))
+        return distinct.dropDuplicates(["draw", "id"]).join(placed, ["draw", "id"])
+
+
+def _id() -> Column:
+    """The id in a form in which null joins like any other value."""
+    return F.struct("doc_id").alias("id")
+
+
+def _by_position(placed: DataFrame) -> DataFrame:
+    return placed.orderBy("position", "draw").select("row.*", "position")
 
 
 def _running_total(rows: DataFrame, value: str, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

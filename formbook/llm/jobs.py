@@ -1,7 +1,11 @@
 """The corpus operators as jobs over a folder of tables, with the settings used in production."""
 
 import zlib
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from hashlib import sha256
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +14,15 @@ from pyspark.sql import functions as F
 from formbook.llm import chat_format, warc
 from formbook.llm.curriculum import Curriculum
 from formbook.llm.decontamination import decontaminate
+from formbook.llm.fill_in_middle import fill_in_middle, index_boundaries, restored_text
 from formbook.llm.jaccard_join import Similarity, jaccard_components
 from formbook.llm.language_id import fit_language_model, identify_languages
 from formbook.llm.line_dedup import deduplicate_lines
+from formbook.llm.prefix_trie import PrefixTrie
 from formbook.llm.quality_grades import GradeModel, fit_grade_model, grade_documents
 from formbook.llm.quality_rules import apply_quality_rules, fit_quality_model
+from formbook.llm.substring_dedup import deduplicate_substrings
+from formbook.llm.text import rows_of
 from formbook.llm.token_store import TokenStore
 from formbook.llm.tokenization import read_tokenizer
 from formbook.sources.inputs import Inputs
@@ -36,6 +44,10 @@ SCHEDULES = ((7, 5, 3), (1, 3, 1), (0, 1, 2))
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
+# The length from which a repeated passage is removed, and the seed of the cuts for filling in the middle.
+PASSAGE_BYTES = 100
+INFILL_SEED = 7
+
 
 def grade_model(inputs: Inputs) -> GradeModel:
     """The ordinal model of the labeled documents. Toxic text ranks below junk, however well it is written."""
@@ -90,10 +102,11 @@ def page_archives(spark: SparkSession, data_dir: str, *, output_dir: str | None
     )
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the training mix: how many words of each document are taken, and at which moments of training."""
+def source_mix(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store the documents in the order of training, and list how much of each the stored mix holds, and when."""
     curriculum = Curriculum(Inputs(spark, data_dir).raw("documents"))
-    return curriculum.plan(curriculum.in_rotation(SCHEDULES), MIX_BUDGET, MAX_EPOCHS).drop("draw")
+    plan = materialize(curriculum.plan(curriculum.in_rotation(SCHEDULES), MIX_BUDGET, MAX_EPOCHS))
+    return curriculum.as_taken(plan, curriculum.store(plan, output_folder(spark, output_dir) / "mix")).drop("draw")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +139,69 @@ def store_chat_examples(conversations: DataFrame, output_dir: str | None = None)
     folder = output_folder(conversations.sparkSession, output_dir) / "chat_examples"
     stored = store(chat_format.format_conversations(conversations, codec), folder)
     return chat_format.audit_conversations(chat_format.decode_conversations(stored, codec))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 100 bytes that has occurred before, and report what is left of each document."""
+    documents = Inputs(spark, data_dir).raw("documents").select("doc_id", "text")
+    return deduplicate_substrings(documents, PASSAGE_BYTES).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) as n_spans", "sha2(kept_bytes, 256) as kept_sha256"
+    )
+
+
+def infill_examples(spark: SparkSession, data_dir: str, *, seed: int = INFILL_SEED) -> DataFrame:
+    """Move some lines of every document to its end, and list digests of the example and of the text rebuilt from it."""
+    indexed = index_boundaries(Inputs(spark, data_dir).raw("documents").select("doc_id", "text"), "line")
+    return fill_in_middle(indexed, seed, percent=100, spm_percent=50).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the openings that conversations have in common, and what computing each of them once would save."""
+    return describe_trie(PrefixTrie(Inputs(spark, data_dir).raw("conversations")))
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """``shared_openings`` for any trie. A code point counts as a token, and a digest names who ends at each node."""
+    return trie.nodes.join(_member_digests(trie.ends), "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_chars as saved_tokens",
+        "coalesce(ends_sha256, sha2('', 256)) as ends_sha256",
+    )
+
+
+def _member_digests(ends: DataFrame) -> DataFrame:
+    """Per node, the SHA-256 of its ascending ids, joined by commas; a null id is left out.
+
+    A digest can't be computed in parallel, but the ids are sorted and joined in bounded pieces across
+    tasks, and these stream through it one by one.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, str]]:
+        for node, pieces in groupby(rows_of(batches), itemgetter("node")):
+            digest = sha256(next(pieces)["ids"].encode())
+            for piece in pieces:
+                digest.update(f",{piece['ids']}".encode())
+            yield node, digest.hexdigest()
+
+    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(digests(batches), 4096):
+            yield pa.record_batch([*zip(*rows)], ["node", "ends_sha256"])
+
+    ordered = ends.dropna().repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
+    pieces = ordered.withColumn("piece", F.shiftright(F.monotonically_increasing_id(), 12)).groupBy("node", "piece")
+    joined = pieces.agg(F.expr("array_join(cast(sort_array(collect_list(conv_id)) as array<string>), ',') as ids"))
+    in_order = joined.repartition("node").sortWithinPartitions("node", "piece")
+    return in_order.mapInArrow(digest_all, "node binary, ends_sha256 string")

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -10,7 +11,7 @@ from formbook.llm.curriculum import Curriculum
 from formbook.llm.jobs import source_mix
 from formbook.llm.text import WORD_PATTERN
 from formbook.workspace import small_table
-from tests.llm.made_up import ODD_TEXTS, by_id, prose, texts_table, with_clutter
+from tests.llm.made_up import ODD_TEXTS, book, by_id, prose, texts_table, with_clutter
 
 SCHEDULES = "source string, schedule array<double>"
 
@@ -36,7 +37,7 @@ def test_the_job_meets_capped_targets_whatever_the_partitioning(spark, tmp_path)
     rows += [(None, "no id", "a"), (-1, None, "void")]
     table = with_clutter(texts_table(spark, rows + rows[:50], ", source string"), "size", "draw", "target")
     table.write.parquet(str(tmp_path / "documents.parquet"))
-    plan = source_mix(spark, str(tmp_path))
+    plan = source_mix(spark, str(tmp_path), output_dir=str(tmp_path))
     assert not re.search("Python|Pandas|Arrow", plan._jdf.queryExecution().executedPlan().toString())
 
     found, sizes, taken, longest = by_id(plan), Counter(), Counter(), Counter()
@@ -53,6 +54,10 @@ def test_the_job_meets_capped_targets_whatever_the_partitioning(spark, tmp_path)
         assert found[doc_id]["target"] == pytest.approx(targets[source])
         assert abs(taken[source] - targets[source]) <= longest[source] / 2
 
+    stored = [row for file in sorted(tmp_path.glob("mix/*/*/*.parquet")) for row in pq.read_table(file).to_pylist()]
+    placed = sorted((moment, *row) for row in rows for moment in found[row[0]]["positions"])
+    assert [(row["position"], row["doc_id"], row["text"], row["source"]) for row in stored] == placed
+
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "3")
     other.conf.set("spark.sql.adaptive.enabled", "false")
@@ -81,13 +86,16 @@ def test_the_sorted_mix_follows_the_schedules(spark):
 
 
 def test_a_budget_beyond_all_caps_takes_everything_and_bad_weights_are_refused(spark):
-    curriculum = Curriculum(texts_table(spark, [(1, "a b c", "x"), (2, "d", "y")], ", source string"))
+    rows = [(1, "a b c", "x"), (2, "d", "y"), (3, book(), "y")]
+    curriculum = Curriculum(texts_table(spark, rows, ", source string"))
     plan = curriculum.plan(curriculum.in_rotation([[3], [0.7]]), budget=9, max_epochs=2)
-    assert sorted(plan.select("doc_id", "taken").collect()) == [(1, 6), (2, 2)]
+    assert sorted(plan.select("doc_id", "taken").collect()) == [(1, 6), (2, 2), (3, 2 * len(book().split()))]
+    assert sorted(curriculum.arrange(plan).drop("position").collect()) == sorted(rows * 2)
     with pytest.raises(PySparkException, match="finite weights"):
         curriculum.plan(small_table(spark, [("x", [1.0, -1.0])], SCHEDULES))
 
 
-def test_an_empty_table_gives_an_empty_mix(spark):
+def test_an_empty_table_gives_an_empty_mix(spark, folder):
     curriculum = Curriculum(texts_table(spark, [], ", source string"))
-    assert curriculum.arrange(curriculum.plan(curriculum.in_rotation([[1]]))).isEmpty()
+    plan = curriculum.plan(curriculum.in_rotation([[1]]))
+    assert curriculum.arrange(plan).isEmpty() and curriculum.store(plan, folder).isEmpty()
