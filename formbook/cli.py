@@ -62,7 +62,7 @@ def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
         command.add_argument("--save-as", help="write the result to this new Parquet folder instead of showing it")
         options = inspect.signature(job).parameters
         if "time_format" not in options:
-            command.add_argument("--time-format", dest=TIME_FORMAT, metavar="FORMAT", help="iso, or a Spark pattern")
+            command.add_argument("--time-format", dest=TIME_FORMAT, metavar="FORMAT", help="iso, auto or a pattern")
         if "team_sources" not in options:
             command.add_argument("--team-sources", dest=TEAM_SOURCES, metavar="TABLE", nargs="+", help="best first")
         for option in options.values():

@@ -74,6 +74,15 @@ def in_week(games: DataFrame, season: int, week: int) -> DataFrame:
     return games.where(f"season = {season:d} and week = {week:d}")
 
 
+def week_with_history(games: DataFrame, season: int, week: int) -> DataFrame:
+    """Each regular-season game of a season once, with ``is_target`` true for those of the week.
+
+    A game without a week is history but never a target, and neither is a preseason game of the same number.
+    """
+    history = distinct_games(in_seasons(regular_season(games), [season]).drop("game_type"))
+    return history.withColumn("is_target", F.expr(f"week <=> {week:d}"))
+
+
 def with_label(games: DataFrame) -> DataFrame:
     """Add ``home_win``: 1 for a strictly greater home score, else 0, also for unplayed games."""
     return games.withColumn(LABEL, F.expr("if(home_score > away_score, 1, 0)"))

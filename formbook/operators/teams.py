@@ -21,6 +21,11 @@ def typed_teams(raw: DataFrame) -> DataFrame:
     return raw.select(*columns)
 
 
+def team_versions(teams: DataFrame) -> DataFrame:
+    """Each different typed row once, with its number of ``source_rows``. Null equals only null."""
+    return teams.groupBy(*TEAM_NAMES).agg(F.expr("count(1) as source_rows"))
+
+
 def known_teams(teams: DataFrame) -> DataFrame:
     """One row per team. A team whose rows disagree is treated as unknown rather than guessed at."""
     return agreed_rows(teams, ["team"])

@@ -79,10 +79,10 @@ def join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair raw schedule rows with raw betting lines, under both rules for the favorite.
 
     Nothing is merged, which makes this the view for auditing repeats and lines that contradict their own
-    sign.
+    sign. If the lines name no game, every game is listed without one.
     """
     inputs = Inputs(spark, data_dir)
-    return lines.pair_with_raw_lines(inputs.games, lines.typed_lines(inputs.raw("betting_lines")))
+    return lines.pair_with_raw_lines(inputs.games, inputs.joinable_lines)
 
 
 def favorite_flag(spark: SparkSession, data_dir: str) -> DataFrame:

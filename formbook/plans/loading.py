@@ -17,7 +17,7 @@ from formbook.operators.schedule_files import (
     parse_schedule_files,
     typed_files,
 )
-from formbook.operators.teams import typed_teams
+from formbook.operators.teams import team_versions, typed_teams
 from formbook.schema import FEED_CLOCKS, LINE_KEYS, SPREAD_NAMES, first_present, require_columns
 from formbook.settings import FIRST_SEASON, LAST_SEASON, TEAM_TABLES, season_range
 from formbook.sources.inputs import Inputs
@@ -51,8 +51,7 @@ def harmonize_schema(spark: SparkSession, data_dir: str, *, source: str = "team_
 
 def distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the team rows that are equal in all five columns, and count the rows behind each."""
-    teams = Inputs(spark, data_dir).teams
-    return teams.groupBy(*teams.columns).count().withColumnRenamed("count", "source_rows")
+    return team_versions(Inputs(spark, data_dir).teams)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

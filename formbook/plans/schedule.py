@@ -17,8 +17,7 @@ def regular_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def week_slice(spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, week: int = 1) -> DataFrame:
     """List the games that a week's prediction draws on: its season, with the week's own games marked."""
-    history = schedule.in_seasons(Inputs(spark, data_dir).regular_games, [season])
-    return history.selectExpr(*GAME_KEYS, f"week <=> {week:d} as is_target")
+    return schedule.week_with_history(Inputs(spark, data_dir).games, season, week).select(*GAME_KEYS, "is_target")
 
 
 def outcome_label(spark: SparkSession, data_dir: str) -> DataFrame:

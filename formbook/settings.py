@@ -58,7 +58,7 @@ def team_sources(spark: SparkSession) -> list[str] | None:
 
 
 def time_format(spark: SparkSession) -> str | None:
-    """How the schedule writes its times, if not in the standard way: ``iso`` or a Spark datetime pattern."""
+    """How the schedule writes its times, if not in the standard way: ``iso``, ``auto`` or a datetime pattern."""
     return spark.conf.get(TIME_FORMAT, None)
 
 

@@ -18,8 +18,9 @@ from formbook.operators.lines import line_keys, lines_of_seasons, typed_lines
 from formbook.operators.quotes import usable_quotes
 from formbook.operators.schedule import distinct_games, in_seasons, played, regular_season, typed_games
 from formbook.operators.teams import typed_teams
+from formbook.operators.time_formats import GUESS, likeliest_time_format
 from formbook.operators.updates import typed_updates
-from formbook.schema import FEED_SCHEMAS, LINE_KEYS, TEAM_NAMES, SchemaError, first_present, require_columns
+from formbook.schema import FEED_SCHEMAS, LINE_KEYS, TEAM_NAMES, TIME_NAMES, first_present, require_columns
 from formbook.sources.tables import SeasonTable
 from formbook.workspace import empty_table, materialize, side_by_side
 
@@ -58,7 +59,7 @@ class Inputs:
     ):
         self.spark = spark
         self.folder = Folder(spark, data_dir)
-        self.time_format = time_format or settings.time_format(spark)
+        self._time_format = time_format or settings.time_format(spark)
         self._team_sources = team_sources or settings.team_sources(spark)
         self._given = tables or {}
 
@@ -95,6 +96,14 @@ class Inputs:
                 log.warning("skipping %s: it cannot be read", name)
         return empty_table(self.spark, "team string")
 
+    @cached_property
+    def time_format(self) -> str | None:
+        """How the schedule writes its times. For ``auto``, it is the format that reads the most of them."""
+        if self._time_format != GUESS:
+            return self._time_format
+        raw = self.raw("games")
+        return likeliest_time_format(raw, first_present(raw, TIME_NAMES))
+
     @cached_property
     def games(self) -> DataFrame:
         """The typed schedule, repeated rows included."""
@@ -121,13 +130,18 @@ class Inputs:
         return typed_lines(require_columns(self.raw("betting_lines"), LINE_KEYS, "the table of betting lines"))
 
     @cached_property
-    def feature_lines(self) -> DataFrame | None:
-        """The typed lines for jobs that can do without them: none if they name no game or say nothing of it."""
+    def joinable_lines(self) -> DataFrame:
+        """The typed lines for jobs that can do without them: a table without rows if they name no game."""
         raw = self.raw("betting_lines")
-        if "game_id" in raw.columns and not set((lines := typed_lines(raw)).columns) <= set(LINE_KEYS):
-            return lines
-        log.warning("going on without the betting lines, which cannot be joined; they have %s", raw.columns)
-        return None
+        lines = typed_lines(raw) if "game_id" in raw.columns else empty_table(self.spark, "game_id string")
+        if set(lines.columns) <= set(LINE_KEYS):
+            log.warning("going on without the betting lines, which cannot be joined; they have %s", raw.columns)
+        return lines
+
+    @cached_property
+    def feature_lines(self) -> DataFrame | None:
+        """The same for the features: none if they say nothing of any game."""
+        return None if set(self.joinable_lines.columns) <= set(LINE_KEYS) else self.joinable_lines
 
     @cached_property
     def teams(self) -> DataFrame:
@@ -142,7 +156,7 @@ class Inputs:
     def _typed_teams(self, sources: Sequence[str]) -> DataFrame:
         raw = self.raw_teams(sources)
         if first_present(raw, TEAM_NAMES["team"]) is None:
-            raise SchemaError(f"the team table needs one of the columns {TEAM_NAMES['team']}; it has {raw.columns}")
+            log.warning("all teams are unknown: none of the columns %s holds their codes", raw.columns)
         return typed_teams(raw)
 
     @property
