@@ -25,11 +25,15 @@ def latest_picks(forecasts: DataFrame, games: DataFrame) -> DataFrame:
     return pick_report(lookup(current, games.select(*GAME_KEYS), ["game_id"], "inner"), "forecaster")
 
 
+def last_before_start(forecasts: DataFrame, games: DataFrame) -> DataFrame:
+    """Each forecaster's last forecast before the ``game_time`` of each distinct game, with the game's other columns."""
+    in_time = lookup(forecasts, games, ["game_id"], "inner").where("issued_at < game_time")
+    return latest(in_time.drop("game_time"), OPINION, FORECAST_ORDER)
+
+
 def graded(forecasts: DataFrame, results: DataFrame) -> DataFrame:
     """Each forecaster's last forecast before the start of each played game, with season and label."""
-    outcomes = with_label(results).select("game_id", "season", "game_time", LABEL)
-    in_time = lookup(forecasts, outcomes, ["game_id"], "inner").where("issued_at < game_time")
-    return latest(in_time.drop("game_time"), OPINION, FORECAST_ORDER)
+    return last_before_start(forecasts, with_label(results).select("game_id", "season", "game_time", LABEL))
 
 
 def scorecard(grades: DataFrame) -> DataFrame:

@@ -4,15 +4,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formbook.folders import Versions
+from formbook.models.blend import blended, fit_blend
 from formbook.models.isotonic import calibration_maps
-from formbook.models.metrics import calibration
+from formbook.models.metrics import calibration, evaluate
 from formbook.operators import forecasts, lines, quotes
+from formbook.operators.keys import lookup
+from formbook.operators.picks import with_pick
 from formbook.operators.schedule import distinct_games, seasons_of
 from formbook.plans._steps import load_model
+from formbook.schema import LABEL
+from formbook.settings import CURRENT_SEASON
 from formbook.sources.inputs import Inputs
-from formbook.sources.reports import publish_forecaster_picks
+from formbook.sources.registry import METRICS_FILE
+from formbook.sources.reports import publish_forecaster_picks, write_metrics
 from formbook.sources.tables import store
-from formbook.workspace import materialize, output_folder
+from formbook.workspace import Scratch, materialize, output_folder
 
 
 def favorite_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +127,31 @@ def recalibrate_forecasts(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     maps = calibration_maps(_graded(spark, data_dir), "forecaster")
     return store(maps, output_folder(spark, output_dir) / "calibration_maps")
+
+
+def blend_forecasts(
+    spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, output_dir: str | None = None
+) -> DataFrame:
+    """Learn from earlier seasons how far to trust the model and each forecaster, and pick a season's games with that.
+
+    Only games with a forecast take part. A new version of ``blend`` gets the weights, and the accuracy and log
+    loss of model and blend on the season's played games. The model in service stays as it is.
+    """
+    inputs = Inputs(spark, data_dir)
+    starts = inputs.regular_games.where(f"season <= {season:d}").select("game_id", "season", "game_time")
+    with Scratch(forecasts.last_before_start(inputs.forecasts, starts).drop(*forecasts.FORECAST_ORDER)) as chosen:
+        scored = load_model(inputs, output_dir).predict(inputs.serving_features(seasons_of(chosen)))
+        outcome = f"int(home_score > away_score) as {LABEL}"
+        games = scored.selectExpr("game_id", "home_team", "away_team", outcome, "p_home as p_model")
+        stored = Scratch(lookup(chosen, games, ["game_id"], "inner"))
+    with stored as opinions:
+        weights = fit_blend(opinions.where(f"season < {season}"))
+        picks = materialize(blended(opinions.where(f"season = {season}"), weights))
+
+    both = "stack(2, 'model', p_model, 'blend', p_blend) as (predictor, p_home)"
+    metrics = evaluate(picks.where(f"{LABEL} is not null").selectExpr(LABEL, both), "predictor")
+    with Versions(output_folder(spark, output_dir) / "blend").publishing() as draft:
+        weights.coalesce(1).write.parquet((draft / "weights.parquet").path)
+        write_metrics(metrics, draft / METRICS_FILE)
+    picks = with_pick(picks.selectExpr("*", "p_blend as p_home"))
+    return picks.select("game_id", "forecasters", LABEL, "p_model", "p_blend", "pred_winner")

@@ -9,6 +9,7 @@ from formbook.models.holdout import TrainingError
 from tests.made_up import write_tables
 
 NEED_TRAINING_ROWS = {
+    "blend_forecasts",
     "feature_group_ablation",
     "fit_logistic",
     "margin_regression",
