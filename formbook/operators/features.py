@@ -3,7 +3,6 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from formbook.operators.form import priors_of_playing_teams, with_recent_form
 from formbook.operators.lines import lines_of_seasons, with_market
@@ -74,26 +73,3 @@ def game_features(
     profiles = priors_of_playing_teams(history).join(known_teams(teams), "team", "left")
     described = with_label(with_geography(join_sides(priced, profiles)))
     return conform_features(described, (*GAME_KEYS, *SCORES, LABEL))
-
-
-def input_digests(games: DataFrame, lines: DataFrame | None, teams: DataFrame, seasons: Collection[int]) -> DataFrame:
-    """Per team, a ``digest`` of all that its share of the training features of ``seasons`` depends on.
-
-    That is its games with their lines, its details, and whether the schedule is dated by the calendar.
-    A game's features can change only if the digest of one of its teams does.
-    """
-    regular = regular_season(games).drop("game_type")
-    rules = F.lit(list(seasons)), needs_calendar(in_seasons(regular, seasons))
-    history = distinct_games(in_seasons(regular, {*seasons, *(season - 1 for season in seasons)}))
-    # JSON tells a null from its neighbors, which a hash of the bare values does not.
-    content = "xxhash64(to_json(struct(*))) as content"
-    facts = with_market(history, lines_of_seasons(lines, seasons)).selectExpr("home_team", "away_team", content)
-    per_team = facts.selectExpr("explode(array(home_team, away_team)) as team", "content")
-    details = known_teams(teams).where("team is not null").selectExpr("team", content)
-    return per_team.union(details).groupBy("team").agg(F.xxhash64(F.bit_xor("content"), *rules).alias("digest"))
-
-
-def changed_teams(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The teams that do not have the same digest in both tables of ``input_digests``."""
-    both = before.toDF("team", "old").join(after.toDF("team", "new"), "team", "full")
-    return both.where("(old = new) is not true").select("team")

@@ -1,6 +1,6 @@
 """What a team has done going into a game. Nothing here looks at the game itself or a later one."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.times import whole_days_between
@@ -13,6 +13,9 @@ from formbook.schema import TEAM_SEASON
 RECENT_GAMES = 3
 UNKNOWN_REST_DAYS = 14
 
+# A side's features, by the columns of ``with_history`` that hold them.
+FORM_FEATURES = {"recent_win_pct_3": "prior_win_pct", "recent_pdpg_3": "prior_pdpg", "days_rest": "days_rest"}
+
 
 def season_totals(log: DataFrame) -> DataFrame:
     """Games, wins and points per season and team. Unplayed games count as games without a win."""
@@ -54,9 +57,16 @@ def form_log(
     An unplayed game fills a place in the history as a non-win with margin 0. Without any history
     the form is 0.
     """
+    return with_history(team_log(games), length, across_seasons, unknown_rest)
+
+
+def with_history(
+    log: DataFrame, length: int = RECENT_GAMES, across_seasons: bool = True, unknown_rest: int = UNKNOWN_REST_DAYS
+) -> DataFrame:
+    """``form_log`` for any part of a team log."""
     if length < 1:
         raise ValueError(f"the history must hold at least one game, not {length}")
-    timeline = Timeline(team_log(games), ["team"] if across_seasons else ["team", "season"], GAME_ORDER)
+    timeline = Timeline(log, ["team"] if across_seasons else ["team", "season"], GAME_ORDER)
     history = timeline.look_back(
         length,
         {
@@ -81,37 +91,12 @@ def form_log(
 
 def with_recent_form(games: DataFrame, across_seasons: bool = True) -> DataFrame:
     """One row per game with its keys, scores and own spread, and both teams' recent form and rest."""
-    per_side = {
-        "score": "points_for",
-        "recent_win_pct_3": "prior_win_pct",
-        "recent_pdpg_3": "prior_pdpg",
-        "days_rest": "days_rest",
-    }
+    per_side = {"score": "points_for", **FORM_FEATURES}
     shared = [name for name in ("week", "spread_line") if name in games.columns]
     wide = by_game(form_log(games, across_seasons=across_seasons), shared, per_side)
     return wide.selectExpr("*", "home_days_rest - away_days_rest as rest_diff")
 
 
-def current_form(log: DataFrame) -> DataFrame:
-    """Per team of a log of played, timed games: the form that it takes into its next game.
-
-    Spark applies the rank limit before the shuffle, so even the busiest team sends few rows.
-    """
-    newest_first = Window.partitionBy("team").orderBy(*(F.expr(part).desc() for part in GAME_ORDER))
-    return (
-        log.withColumn("age", F.row_number().over(newest_first))
-        .where(f"age <= {RECENT_GAMES}")
-        .groupBy("team")
-        .agg(
-            F.expr("int(count(1)) as recent_games"),
-            F.expr("avg(win) as recent_win_pct_3"),
-            F.expr("avg(margin) as recent_pdpg_3"),
-            F.expr("min_by(game_id, age) as last_game_id"),
-            F.expr("max(game_time) as last_game_time"),
-        )
-    )
-
-
 def season_to_date(games: DataFrame) -> DataFrame:
     """Per timed game and side, the team's record in the season's played games that began earlier."""
     log = team_log(timed(games)).selectExpr(

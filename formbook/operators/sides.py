@@ -11,6 +11,7 @@ SIDES = ("home", "away")
 
 # The order of a team's games: by time with unknown times last, then home before away, then by id.
 GAME_ORDER = ("game_time is null", "game_time", "side = 'away'", "game_id")
+GAME_PLACE = "struct({} as untimed, {}, {} as away, {})".format(*GAME_ORDER)
 
 
 def team_log(games: DataFrame) -> DataFrame:

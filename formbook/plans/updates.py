@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators import updates
-from formbook.operators.features import changed_teams, input_digests
-from formbook.operators.sides import involving, teams_in
 from formbook.plans._steps import merged_schedule
-from formbook.schema import FEATURE_TABLE_SCHEMA, LABEL
+from formbook.schema import LABEL
 from formbook.settings import CURRENT_SEASON, FIRST_SEASON, season_range
+from formbook.sources.feature_store import FeatureStore
 from formbook.sources.inputs import Inputs
-from formbook.sources.tables import KeyedTable, SnapshotTable, store
-from formbook.workspace import Scratch, materialize, output_folder
+from formbook.sources.tables import store
+from formbook.workspace import output_folder
 
 
 def merge_game_updates(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -43,34 +42,14 @@ def refresh_feature_table(
 ) -> DataFrame:
     """Carry the change feed through to the stored features, and return what was added, changed or dropped.
 
-    The first run fills the table from the downloaded schedule. One correction can reach a team's next
-    games and its whole next season, and lines and teams change without a feed. So a digest of each
-    team's inputs is kept with the table, and only the games of teams whose digest has moved are redone.
+    The first run fills the table from the downloaded schedule. After that, only the games that a change can
+    reach are redone: for a corrected score, the game, both teams' next three games and their next season.
     """
     seasons = season_range(first_season, last_season)
-    inputs, output = Inputs(spark, data_dir).reconciled(seasons), output_folder(spark, output_dir)
-    table = KeyedTable(output / "features", FEATURE_TABLE_SCHEMA, ["game_id"], partition_by="season")
-    digests = SnapshotTable(output / "feature_inputs", "team string, digest long")
-
-    def digests_of(source: Inputs) -> DataFrame:
-        return input_digests(source.games, source.feature_lines, source.feature_teams, seasons)
-
-    if table.last_version() is None:
-        table.initialize(inputs.build_features(seasons))
-        digests.replace(digests_of(inputs), table.last_version())
-    # After a stop between the two writes the digests describe an older table, so every team is redone.
-    in_step = digests.versions[table.last_version()].exists()
-    before = digests.read() if in_step else teams_in(table.read()).selectExpr("team", "bigint(null) as digest")
-
-    current = inputs.with_schedule(merged_schedule(inputs, output))
-    with (
-        Scratch(digests_of(current)) as after,
-        Scratch(changed_teams(before, after)) as concerned,
-        Scratch(involving(current.scheduled_in(seasons), concerned)) as games,
-    ):
-        fresh = current.build_features(seasons, only=games)
-        changes = materialize(updates.feature_changes(involving(table.read(), concerned), fresh))
-        digests.replace(after, table.upsert(changes, delete_where="change_type = 'dropped'"))
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    table = FeatureStore(output / "features")
+    table.fill(inputs, seasons)
+    changes = table.refresh(inputs.with_schedule(merged_schedule(inputs, output)), seasons)
     return changes.select("game_id", "season", "change_type", "changed_features", LABEL)
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.folders import Folder
-from formbook.operators.form import current_form, with_rates
-from formbook.operators.keys import key_range, latest, lookup
+from formbook.operators.form import RECENT_GAMES, with_rates
+from formbook.operators.keys import key_range, latest
+from formbook.operators.recent_results import EXHAUSTED, RECENT_SCHEMA, current_form, refilled, with_changes
 from formbook.operators.schedule import played, regular_season, timed, typed_games
 from formbook.operators.sides import team_log
 from formbook.operators.updates import STATE_COLUMNS, UPDATE_ORDER, signed_states, typed_updates
@@ -20,12 +21,12 @@ from formbook.schema import TEAM_SEASON
 from formbook.sources.schedule_store import ScheduleStore
 from formbook.sources.tables import KeyedTable
 from formbook.streaming.live_table import LiveTable, live_table, upsert_aggregates
+from formbook.workspace import Scratch
 
-# Into how many folders the log of results is divided by team; it can't change once a stream has run.
-TEAM_BUCKETS = 32
+# How many of its latest results are stored with a team.
+KEPT_RESULTS = 8
 
 _TOTALS = "season int, team string, games long, wins long, points_for double, points_against double"
-_RESULTS = "bucket int, team string, game_id string, side string, game_time timestamp_ntz, win int, margin double"
 
 
 def current_games(updates: DataFrame, output: Folder) -> LiveTable:
@@ -58,24 +59,25 @@ def team_totals(updates: DataFrame, output: Folder) -> LiveTable:
     return live_table(typed_updates(updates), output, store_batch, lambda: with_rates(table.read()))
 
 
-def team_form(updates: DataFrame, output: Folder, buckets: int = TEAM_BUCKETS) -> LiveTable:
+def team_form(updates: DataFrame, output: Folder, kept: int = KEPT_RESULTS) -> LiveTable:
     """Each team's form over its last three regular-season results.
 
-    A withdrawn game brings an older one back into play, so all results are kept in a log that is
-    stored by team. A batch opens only the buckets of the teams whose results it changes.
+    A team's ``kept`` latest results are stored with it, and a batch only adds to and takes from those. The
+    schedule is searched for older games only when withdrawals leave a team with fewer than three.
     """
-    schedule, keys = ScheduleStore(output / "schedule"), ["bucket", "team", "game_id"]
-    results = KeyedTable(output / "results", _RESULTS, keys, partition_by="bucket")
-    table = KeyedTable(output / "teams", current_form(results.read()).schema, ["team"])
+    if kept < RECENT_GAMES:
+        raise ValueError(f"the form needs {RECENT_GAMES} results to be kept, not {kept}")
+    schedule, table = ScheduleStore(output / "schedule"), KeyedTable(output / "teams", RECENT_SCHEMA, ["team"])
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        log = _signed_log(schedule.merge(batch, batch_id), lambda games: timed(played(regular_season(games))))
-        log = log.withColumn("bucket", F.expr(f"pmod(hash(team), {buckets:d})"))
-        results.upsert(latest(log, keys, ["sign"]), batch_id, delete_where="sign < 0")
-
-        concerned = results.changes.added_in(batch_id).select("bucket", "team").distinct()
-        history = results.read(batch_id).where(F.col("bucket").isin(results.changes.partitions_in(batch_id)))
-        fresh = current_form(lookup(history, concerned, ["team"], "left_semi"))
-        table.upsert(concerned.join(fresh, "team", "left"), batch_id, delete_where="recent_games is null")
+    def counting(games: DataFrame) -> DataFrame:
+        return timed(played(regular_season(games)))
 
-    return live_table(typed_updates(updates), output, store_batch, table.read)
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        log = _signed_log(schedule.merge(batch, batch_id), counting)
+        with Scratch(with_changes(table.read(batch_id - 1), log, kept)) as teams:
+            if not (exhausted := teams.where(EXHAUSTED)).isEmpty():
+                history = team_log(counting(typed_games(schedule.games(batch_id))))
+                teams = teams.where(f"not {EXHAUSTED}").unionByName(refilled(exhausted, history, kept))
+            table.upsert(teams, batch_id, delete_where="results = 0")
+
+    return live_table(typed_updates(updates), output, store_batch, lambda: current_form(table.read()))
