@@ -27,8 +27,8 @@ def title_odds(scored: DataFrame, teams: DataFrame, seed: int, trials: int = TRI
         raise ValueError(f"at least one trial is needed, not {trials}")
     with Scratch(scored.select("game_id", "home_team", "away_team", "home_score", "away_score", "p_home")) as games:
         standings = materialize(_standings(games, teams))
-        contenders = standings.where("wins + remaining >= most_wins").select("team", "entrant", "race")
-        with Scratch(_final_wins(lookup(team_log(games), contenders, ["team"], "inner"), seed, trials)) as finals:
+        contenders = standings.where("wins + remaining >= most_wins").select("team", "entrant", "race", "wins")
+        with Scratch(_final_wins(contenders, games, seed, trials)) as finals:
             titles = materialize(_titles(finals))
     return standings.join(titles, "entrant", "left").selectExpr(
         "team", *_DIVISION, "wins", "remaining", f"coalesce(titles, 0) / {trials} as title_chance"
@@ -43,23 +43,18 @@ def _standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     return lookup(records, leaders, _DIVISION, "inner").withColumn("entrant", F.monotonically_increasing_id())
 
 
-def _final_wins(log: DataFrame, seed: int, trials: int) -> DataFrame:
-    """Each entrant's wins in each trial. The games are spread over all tasks first, even those of one team."""
+def _final_wins(contenders: DataFrame, games: DataFrame, seed: int, trials: int) -> DataFrame:
+    """Each entrant's wins in each trial. The open games are spread over all tasks first, even those of one team."""
     home_wins = "xxhash64(draw, trial) < (p_home - 0.5D) * pow(2, 64)"
+    log = lookup(team_log(games.where("home_score is null or away_score is null")), contenders, ["team"], "inner")
+    draw = f"xxhash64({seed:d}, game_id) as draw"
     return (
-        log.selectExpr(
-            "race",
-            "entrant",
-            "win",
-            "p_home",
-            "side = 'home' as at_home",
-            "points_for is null or points_against is null as is_open",
-            f"xxhash64({seed:d}, game_id) as draw",
-        )
+        log.selectExpr("race", "entrant", "p_home", "side = 'home' as at_home", draw)
+        .unionByName(contenders.drop("team"), allowMissingColumns=True)
         .repartitionByRange(settings.shuffle_partitions(log.sparkSession), "entrant", "draw")
         .withColumn("trial", F.expr(f"explode(sequence(1, {trials:d}))"))
         .groupBy("race", "entrant", "trial")
-        .agg(F.expr(f"sum(if(is_open, int(({home_wins}) = at_home), win)) as wins"))
+        .agg(F.expr(f"sum(coalesce(wins, int(({home_wins}) = at_home))) as wins"))
     )
 
 
