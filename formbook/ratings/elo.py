@@ -1,11 +1,8 @@
 """Elo ratings that move once a week."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from formbook.operators.keys import lookup
-from formbook.operators.league import pairings
-from formbook.ratings.graph import join_both_teams
+from formbook.operators.sides import team_log
 from formbook.schema import TEAM_SEASON
 from formbook.workspace import Scratch, empty_table, read_together
 
@@ -15,44 +12,39 @@ ELO_START = 1500.0
 ELO_SCALE = 400.0
 ELO_STEP = 20.0
 
-_HISTORY = "season int, week int, team string, next_week int, games long, rating_before double, rating_after double"
+_RATINGS = "season int, week int, team string, games long, rating_before double, rating_after double"
+
+# The statement is the same for every week, so Spark compiles its code only once.
+_PLAY_WEEK = f"""
+SELECT season, max(week) AS week, team, count(week) AS games, max(rating) AS rating_before,
+       max(rating) + {ELO_STEP}D * coalesce(avg(points - 1 / (1 + pow(10, (opposing - rating) / {ELO_SCALE}D))), 0)
+           AS rating_after
+FROM (
+    SELECT log.season, log.team, coalesce(own.rating_after, {ELO_START}D) AS rating,
+           log.week, points, coalesce(other.rating_after, {ELO_START}D) AS opposing
+    FROM {{log}} log
+    LEFT JOIN {{ratings}} own ON own.season = log.season AND own.team = log.team
+    LEFT JOIN {{ratings}} other ON other.season = log.season AND other.team = log.opponent
+    UNION ALL
+    SELECT season, team, rating_after, NULL, NULL, NULL FROM {{ratings}}
+)
+GROUP BY season, team
+"""
 
 
 def weekly_elo(results: DataFrame) -> DataFrame:
     """Each team's rating before and after every week in which it played.
 
     All games of a week use the ratings from before it, so their order doesn't matter. There is one
-    pass per week, for all seasons at once. It stores only the teams that played, each addressed to
-    the week in which it plays next.
+    pass per week, for all seasons at once. It opens two folders: the week's games, and the ratings that
+    the pass before has left, among which an idle team has no games.
     """
-    history, weeks = empty_table(results.sparkSession, _HISTORY), []
-    with Scratch(_weekly_pairings(results)) as weekly:
-        for week in sorted(row.week for row in weekly.select("week").distinct().collect()):
-            ratings = history.where(f"next_week = {week}").selectExpr(*TEAM_SEASON, "rating_after as rating")
-            weeks.append(Scratch(_play_week(weekly.where(f"week = {week}"), ratings)))
-            history = read_together(weeks)
-    return history.drop("next_week")
-
-
-def _weekly_pairings(results: DataFrame) -> DataFrame:
-    """Sorted by week, so that each pass can skip the other weeks."""
-    weekly = pairings(results.where("week is not null"), "week").selectExpr(
-        *TEAM_SEASON, "week", "opponent", "games", "(games + wins - losses) / 2 as points"
-    )
-    keys = [*TEAM_SEASON, "week"]
-    next_week = "lead(week) over (partition by season, team order by week) as next_week"
-    return lookup(weekly, weekly.select(*keys).distinct().selectExpr("*", next_week), keys).sortWithinPartitions("week")
-
-
-def _play_week(games: DataFrame, ratings: DataFrame) -> DataFrame:
-    own, other = (f"coalesce({name}, {ELO_START}D)" for name in ("rating", "opponent_rating"))
-    surprise = f"points - games / (1 + pow(10, ({other} - {own}) / {ELO_SCALE}D))"
-    return (
-        join_both_teams(games, ratings)
-        .groupBy("season", "week", "team", "next_week")
-        .agg(
-            F.expr("sum(games) as games"),
-            F.expr(f"max({own}) as rating_before"),
-            F.expr(f"max({own}) + {ELO_STEP}D * sum({surprise}) / sum(games) as rating_after"),
-        )
-    )
+    log = team_log(results.where("week is not null"))
+    log = log.selectExpr(*TEAM_SEASON, "week", "opponent", "(sign(margin) + 1) / 2 as points")
+    spark, by_week = results.sparkSession, Scratch(log.hint("rebalance", "week"), partition_by="week")
+    ratings, passes = empty_table(spark, _RATINGS), []
+    with by_week as stored:
+        for week in by_week.folder.numbered("week"):
+            passes.append(Scratch(spark.sql(_PLAY_WEEK, log=stored.where(f"week = {week}"), ratings=ratings)))
+            ratings = passes[-1].rows
+    return read_together(passes).where("games > 0") if passes else ratings

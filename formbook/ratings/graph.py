@@ -20,8 +20,9 @@ def join_opponent(pairings: DataFrame, per_team: DataFrame) -> DataFrame:
 
 
 def join_both_teams(pairings: DataFrame, per_team: DataFrame) -> DataFrame:
-    """Attach the team's own row as well as the opponent's."""
-    return join_opponent(lookup(pairings, per_team, TEAM_SEASON), per_team)
+    """Attach the team's own row, as ``own_*``, as well as the opponent's."""
+    values = (f"{name} as own_{name}" for name in per_team.columns if name not in TEAM_SEASON)
+    return join_opponent(lookup(pairings, per_team.selectExpr(*TEAM_SEASON, *values), TEAM_SEASON), per_team)
 
 
 def add_sums(teams: DataFrame, pairings: DataFrame, sums: Mapping[str, str]) -> DataFrame:
@@ -37,7 +38,7 @@ class Graph:
 
     They stay partitioned by opponent, so a pass moves only the teams' values to them. The pairings of
     a team with very many opponents are salted over several partitions, each of which gets its value.
-    ``teams`` has the SQL aggregates ``totals`` of each team, and a pairing those of its opponent. The
+    ``teams`` has the SQL aggregates ``totals`` of each team, and a pairing those of both teams. The
     layout is cached over a stored table, from which a lost executor's share is rebuilt.
     """
 
@@ -49,7 +50,7 @@ class Graph:
         self.teams = self._teams.rows
         # Spark has sized the files to the data, so there is one partition for each.
         self._by_opponent = (
-            join_opponent(stored, self.teams)
+            join_both_teams(stored, self.teams)
             .withColumn("salt", F.expr("pmod(xxhash64(team), opponent_salts)"))
             .repartition(max(len(stored.inputFiles()), 1), *_SALTED_OPPONENT)
             .sortWithinPartitions(*_SALTED_OPPONENT)

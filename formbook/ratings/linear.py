@@ -8,10 +8,14 @@ from formbook.operators.league import pairings
 from formbook.ratings.fixed_point import settle
 from formbook.ratings.graph import Graph, add_sums
 from formbook.schema import TEAM_SEASON
+from formbook.workspace import session_setting
 
 # The share of its strength that a team hands on to the teams that beat it.
 DAMPING = 0.85
 
+# A pass pays for a write and for the history of the guesses, which the steps within it do without.
+STEPS_PER_PASS = 6
+
 
 def adjusted_margins(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Ratings whose differences best explain the margins, by least squares with a ridge penalty of 1.
@@ -19,9 +23,10 @@ def adjusted_margins(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     The penalty makes every row of the system sum to 1, so no rating is further from its exact value
     than the largest gap, and ``tolerance`` is in points.
     """
-    with Graph(pairings(results), "sum(games) as games", "sum(margin) as margin") as graph:
-        solved = _solve(graph, diagonal="(games + 1)", constant="margin", weight="games", tolerance=tolerance)
-    return solved.selectExpr(*TEAM_SEASON, "games", "margin / games as pdpg", "value as rating")
+    totals = "sum(games) as games", "sum(games) + 1 as diagonal", "sum(margin) as constant"
+    with Graph(pairings(results), *totals) as graph:
+        solved = _solve(graph, "games", tolerance)
+    return solved.selectExpr(*TEAM_SEASON, "games", "constant / games as pdpg", "value as rating")
 
 
 def win_graph_strengths(results: DataFrame, tolerance: float = 0.0008) -> DataFrame:
@@ -32,23 +37,38 @@ def win_graph_strengths(results: DataFrame, tolerance: float = 0.0008) -> DataFr
     share than the largest gap, and neither is their mean; so ``tolerance`` bounds the relative error.
     """
     share = f"{DAMPING}D * wins / greatest(opponent_losses, 1)"
-    with Graph(pairings(results), *(f"sum({name}) as {name}" for name in ("games", "wins", "losses"))) as graph:
-        solved = _solve(graph, diagonal="1", constant="1D", weight=share, tolerance=tolerance / (2 + tolerance))
+    totals = (f"sum({name}) as {name}" for name in ("games", "wins", "losses"))
+    with Graph(pairings(results), *totals, "1 as diagonal", "1D as constant") as graph:
+        solved = _solve(graph, share, tolerance / (2 + tolerance))
     means = solved.groupBy("season").agg(F.expr("avg(value) as mean"))
     return lookup(solved, means, ["season"]).selectExpr(*TEAM_SEASON, "wins", "losses", "value / mean as strength")
 
 
-def _solve(graph: Graph, diagonal: str, constant: str, weight: str, tolerance: float) -> DataFrame:
+def _solve(graph: Graph, weight: str, tolerance: float) -> DataFrame:
     """The teams with a ``value`` for which the sides of every team's equation differ by at most ``tolerance``.
 
     The equation is diagonal × value = constant + Σ weight × the opponent's value, where the first two
-    are SQL over the team's totals, and the weight is SQL over each of its pairings.
+    are totals of the team, and the weight is SQL over each of its pairings.
     """
+    solved_for_own = F.expr(f"(max(own_constant) + sum({weight} * opponent_value)) / max(own_diagonal) as value")
+    keys = F.col("season"), F.col("team"), F.expr("own_salts as salts")
+
+    def advanced(state: DataFrame) -> DataFrame:
+        return graph.facing(state).groupBy(*keys).agg(solved_for_own)
 
     def assess(state: DataFrame) -> DataFrame:
-        gap = f"({constant} + inflow - {diagonal} * value)"
-        return add_sums(state, graph.facing(state), {"inflow": f"{weight} * opponent_value"}).selectExpr(
-            "*", f"{gap} / {diagonal} as step", f"{gap} / sqrt(games + 1) as residual", f"abs({gap}) as error"
+        last = first = advanced(state)
+        for _ in range(STEPS_PER_PASS - 1):
+            last = advanced(last)
+        steps = first.selectExpr("*", "true as is_first").union(last.selectExpr("*", "false"))
+        ahead = add_sums(state, steps, {"next": "if(is_first, value, 0)", "reached": "if(is_first, 0, value)"})
+        return ahead.selectExpr(
+            "*",
+            "reached - value as step",
+            "(reached - value) * diagonal / sqrt(games + 1) as residual",
+            "abs(next - value) * diagonal as error",
         )
 
-    return settle(graph.teams.selectExpr("*", f"{constant} / {diagonal} as value"), assess, tolerance).rows
+    # The graph is salted and laid out already, so planning anew after each of the many stages would gain nothing.
+    with session_setting(graph.teams.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return settle(graph.teams.selectExpr("*", "constant / diagonal as value"), assess, tolerance).rows
