@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     return build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
