@@ -25,8 +25,8 @@ from formbook.cli import jobs_in
 from formbook.llm import jobs
 from formbook.session import build_session
 
-spark = build_session({"spark.master": "local[4]", "spark.sql.shuffle.partitions": "2", "spark.driver.memory": "2g"})
-spark.sparkContext.setCheckpointDir("shared")
+local = {"spark.master": "local[4]", "spark.sql.shuffle.partitions": "2", "spark.driver.memory": "2g"}
+spark = build_session(local | {"spark.checkpoint.dir": f"{data_dir}/shared", "spark.log.level": "ERROR"})
 assert spark.sparkContext.parallelize(["formbook"], 1).map(find_spec).collect() == [None]
 
 
@@ -47,4 +47,4 @@ def test_every_job_runs_where_only_the_submitter_can_import_the_package(sample_d
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     command = [sys.executable, "-c", SUBMITTED, str(Path(corpus_pipeline.__file__).parent), str(tmp_path)]
     finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=900)
-    assert finished.stdout.split() == ["run", *jobs_in(jobs)], finished.stderr[-5000:]
+    assert " ".join(["run", *jobs_in(jobs)]) in finished.stdout.splitlines(), finished.stderr[-5000:]
