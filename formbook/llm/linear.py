@@ -65,6 +65,14 @@ class SparseRows:
         """Add each text's features, multiplied by its factor, to the totals per feature."""
         np.add.at(totals, self.columns, np.repeat(factors, self.lengths) * self.values)
 
+    def restricted_to(self, features: np.ndarray) -> "SparseRows":
+        """Only the given features, each numbered by its place among them."""
+        places = np.full(FEATURE_COUNT, -1, np.int32)
+        places[features] = np.arange(len(features))
+        columns, owners = places[self.columns], np.repeat(np.arange(len(self.lengths)), self.lengths)
+        kept = columns >= 0
+        return SparseRows(np.bincount(owners[kept], minlength=len(self.lengths)), columns[kept], self.values[kept])
+
 
 def hashed_features(token_counts: np.ndarray, families: Iterable[tuple[np.ndarray, np.ndarray]]) -> SparseRows:
     """The square roots of the features' frequencies, from the owner and the 64-bit hash of each occurrence.
@@ -102,29 +110,27 @@ def fit_cumulative_link(
     active, contrasts = _contrasts(blocks, np.split(ranks, borders), cuts)
     penalties = penalty / (contrasts**4 + 1e-6)
     # The search runs in units in which all weights have about the same curvature, which saves most steps.
-    squares = np.zeros(FEATURE_COUNT)
+    blocks, squares = [block.restricted_to(active) for block in blocks], np.zeros(len(active))
     for block in blocks:
         np.add.at(squares, block.columns, np.square(block.values, dtype=float))
-    scales = (penalties + _TYPICAL_VARIANCE * squares[active]) ** -0.5
-
-    def thresholds_of(parameters: np.ndarray) -> np.ndarray:
-        """The first threshold is free, and the others follow at positive distances."""
-        return np.cumsum([parameters[0], *np.exp(parameters[1:cuts])])
+    scales = (penalties + _TYPICAL_VARIANCE * squares) ** -0.5
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        free = weights[active] = scales * parameters[cuts:]
-        scores = np.concatenate([block.times(weights) for block in blocks])
-        loss, by_score, by_threshold = cumulative_link_loss(scores, ranks, thresholds_of(parameters))
-        by_weight = np.zeros(FEATURE_COUNT)
+        thresholds, free = parameters[:cuts], scales * parameters[cuts:]
+        # The loss grows without bound as two thresholds meet, so the search never takes a step that crosses them.
+        if np.any(np.diff(thresholds) <= 0):
+            return np.inf, parameters
+        scores = np.concatenate([block.times(free) for block in blocks])
+        loss, by_score, by_threshold = cumulative_link_loss(scores, ranks, thresholds)
+        by_weight = penalties * free
+        loss += by_weight @ free / 2
         for block, factors in zip(blocks, np.split(by_score, borders), strict=True):
             block.add_to(by_weight, factors)
-        by_cut = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.exp(parameters[1:cuts])]
-        pull = penalties * free
-        return loss + pull @ free / 2, np.concatenate([by_cut, scales * (by_weight[active] + pull)])
+        return loss, np.concatenate([by_threshold, scales * by_weight])
 
-    best = minimize(objective, np.zeros(cuts + len(active)))
+    best = minimize(objective, np.concatenate([np.arange(cuts), np.zeros(len(active))]))
     weights[active] = scales * best[cuts:]
-    return weights, thresholds_of(best)
+    return weights, best[:cuts].copy()
 
 
 def _contrasts(blocks: Sequence[SparseRows], ranks: Sequence[np.ndarray], cuts: int) -> tuple[np.ndarray, np.ndarray]:
