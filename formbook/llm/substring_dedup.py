@@ -34,9 +34,10 @@ _DOCUMENT = "struct(doc_id is null as unnumbered, doc_id, xxhash64(text) as text
 # Long texts are handled in overlapping segments of this many windows, and the sieve marks cells within those.
 _SEGMENT_WINDOWS = 1 << 18
 _CELL_BITS = 12
-MAX_MIN_BYTES = (1 << PLACE_BITS) - BLOCK_BYTES - _SEGMENT_WINDOWS
+LONGEST_WINDOW = (1 << PLACE_BITS) - BLOCK_BYTES - _SEGMENT_WINDOWS
 
-_ENTRIES_AT_ONCE = 4096
+# About how many bytes of entries are sorted at a time.
+_BYTES_AT_ONCE = 400 << 10
 
 
 def deduplicate_substrings(documents: DataFrame, min_bytes: int = 100, group_entries: int = 1024) -> DataFrame:
@@ -52,8 +53,8 @@ def deduplicate_substrings(documents: DataFrame, min_bytes: int = 100, group_ent
     different texts under one id are ordered by their hash. An empty table stays empty. A trigger with more
     than ``group_entries`` different entries is spread over several tasks, which changes no result.
     """
-    if not 0 < min_bytes <= MAX_MIN_BYTES or group_entries < 1:
-        raise ValueError(f"a passage needs 1 to {MAX_MIN_BYTES} bytes and a group at least one entry")
+    if not 0 < min_bytes <= LONGEST_WINDOW or group_entries < 1:
+        raise ValueError(f"a passage needs 1 to {LONGEST_WINDOW} bytes and a group at least one entry")
     parsing = Parsing(min_bytes)
     with ExitStack() as scratch:
         stretches = scratch.enter_context(_sieve(_segments(documents, min_bytes), min_bytes))
@@ -180,7 +181,8 @@ def _first_windows(entries: DataFrame, parsing: Parsing) -> DataFrame:
         stops = starts + np.diff(heads, append=len(firsts)).astype(np.int32)
         return pa.table({"document": share["document"].take(rows), "start": starts, "stop": stops})
 
-    shares = max(8 * settings.shuffle_partitions(entries.sparkSession), entries.count() // _ENTRIES_AT_ONCE)
+    needed = entries.count() * parsing.depth // _BYTES_AT_ONCE
+    shares = max(needed, 8 * settings.shuffle_partitions(entries.sparkSession))
     layout = entries.selectExpr("document", "start", "start as stop").schema
     dealt = entries.withColumn("group", F.pmod("group", F.lit(shares)))
     return dealt.groupBy("group").applyInArrow(find_firsts, layout)
