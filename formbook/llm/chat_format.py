@@ -5,11 +5,10 @@ which characters each token covers, and binary search finds the tokens of each t
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby, islice, permutations
+from itertools import groupby, permutations
 from operator import itemgetter
 
 import numpy as np
@@ -17,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import AddedToken, Encoding, Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from formbook import settings
 from formbook.llm.text import BLOCK_ROWS, grouped_by_size, rows_of, shipped, slices_by_size
+from formbook.llm.token_offsets import OffsetEncoder
 from formbook.llm.tokenization import load_tokenizer
 from formbook.operators.keys import lookup
 from formbook.workspace import as_struct_type, materialize
@@ -28,7 +28,7 @@ from formbook.workspace import as_struct_type, materialize
 # The roles and texts of a conversation.
 Turns = Sequence[tuple[str, str]]
 
-# About how many characters, or tokens, the tokenizer is given at a time.
+# About how many characters are encoded, or tokens decoded, at a time.
 _BATCH_SIZE = 1 << 16
 
 
@@ -84,59 +84,67 @@ class ChatTemplate:
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
 
-@dataclass(frozen=True)
+def chat_tokenizer(definition: str, template: ChatTemplate = ChatTemplate()) -> Tokenizer:
+    """The tokenizer with the template's marks as special tokens, so no token reaches across the edge of a turn."""
+    tokenizer = load_tokenizer(definition)
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special}
+    if forgeable := special - set(template.controls):
+        raise ValueError(f"the template must reserve the tokenizer's special tokens {sorted(forgeable)}")
+    tokenizer.add_special_tokens([AddedToken(mark, normalized=False) for mark in template.marks])
+    return tokenizer
+
+
 class ChatCodec:
-    """A template with the tokenizer of this ``definition``, which must be lossless for texts to be read back.
+    """A template with the ``chat_tokenizer`` of this ``definition``, which must be lossless for texts to be read back.
 
-    The marks become special tokens, so no token reaches across the edge of a turn. ``train_turn_end``
-    puts the mark that closes a trained turn under the mask too, which teaches a model to stop.
+    ``train_turn_end`` puts the mark that closes a trained turn under the mask too, which teaches a model to stop.
     """
 
-    definition: str
-    template: ChatTemplate = ChatTemplate()
-    trained_roles: Collection[str] = ("assistant",)
-    train_turn_end: bool = False
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = load_tokenizer(self.definition)
-        special = {token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special}
-        if forgeable := special - set(self.template.controls):
-            raise ValueError(f"the template must reserve the tokenizer's special tokens {sorted(forgeable)}")
-        tokenizer.add_special_tokens([AddedToken(mark, normalized=False) for mark in self.template.marks])
-        return tokenizer
-
-    def encode(self, conversations: Sequence[Turns]) -> dict[str, list]:
+    def __init__(
+        self,
+        definition: str,
+        template: ChatTemplate = ChatTemplate(),
+        trained_roles: Collection[str] = ("assistant",),
+        train_turn_end: bool = False,
+    ):
+        self.template, self._trained_roles = template, trained_roles
+        self._closing_chars = train_turn_end * len(template.turn_end)
+        self._encoder = OffsetEncoder(chat_tokenizer(definition, template))
+
+    def encode(self, conversations: Sequence[Turns]) -> dict[str, Sequence]:
         """For a batch of conversations, the columns ``n_turns``, ``text``, ``input_ids`` and ``loss_mask``."""
-        texts, spans = map(list, zip(*map(self.template.render, conversations)))
-        encodings = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        texts, spans = zip(*map(self.template.render, conversations))
+        input_ids, starts, ends = zip(*map(self._encoder.encode, texts))
         return {
             "n_turns": [len(turns) for turns in conversations],
             "text": texts,
-            "input_ids": [encoding.ids for encoding in encodings],
-            "loss_mask": list(map(self._mask, conversations, spans, encodings)),
+            "input_ids": input_ids,
+            "loss_mask": list(map(self._mask, conversations, spans, starts, ends)),
         }
 
-    def _mask(self, turns: Turns, spans: np.ndarray, encoding: Encoding) -> np.ndarray:
-        tokens, span_of, mask = range(len(encoding)), encoding.token_to_chars, np.zeros(len(encoding), bool)
-        closing = self.train_turn_end * len(self.template.turn_end)
-        for start, end in spans[[role in self.trained_roles for role, _ in turns]].tolist():
-            first = bisect_left(tokens, start, key=lambda token: span_of(token)[0])
-            mask[first : bisect_right(tokens, end + closing, first, key=lambda token: span_of(token)[1])] = True
+    def _mask(self, turns: Turns, spans: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        opened, closed = spans[[role in self._trained_roles for role, _ in turns]].T
+        firsts, stops = starts.searchsorted(opened), ends.searchsorted(closed + self._closing_chars, "right")
+        mask = np.zeros(len(starts), bool)
+        for first, stop in zip(firsts.tolist(), stops.tolist()):
+            mask[first:stop] = True
         return mask
 
-    def decode(self, input_ids: Sequence[list[int]], loss_masks: Sequence[np.ndarray]) -> dict[str, list]:
+    def decode(self, input_ids: Sequence[np.ndarray], loss_masks: Sequence[np.ndarray]) -> dict[str, Sequence]:
         """For a batch of examples, the columns ``turns``, ``loss_text`` and ``formatted_chars``."""
-        runs = [np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2) for mask in loss_masks]
-        masked = [ids[first:stop] for ids, own in zip(input_ids, runs, strict=True) for first, stop in own]
-        spelled = iter(self.tokenizer.decode_batch([*input_ids, *masked], skip_special_tokens=False))
-        rendered = list(islice(spelled, len(input_ids)))
+        rendered, learned = zip(*map(self._spell, input_ids, loss_masks))
         return {
             "turns": [self.template.parse(text) for text in rendered],
-            "loss_text": ["".join(map(self.template.unescape, islice(spelled, len(own)))) for own in runs],
+            "loss_text": learned,
             "formatted_chars": [len(text) for text in rendered],
         }
 
+    def _spell(self, input_ids: np.ndarray, mask: np.ndarray) -> tuple[str, str]:
+        """The rendered conversation, and the unescaped text under its mask."""
+        ids, decode = input_ids.tolist(), self._encoder.decode
+        runs = (slice(*run.span()) for run in re.finditer(b"\x01+", mask.tobytes()))
+        return decode(ids), "".join(self.template.unescape(decode(ids[run])) for run in runs)
+
 
 def format_conversations(conversations: DataFrame, codec: ChatCodec, part_chars: int | None = None) -> DataFrame:
     """Per conversation: ``conv_id``, ``part``, ``n_turns``, the rendered ``text``, ``input_ids`` and ``loss_mask``.
@@ -208,7 +216,7 @@ def decode_conversations(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
         for batch in batches:
             for rows in slices_by_size(batch["input_ids"].value_lengths().to_numpy(), _BATCH_SIZE, BLOCK_ROWS):
                 conv_ids, parts, input_ids, loss_masks = batch[rows].columns
-                ids = [own.values.to_numpy().tolist() for own in input_ids]
+                ids = [own.values.to_numpy() for own in input_ids]
                 decoded = shared.value.decode(ids, [own.values.to_numpy(False) for own in loss_masks])
                 yield pa.record_batch({"conv_id": conv_ids, "part": parts} | decoded, schema=layout)
 

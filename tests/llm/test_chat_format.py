@@ -13,6 +13,7 @@ from formbook.llm.chat_format import (
     ChatCodec,
     ChatTemplate,
     audit_conversations,
+    chat_tokenizer,
     decode_conversations,
     format_conversations,
 )
@@ -32,6 +33,11 @@ def codec(**options):
     return ChatCodec(read_tokenizer(CHAT_TOKENIZER), **options)
 
 
+@cache
+def tokenizer():
+    return chat_tokenizer(read_tokenizer(CHAT_TOKENIZER))
+
+
 def round_trip(turns, **options):
     """All that one conversation is encoded to, and all that this is decoded to."""
     encoded = codec(**options).encode([turns])
@@ -61,7 +67,8 @@ def test_no_text_can_forge_a_mark_and_the_mask_covers_exactly_the_answers(turns)
     for control in codec().template.controls:
         expected = len(turns) if control in codec().template.marks else 0
         assert example["text"].count(control) == expected
-        assert example["input_ids"].count(codec().tokenizer.token_to_id(control)) == expected
+        assert example["input_ids"].tolist().count(tokenizer().token_to_id(control)) == expected
+    assert example["input_ids"].tolist() == tokenizer().encode(example["text"], add_special_tokens=False).ids
     assert example["turns"] == turns
     assert example["loss_text"] == "".join(text for role, text in turns if role == "assistant")
 
