@@ -68,7 +68,7 @@ def _search(graph: Graph, advantage: float, tolerance: float) -> tuple[DataFrame
 def _assess(graph: Graph, advantage: float, state: DataFrame) -> DataFrame:
     """Thanks to the penalty, no strength is further from its optimum for this advantage than the largest slope."""
     chance = logistic(F.expr("2 * at_home - 1") * advantage + F.expr("value - opponent_value"))
-    fixtures = lookup(graph.facing(state), state.select(*TEAM_SEASON, "value"), TEAM_SEASON)
+    fixtures = lookup(graph.facing(state), state.selectExpr("node as own_node", "value"), ["own_node"])
     sums = {"surplus": "successes - games * chance", "variance": "games * chance * (1 - chance)"}
     sums |= {f"home_{name}": f"at_home * ({term})" for name, term in sums.items()}
     return add_sums(state, fixtures.withColumn("chance", chance), sums).selectExpr(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from formbook import settings
 from formbook.operators.keys import lookup
 from formbook.schema import TEAM_SEASON
-from formbook.workspace import Scratch
+from formbook.workspace import Scratch, session_setting
 
-_SALTED_OPPONENT = ["season", "opponent", "salt"]
+_SALTED_OPPONENT = ["opponent_node", "salt"]
 
 
 def join_opponent(pairings: DataFrame, per_team: DataFrame) -> DataFrame:
@@ -26,11 +26,9 @@ def join_both_teams(pairings: DataFrame, per_team: DataFrame) -> DataFrame:
 
 
 def add_sums(teams: DataFrame, pairings: DataFrame, sums: Mapping[str, str]) -> DataFrame:
-    """Add to each team's row the sums of SQL expressions over its pairings, with one shuffle and no join."""
-    terms = pairings.selectExpr(*TEAM_SEASON, *(f"{term} as {name}" for name, term in sums.items()))
-    own = (F.expr(f"max({name}) as {name}") for name in teams.columns if name not in TEAM_SEASON)
-    both = teams.unionByName(terms, allowMissingColumns=True)
-    return both.groupBy(*TEAM_SEASON).agg(*own, *(F.expr(f"sum({name}) as {name}") for name in sums))
+    """Add to each of a graph's teams the sums of SQL expressions over its pairings."""
+    totals = (F.expr(f"sum({term}) as {name}") for name, term in sums.items())
+    return teams.join(pairings.groupBy(F.expr("own_node as node")).agg(*totals), "node")
 
 
 class Graph:
@@ -38,30 +36,31 @@ class Graph:
 
     They stay partitioned by opponent, so a pass moves only the teams' values to them. The pairings of
     a team with very many opponents are salted over several partitions, each of which gets its value.
-    ``teams`` has the SQL aggregates ``totals`` of each team, and a pairing those of both teams. The
-    layout is cached over a stored table, from which a lost executor's share is rebuilt.
+    ``teams`` has the SQL aggregates ``totals`` of each team and its ``node``, a number that is cheaper to
+    hash and sort than season and code. In their place, a pairing has the totals and nodes of both teams.
+    The layout is cached over a stored table, from which a lost executor's share is rebuilt.
     """
 
     def __init__(self, pairings: DataFrame, *totals: str):
-        self._pairings = Scratch(pairings)
-        stored = self._pairings.rows
         salts = f"ceil(count(1) / {settings.block_rows(pairings.sparkSession)}) as salts"
-        self._teams = Scratch(stored.groupBy(*TEAM_SEASON).agg(*map(F.expr, (salts, *totals))))
-        self.teams = self._teams.rows
-        # Spark has sized the files to the data, so there is one partition for each.
-        self._by_opponent = (
-            join_both_teams(stored, self.teams)
-            .withColumn("salt", F.expr("pmod(xxhash64(team), opponent_salts)"))
-            .repartition(max(len(stored.inputFiles()), 1), *_SALTED_OPPONENT)
-            .sortWithinPartitions(*_SALTED_OPPONENT)
-            .persist()
-        )
+        with Scratch(pairings) as stored:
+            teams = stored.groupBy(*TEAM_SEASON).agg(*map(F.expr, (salts, *totals)))
+            self._teams = Scratch(teams.withColumn("node", F.monotonically_increasing_id()))
+            self.teams = self._teams.rows
+            salted = join_both_teams(stored, self.teams).selectExpr("*", "pmod(xxhash64(team), opponent_salts) as salt")
+            self._pairings = Scratch(salted.drop(*TEAM_SEASON, "opponent"))
+        # Spark has sized the files to the data, so there is one partition for each. A single one would not count
+        # as partitioned by the keys.
+        numbered = self._pairings.rows
+        laid_out = numbered.repartition(max(len(numbered.inputFiles()), 2), *_SALTED_OPPONENT)
+        # An adaptive plan would not tell its partitioning before it has run, and the first pass would shuffle again.
+        with session_setting(pairings.sparkSession, "spark.sql.adaptive.enabled", "false"):
+            self._by_opponent = laid_out.sortWithinPartitions(*_SALTED_OPPONENT).persist()
 
     def facing(self, state: DataFrame) -> DataFrame:
         """The pairings with the ``opponent_value`` from ``teams`` that have been given a ``value``."""
-        values = state.selectExpr(
-            "season", "team as opponent", "explode(sequence(0, salts - 1)) as salt", "value as opponent_value"
-        )
+        salt = "explode(sequence(0, salts - 1)) as salt"
+        values = state.selectExpr("node as opponent_node", salt, "value as opponent_value")
         return self._by_opponent.join(values, _SALTED_OPPONENT, "left")
 
     def __enter__(self) -> "Graph":

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
 from formbook.ratings.fixed_point import settle
-from formbook.ratings.graph import Graph, add_sums
+from formbook.ratings.graph import Graph
 from formbook.schema import TEAM_SEASON
 from formbook.workspace import session_setting
 
@@ -51,17 +51,18 @@ def _solve(graph: Graph, weight: str, tolerance: float) -> DataFrame:
     are totals of the team, and the weight is SQL over each of its pairings.
     """
     solved_for_own = F.expr(f"(max(own_constant) + sum({weight} * opponent_value)) / max(own_diagonal) as value")
-    keys = F.col("season"), F.col("team"), F.expr("own_salts as salts")
+    node, salts = F.expr("own_node as node"), F.expr("max(own_salts) as salts")
 
     def advanced(state: DataFrame) -> DataFrame:
-        return graph.facing(state).groupBy(*keys).agg(solved_for_own)
+        return graph.facing(state).groupBy(node).agg(salts, solved_for_own)
 
     def assess(state: DataFrame) -> DataFrame:
         last = first = advanced(state)
         for _ in range(STEPS_PER_PASS - 1):
             last = advanced(last)
-        steps = first.selectExpr("*", "true as is_first").union(last.selectExpr("*", "false"))
-        ahead = add_sums(state, steps, {"next": "if(is_first, value, 0)", "reached": "if(is_first, 0, value)"})
+        # The steps are joined as they are partitioned, and the history of the guesses joins them only now.
+        steps = first.withColumnRenamed("value", "next").join(last.selectExpr("node", "value as reached"), "node")
+        ahead = state.drop("salts").join(steps, "node")
         return ahead.selectExpr(
             "*",
             "reached - value as step",

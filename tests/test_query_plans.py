@@ -48,12 +48,14 @@ def test_the_training_frame_reuses_the_lines_and_teams_that_it_reported_on(sessi
     assert not re.search("SortAggregate|Python|Arrow|Broadcast|Cartesian|SinglePartition", plan)
 
 
-def test_after_the_first_pass_a_rating_shuffles_only_the_values(session, final_plan):
+def test_every_pass_of_a_rating_shuffles_only_the_values(session, final_plan):
     pairs = session.range(100).selectExpr("2020 as season", "string(id) as team", "string(99 - id) as opponent")
     with Graph(pairs) as graph:
-        _, plan = (final_plan(graph.facing(graph.teams.selectExpr("*", f"{value}D as value"))) for value in (1, 2))
-    join, pairings_side = plan.split("InMemoryTableScan")[0].split("SortMergeJoin")
-    assert "Exchange" not in join + pairings_side
+        plans = [final_plan(graph.facing(graph.teams.selectExpr("*", f"{value}D as value"))) for value in (1, 2)]
+    for plan in plans:
+        join, pairings_side = plan.split("InMemoryTableScan")[0].split("SortMergeJoin")
+        assert "Exchange" not in join + pairings_side
+        assert "string" not in plan
 
 
 def test_season_totals_do_not_read_the_dates(session, sample_dir, final_plan):
