@@ -6,6 +6,7 @@ Spark's own sources, so they can lie on any file system, and a repeated task lea
 
 import zlib
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from io import BufferedReader
 from itertools import takewhile
@@ -45,6 +46,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 _MEGABYTE = 1 << 20
 
+# How many archives are renamed at a time. On a remote file system, a rename is mostly waiting.
+_RENAMES_AT_ONCE = 32
+
 
 def page_captures(pages: DataFrame, captured_at: datetime) -> DataFrame:
     """Pages (``page_id``, ``url``, ``html``) as HTTP responses. Null HTML is empty, and other columns are ignored."""
@@ -138,8 +142,21 @@ def _write_members(rows: DataFrame, folder: Folder, rows_per_file: int) -> None:
     padded = f"if(substr(members, -1) = X'00', members, members || X'{zlib.compress(b'', wbits=_GZIP).hex()}')"
     lines = rows.selectExpr(f"{padded} as members").selectExpr("string(substr(members, 1, length(members) - 1))")
     lines.write.option("maxRecordsPerFile", rows_per_file).text(folder.path, compression="none", lineSep="\0")
-    for name in folder.names():
-        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(folder)
+
+
+def _name_as_archives(folder: Folder) -> None:
+    """Replace the ending that the text sink insists on. If any rename fails, the draft is never published."""
+
+    def rename(names: Sequence[str]) -> None:
+        for name in names:
+            (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+
+    written = folder.names()
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        shares = [pool.submit(rename, written[first::_RENAMES_AT_ONCE]) for first in range(_RENAMES_AT_ONCE)]
+    for share in shares:
+        share.result()
 
 
 def read_archives(folder: Folder) -> DataFrame:

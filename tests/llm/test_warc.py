@@ -4,11 +4,13 @@ import zlib
 from datetime import UTC, datetime
 from hashlib import sha256
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PythonException
 
-from formbook.folders import Folder
+from formbook.folders import Folder, Versions
+from formbook.llm import warc
 from formbook.llm.jobs import page_archives
 from formbook.llm.warc import REVISIT_PROFILE, page_captures, read_archives, resolve_revisits, write_archives
 from formbook.workspace import small_table
@@ -86,6 +88,31 @@ def test_foreign_archives_are_read_unless_they_are_cut_short(spark, tmp_path):
         read_archives(Folder(spark, tmp_path)).collect()
 
 
+def test_archives_are_renamed_side_by_side(spark, tmp_path, monkeypatch):
+    def in_step(source, target, move=Folder.move_to):
+        together.wait()
+        move(source, target)
+
+    together, names = Barrier(32, timeout=60), [f"part-{number:02}" for number in range(96)]
+    for name in names:
+        (tmp_path / f"{name}.txt").touch()
+    monkeypatch.setattr(Folder, "move_to", in_step)
+    warc._name_as_archives(Folder(spark, tmp_path))
+    assert Folder(spark, tmp_path).names() == [f"{name}.warc.gz" for name in names]
+
+
+def test_a_failed_rename_publishes_nothing(spark, folder, monkeypatch):
+    def refusing(source, target, move=Folder.move_to):
+        if target.path.endswith(".warc.gz"):
+            raise OSError("no rename")
+        move(source, target)
+
+    monkeypatch.setattr(Folder, "move_to", refusing)
+    with pytest.raises(OSError, match="no rename"):
+        write_archives(page_captures(small_table(spark, [(1, None, "page")], PAGES), NOON), folder)
+    assert Versions(folder).latest() is None
+
+
 def test_no_pages_give_no_records(spark, folder):
     written = write_archives(page_captures(small_table(spark, [], PAGES), NOON), folder)
     assert resolve_revisits(read_archives(written)).isEmpty()
