@@ -167,6 +167,36 @@ def test_chances_are_those_of_a_dense_product_with_spelled_out_ngrams(spark):
     assert found.p_good.mean() == pytest.approx(good.mean(), abs=0.07)
 
 
+def test_the_calibrated_fit_is_that_of_two_dense_logistic_regressions(spark):
+    def newton(matrix, targets, penalties):
+        """The weights, and last the intercept, which has no penalty."""
+        design, ridge = np.column_stack([matrix, np.ones(len(matrix))]), np.diag([*penalties, 0])
+        weights = np.zeros(design.shape[1])
+        for _ in range(25):
+            chances = sigmoid(design @ weights)
+            curvature = design.T * (chances * (1 - chances)) @ design + ridge
+            weights -= np.linalg.solve(curvature, design.T @ (chances - targets) + ridge @ weights)
+        return weights
+
+    texts, grades = few_words(random.Random(8), 500)
+    documents = texts_table(spark, enumerate(texts))
+    labels = small_table(spark, enumerate(np.array(grades) // 2), "doc_id long, quality int")
+    drawn = labeled_sample(documents, labels.toDF("doc_id", "label"), len(texts), 1 << 20)
+    words, good = Words(drawn["text"].combine_chunks()), drawn["label"].to_numpy()
+    (matrix, _), held = dense(quality_rules._features(words)), len(texts) // 5
+    matrix = matrix[:, np.count_nonzero(matrix[held:], axis=0) >= 3]
+
+    smoothing = 1 / np.bincount(good[held:]).min()
+    in_bad, in_good = ((matrix[held:][good[held:] == label] > 0).mean(axis=0) + smoothing for label in (0, 1))
+    *weights, intercept = newton(matrix[held:], good[held:], 0.1 / (np.log(in_bad / in_good) ** 4 + 1e-6))
+    margins = matrix @ weights + intercept
+    n_bad, n_good = np.bincount(good[:held])
+    slope, shift = newton(margins[:held], np.where(good[:held], (n_good + 1) / (n_good + 2), 1 / (n_bad + 2)), [0])
+
+    found = fit_quality_model(documents, labels, penalty=0.1).probabilities(words)
+    np.testing.assert_allclose(found, sigmoid(slope * margins + shift), atol=0.02)
+
+
 def test_unseen_documents_get_their_grades_in_order(spark):
     rng, shares = random.Random(4), {1: 0.6, 2: 0.3, 4: 0.1, 8: 0.0}
     grades = rng.choices(list(shares), k=800)
