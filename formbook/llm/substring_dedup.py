@@ -13,6 +13,7 @@ windows are neighbors, and all but the earliest of them are repeats. Hashes only
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import reduce
+from itertools import batched
 from math import isqrt
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from formbook import settings
 from formbook.llm.prefix_free import PLACE_BITS, Parsing, chosen_strings, flat_bytes, rolling_hashes
 from formbook.llm.shared_keys import KeysAndOwners, shared_keys
-from formbook.llm.text import BLOCK_BYTES, columns_except, run_starts, scramble, text_blocks
+from formbook.llm.text import BLOCK_BYTES, annotate, columns_except, run_starts, scramble, text_blocks
 from formbook.operators.keys import lookup
 from formbook.workspace import Scratch, materialize
 
@@ -208,25 +209,32 @@ def _repeated_spans(stretches: DataFrame, firsts: DataFrame, min_bytes: int) ->
 
 
 def _without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    def spliced(start: str, stop: str) -> str:
-        piece = f"(start, stop) -> string(substr(bytes, {start} + 1, greatest({stop} - {start}, 0)))"
-        return f"array_join(zip_with(array(0) || spans.stop, spans.start || array(length(bytes)), {piece}), '')"
-
-    def next_character(place: str, step: int) -> str:
-        continues = "substr(bytes, at + 1, 1) between X'80' and X'BF'"
-        return f"coalesce(get(filter(sequence({place}, {place} + {3 * step}), at -> not {continues}), 0), {place})"
-
+    """Every document, less its spans. Only the texts that have any travel to Python."""
     others = F.struct(*columns_except(documents, "text", "n_bytes", "n_removed", "spans", "kept_bytes"))
-    rows = documents.select(others.alias("others"), F.expr(_DOCUMENT), F.expr("binary(text) as bytes"))
-    return (
-        rows.join(spans.hint("merge"), "document", "left")
-        .withColumn("spans", F.expr("coalesce(spans, array())"))
-        .selectExpr(
-            "others.*",
-            f"if(bytes is null, null, {spliced(next_character('start', 1), next_character('stop', -1))}) as text",
-            "bigint(coalesce(length(bytes), 0)) as n_bytes",
-            "reduce(spans, 0L, (total, span) -> total + span.stop - span.start) as n_removed",
-            "spans",
-            f"binary({spliced('start', 'stop')}) as kept_bytes",
-        )
+    rows = documents.select(others.alias("others"), F.expr(_DOCUMENT), F.expr("string(text) as text"))
+    marked = rows.join(spans.hint("merge"), "document", "left").selectExpr(
+        "others",
+        "if(spans is null, null, text) as text",
+        "if(spans is null, text, null) as untouched",
+        "bigint(coalesce(octet_length(text), 0)) as n_bytes",
+        "coalesce(spans, array()) as spans",
+    )
+    return annotate(marked, _cut, "text string, kept_bytes binary", F.col("spans")).selectExpr(
+        "others.*",
+        "coalesce(untouched, text) as text",
+        "n_bytes",
+        "reduce(spans, 0L, (total, span) -> total + span.stop - span.start) as n_removed",
+        "spans",
+        "coalesce(binary(untouched), kept_bytes) as kept_bytes",
     )
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> dict[str, list]:
+    """What lies between the spans of each text, in one pass. A SQL lambda would copy the whole text for every span."""
+    left = {"text": [], "kept_bytes": []}
+    for data, own in zip(texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist()):
+        borders = [0, *(span[end] for span in own for end in ("start", "stop")), None]
+        pieces = [] if data is None else [data[start:stop] for start, stop in batched(borders, 2)]
+        left["text"].append("".join(piece.decode(errors="ignore") for piece in pieces) if pieces else None)
+        left["kept_bytes"].append(b"".join(pieces))
+    return left
