@@ -1,11 +1,13 @@
 """Applying the schedule's change feed in batches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formbook.operators import updates
 from formbook.plans._steps import merged_schedule
 from formbook.schema import LABEL
 from formbook.settings import CURRENT_SEASON, FIRST_SEASON, season_range
+from formbook.sources.elo_store import EloStore
 from formbook.sources.feature_store import FeatureStore
 from formbook.sources.inputs import Inputs
 from formbook.sources.tables import store
@@ -53,6 +55,18 @@ def refresh_feature_table(
     return changes.select("game_id", "season", "change_type", "changed_features", LABEL)
 
 
+def refresh_elo_ratings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Carry the change feed through to the stored Elo ratings, and return them all, with those ``replayed`` now marked.
+
+    The first run plays every week. After that a season goes on from its first week with a new, corrected or
+    withdrawn outcome, so a week's new results take one pass and other seasons none.
+    """
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    ratings = EloStore(output / "elo")
+    version = ratings.refresh(inputs.with_schedule(merged_schedule(inputs, output)).results)
+    return ratings.read().withColumn("replayed", F.col("version").eqNullSafe(version)).drop("version")
+
+
 def record_known_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game and side, give the team's season record from only the messages received before the start.
 

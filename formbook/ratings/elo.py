@@ -1,6 +1,7 @@
 """Elo ratings that move once a week."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formbook.operators.sides import team_log
 from formbook.schema import TEAM_SEASON
@@ -12,7 +13,7 @@ ELO_START = 1500.0
 ELO_SCALE = 400.0
 ELO_STEP = 20.0
 
-_RATINGS = "season int, week int, team string, games long, rating_before double, rating_after double"
+RATINGS = "season int, week int, team string, games long, rating_before double, rating_after double"
 
 # The statement is the same for every week, so Spark compiles its code only once.
 _PLAY_WEEK = f"""
@@ -32,19 +33,23 @@ GROUP BY season, team
 """
 
 
-def weekly_elo(results: DataFrame) -> DataFrame:
+def weekly_elo(results: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each team's rating before and after every week in which it played.
 
     All games of a week use the ratings from before it, so their order doesn't matter. There is one
     pass per week, for all seasons at once. It opens two folders: the week's games, and the ratings that
     the pass before has left, among which an idle team has no games.
+
+    To go on with seasons under way, give their ``earlier`` ratings and only the results of later weeks.
     """
     log = team_log(results.where("week is not null"))
     log = log.selectExpr(*TEAM_SEASON, "week", "opponent", "(sign(margin) + 1) / 2 as points")
     spark, by_week = results.sparkSession, Scratch(log.hint("rebalance", "week"), partition_by="week")
-    ratings, passes = empty_table(spark, _RATINGS), []
+    ratings, passes = empty_table(spark, RATINGS), []
+    if earlier is not None:
+        ratings = earlier.groupBy(*TEAM_SEASON).agg(F.expr("max_by(rating_after, week) as rating_after"))
     with by_week as stored:
         for week in by_week.folder.numbered("week"):
             passes.append(Scratch(spark.sql(_PLAY_WEEK, log=stored.where(f"week = {week}"), ratings=ratings)))
             ratings = passes[-1].rows
-    return read_together(passes).where("games > 0") if passes else ratings
+    return read_together(passes).where("games > 0") if passes else empty_table(spark, RATINGS)
