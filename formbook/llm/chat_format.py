@@ -141,9 +141,9 @@ class ChatCodec:
 
     def _spell(self, input_ids: np.ndarray, mask: np.ndarray) -> tuple[str, str]:
         """The rendered conversation, and the unescaped text under its mask."""
-        ids, decode = input_ids.tolist(), self._encoder.decode
-        runs = (slice(*run.span()) for run in re.finditer(b"\x01+", mask.tobytes()))
-        return decode(ids), "".join(self.template.unescape(decode(ids[run])) for run in runs)
+        runs = (run.span() for run in re.finditer(b"\x01+", mask.tobytes()))
+        rendered, *learned = self._encoder.decode_spans(input_ids, [(0, len(input_ids)), *runs])
+        return rendered, "".join(map(self.template.unescape, learned))
 
 
 def format_conversations(conversations: DataFrame, codec: ChatCodec, part_chars: int | None = None) -> DataFrame:

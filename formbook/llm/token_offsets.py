@@ -7,10 +7,11 @@ of a plain byte-level BPE simply tile the text, so their offsets are the running
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Regex, Tokenizer
 from tokenizers.normalizers import Replace
@@ -57,9 +58,13 @@ class OffsetEncoder:
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of the ids, special tokens included."""
+        return self.decode_spans(np.asarray(ids, np.int32), [(0, len(ids))])[0]
+
+    def decode_spans(self, ids: np.ndarray, spans: Iterable[tuple[int, int]]) -> list[str]:
+        """The text of each span of the ids, which is given by its first token and one past its last."""
         if self._tiling:
-            return self._tiling.encoding.decode(ids)
-        return self._tokenizer.decode(ids, skip_special_tokens=False)
+            return self._tiling.decode_spans(ids, spans)
+        return [self._tokenizer.decode(ids[first:stop].tolist(), skip_special_tokens=False) for first, stop in spans]
 
 
 def _merges_bytes_by_rank(tokenizer: Tokenizer) -> bool:
@@ -134,8 +139,9 @@ class _ByteTiling:
         spellings = [*self._ranks.items(), *((token.encode(), number) for token, number in self._added.items())]
         # By id: how many characters begin in the token, and whether the token itself begins inside one.
         self._begun, self._inside = np.zeros((2, max(number for _, number in spellings) + 1), np.int32)
-        continuations = bytes(range(0x80, 0xC0))
+        self._spellings, continuations = [b""] * len(self._begun), bytes(range(0x80, 0xC0))
         for spelling, number in spellings:
+            self._spellings[number] = spelling
             self._begun[number] = len(spelling.translate(None, continuations))
             self._inside[number] = spelling[0] in continuations
 
@@ -143,6 +149,16 @@ class _ByteTiling:
     def encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("bpe", pat_str=self._pattern, mergeable_ranks=self._ranks, special_tokens=self._added)
 
+    @cached_property
+    def _vocabulary(self) -> pa.Array:
+        return pa.array(self._spellings, pa.large_binary())
+
+    def decode_spans(self, ids: np.ndarray, spans: Iterable[tuple[int, int]]) -> list[str]:
+        """All tokens are looked up once, which lays their bytes back to back, and each span is a slice of those."""
+        _, borders, data = self._vocabulary.take(ids).buffers()
+        borders, data = np.frombuffer(borders, np.int64), data.to_pybytes()
+        return [data[borders[first] : borders[stop]].decode(errors="replace") for first, stop in spans]
+
     def encode(self, text: str) -> Encoded:
         ids = self.encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=()).view(np.int32)
         begun = self._begun.take(ids)
