@@ -1,6 +1,13 @@
-"""Chances of winning a division, from playing out the open games of a season many times."""
+"""Chances of winning a division, from playing out the open games of a season many times.
 
-from pyspark.sql import DataFrame
+The trials are played where a division's games meet, in one task, so only the games are shuffled. A division
+that is too large for a task is cut into heats, which exchange their best result of each trial. A team with
+too many games for a task has them played in parts.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from formbook import settings
@@ -14,6 +21,8 @@ from formbook.workspace import Scratch, materialize
 TRIALS = 6000
 
 _DIVISION = ["conference", "division"]
+_DRAWS_AT_ONCE = 2**15
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 def title_odds(scored: DataFrame, teams: DataFrame, seed: int, trials: int = TRIALS) -> DataFrame:
@@ -27,40 +36,144 @@ def title_odds(scored: DataFrame, teams: DataFrame, seed: int, trials: int = TRI
         raise ValueError(f"at least one trial is needed, not {trials}")
     with Scratch(scored.select("game_id", "home_team", "away_team", "home_score", "away_score", "p_home")) as games:
         standings = materialize(_standings(games, teams))
-        contenders = standings.where("wins + remaining >= most_wins").select("team", "entrant", "race", "wins")
-        with Scratch(_final_wins(contenders, games, seed, trials)) as finals:
-            titles = materialize(_titles(finals))
+        with Scratch(_entries(_contenders(standings, trials), games, seed)) as entries:
+            titles = _titles(entries, trials)
     return standings.join(titles, "entrant", "left").selectExpr(
         "team", *_DIVISION, "wins", "remaining", f"coalesce(titles, 0) / {trials} as title_chance"
     )
 
 
 def _standings(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Teams and divisions get numbers, ``entrant`` and ``race``, which keep the many rows of the trials narrow."""
+    """Teams and divisions get numbers, ``entrant`` and ``race``, which keep the rows of the trials narrow."""
     members = known_teams(teams).select("team", *_DIVISION).dropna()
     records = projected_wins(games).join(members, "team")
     leaders = records.groupBy(*_DIVISION).agg(F.expr("max(wins) as most_wins"), F.expr("xxhash64(min(team)) as race"))
     return lookup(records, leaders, _DIVISION, "inner").withColumn("entrant", F.monotonically_increasing_id())
 
 
-def _final_wins(contenders: DataFrame, games: DataFrame, seed: int, trials: int) -> DataFrame:
-    """Each entrant's wins in each trial. The open games are spread over all tasks first, even those of one team."""
-    home_wins = "xxhash64(draw, trial) < (p_home - 0.5D) * pow(2, 64)"
-    log = lookup(team_log(games.where("home_score is null or away_score is null")), contenders, ["team"], "inner")
-    draw = f"xxhash64({seed:d}, game_id) as draw"
+def _contenders(standings: DataFrame, trials: int) -> DataFrame:
+    """The teams that can still win, each with its ``heat`` and the ``parts`` that its games are played in.
+
+    A team with several parts has a heat to itself. A race is ``divided`` if no single task plays all of it.
+    """
+    block, cells = settings.block_rows(standings.sparkSession), settings.task_rows(standings.sparkSession)
+    contenders = standings.where("wins + remaining >= most_wins").withColumn(
+        "parts", F.expr(f"greatest(ceil(remaining / {block}), 1)")
+    )
+    races = contenders.groupBy("race").agg(
+        F.expr(f"ceil(greatest(count(1) * {trials:d} / {cells}, sum(if(parts = 1, remaining, 0)) / {block})) as heats"),
+        F.expr("max(parts) as most_parts"),
+    )
+    heat = "if(parts = 1, pmod(xxhash64(team), heats), -1 - entrant) as heat"
+    return lookup(contenders, races, ["race"], "inner").selectExpr(
+        "team", "entrant", "race", "wins", "parts", heat, "heats > 1 or most_parts > 1 as divided"
+    )
+
+
+def _entries(contenders: DataFrame, games: DataFrame, seed: int) -> DataFrame:
+    """A row with each contender's wins, and one per open game, which the host wins with a draw below the ``bar``."""
+    log = team_log(games.where("(home_score is null or away_score is null) and p_home is not null")).selectExpr(
+        "team",
+        "side = 'home' as at_home",
+        f"xxhash64(xxhash64({seed:d}, game_id)) as game_seed",
+        "(p_home - 0.5D) * pow(2, 64) as bar",
+    )
     return (
-        log.selectExpr("race", "entrant", "p_home", "side = 'home' as at_home", draw)
-        .unionByName(contenders.drop("team"), allowMissingColumns=True)
-        .repartitionByRange(settings.shuffle_partitions(log.sparkSession), "entrant", "draw")
-        .withColumn("trial", F.expr(f"explode(sequence(1, {trials:d}))"))
-        .groupBy("race", "entrant", "trial")
-        .agg(F.expr(f"sum(coalesce(wins, int(({home_wins}) = at_home))) as wins"))
+        lookup(log, contenders.drop("wins"), ["team"], "inner")
+        .unionByName(contenders, allowMissingColumns=True)
+        .withColumn("part", F.expr("pmod(coalesce(game_seed, 0), parts)"))
+        .drop("team")
+    )
+
+
+def _titles(entries: DataFrame, trials: int) -> DataFrame:
+    """Each entrant's shares of the title, summed over the trials."""
+
+    def spread(rows: DataFrame, *keys: str) -> GroupedData:
+        # The rows are few for the work that they cause, so Spark must not size the tasks by their bytes.
+        return rows.repartition(settings.shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+    by_part = spread(entries.where("divided"), "race", "heat", "part").applyInArrow(
+        lambda rows: _leads(trials, rows), "race long, heat long, trial long, wins long, sharers long"
     )
+    by_heat = by_part.groupBy("race", "heat", "trial").agg(
+        F.expr("sum(wins) as wins"), F.expr("max(sharers) as sharers")
+    )
+    with Scratch(by_heat) as leads:
+        levels = leads.groupBy("race", "trial", "wins").agg(F.expr("sum(sharers) as sharers"))
+        best = levels.groupBy("race", "trial").agg(
+            F.expr("max(wins) as wins"), F.expr("max_by(sharers, wins) as sharers")
+        )
+        won = lookup(leads.drop("sharers"), best, ["race", "trial", "wins"], "inner")
+        alone = won.where("heat < 0").selectExpr("-1 - heat as entrant", "sharers", "1L as times")
+        in_heats = (
+            spread(entries.where("heat >= 0"), "race", "heat")
+            .cogroup(spread(won.where("heat >= 0"), "race", "heat"))
+            .applyInArrow(lambda rows, own: _shares(trials, rows, own), "entrant long, sharers long, times long")
+        )
+        # Decimals add up to the same sum in any order.
+        titles = F.expr("double(sum(int(times) * cast(1 / sharers as decimal(18, 17)))) as titles")
+        return materialize(in_heats.unionByName(alone).groupBy("entrant").agg(titles))
+
+
+def _leads(trials: int, entries: pa.Table) -> pa.Table:
+    """Per trial, the most wins in one part of a heat, and how many teams have them."""
+    _, finals = _final_wins(entries, trials)
+    best = finals.max(axis=0)
+    keys = {name: np.full(trials, entries[name][0].as_py()) for name in ("race", "heat")}
+    return pa.table({**keys, "trial": np.arange(trials), "wins": best, "sharers": (finals == best).sum(axis=0)})
+
+
+def _shares(trials: int, entries: pa.Table, won: pa.Table) -> pa.Table:
+    """How many ``times`` each team of a heat is one of so many ``sharers`` of the title.
+
+    For a divided race, ``won`` holds the trials in which this heat has a champion.
+    """
+    entrants, finals = _final_wins(entries, trials)
+    on_top = finals == finals.max(axis=0)
+    if entries["divided"][0].as_py():
+        on_top, sharers = on_top[:, won["trial"].to_numpy()], won["sharers"].to_numpy()
+    else:
+        sharers = on_top.sum(axis=0)
+    sizes, size_of_trial = np.unique(sharers, return_inverse=True)
+    times = np.array([np.bincount(size_of_trial[own], minlength=len(sizes)) for own in on_top])
+    team, size = times.nonzero()
+    return pa.table({"entrant": entrants[team], "sharers": sizes[size], "times": times[team, size]})
+
+
+def _final_wins(entries: pa.Table, trials: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entrants, and for each a row with its wins in every trial."""
+    entrants, owners = np.unique(entries["entrant"].to_numpy(), return_inverse=True)
+    is_game = entries["bar"].is_valid().to_numpy()
+    finals = np.zeros((len(entrants), trials), np.int64)
+    finals[owners[~is_game]] = entries["wins"].drop_null().to_numpy()[:, None]
+
+    seeds, bars, at_home = (entries[name].drop_null().to_numpy()[:, None] for name in ("game_seed", "bar", "at_home"))
+    owners, numbers, step = owners[is_game], _mixed_numbers(trials), max(_DRAWS_AT_ONCE // trials, 1)
+    for start in range(0, len(owners), step):
+        some = slice(start, start + step)
+        outcomes = (_draws(seeds[some], numbers) < bars[some]) == at_home[some]
+        for owner, wins in zip(owners[some], outcomes, strict=True):
+            finals[owner] += wins
+    return entrants, finals
+
+
+def _mixed_numbers(trials: int) -> np.ndarray:
+    """The trials' numbers, from 1, as far as they can be hashed without a seed."""
+    return _rotated(np.arange(1, trials + 1, dtype=np.uint64) * _PRIMES[0])
+
+
+def _draws(seeds: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The signed XXH64 hashes of the ``_mixed_numbers`` under each of a column of seeds."""
+    draws = _rotated(seeds.view(np.uint64) + (_PRIMES[4] + 4)) ^ numbers
+    draws *= _PRIMES[1]
+    draws += _PRIMES[2]
+    for shift, prime in ((33, _PRIMES[1]), (29, _PRIMES[2])):
+        draws ^= draws >> shift
+        draws *= prime
+    draws ^= draws >> 32
+    return draws.view(np.int64)
 
 
-def _titles(finals: DataFrame) -> DataFrame:
-    levels = finals.groupBy("race", "trial", "wins").agg(F.expr("count(1) as sharers"))
-    best = levels.groupBy("race", "trial").agg(F.expr("max(wins) as wins"), F.expr("max_by(sharers, wins) as sharers"))
-    champions = lookup(finals, best, ["race", "trial", "wins"], "inner")
-    # Decimals add up to the same sum in any order.
-    return champions.groupBy("entrant").agg(F.expr("double(sum(cast(1 / sharers as decimal(18, 17)))) as titles"))
+def _rotated(values: np.ndarray) -> np.ndarray:
+    return values << 23 | values >> 41
