@@ -13,10 +13,10 @@ from formbook.schema import TEAM_SEASON
 from formbook.workspace import materialize
 
 
-def pairings(results: DataFrame, *by: str) -> DataFrame:
+def pairings(results: DataFrame, *by: str, **totals: str) -> DataFrame:
     """Each team's record against each opponent, per season and any further columns of the team log.
 
-    Every pair appears in both directions.
+    Every pair appears in both directions. ``totals`` are further SQL aggregates over the team log.
     """
     return (
         team_log(results)
@@ -26,6 +26,7 @@ def pairings(results: DataFrame, *by: str) -> DataFrame:
             F.expr("sum(win) as wins"),
             F.expr("count_if(margin < 0) as losses"),
             F.expr("sum(margin) as margin"),
+            *(F.expr(total).alias(name) for name, total in totals.items()),
         )
     )
 

@@ -6,17 +6,18 @@ and an outer search moves the advantage until home teams win as often as the mod
 """
 
 import math
+from collections.abc import Mapping
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.probability import logistic
 from formbook.models.holdout import TrainingError
-from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
-from formbook.ratings.fixed_point import NotSettledError, settle
-from formbook.ratings.graph import Graph, add_sums
+from formbook.ratings.blocks import Blocks
+from formbook.ratings.fixed_point import NotSettledError
+from formbook.ratings.graph import Graph
 from formbook.schema import TEAM_SEASON
 from formbook.workspace import empty_table
 
@@ -29,51 +30,60 @@ def team_strengths(results: DataFrame, tolerance: float = 0.001) -> DataFrame:
     They minimize the summed log loss of the home wins plus half the squared strengths.
     """
     # The label is the home win, so a tie is a success for the visitor.
-    fixtures = pairings(results, "side").selectExpr(
-        *TEAM_SEASON,
-        "opponent",
-        "games",
-        "int(side = 'home') as at_home",
-        "if(side = 'home', wins, games - losses) as successes",
-    )
-    with Graph(fixtures, "sum(games) as games", "sum(at_home * successes) as home_wins") as graph:
+    fixtures = pairings(
+        results,
+        visits="count_if(side = 'away')",
+        home_wins="count_if(side = 'home' and win = 1)",
+        successes="count_if(if(side = 'home', win = 1, margin >= 0))",
+    ).drop("wins", "losses", "margin")
+    with Graph(
+        fixtures, "sum(games) as games", "sum(home_wins) as home_wins", "sum(successes) as constant", "1 as diagonal"
+    ) as graph:
         games, home_wins = graph.teams.selectExpr("sum(games) div 2", "sum(home_wins)").first()
         if not games:
             schema = "season int, team string, games long, strength double, home_advantage double"
             return empty_table(results.sparkSession, schema)
         if home_wins in (0, games):
             raise TrainingError("the games have only one label, so the home advantage would be infinite")
-        solved, advantage = _search(graph, math.log(home_wins / (games - home_wins)), tolerance)
+        with Blocks(graph, "games", "visits") as blocks:
+            solved, advantage = _search(blocks, home_wins, math.log(home_wins / (games - home_wins)), tolerance)
     return solved.selectExpr(*TEAM_SEASON, "games", "value as strength", f"{advantage!r}D as home_advantage")
 
 
-def _search(graph: Graph, advantage: float, tolerance: float) -> tuple[DataFrame, float]:
+def _search(blocks: Blocks, home_wins: int, advantage: float, tolerance: float) -> tuple[DataFrame, float]:
     """The secant method on the surplus of home wins, which falls as the advantage rises."""
-    start, previous, tried = graph.teams.withColumn("value", F.lit(0.0)), None, None
+    start, previous, tried = blocks.nodes.withColumn("value", F.lit(0.0)), None, None
     for _ in range(MAX_SEARCH_STEPS):
-        solved = settle(start, partial(_assess, graph, advantage), tolerance)
+        terms = partial(_terms, advantage)
+        solved = blocks.solve(start, terms, tolerance, max_step=1.0, tallies=("home_expected", "home_variance"))
         if previous:
             previous.discard()
-        surplus, variance = solved.rows.selectExpr("sum(home_surplus)", "sum(home_variance)").first()
+        surplus, variance = solved.rows.selectExpr(f"{home_wins} - sum(home_expected)", "sum(home_variance)").first()
         # The surplus would fall by the variance if the strengths did not absorb part of each change.
         secant = (tried[1] - surplus) / (advantage - tried[0]) if tried else variance
         step = surplus / (secant if 0 < secant < variance else variance)
         if abs(step) <= (tolerance if tried else tolerance / 1000):
-            return solved.rows, advantage
+            return blocks.teams_with(solved), advantage
         tried, advantage = (advantage, surplus), advantage + min(max(step, -1), 1)
         start, previous = solved.rows.select(*start.columns), solved
     raise NotSettledError(f"the home advantage did not settle in {MAX_SEARCH_STEPS} steps")
 
 
-def _assess(graph: Graph, advantage: float, state: DataFrame) -> DataFrame:
-    """Thanks to the penalty, no strength is further from its optimum for this advantage than the largest slope."""
-    chance = logistic(F.expr("2 * at_home - 1") * advantage + F.expr("value - opponent_value"))
-    fixtures = lookup(graph.facing(state), state.selectExpr("node as own_node", "value"), ["own_node"])
-    sums = {"surplus": "successes - games * chance", "variance": "games * chance * (1 - chance)"}
-    sums |= {f"home_{name}": f"at_home * ({term})" for name, term in sums.items()}
-    return add_sums(state, fixtures.withColumn("chance", chance), sums).selectExpr(
-        "*",
-        "least(greatest((surplus - value) / (variance + 1), -1), 1) as step",
-        "(surplus - value) / sqrt(variance + 1) as residual",
-        "abs(surplus - value) as error",
-    )
+def _terms(
+    advantage: float, pairs: Mapping[str, np.ndarray], own: np.ndarray, opposing: np.ndarray
+) -> dict[str, np.ndarray]:
+    """At the optimum, a team's strength equals its successes less those that the model expects.
+
+    Thanks to the penalty, no strength is further from its optimum for this advantage than the largest gap.
+    """
+    hosted, away = pairs["visits"], pairs["games"] - pairs["visits"]
+    home_chance, away_chance = ((1 + np.tanh((own - opposing + edge) / 2)) / 2 for edge in (advantage, -advantage))
+    home_variance = hosted * home_chance * (1 - home_chance)
+    variance = home_variance + away * away_chance * (1 - away_chance)
+    return {
+        "pull": -hosted * home_chance - away * away_chance,
+        "coupling": variance,
+        "stiffness": variance,
+        "home_expected": hosted * home_chance,
+        "home_variance": home_variance,
+    }

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from formbook.workspace import Scratch
 
 MEMORY = 12
+# The history is most of what a pass moves, so it stays this short unless MEMORY passes have not sufficed.
+SHORT_MEMORY = 3
 MAX_PASSES = 5000
 
 _HISTORY = ("guess", "residual")
@@ -28,12 +30,13 @@ class _Blender:
     """Keeps the dot products between the remembered residuals, newest first."""
 
     def __init__(self):
+        self.memory = MEMORY
         self._products = np.zeros((0, 0))
 
     @property
     def depth(self) -> int:
         """How many guesses the next blend can draw on, the new one included."""
-        return min(len(self._products) + 1, MEMORY)
+        return min(len(self._products) + 1, self.memory)
 
     def shares(self, newest: Sequence[float]) -> np.ndarray:
         """From the new residual's products with itself and the others: the shares of the guesses to keep."""
@@ -68,24 +71,27 @@ def settle(nodes: DataFrame, assess: Callable[[DataFrame], DataFrame], tolerance
     the write, leave the cluster.
     """
     state, blender, previous = nodes, _Blender(), None
-    for _ in range(MAX_PASSES):
+    for number in range(MAX_PASSES):
         assessed = assess(state).selectExpr("*", "value + step as guess_0", "residual as residual_0")
         products = ", ".join(f"sum(residual_0 * residual_{age})" for age in range(blender.depth))
         seen = Observation()
-        current = Scratch(assessed.observe(seen, F.expr("max(error) as error"), F.expr(f"array({products}) as dots")))
+        watched = assessed.observe(seen, F.expr("max(error) as error"), F.expr(f"array({products}) as dots"))
+        current = Scratch(watched.drop("step", "residual", "error"))
         if previous:
             previous.discard()
         observed = seen.get
         if (observed.get("error") or 0) <= tolerance:
             return current
-        blended = current.rows.selectExpr(*nodes.columns, *_aged_history(blender.shares(observed["dots"])))
+        shares = blender.shares(observed["dots"])
+        blender.memory = SHORT_MEMORY if number < MEMORY else MEMORY
+        blended = current.rows.selectExpr(*nodes.columns, *_aged_history(shares, blender.depth))
         state, previous = blended.withColumn("value", F.col("guess_1")), current
     raise NotSettledError(f"the ratings did not settle in {MAX_PASSES} passes")
 
 
-def _aged_history(shares: np.ndarray) -> Iterator[str]:
+def _aged_history(shares: np.ndarray, depth: int) -> Iterator[str]:
     """SQL for the history columns one pass later, with the blend in the place of the newest entry."""
     for kind in _HISTORY:
         blend = " + ".join(f"{share!r}D * {kind}_{age}" for age, share in enumerate(shares.tolist()))
         yield f"{blend} as {kind}_1"
-        yield from (f"{kind}_{age} as {kind}_{age + 1}" for age in range(1, len(shares)))
+        yield from (f"{kind}_{age} as {kind}_{age + 1}" for age in range(1, depth - 1))

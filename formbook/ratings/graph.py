@@ -1,72 +1,75 @@
 """Passing values along the pairings of the teams."""
 
-from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook import settings
-from formbook.operators.keys import lookup
 from formbook.schema import TEAM_SEASON
 from formbook.workspace import Scratch, session_setting
 
-_SALTED_OPPONENT = ["opponent_node", "salt"]
+SALTED_OPPONENT = ["opponent_node", "salt"]
 
 
-def join_opponent(pairings: DataFrame, per_team: DataFrame) -> DataFrame:
-    """Attach the opponent's row of a table keyed by season and team, as ``opponent_*``."""
-    values = (f"{name} as opponent_{name}" for name in per_team.columns if name not in TEAM_SEASON)
-    return lookup(pairings, per_team.selectExpr("season", "team as opponent", *values), ["season", "opponent"])
+def laid_out(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """The rows cached in partitions by ``keys``, so that whatever meets them by those keys comes to them."""
+    # A single partition would not count as partitioned by the keys.
+    placed = rows.repartition(max(partitions, 2), *keys)
+    # An adaptive plan would not tell its partitioning before it has run, and the first pass would shuffle again.
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return placed.sortWithinPartitions(*keys).persist()
 
 
-def join_both_teams(pairings: DataFrame, per_team: DataFrame) -> DataFrame:
-    """Attach the team's own row, as ``own_*``, as well as the opponent's."""
-    values = (f"{name} as own_{name}" for name in per_team.columns if name not in TEAM_SEASON)
-    return join_opponent(lookup(pairings, per_team.selectExpr(*TEAM_SEASON, *values), TEAM_SEASON), per_team)
-
-
-def add_sums(teams: DataFrame, pairings: DataFrame, sums: Mapping[str, str]) -> DataFrame:
-    """Add to each of a graph's teams the sums of SQL expressions over its pairings."""
-    totals = (F.expr(f"sum({term}) as {name}") for name, term in sums.items())
-    return teams.join(pairings.groupBy(F.expr("own_node as node")).agg(*totals), "node")
+def _node(seed: int, team: str) -> str:
+    return f"xxhash64({seed}, season, {team})"
 
 
 class Graph:
-    """Pairings that list each pair both ways, laid out once for the many passes of a ``with`` block.
+    """Pairings that list each pair both ways, laid out once for the passes of a ``with`` block.
 
     They stay partitioned by opponent, so a pass moves only the teams' values to them. The pairings of
     a team with very many opponents are salted over several partitions, each of which gets its value.
     ``teams`` has the SQL aggregates ``totals`` of each team and its ``node``, a number that is cheaper to
-    hash and sort than season and code. In their place, a pairing has the totals and nodes of both teams.
+    hash and sort than season and code. In their place, a pairing has the nodes and salts of both teams.
     The layout is cached over a stored table, from which a lost executor's share is rebuilt.
     """
 
     def __init__(self, pairings: DataFrame, *totals: str):
-        salts = f"ceil(count(1) / {settings.block_rows(pairings.sparkSession)}) as salts"
-        with Scratch(pairings) as stored:
-            teams = stored.groupBy(*TEAM_SEASON).agg(*map(F.expr, (salts, *totals)))
-            self._teams = Scratch(teams.withColumn("node", F.monotonically_increasing_id()))
+        sizes = "count(1) as pairings", f"ceil(count(1) / {settings.block_rows(pairings.sparkSession)}) as salts"
+        # A hash numbers both ends without a join. Should two teams collide, the next seed is taken.
+        for seed in count():
+            ends = f"{_node(seed, 'team')} as own_node", f"{_node(seed, 'opponent')} as opponent_node"
+            self._pairings = Scratch(pairings.selectExpr("* except (opponent)", *ends))
+            teams = self._pairings.rows.groupBy(*TEAM_SEASON).agg(*map(F.expr, (*sizes, *totals)))
+            self._teams = Scratch(teams.withColumn("node", F.expr(_node(seed, "team"))))
             self.teams = self._teams.rows
-            salted = join_both_teams(stored, self.teams).selectExpr("*", "pmod(xxhash64(team), opponent_salts) as salt")
-            self._pairings = Scratch(salted.drop(*TEAM_SEASON, "opponent"))
-        # Spark has sized the files to the data, so there is one partition for each. A single one would not count
-        # as partitioned by the keys.
-        numbered = self._pairings.rows
-        laid_out = numbered.repartition(max(len(numbered.inputFiles()), 2), *_SALTED_OPPONENT)
-        # An adaptive plan would not tell its partitioning before it has run, and the first pass would shuffle again.
-        with session_setting(pairings.sparkSession, "spark.sql.adaptive.enabled", "false"):
-            self._by_opponent = laid_out.sortWithinPartitions(*_SALTED_OPPONENT).persist()
+            if self.teams.groupBy("node").count().where("count > 1").isEmpty():
+                break
+            self._discard()
+
+        # Each of these teams has more than a block of pairings, so they are few.
+        busy, numbered = self.teams.where("salts > 1"), self._pairings.rows.drop(*TEAM_SEASON)
+        for end in ("own", "opponent"):
+            salts = F.broadcast(busy.selectExpr(f"node as {end}_node", f"salts as {end}_salts"))
+            numbered = numbered.join(salts, f"{end}_node", "left").fillna({f"{end}_salts": 1})
+        salted = numbered.withColumn("salt", F.expr("pmod(own_node, opponent_salts)"))
+        # Spark has sized the files to the data, so there is one partition for each.
+        self.by_opponent = laid_out(salted, len(self._pairings.rows.inputFiles()), *SALTED_OPPONENT)
 
     def facing(self, state: DataFrame) -> DataFrame:
         """The pairings with the ``opponent_value`` from ``teams`` that have been given a ``value``."""
         salt = "explode(sequence(0, salts - 1)) as salt"
         values = state.selectExpr("node as opponent_node", salt, "value as opponent_value")
-        return self._by_opponent.join(values, _SALTED_OPPONENT, "left")
+        return self.by_opponent.join(values, SALTED_OPPONENT, "left")
 
     def __enter__(self) -> "Graph":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._by_opponent.unpersist()
+        self.by_opponent.unpersist()
+        self._discard()
+
+    def _discard(self) -> None:
         self._pairings.discard()
         self._teams.discard()

@@ -1,21 +1,20 @@
 """Ratings that solve one linear equation per team and season."""
 
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.keys import lookup
 from formbook.operators.league import pairings
-from formbook.ratings.fixed_point import settle
+from formbook.ratings.blocks import Blocks
 from formbook.ratings.graph import Graph
 from formbook.schema import TEAM_SEASON
-from formbook.workspace import session_setting
 
 # The share of its strength that a team hands on to the teams that beat it.
 DAMPING = 0.85
 
-# A pass pays for a write and for the history of the guesses, which the steps within it do without.
-STEPS_PER_PASS = 6
-
 
 def adjusted_margins(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Ratings whose differences best explain the margins, by least squares with a ridge penalty of 1.
@@ -36,40 +35,26 @@ def win_graph_strengths(results: DataFrame, tolerance: float = 0.0008) -> DataFr
     iteration and restored by the final scaling. With all constants at 1, no value is off by a greater
     share than the largest gap, and neither is their mean; so ``tolerance`` bounds the relative error.
     """
-    share = f"{DAMPING}D * wins / greatest(opponent_losses, 1)"
-    totals = (f"sum({name}) as {name}" for name in ("games", "wins", "losses"))
-    with Graph(pairings(results), *totals, "1 as diagonal", "1D as constant") as graph:
-        solved = _solve(graph, share, tolerance / (2 + tolerance))
+    # The unknown is a team's strength per lost game, which is what it hands on for each.
+    totals = "sum(wins) as wins", "sum(losses) as losses", "greatest(sum(losses), 1) as diagonal", "1D as constant"
+    with Graph(pairings(results), *totals) as graph:
+        per_loss = _solve(graph, "losses", tolerance / (2 + tolerance), DAMPING)
+    solved = per_loss.withColumn("value", F.expr("value * diagonal"))
     means = solved.groupBy("season").agg(F.expr("avg(value) as mean"))
     return lookup(solved, means, ["season"]).selectExpr(*TEAM_SEASON, "wins", "losses", "value / mean as strength")
 
 
-def _solve(graph: Graph, weight: str, tolerance: float) -> DataFrame:
+def _solve(graph: Graph, weight: str, tolerance: float, factor: float = 1.0) -> DataFrame:
     """The teams with a ``value`` for which the sides of every team's equation differ by at most ``tolerance``.
 
-    The equation is diagonal × value = constant + Σ weight × the opponent's value, where the first two
-    are totals of the team, and the weight is SQL over each of its pairings.
+    The equation is diagonal × value = constant + factor × Σ weight × the opponent's value, where the first
+    two are totals of the team, and the weight is a column of the opponent's pairing with it.
     """
-    solved_for_own = F.expr(f"(max(own_constant) + sum({weight} * opponent_value)) / max(own_diagonal) as value")
-    node, salts = F.expr("own_node as node"), F.expr("max(own_salts) as salts")
-
-    def advanced(state: DataFrame) -> DataFrame:
-        return graph.facing(state).groupBy(node).agg(salts, solved_for_own)
 
-    def assess(state: DataFrame) -> DataFrame:
-        last = first = advanced(state)
-        for _ in range(STEPS_PER_PASS - 1):
-            last = advanced(last)
-        # The steps are joined as they are partitioned, and the history of the guesses joins them only now.
-        steps = first.withColumnRenamed("value", "next").join(last.selectExpr("node", "value as reached"), "node")
-        ahead = state.drop("salts").join(steps, "node")
-        return ahead.selectExpr(
-            "*",
-            "reached - value as step",
-            "(reached - value) * diagonal / sqrt(games + 1) as residual",
-            "abs(next - value) * diagonal as error",
-        )
+    def terms(pairs: Mapping[str, np.ndarray], own: np.ndarray, opposing: np.ndarray) -> dict[str, np.ndarray]:
+        coupling = factor * pairs[weight]
+        return {"pull": coupling * opposing, "coupling": coupling, "stiffness": np.zeros_like(own)}
 
-    # The graph is salted and laid out already, so planning anew after each of the many stages would gain nothing.
-    with session_setting(graph.teams.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        return settle(graph.teams.selectExpr("*", "constant / diagonal as value"), assess, tolerance).rows
+    with Blocks(graph, weight) as blocks:
+        start = blocks.nodes.selectExpr("*", "constant / diagonal as value")
+        return blocks.teams_with(blocks.solve(start, terms, tolerance))
