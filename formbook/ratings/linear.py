@@ -23,7 +23,7 @@ def adjusted_margins(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     than the largest gap, and ``tolerance`` is in points.
     """
     totals = "sum(games) as games", "sum(games) + 1 as diagonal", "sum(margin) as constant"
-    with Graph(pairings(results), *totals) as graph:
+    with Graph(pairings(results).drop("wins", "losses"), *totals) as graph:
         solved = _solve(graph, "games", tolerance)
     return solved.selectExpr(*TEAM_SEASON, "games", "constant / games as pdpg", "value as rating")
 

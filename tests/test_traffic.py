@@ -42,3 +42,13 @@ def test_team_strengths_do_not_shuffle_the_pairings_in_every_pass(session, leagu
     balance = surplus.groupby(games.home_team).sum().sub(surplus.groupby(games.away_team).sum(), fill_value=0)
     assert (balance - rated.strength).abs().max(skipna=False) <= 0.001
     assert moved.shuffled_rows < 18 * LEAGUE_GAMES
+
+
+def test_adjusted_margins_do_not_shuffle_the_pairings_in_every_pass(session, leagues):
+    with traffic(session) as moved:
+        rating = linear.adjusted_margins(leagues).toPandas().set_index("team").rating
+    games = leagues.toPandas()
+    surplus = games.home_score - games.away_score - games.home_team.map(rating) + games.away_team.map(rating)
+    balance = surplus.groupby(games.home_team).sum().sub(surplus.groupby(games.away_team).sum(), fill_value=0)
+    assert (balance - rating).abs().max(skipna=False) <= 0.005
+    assert moved.shuffled_rows < 18 * LEAGUE_GAMES
