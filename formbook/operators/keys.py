@@ -10,6 +10,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most this many 64-bit words, however many keys it holds.
+SIEVE_WORDS = 2**20
+
 
 def drop_copies(rows: DataFrame, *identity: str) -> DataFrame:
     """One row per identity, for tables in which rows of equal identity are equal throughout.
@@ -67,6 +70,30 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_digest")
 
 
+def with_sieve(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true wherever the ``keys`` equal the columns of a ``wanted`` row, and seldom elsewhere.
+
+    It comes from a broadcast Bloom filter of bounded size, so ``rows`` are not shuffled. With tens of
+    millions of keys more of the others pass, but a wanted one is never missed.
+    """
+    if [rows.schema[key].dataType for key in keys] != [field.dataType for field in wanted.schema]:
+        raise TypeError(f"the keys {keys} differ in type between the sides, so equal values would hash differently")
+
+    def place(names: Sequence[str]) -> tuple[str, str]:
+        digest = f"xxhash64({', '.join(names)})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 48, 56))
+        return f"{digest} & {SIEVE_WORDS - 1} as _word", f"{bits} as _bits"
+
+    words = wanted.selectExpr(*place(wanted.columns)).groupBy("_word").agg(F.expr("bit_or(_bits) as _set"))
+    probed = rows.selectExpr("*", *place(keys)).join(F.broadcast(words), "_word", "left")
+    return probed.withColumn(flag, F.expr("(_set & _bits) <=> _bits")).drop("_word", "_bits", "_set")
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, and a few more. Put it before a join that keeps only a small part."""
+    return with_sieve(rows, keys, wanted.select(*keys), "_passes").where("_passes").drop("_passes")
+
+
 def key_range(rows: DataFrame, *keys: str) -> Column:
     """The condition that each key lies between its extremes in ``rows``, which are read at once.
 
@@ -83,6 +110,11 @@ def add_new_columns(target: DataFrame, context: DataFrame, keys: Sequence[str],
 
 
 def upserted(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` with ``changes`` inserted, or put in the place of the rows with the same keys."""
-    untouched = rows.join(changes.select(*keys), list(keys), "left_anti")
+    """``rows`` with ``changes`` inserted, or put in the place of the rows with the same keys.
+
+    Only the rows that may have changed are shuffled; the others pass through in a second scan.
+    """
+    marked = with_sieve(rows, keys, changes.select(*keys), "_suspect")
+    cleared = marked.where("_suspect").join(changes.select(*keys), list(keys), "left_anti")
+    untouched = marked.where("not _suspect").unionByName(cleared).drop("_suspect")
     return untouched.unionByName(changes).selectExpr(*rows.columns)

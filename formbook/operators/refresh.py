@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from formbook.operators.features import conform_features
 from formbook.operators.form import FORM_FEATURES, RECENT_GAMES, season_totals, with_history, with_rates
-from formbook.operators.keys import lookup
+from formbook.operators.keys import lookup, sieved, with_sieve
 from formbook.operators.lines import lines_of_seasons, with_market
 from formbook.operators.schedule import (
     SCORES,
-    distinct_games,
     in_seasons,
     needs_calendar,
     regular_season,
     with_calendar,
     with_label,
 )
-from formbook.operators.sides import GAME_ORDER, GAME_PLACE, SIDES, join_sides, team_log
+from formbook.operators.sides import GAME_ORDER, GAME_PLACE, SIDES, join_sides, team_log, with_team_sieve
 from formbook.operators.teams import with_geography, with_team_details
 from formbook.operators.timeline import Timeline
 from formbook.schema import TEAM_SEASON
@@ -64,7 +63,8 @@ class FeatureBasis:
 
     def facts(self, seasons: Collection[int]) -> DataFrame:
         """The rows of ``FACTS_SCHEMA`` for some of the seasons."""
-        games = with_calendar(distinct_games(in_seasons(self._games, seasons)), self._undated)
+        # Copies are dropped by the very keys that the lines are joined on, so both steps share one shuffle.
+        games = with_calendar(in_seasons(self._games, seasons).dropDuplicates(["game_id", "season"]), self._undated)
         priced = with_market(games, lines_of_seasons(self._lines, seasons))
         marked = priced.withColumn("featured", F.col("season").isin(self._featured))
         return marked.to(as_struct_type(FACTS_SCHEMA))
@@ -77,13 +77,29 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return both.where(f"{key} is not null and not old <=> new")
 
 
+def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``changed_rows`` of two tables of facts. Of a row that is in both, mostly only a hash is shuffled."""
+    digest = F.expr(f"xxhash64({', '.join(f'{name}, {name} is null' for name in after.columns)})")
+    old, new = (facts.withColumn("digest", digest) for facts in (before, after))
+    signs = old.selectExpr("digest", "-1 as sign").union(new.selectExpr("digest", "1 as sign"))
+    unmatched = signs.groupBy("digest").agg(F.expr("sum(sign) as balance")).where("balance != 0")
+    return changed_rows(*(sieved(facts, unmatched, ["digest"]).drop("digest") for facts in (old, new)), "game_id")
+
+
 def reached_games(facts: DataFrame, changed_games: DataFrame, changed_teams: DataFrame) -> DataFrame:
     """The featured games whose features may have moved, with the priors and form of each side that was reached."""
     plays = _signed_plays(changed_games)
-    games = facts.where("featured").join(changed_games.selectExpr("game_id", "true as changed"), "game_id", "left")
-    games = games.join(_reached_form(facts.where("featured"), plays.where("featured")), "game_id", "left")
-    games = join_sides(games, _reached_priors(facts, plays))
-    games = join_sides(games, changed_teams.selectExpr("team", "true as details_moved"))
+    form = _reached_form(facts.where("featured"), plays.where("featured"))
+    priors = materialize(_reached_priors(facts, plays))
+    details = materialize(changed_teams.selectExpr("team", "true as details_moved"))
+
+    named = changed_games.select("game_id").union(form.select("game_id"))
+    games = with_sieve(facts.where("featured"), ["game_id"], named, "by_id")
+    games = with_team_sieve(with_team_sieve(games, priors.where("priors_moved"), "by_priors"), details, "by_details")
+    games = games.where("by_id or by_priors or by_details")
+
+    games = games.join(changed_games.selectExpr("game_id", "true as changed"), "game_id", "left")
+    games = join_sides(join_sides(games.join(form, "game_id", "left"), priors), details)
     sides = (f"{side}_days_rest is not null or {side}_priors_moved or {side}_details_moved" for side in SIDES)
     return games.where(" or ".join(["changed", *sides])).select(*facts.columns, *_FROM_HISTORY)
 
@@ -109,7 +125,8 @@ def _reached_priors(facts: DataFrame, plays: DataFrame) -> DataFrame:
     totals = plays.groupBy(*TEAM_SEASON).agg(F.expr(f"{moved} as moved"))
     both = totals.selectExpr("stack(2, season, false, if(moved, season + 1, null), true) as (season, moved)", "team")
     wanted = both.dropna().groupBy(*TEAM_SEASON).agg(F.expr("bool_or(moved) as priors_moved"))
-    earlier = lookup(team_log(facts).withColumn("season", F.col("season") + 1), wanted, TEAM_SEASON, "left_semi")
+    log = sieved(team_log(facts).withColumn("season", F.col("season") + 1), wanted, TEAM_SEASON)
+    earlier = lookup(log, wanted, TEAM_SEASON, "left_semi")
     return wanted.join(with_rates(season_totals(earlier)), list(TEAM_SEASON), "left").selectExpr(
         *wanted.columns, "coalesce(win_pct, 0) as prev_win_pct", "coalesce(pdpg, 0) as prev_pdpg"
     )

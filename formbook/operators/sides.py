@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.keys import lookup
+from formbook.operators.keys import lookup, with_sieve
 
 SIDES = ("home", "away")
 
@@ -61,6 +61,14 @@ def join_sides(games: DataFrame, per_team: DataFrame) -> DataFrame:
     return games
 
 
+def with_team_sieve(games: DataFrame, teams: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for all games of some teams, or seasons and teams, and for a few more."""
+    season = ["season"] if "season" in teams.columns else []
+    for side in SIDES:
+        games = with_sieve(games, [*season, f"{side}_team"], teams.select(*season, "team"), f"_{side}_passes")
+    return games.withColumn(flag, F.expr("_home_passes or _away_passes")).drop("_home_passes", "_away_passes")
+
+
 def teams_in(games: DataFrame) -> DataFrame:
     """Each ``team`` that plays in any of the games."""
     return games.selectExpr("explode(array(home_team, away_team)) as team").distinct()

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 
 from formbook.folders import Folder
 from formbook.operators import updates
-from formbook.operators.refresh import FACTS_SCHEMA, FeatureBasis, changed_rows, reached_games, redone_features
+from formbook.operators.keys import sieved
+from formbook.operators.refresh import (
+    FACTS_SCHEMA,
+    FeatureBasis,
+    changed_facts,
+    changed_rows,
+    reached_games,
+    redone_features,
+)
 from formbook.operators.schedule import in_seasons, seasons_of
 from formbook.operators.teams import known_teams
 from formbook.schema import FEATURE_TABLE_SCHEMA
@@ -26,8 +34,8 @@ class FeatureStore(KeyedTable):
     """
 
     def __init__(self, root: Folder):
-        super().__init__(root, FEATURE_TABLE_SCHEMA, ["game_id"], partition_by="season")
-        self._facts = SeasonTable(root / "facts", FACTS_SCHEMA)
+        super().__init__(root, FEATURE_TABLE_SCHEMA, ["game_id"], partition_by="season", gather_snapshots=False)
+        self._facts = SeasonTable(root / "facts", FACTS_SCHEMA, gather=False)
         self._teams = SnapshotTable(root / "teams", _TEAMS)
         self._digests = SnapshotTable(root / "digests", _DIGESTS)
 
@@ -48,7 +56,7 @@ class FeatureStore(KeyedTable):
 
         with (
             Scratch(basis.facts(moved)) as facts,
-            Scratch(changed_rows(self._facts.read(known.keys() - settled), facts, "game_id")) as changed,
+            Scratch(changed_facts(self._facts.read(known.keys() - settled), facts)) as changed,
         ):
             all_facts = facts.unionByName(self._facts.read(settled))
             with Scratch(reached_games(all_facts, changed, changed_rows(self._teams.read(), teams, "team"))) as reached:
@@ -61,7 +69,8 @@ class FeatureStore(KeyedTable):
 
     def _rows_of(self, games: DataFrame) -> DataFrame:
         """The stored rows of some games. The snapshot's other seasons are not opened."""
-        return in_seasons(self.read(), seasons_of(games)).join(games, "game_id", "left_semi")
+        nearby = sieved(in_seasons(self.read(), seasons_of(games)), games, ["game_id"])
+        return nearby.join(games, "game_id", "left_semi")
 
     def _remember(self, basis: FeatureBasis, facts: DataFrame, seasons: Collection[int], teams: DataFrame) -> None:
         self._facts.replace(facts, seasons)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from formbook.folders import Folder
-from formbook.operators.keys import key_range
+from formbook.operators.keys import key_range, sieved
 from formbook.operators.updates import STORED_GAME_SCHEMA, downloaded_states, newer_states
 from formbook.sources.tables import KeyedTable
 
@@ -22,7 +22,10 @@ class ScheduleStore(KeyedTable):
         download = downloaded_states(raw_games)
         is_new = self.last_version() is None
         self.initialize(download)
-        changes = newer_states(self.read(), updates, None if is_new else download)
+        named = updates.selectExpr("string(game_id) as game_id")
+        if not is_new:
+            named = named.union(raw_games.selectExpr("string(game_id)"))
+        changes = newer_states(sieved(self.read(), named, ["game_id"]), updates, None if is_new else download)
         return self.games(self.upsert(changes, version))
 
     def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:

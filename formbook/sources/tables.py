@@ -20,22 +20,27 @@ DELETED = "_deleted"
 
 
 class _VersionedTable:
-    """A table without a declared ``schema`` takes it from its files, so it must have some to be read."""
+    """A table without a declared ``schema`` takes it from its files, so it must have some to be read.
 
-    def __init__(self, root: Folder, schema: StructType | str | None = None, partition_by: str | None = None):
+    Without ``gather`` a write saves the shuffle by partition, and each task writes a file into each partition.
+    """
+
+    def __init__(
+        self, root: Folder, schema: StructType | str | None = None, partition_by: str | None = None, gather: bool = True
+    ):
         self.spark = root.spark
         self.versions = Versions(root)
         self.schema = as_struct_type(schema) if schema else None
         self.partition_by = partition_by
+        self.gather = gather
 
     def _save(self, rows: DataFrame, folder: Folder) -> None:
         if self.schema:
             rows = rows.select(*self.schema.names)
-        if self.partition_by:
+        if self.partition_by and self.gather:
             # Rebalancing gathers a partition into few files, yet spreads a large one over many tasks.
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder.path)
-        else:
-            rows.write.parquet(folder.path)
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(folder.path, partitionBy=self.partition_by)
 
     def _publish(self, rows: DataFrame, version: int | None) -> None:
         if version is None or not self.versions[version].exists():
@@ -98,8 +103,8 @@ class AppendTable(_VersionedTable):
 class SeasonTable(_VersionedTable):
     """Each write replaces the seasons it names and leaves the others alone."""
 
-    def __init__(self, root: Folder, schema: StructType | str | None = None):
-        super().__init__(root, schema, partition_by="season")
+    def __init__(self, root: Folder, schema: StructType | str | None = None, gather: bool = True):
+        super().__init__(root, schema, "season", gather)
 
     def replace(self, rows: DataFrame, seasons: Collection[int]) -> None:
         """Replace the given seasons, and any others that the rows contain."""
@@ -133,11 +138,12 @@ class KeyedTable:
         keys: Sequence[str],
         partition_by: str | None = None,
         compact_after: int = 16,
+        gather_snapshots: bool = True,
     ):
         schema = as_struct_type(schema)
         self.keys = list(keys)
         self.compact_after = compact_after
-        self.snapshots = SnapshotTable(root / "snapshots", schema, partition_by)
+        self.snapshots = SnapshotTable(root / "snapshots", schema, partition_by, gather_snapshots)
         self.changes = AppendTable(root / "changes", StructType(list(schema)).add(DELETED, "boolean"), partition_by)
 
     def last_version(self) -> int | None:

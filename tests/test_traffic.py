@@ -3,7 +3,10 @@
 import pytest
 
 from formbook import settings
+from formbook.folders import Folder
+from formbook.operators import keys
 from formbook.ratings import bradley_terry, linear
+from formbook.sources.tables import KeyedTable
 from tests import by_hand
 from tests.traffic import traffic
 
@@ -52,3 +55,19 @@ def test_adjusted_margins_do_not_shuffle_the_pairings_in_every_pass(session, lea
     balance = surplus.groupby(games.home_team).sum().sub(surplus.groupby(games.away_team).sum(), fill_value=0)
     assert (balance - rating).abs().max(skipna=False) <= 0.005
     assert moved.shuffled_rows < 18 * LEAGUE_GAMES
+
+
+def test_reading_an_updated_table_shuffles_only_the_rows_that_may_have_changed(session, tmp_path):
+    table = KeyedTable(Folder(session, str(tmp_path)), "id long, value int", ["id"])
+    table.initialize(session.range(20_000).selectExpr("nullif(id, 1) as id", "1 as value"))
+    table.upsert(session.range(0, 20_000, 200).selectExpr("id", "2 as value"), delete_where="id = 0")
+    with traffic(session) as moved:
+        assert table.read().toPandas().value.value_counts().to_dict() == {1: 19_900, 2: 99}
+    assert moved.shuffled_rows < 1000
+
+
+def test_an_overfull_sieve_loses_no_row(session, monkeypatch):
+    monkeypatch.setattr(keys, "SIEVE_WORDS", 4)
+    rows, changes = session.range(1000).selectExpr("id", "1 as value"), session.range(99).selectExpr("id", "2 as value")
+    assert 99 < keys.sieved(rows, changes, ["id"]).count() < 1000
+    assert sorted(keys.upserted(rows, changes, ["id"]).collect()) == [(key, 1 + (key < 99)) for key in range(1000)]
