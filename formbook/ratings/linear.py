@@ -37,7 +37,7 @@ def win_graph_strengths(results: DataFrame, tolerance: float = 0.0008) -> DataFr
     """
     # The unknown is a team's strength per lost game, which is what it hands on for each.
     totals = "sum(wins) as wins", "sum(losses) as losses", "greatest(sum(losses), 1) as diagonal", "1D as constant"
-    with Graph(pairings(results), *totals) as graph:
+    with Graph(pairings(results).drop("games", "margin"), *totals) as graph:
         per_loss = _solve(graph, "losses", tolerance / (2 + tolerance), DAMPING)
     solved = per_loss.withColumn("value", F.expr("value * diagonal"))
     means = solved.groupBy("season").agg(F.expr("avg(value) as mean"))

@@ -57,6 +57,18 @@ def test_adjusted_margins_do_not_shuffle_the_pairings_in_every_pass(session, lea
     assert moved.shuffled_rows < 18 * LEAGUE_GAMES
 
 
+def test_win_graph_strengths_do_not_shuffle_the_pairings_in_every_pass(session, leagues):
+    with traffic(session) as moved:
+        rated = linear.win_graph_strengths(leagues).toPandas().set_index("team")
+    order = "if(home_score > away_score, array(home_team, away_team), array(away_team, home_team))"
+    decided = leagues.where("home_score != away_score").selectExpr(f"{order}[0] as winner", f"{order}[1] as loser")
+    games = decided.toPandas()
+    handed = games.loser.map(rated.strength / rated.losses).groupby(games.winner).sum()
+    handed = handed.reindex(rated.index, fill_value=0) + rated.strength[rated.losses == 0].sum() / len(rated)
+    assert list(rated.strength) == pytest.approx(list(0.15 + 0.85 * handed), rel=0.0008)
+    assert moved.shuffled_rows < 18 * LEAGUE_GAMES
+
+
 def test_reading_an_updated_table_shuffles_only_the_rows_that_may_have_changed(session, tmp_path):
     table = KeyedTable(Folder(session, str(tmp_path)), "id long, value int", ["id"])
     table.initialize(session.range(20_000).selectExpr("nullif(id, 1) as id", "1 as value"))
