@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from formbook.operators.form import priors_of_playing_teams, with_recent_form
+from formbook.operators.keys import sieved
 from formbook.operators.lines import lines_of_seasons, with_market
 from formbook.operators.schedule import (
     SCORES,
@@ -52,13 +53,15 @@ def game_features(
     The three inputs are typed but may hold repeated rows. ``games`` should reach one season further
     back, for the prior-season features. Training lets form and rest run ``across_seasons``, while
     prediction starts every season afresh. ``only`` narrows the result to some of the games, and the
-    work to the histories of their teams.
+    work to those seasons of their teams that they depend on.
     """
     regular = regular_season(games).drop("game_type")
     several_schedules = not across_seasons and (seasons is None or len(seasons) > 1)
     undated = needs_calendar(in_seasons(regular, seasons), several_schedules)
     if only is not None:
-        regular = involving(regular, teams_in(only))
+        with_priors = teams_in(only, "season").selectExpr("explode(array(season, season - 1)) as season", "team")
+        regular = involving(regular, teams_in(only) if across_seasons else with_priors)
+        lines = None if lines is None else sieved(lines, only, ["game_id"])
 
     # The season stays out of the key, so the narrower season filter for form is applied after this
     # step. Form and priors then have identical inputs, and share one scan and one shuffle.
@@ -67,7 +70,7 @@ def game_features(
 
     form = with_recent_form(with_calendar(in_seasons(history, seasons), undated), across_seasons)
     if only is not None:
-        form = form.join(only.select("game_id").distinct(), "game_id", "left_semi")
+        form = sieved(form, only, ["game_id"]).join(only.select("game_id").distinct(), "game_id", "left_semi")
     priced = with_market(form, lines_of_seasons(lines, seasons))
     # Uniting priors and team details first halves the joins that the much larger game table needs.
     profiles = priors_of_playing_teams(history).join(known_teams(teams), "team", "left")

@@ -69,12 +69,11 @@ def with_team_sieve(games: DataFrame, teams: DataFrame, flag: str) -> DataFrame:
     return games.withColumn(flag, F.expr("_home_passes or _away_passes")).drop("_home_passes", "_away_passes")
 
 
-def teams_in(games: DataFrame) -> DataFrame:
-    """Each ``team`` that plays in any of the games."""
-    return games.selectExpr("explode(array(home_team, away_team)) as team").distinct()
+def teams_in(games: DataFrame, *keep: str) -> DataFrame:
+    """The ``team`` on either side of each game, after the columns in ``keep``."""
+    return games.selectExpr(*keep, "explode(array(home_team, away_team)) as team")
 
 
 def involving(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """The games in which one of the distinct teams plays."""
-    marked = join_sides(games, teams.selectExpr("team", "true as is_wanted"))
-    return marked.where("home_is_wanted or away_is_wanted").select(*games.columns)
+    """All games of some teams, or seasons and teams, and a few more; the games are not shuffled."""
+    return with_team_sieve(games, teams, "_involved").where("_involved").drop("_involved")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from formbook.folders import Folder
 from formbook.models.linear import LinearModel
 from formbook.models.newton import SIZE, sum_loss_terms, weight_vector, with_weight_vector
+from formbook.operators.keys import sieved
 from formbook.operators.schedule import played, regular_season, seasons_of
 from formbook.operators.updates import typed_updates
 from formbook.schema import FEATURE_TABLE_SCHEMA, LABEL
@@ -89,14 +90,20 @@ def online_predictions(
     columns = f"{FEATURE_TABLE_SCHEMA}, model_version int, saved_p_home double, p_home double"
     table = AppendTable(output / "predictions", columns)
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        current = known.with_schedule(schedule.after(batch, batch_id))
-        mentioned = played(regular_season(current.games)).join(batch.select("game_id").distinct(), "game_id")
+    def predict(current: Inputs, named: DataFrame, batch_id: int) -> None:
+        mentioned = sieved(played(current.games), named, ["game_id"]).join(named.distinct(), "game_id")
         with Scratch(mentioned.join(table.read(batch_id - 1), "game_id", "left_anti")) as finished:
             features = current.build_features(seasons_of(finished), across_seasons=False, only=finished)
             baseline = start.predict(features).withColumnRenamed("p_home", "saved_p_home")
             model, _ = learner.after(batch_id - 1)
             table.append(model.predict(baseline).withColumn("model_version", F.lit(batch_id)), batch_id)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        current = known.with_schedule(schedule.after(batch, batch_id))
+        # The features read the schedule several times, so its changes are merged and its times parsed beforehand.
+        with Scratch(regular_season(current.games)) as games:
+            current.games = games
+            predict(current, batch.select("game_id"), batch_id)
         learner.learn(table.added_in(batch_id), batch_id)
 
     return live_table(typed_updates(updates), output, store_batch, lambda: table.read().select(*PREDICTION_COLUMNS))

@@ -6,8 +6,10 @@ from formbook import settings
 from formbook.folders import Folder
 from formbook.operators import keys
 from formbook.ratings import bradley_terry, linear
+from formbook.sources.inputs import Inputs
 from formbook.sources.tables import KeyedTable
 from tests import by_hand
+from tests.made_up import game, write_tables
 from tests.traffic import traffic
 
 LEAGUE_GAMES = 12_000
@@ -83,3 +85,24 @@ def test_an_overfull_sieve_loses_no_row(session, monkeypatch):
     rows, changes = session.range(1000).selectExpr("id", "1 as value"), session.range(99).selectExpr("id", "2 as value")
     assert 99 < keys.sieved(rows, changes, ["id"]).count() < 1000
     assert sorted(keys.upserted(rows, changes, ["id"]).collect()) == [(key, 1 + (key < 99)) for key in range(1000)]
+
+
+def long_history(folder, **tables):
+    """Twenty seasons in each of which the same 100 pairs of teams meet five times."""
+    games = [
+        game(f"{season}-{week}-{pair}", season, week, f"{season}-09-0{week}", f"H{pair}", f"V{pair}", season % 7, week)
+        for season in range(2006, 2026)
+        for week in range(1, 6)
+        for pair in range(100)
+    ]
+    return write_tables(folder, games=games, **tables)
+
+
+def test_the_features_of_new_results_do_not_shuffle_the_older_seasons(session, tmp_path):
+    inputs = Inputs(session, long_history(tmp_path))
+    wanted = "(season = 2025 and week = 5) or (home_team = 'H0' and week = 2)"
+    with traffic(session) as moved:
+        found = inputs.build_features(range(2006, 2026), across_seasons=False, only=inputs.games.where(wanted))
+        rows = sorted(found.collect())
+    assert rows == sorted(inputs.serving_features(range(2006, 2026)).where(wanted).collect())
+    assert moved.shuffled_rows < 12_000
