@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formbook.operators.form import priors_of_playing_teams, with_recent_form
 from formbook.operators.keys import sieved
@@ -47,6 +48,7 @@ def game_features(
     seasons: Collection[int] | None,
     across_seasons: bool,
     only: DataFrame | None = None,
+    form_last: bool = False,
 ) -> DataFrame:
     """Keys, scores, label and all 16 features for each regular-season game of ``seasons``.
 
@@ -54,6 +56,9 @@ def game_features(
     back, for the prior-season features. Training lets form and rest run ``across_seasons``, while
     prediction starts every season afresh. ``only`` narrows the result to some of the games, and the
     work to those seasons of their teams that they depend on.
+
+    ``form_last`` gives the same rows for all games that have an id and a season. It costs one more shuffle,
+    but builds in one query that differ only in ``across_seasons`` then share all that is not form.
     """
     regular = regular_season(games).drop("game_type")
     several_schedules = not across_seasons and (seasons is None or len(seasons) > 1)
@@ -68,11 +73,17 @@ def game_features(
     with_previous = None if seasons is None else sorted({*seasons, *(season - 1 for season in seasons)})
     history = in_seasons(regular, with_previous).dropDuplicates(regular.drop("season").columns)
 
-    form = with_recent_form(with_calendar(in_seasons(history, seasons), undated), across_seasons)
+    form = with_recent_form(with_calendar(in_seasons(history, seasons), undated), across_seasons, bare=form_last)
     if only is not None:
         form = sieved(form, only, ["game_id"]).join(only.select("game_id").distinct(), "game_id", "left_semi")
-    priced = with_market(form, lines_of_seasons(lines, seasons))
+    lines = lines_of_seasons(lines, seasons)
     # Uniting priors and team details first halves the joins that the much larger game table needs.
     profiles = priors_of_playing_teams(history).join(known_teams(teams), "team", "left")
-    described = with_label(with_geography(join_sides(priced, profiles)))
-    return conform_features(described, (*GAME_KEYS, *SCORES, LABEL))
+    if form_last:
+        # An id that depends on the season keeps the null check of a later join above the shuffle of the history.
+        keyed = in_seasons(history, seasons).withColumn("game_id", F.expr("if(season is null, null, game_id)"))
+        placed, keys = with_geography(join_sides(keyed, profiles)), ["game_id", "season"]
+        described = with_market(placed.join(form, keys), lines)
+    else:
+        described = with_geography(join_sides(with_market(form, lines), profiles))
+    return conform_features(with_label(described), (*GAME_KEYS, *SCORES, LABEL))

@@ -89,11 +89,17 @@ def with_history(
     )
 
 
-def with_recent_form(games: DataFrame, across_seasons: bool = True) -> DataFrame:
-    """One row per game with its keys, scores and own spread, and both teams' recent form and rest."""
-    per_side = {"score": "points_for", **FORM_FEATURES}
-    shared = [name for name in ("week", "spread_line") if name in games.columns]
-    wide = by_game(form_log(games, across_seasons=across_seasons), shared, per_side)
+def with_recent_form(games: DataFrame, across_seasons: bool = True, bare: bool = False) -> DataFrame:
+    """One row per game with its keys, scores and own spread, and both teams' recent form and rest.
+
+    If ``bare``, only the id and the season come with form and rest, so the shuffled rows are narrower.
+    """
+    log = form_log(games, across_seasons=across_seasons)
+    if bare:
+        wide = by_game(log.drop("opponent"), [], FORM_FEATURES)
+    else:
+        shared = [name for name in ("week", "spread_line") if name in games.columns]
+        wide = by_game(log, shared, {"score": "points_for", **FORM_FEATURES})
     return wide.selectExpr("*", "home_days_rest - away_days_rest as rest_diff")
 
 

@@ -41,9 +41,10 @@ def by_game(log: DataFrame, shared: Sequence[str], per_side: Mapping[str, str])
 
     ``shared`` are columns that both rows have in common, beside ``game_id`` and ``season``. Each
     entry ``name: expression`` of ``per_side`` gives ``home_<name>`` and ``away_<name>``. The result
-    is partitioned as a join with betting lines needs it.
+    is partitioned as a join with betting lines needs it, and names the teams if the log has an ``opponent``.
     """
-    teams = (F.expr(f"if(side = '{side}', team, opponent) as {side}_team") for side in SIDES)
+    named = SIDES if "opponent" in log.columns else ()
+    teams = (F.expr(f"if(side = '{side}', team, opponent) as {side}_team") for side in named)
     values = (
         F.expr(f"max(if(side = '{side}', {expression}, null)) as {side}_{name}")
         for side in SIDES

@@ -101,7 +101,7 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     Training carries form and rest over from the previous season and prediction does not, so early weeks are
     scored on values unlike those that the model learned from.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir).for_comparison()
     return profiling.feature_gaps(inputs.training_features(), inputs.serving_features(TRAINING_SEASONS))
 
 

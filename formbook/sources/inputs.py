@@ -62,6 +62,7 @@ class Inputs:
         self._time_format = time_format or settings.time_format(spark)
         self._team_sources = team_sources or settings.team_sources(spark)
         self._given = tables or {}
+        self._form_last = False
 
     def path(self, name: str) -> str:
         """Where the named table lies; a name with a slash is a path already."""
@@ -196,11 +197,20 @@ class Inputs:
         )
         return changed
 
+    def for_comparison(self) -> "Inputs":
+        """The same inputs for a query that joins training to serving features, whose builds then share their work."""
+        changed = copy(self)
+        changed._form_last = True
+        # Spark does not recognize two reconciliations as the same, and would then share nothing that follows them.
+        changed.feature_teams = materialize(reconcile(self.feature_teams, ["team"]))
+        return changed
+
     def build_features(
         self, seasons: Collection[int] | None, across_seasons: bool = True, only: DataFrame | None = None
     ) -> DataFrame:
         """Keys, scores, label and features of the seasons' regular games, or ``only`` of some, from these inputs."""
-        return game_features(self.games, self.feature_lines, self.feature_teams, seasons, across_seasons, only)
+        tables = self.games, self.feature_lines, self.feature_teams
+        return game_features(*tables, seasons, across_seasons, only, self._form_last)
 
     def training_features(self, seasons: Collection[int] = settings.TRAINING_SEASONS) -> DataFrame:
         """The features that models learn from and are measured on: stored ones if the session names any.

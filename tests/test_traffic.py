@@ -4,11 +4,14 @@ import pytest
 
 from formbook import settings
 from formbook.folders import Folder
+from formbook.models.profiling import feature_gaps
 from formbook.operators import keys
+from formbook.plans import monitoring
 from formbook.ratings import bradley_terry, linear
 from formbook.sources.inputs import Inputs
 from formbook.sources.tables import KeyedTable
 from tests import by_hand
+from tests.compare import assert_same_rows
 from tests.made_up import game, write_tables
 from tests.traffic import traffic
 
@@ -106,3 +109,14 @@ def test_the_features_of_new_results_do_not_shuffle_the_older_seasons(session, t
         rows = sorted(found.collect())
     assert rows == sorted(inputs.serving_features(range(2006, 2026)).where(wanted).collect())
     assert moved.shuffled_rows < 12_000
+
+
+def test_comparing_features_shares_the_work_of_both_builds(session, tmp_path):
+    data_dir = long_history(tmp_path)
+    inputs = Inputs(session, data_dir)
+    with traffic(session) as apart:
+        builds = inputs.training_features(), inputs.serving_features(settings.TRAINING_SEASONS)
+        expected = feature_gaps(*builds).toArrow()
+    with traffic(session) as shared:
+        assert_same_rows(monitoring.train_serve_skew(session, data_dir), expected)
+    assert shared.shuffled_bytes < 0.75 * apart.shuffled_bytes
