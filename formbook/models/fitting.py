@@ -6,11 +6,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook import settings
 from formbook.functions.probability import clipped
 from formbook.models.linear import LinearModel
 from formbook.models.newton import MAX_ITERATIONS, Variant, fit_variants
 from formbook.models.scaling import training_summary, vector_of
 from formbook.schema import FEATURES, LABEL
+from formbook.workspace import in_bounded_tasks
 
 MARGIN = "home_score - away_score"
 
@@ -42,9 +44,14 @@ def fit_margin_model(played: DataFrame) -> LinearModel:
 
 def fit_boosted_trees(train: DataFrame, seed: int, trees: int = 12, depth: int = 3) -> GBTClassificationModel:
     """Gradient-boosted trees for the home win. Results are noisy, so the trees are kept shallow."""
-    training_summary(train)
+    rows, limit = training_summary(train).rows, max(settings.task_rows(train.sparkSession) // len(FEATURES), 1)
     learner = GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=depth, minInstancesPerNode=50, seed=seed)
-    return learner.fit(train.select(vector_of(*FEATURES).alias("features"), LABEL))
+    examples = vector_of(*FEATURES).alias("features"), LABEL
+    if rows <= limit:
+        return learner.fit(train.select(*examples))
+    # The learner caches each row as objects of over ten times its stored size, so bytes are a poor measure of a task.
+    with in_bounded_tasks(train.select(*FEATURES, LABEL), limit) as bounded:
+        return learner.fit(bounded.select(*examples))
 
 
 def predict_with_trees(features: DataFrame, model: GBTClassificationModel) -> DataFrame:

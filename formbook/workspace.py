@@ -106,6 +106,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Scratch(frame).rows
 
 
+@contextmanager
+def in_bounded_tasks(frame: DataFrame, rows: int) -> Iterator[DataFrame]:
+    """A copy of ``frame`` that is read in tasks of at most so many ``rows`` within the block. It takes no shuffle."""
+    spark = frame.sparkSession
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", rows):
+        stored = Scratch(frame)
+    # At this cost of opening a file, Spark packs no two into one task.
+    with stored as copy, session_setting(spark, "spark.sql.files.openCostInBytes", 2**40):
+        yield copy
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps, run at once so that their small Spark jobs don't wait for each other."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -1,13 +1,17 @@
 """What the jobs shuffle and write stays a small multiple of what they work on."""
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
 from formbook import settings
 from formbook.folders import Folder
+from formbook.models.fitting import fit_boosted_trees
 from formbook.models.profiling import feature_gaps
 from formbook.operators import keys
 from formbook.plans import monitoring
 from formbook.ratings import bradley_terry, linear
+from formbook.schema import FEATURES
 from formbook.sources.inputs import Inputs
 from formbook.sources.tables import KeyedTable
 from tests import by_hand
@@ -120,3 +124,17 @@ def test_comparing_features_shares_the_work_of_both_builds(session, tmp_path):
     with traffic(session) as shared:
         assert_same_rows(monitoring.train_serve_skew(session, data_dir), expected)
     assert shared.shuffled_bytes < 0.75 * apart.shuffled_bytes
+
+
+def test_the_trees_learn_from_all_rows_in_tasks_of_bounded_size(session, monkeypatch):
+    session.conf.set(settings.TASK_ROWS, 100 * len(FEATURES))
+    values, sizes = (f"double(pmod(hash(id, '{name}'), 9)) as {name}" for name in FEATURES), []
+    train = session.range(0, 1050, 1, 1).selectExpr(*values, "int(id % 2) as home_win")
+
+    def measuring(learner, rows, fit=GBTClassifier.fit):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", measuring)
+    assert fit_boosted_trees(train, seed=1, trees=2).getNumTrees == 2
+    assert (sum(sizes), max(sizes)) == (1050, 100)
