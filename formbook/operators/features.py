@@ -49,13 +49,14 @@ def game_features(
     across_seasons: bool,
     only: DataFrame | None = None,
     form_last: bool = False,
+    has_copies: bool = True,
 ) -> DataFrame:
     """Keys, scores, label and all 16 features for each regular-season game of ``seasons``.
 
     The three inputs are typed but may hold repeated rows. ``games`` should reach one season further
     back, for the prior-season features. Training lets form and rest run ``across_seasons``, while
     prediction starts every season afresh. ``only`` narrows the result to some of the games, and the
-    work to those seasons of their teams that they depend on.
+    work to those seasons of their teams that they depend on. Turn ``has_copies`` off if no game is repeated.
 
     ``form_last`` gives the same rows for all games that have an id and a season. It costs one more shuffle,
     but builds in one query that differ only in ``across_seasons`` then share all that is not form.
@@ -71,7 +72,9 @@ def game_features(
     # The season stays out of the key, so the narrower season filter for form is applied after this
     # step. Form and priors then have identical inputs, and share one scan and one shuffle.
     with_previous = None if seasons is None else sorted({*seasons, *(season - 1 for season in seasons)})
-    history = in_seasons(regular, with_previous).dropDuplicates(regular.drop("season").columns)
+    history = in_seasons(regular, with_previous)
+    if has_copies:
+        history = history.dropDuplicates(regular.drop("season").columns)
 
     form = with_recent_form(with_calendar(in_seasons(history, seasons), undated), across_seasons, bare=form_last)
     if only is not None:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.features import game_features
-from formbook.operators.keys import latest, lookup
-from formbook.operators.schedule import in_seasons, played
+from formbook.operators.keys import latest, sieved
+from formbook.operators.schedule import in_seasons, played, typed_games
 from formbook.operators.updates import STATE_COLUMNS, UPDATE_ORDER, downloaded_states
 from formbook.schema import FEATURE_GROUPS
 from formbook.workspace import Scratch
@@ -22,30 +22,41 @@ def schedules_at(raw_games: DataFrame, updates: DataFrame, season: int, runs: Ru
 
     An update is known from its arrival, and a downloaded row from its last change.
     """
-    columns = (*STATE_COLUMNS, *UPDATE_ORDER, "removed")
+    columns, seasons = (*STATE_COLUMNS, *UPDATE_ORDER, "removed"), (season - 1, season)
+    named = typed_games(raw_games).select("game_id", "season").union(updates.selectExpr("string(game_id)", "season"))
+    raw_games, updates = (
+        sieved(rows.withColumn("game_id", F.expr("string(game_id)")), in_seasons(named, seasons), ["game_id"])
+        for rows in (raw_games, updates)
+    )
     states = updates.selectExpr(*columns, "received_at as known_at").unionByName(
         downloaded_states(raw_games).selectExpr(*columns, "updated_at as known_at")
     )
-    seasons = season - 1, season
-    ever_in_season = in_seasons(states, seasons).select("game_id").distinct()
     first_run = " ".join(f"when known_at < timestamp_ntz '{time}' then {week}" for week, time in sorted(runs.items()))
     news = states.selectExpr(*columns, f"case {first_run} end as first_run").where("first_run is not null")
-    news = lookup(latest(news, ["game_id", "first_run"], UPDATE_ORDER), ever_in_season, ["game_id"], "left_semi")
-    seen = news.withColumn("run", F.explode(F.lit(list(runs)))).where("run >= first_run").drop("first_run")
-    return in_seasons(latest(seen, ["game_id", "run"], UPDATE_ORDER).where("not removed"), seasons)
+
+    # By now a game has at most one row for each run. The newest state so far holds until the game's next row.
+    in_turn = "over (partition by game_id order by first_run)"
+    spans = latest(news, ["game_id", "first_run"], UPDATE_ORDER).selectExpr(
+        f"max(struct({', '.join((*UPDATE_ORDER, *STATE_COLUMNS))}, removed)) {in_turn} as state",
+        "first_run",
+        f"lead(first_run, 1, {max(runs) + 1}) {in_turn} as next_run",
+    )
+    seen = spans.withColumn("run", F.explode(F.lit(list(runs)))).where("run >= first_run and run < next_run")
+    return in_seasons(seen.select(*(f"state.{name}" for name in columns), "run").where("not removed"), seasons)
 
 
 def features_at_runs(schedules: DataFrame, teams: DataFrame, season: int, runs: RunTimes) -> Scratch:
     """From each run's typed schedule, the games of its week with all features but those of the market.
 
     Predictions treat seasons apart, except for the priors. So every run gets two seasons of its own,
-    and one pass builds the features of all runs.
+    and one pass builds the features of all runs. A run's schedule must hold each game once.
     """
     apart = schedules.withColumns(
         {"season": F.expr("season + 2 * run"), "game_id": F.expr("run || ':' || game_id")}
     )
     with Scratch(apart.drop("run")) as games:
-        features = game_features(games, None, teams, [season + 2 * week for week in runs], across_seasons=False)
+        seasons = [season + 2 * week for week in runs]
+        features = game_features(games, None, teams, seasons, across_seasons=False, has_copies=False)
         restored = {"season": F.lit(season), "game_id": F.expr("substr(game_id, instr(game_id, ':') + 1)")}
         own_week = features.where(f"season = {season} + 2L * week")
         return Scratch(own_week.withColumns(restored).drop(*FEATURE_GROUPS["market"]))
@@ -54,7 +65,8 @@ def features_at_runs(schedules: DataFrame, teams: DataFrame, season: int, runs:
 def grade_weeks(picks: DataFrame, final_games: DataFrame, runs: RunTimes) -> DataFrame:
     """Per week, how many picks have a result by now, how many were right, and how many the model expected to be."""
     winner = "case when home_score > away_score then home_team when away_score > home_score then away_team end"
-    results = played(final_games).selectExpr("game_id", "true as is_graded", f"{winner} as winner")
+    picked = sieved(played(final_games), picks, ["game_id"])
+    results = picked.selectExpr("game_id", "true as is_graded", f"{winner} as winner")
     run_time = " ".join(f"when {week} then timestamp_ntz '{time}'" for week, time in runs.items())
     so_far = "over (partition by season order by week)"
     return (

@@ -1,5 +1,7 @@
 """What the jobs shuffle and write stays a small multiple of what they work on."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from formbook.folders import Folder
 from formbook.models.fitting import fit_boosted_trees
 from formbook.models.profiling import feature_gaps
 from formbook.operators import keys
+from formbook.operators.track_record import schedules_at
 from formbook.plans import monitoring
 from formbook.ratings import bradley_terry, linear
 from formbook.schema import FEATURES
@@ -16,7 +19,7 @@ from formbook.sources.inputs import Inputs
 from formbook.sources.tables import KeyedTable
 from tests import by_hand
 from tests.compare import assert_same_rows
-from tests.made_up import game, write_tables
+from tests.made_up import DOWNLOADED, game, update, write_tables
 from tests.traffic import traffic
 
 LEAGUE_GAMES = 12_000
@@ -138,3 +141,15 @@ def test_the_trees_learn_from_all_rows_in_tasks_of_bounded_size(session, monkeyp
     monkeypatch.setattr(GBTClassifier, "fit", measuring)
     assert fit_boosted_trees(train, seed=1, trees=2).getNumTrees == 2
     assert (sum(sizes), max(sizes)) == (1050, 100)
+
+
+def test_the_schedules_of_past_runs_do_not_shuffle_the_older_seasons(session, tmp_path):
+    moved_away, moved_in = game("2025-1-0", 2010, 1, None, "A", "B"), game("2010-1-0", 2025, 1, None, "A", "B")
+    feed = [update(1, moved_away, 2), update(2, moved_in, 2), update(3, moved_in | {"game_id": "2011-1-0"}, -1)]
+    inputs = Inputs(session, long_history(tmp_path, game_updates=feed))
+    runs = {1: DOWNLOADED + timedelta(hours=1), 3: DOWNLOADED + timedelta(hours=3)}
+    with traffic(session) as moved:
+        known = schedules_at(inputs.raw("games"), inputs.updates, 2025, runs).toPandas()
+    first, last = (set(known.game_id[known.run == run]) for run in runs)
+    assert (len(known), first - last, last - first) == (2000, {"2025-1-0"}, {"2010-1-0"})
+    assert moved.shuffled_rows < 8000
